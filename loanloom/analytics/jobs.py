@@ -5,103 +5,102 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.analytics import features, fraud, monitoring, portfolio, segments, sketches
 from loanloom.schema.star import FACT
 from loanloom.schema.tables import OUTCOME_EVENTS, RAW, STAGING
-from loanloom.sources.tables import TableFolder
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, open_tables
 
 
 def portfolio_kpis_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report customers, volumes, the average interest rate and portfolio growth for each month."""
-    return portfolio.monthly_growth(TableFolder(spark, tables_dir)[FACT])
+    return portfolio.monthly_growth(open_tables(spark, tables_dir)[FACT])
 
 
 def expected_loss(
     spark: SparkSession, tables_dir: str, loss_given_default: float = portfolio.LOSS_GIVEN_DEFAULT
 ) -> DataFrame:
     """Estimate the loss on each approved loan whose default outcome is still unknown."""
-    return portfolio.expected_losses(TableFolder(spark, tables_dir)[FACT], loss_given_default)
+    return portfolio.expected_losses(open_tables(spark, tables_dir)[FACT], loss_given_default)
 
 
 def risk_adjusted_return(
     spark: SparkSession, tables_dir: str, loss_given_default: float = portfolio.LOSS_GIVEN_DEFAULT
 ) -> DataFrame:
     """Rank segments by their 90-day interest income net of default losses."""
-    return portfolio.segment_returns(TableFolder(spark, tables_dir), loss_given_default)
+    return portfolio.segment_returns(open_tables(spark, tables_dir), loss_given_default)
 
 
 def approval_cutoff_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the trade-off between approval rate and default risk at each internal score cutoff."""
-    return portfolio.cutoff_curve(TableFolder(spark, tables_dir)[FACT])
+    return portfolio.cutoff_curve(open_tables(spark, tables_dir)[FACT])
 
 
 def rolling_risk_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track each channel's approval, default and fraud rates over the trailing 30 days."""
-    return portfolio.trailing_indicators(TableFolder(spark, tables_dir)[STAGING])
+    return portfolio.trailing_indicators(open_tables(spark, tables_dir)[STAGING])
 
 
 def outcome_vintage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show for each monthly vintage how reported defaults build up as its loans age."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     return portfolio.vintage_curves(tables[STAGING], tables[OUTCOME_EVENTS])
 
 
 def kpis_by_channel_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how volume, approval, default and fraud vary by region and channel, with subtotals."""
-    return segments.by_region_and_channel(TableFolder(spark, tables_dir))
+    return segments.by_region_and_channel(open_tables(spark, tables_dir))
 
 
 def customer_segment_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare approval and default across segments of income, employment and credit history."""
-    return segments.by_customer_segment(TableFolder(spark, tables_dir))
+    return segments.by_customer_segment(open_tables(spark, tables_dir))
 
 
 def approval_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare approval, pricing and default across gender, age and marital status groups."""
-    return segments.by_protected_group(TableFolder(spark, tables_dir)[STAGING])
+    return segments.by_protected_group(open_tables(spark, tables_dir)[STAGING])
 
 
 def fraud_by_digital_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show which combinations of digital signals carry fraud, and how much of it was declined."""
-    return fraud.by_digital_profile(TableFolder(spark, tables_dir))
+    return fraud.by_digital_profile(open_tables(spark, tables_dir))
 
 
 def application_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each application its customer's recent attempts, as known on the day it was made."""
-    return fraud.recent_attempts(TableFolder(spark, tables_dir)[STAGING])
+    return fraud.recent_attempts(open_tables(spark, tables_dir)[STAGING])
 
 
 def risk_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure by information value how well each pre-decision field tells defaulted from repaid loans."""
-    return features.information_values(TableFolder(spark, tables_dir)[STAGING])
+    return features.information_values(open_tables(spark, tables_dir)[STAGING])
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find redundant model inputs through the correlation of every two numeric pre-decision fields."""
-    return features.correlations(TableFolder(spark, tables_dir)[STAGING])
+    return features.correlations(open_tables(spark, tables_dir)[STAGING])
 
 
 def score_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitor each quarter how well the internal score separates defaulted from repaid loans."""
-    return monitoring.quarterly_discrimination(TableFolder(spark, tables_dir)[FACT])
+    return monitoring.quarterly_discrimination(open_tables(spark, tables_dir)[FACT])
 
 
 def population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitor how far each month's applications have drifted from the stored book."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     return monitoring.stability_indexes(tables[FACT], tables[STAGING])
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch of the customers of each month and channel, and estimate all roll-ups from those."""
-    summaries = sketches.sketch_customers(TableFolder(spark, tables_dir)[STAGING])
+    summaries = sketches.sketch_customers(open_tables(spark, tables_dir)[STAGING])
     with Warehouse.in_scratch(spark).transaction() as transaction:
         return sketches.roll_up_customers(transaction.replace(sketches.CUSTOMER_SKETCHES, summaries))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the distribution of income, amount, debt burden and utilization in each risk band."""
-    return sketches.quantiles_by_band(TableFolder(spark, tables_dir)[STAGING])
+    return sketches.quantiles_by_band(open_tables(spark, tables_dir)[STAGING])
 
 
 def approx_frequent_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find catch-all or abused customer ids that hold an outsized share of the landed applications."""
-    return sketches.frequent_customers(TableFolder(spark, tables_dir)[RAW])
+    return sketches.frequent_customers(open_tables(spark, tables_dir)[RAW])

@@ -4,6 +4,8 @@ Spark's own casts are too forgiving for this (``2024`` is a date to them, and ``
 cast sits behind a pattern that states the accepted form.
 """
 
+from collections.abc import Iterable
+
 from loanloom.functions.sql import one_of
 from loanloom.schema.fields import Field
 
@@ -32,21 +34,30 @@ def clean_text(column: str, case: str | None = None) -> str:
     return f"IF({trimmed} = '', NULL, {f'{case}({trimmed})' if case else trimmed})"
 
 
-def parse_int(column: str) -> str:
+def are_plain_numbers(columns: Iterable[str]) -> str:
+    """True if the columns hold only digits, points, signs and spaces, on which the casts are strict already.
+
+    One such test for a whole row spares nearly all rows the patterns of their numeric fields.
+    """
+    return rf"concat_ws('', {', '.join(columns)}) RLIKE r'^[\d.+ -]*+\z'"
+
+
+def parse_int(column: str, is_plain: str = "false") -> str:
     """An optional sign and digits, within 32 bits."""
     readable = _has_form(column, r"[+-]?\d++")
-    return f"IF({readable}, try_cast({column} AS int), NULL)"
+    return f"try_cast(IF({is_plain} OR {readable}, {column}, NULL) AS int)"
 
 
-def parse_decimal(column: str) -> str:
+def parse_decimal(column: str, is_plain: str = "false") -> str:
     """A number with an optional point and exponent, read to 18 places and below 1e20 in size.
 
     Exponents of six digits or more never reach the cast, which would try to build that power of ten.
     Such a number is either too large or, like zero with any exponent, reads as 0.
     """
-    castable = _has_form(column, _MANTISSA + r"(?:[eE][+-]?0*\d{1,5})?")
     vanishes = _has_form(column, r"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|" + _MANTISSA + r"[eE]-0*+\d{6,}")
-    return f"coalesce(IF({castable}, try_cast({column} AS {EXACT_DECIMAL}), NULL), IF({vanishes}, 0, NULL))"
+    castable = _has_form(column, _MANTISSA + r"(?:[eE][+-]?0*\d{1,5})?")
+    text = f"CASE WHEN {is_plain} THEN {column} WHEN {vanishes} THEN '0' WHEN {castable} THEN {column} END"
+    return f"try_cast({text} AS {EXACT_DECIMAL})"
 
 
 def parse_date(column: str) -> str:
@@ -61,11 +72,16 @@ def parse_boolean(column: str) -> str:
     return f"CASE WHEN {word} {one_of(TRUE_WORDS)} THEN true WHEN {word} {one_of(FALSE_WORDS)} THEN false END"
 
 
-_PARSERS = {"int": parse_int, "decimal": parse_decimal, "date": parse_date, "boolean": parse_boolean}
-
-
-def parse_field(field: Field) -> str:
-    """The typed value of the text column that has the field's name."""
-    if field.kind == "string":
-        return clean_text(field.name, field.case)
-    return _PARSERS[field.kind](field.name)
+def parse_field(field: Field, is_plain: str = "false") -> str:
+    """The typed value of the text column that has the field's name. See ``are_plain_numbers``."""
+    match field.kind:
+        case "int":
+            return parse_int(field.name, is_plain)
+        case "decimal":
+            return parse_decimal(field.name, is_plain)
+        case "date":
+            return parse_date(field.name)
+        case "boolean":
+            return parse_boolean(field.name)
+        case _:
+            return clean_text(field.name, field.case)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def quoted(text: str) -> str:
-    """``text`` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string literal. The dollar sign is escaped too, or Spark would expand ``${...}`` in it."""
+    return "'" + text.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\u0024") + "'"
 
 
 def double(number: float) -> str:
@@ -38,9 +38,18 @@ def first_label(cases: Mapping[str, str], otherwise: str | None = None) -> str:
 
 
 def all_labels(cases: Mapping[str, str], separator: str = "; ") -> str:
-    """Every label whose condition holds, joined in the given order; null if there is none."""
+    """Every label whose condition holds, joined in the given order; the empty string if there is none."""
     labels = ", ".join(f"IF({condition}, {quoted(label)}, NULL)" for label, condition in cases.items())
-    return f"nullif(concat_ws({quoted(separator)}, {labels}), '')"
+    return f"concat_ws({quoted(separator)}, {labels})"
+
+
+def compiled_apart(expression: str) -> str:
+    """The same value, in a form that keeps its whole projection out of whole-stage code generation.
+
+    Spark inlines a stage into one Java method, and the JVM only interprets methods above 8,000 bytes. A
+    projection that holds a lambda is generated as many short methods instead, which the JVM does compile.
+    """
+    return f"transform(array({expression}), same -> same)[0]"
 
 
 def named(expressions: Mapping[str, str]) -> list[Column]:

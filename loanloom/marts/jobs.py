@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.marts import definitions, publishing
 from loanloom.schema.star import STAR_TABLES
 from loanloom.schema.tables import STAGING
-from loanloom.sources.tables import TableFolder
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, open_tables
 
 
 def application_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each application with everything that the star knows about it, in 67 columns."""
-    return definitions.application_view(TableFolder(spark, tables_dir))
+    return definitions.application_view(open_tables(spark, tables_dir))
 
 
 def kpis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def model_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_dataset_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the training dataset from staging, so that later customer data can't leak into it."""
-    return definitions.point_in_time_dataset(TableFolder(spark, tables_dir)[STAGING])
+    return definitions.point_in_time_dataset(open_tables(spark, tables_dir)[STAGING])
 
 
 def target_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,5 +45,5 @@ def target_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, tables_dir: str, schema: str = publishing.DEFAULT_SCHEMA) -> DataFrame:
     """Publish the five marts as catalog views over the star, and list them with their sizes."""
-    publishing.publish(Warehouse.in_scratch(spark).start_from(TableFolder(spark, tables_dir), *STAR_TABLES), schema)
+    publishing.publish(Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), *STAR_TABLES), schema)
     return publishing.list_views(spark, schema)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loanloom.functions.derived import TEACHES_DEFAULT
 from loanloom.functions.sql import double, named
 from loanloom.models.terms import standardized_terms
-from loanloom.operators.sizes import shuffle_partitions
 from loanloom.schema.fields import CREDIT_PROFILE_FIELDS
 from loanloom.session import concurrently
+from loanloom.sources.scratch import cached
 from loanloom.sources.tables import literal_table
 from loanloom.sources.warehouse import Warehouse
 
@@ -21,6 +21,8 @@ SEGMENTS = 5
 # K-means only finds a local optimum, so it is run from each of these seeds and the tightest result is kept.
 SEEDS = (1, 2, 3, 4)
 
+_POINTS_PER_TASK = 250_000
+
 _AXES = tuple(f"z_{name}" for name in CREDIT_PROFILE_FIELDS)
 _SEGMENT_COLUMNS = {"segment": "int", "size": "bigint", "default_rate": "double", **dict.fromkeys(_AXES, "double")}
 
@@ -65,21 +67,18 @@ def _find_centres(staged: DataFrame, axes: dict[str, str], segments: int) -> lis
     points = (
         staged.groupBy(*CREDIT_PROFILE_FIELDS)
         .agg(F.count("*").alias("weight"))
-        .repartition(shuffle_partitions(staged), *CREDIT_PROFILE_FIELDS)
+        .repartition(1 + staged.count() // _POINTS_PER_TASK, *CREDIT_PROFILE_FIELDS)
         .sortWithinPartitions(*CREDIT_PROFILE_FIELDS)
         .selectExpr(f"array({', '.join(axes.values())}) AS point", "weight")
-        .persist()
     )
 
     def fit(seed: int) -> KMeansModel:
         estimator = KMeans(k=segments, weightCol="weight", seed=seed, initSteps=3, maxIter=100, tol=0.005)
         return estimator.fit(points.withColumn("features", array_to_vector("point")))
 
-    try:
+    with cached(points):
         examples = points.select("point").distinct().take(segments + 1)
         if len(examples) <= segments:
             return sorted(example.point for example in examples) or [[0.0] * len(axes)]
         best = min(concurrently(staged.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
         return [centre.tolist() for centre in best.clusterCenters()]
-    finally:
-        points.unpersist()

@@ -15,7 +15,7 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:
-    """One-row summaries with different column names as a single row, computed in one job without a join."""
+    """One-row summaries as a single row, without a join. A column that several have takes its greatest value."""
     rows = stacked(summaries)
     return rows.selectExpr(*(f"max({column}) AS {column}" for column in rows.columns))
 

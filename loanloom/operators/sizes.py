@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# A task with less input than this costs more to start than it saves.
+_MIN_TASK_BYTES = 512 * 1024
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -33,6 +36,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     Larger inputs are already read in parallel and are returned as they are.
     """
-    if _input_bytes(rows) > _settings(rows).filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)))
+    size = _input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size <= _settings(rows).filesMaxPartitionBytes() else rows

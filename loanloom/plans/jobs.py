@@ -30,21 +30,20 @@ from loanloom.schema.tables import AUDIT, CSV_ARCHIVE, OUTCOME_EVENTS, QUARANTIN
 from loanloom.session import concurrently
 from loanloom.sources.csv_files import archived_records, parse_records, restore_deliveries
 from loanloom.sources.scratch import scratch_path
-from loanloom.sources.tables import TableFolder
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, open_tables
 
 _log = logging.getLogger(__name__)
 
 
 def _delivered_files(spark: SparkSession, tables_dir: str) -> str:
     folder = scratch_path(spark, "deliveries")
-    restore_deliveries(TableFolder(spark, tables_dir)[CSV_ARCHIVE], folder)
+    restore_deliveries(open_tables(spark, tables_dir)[CSV_ARCHIVE], folder)
     return folder
 
 
 def raw_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell for each archived delivery whether it may be landed, and if not, why."""
-    return landing.judge_files(parse_records(archived_records(TableFolder(spark, tables_dir)[CSV_ARCHIVE])))
+    return landing.judge_files(parse_records(archived_records(open_tables(spark, tables_dir)[CSV_ARCHIVE])))
 
 
 def raw_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def bootstrap_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _refreshed_staging(spark: SparkSession, tables_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     with warehouse.transaction() as transaction:
-        staging.refresh_staging(transaction, TableFolder(spark, tables_dir)[RAW])
+        staging.refresh_staging(transaction, open_tables(spark, tables_dir)[RAW])
     return warehouse
 
 
@@ -107,20 +106,20 @@ def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage each raw batch on its own, allowing outcomes that are not known yet, and reconcile it."""
     with Warehouse.in_scratch(spark).transaction() as transaction:
-        staging.stage_new_batches(transaction, TableFolder(spark, tables_dir)[RAW])
+        staging.stage_new_batches(transaction, open_tables(spark, tables_dir)[RAW])
     return transaction[staging.BATCH_LEDGER]
 
 
 def raw_append_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log the raw batches with a content hash, and tell new, changed and unchanged deliveries apart."""
     with Warehouse.in_scratch(spark).transaction() as transaction:
-        raw_log.append_batches(transaction, TableFolder(spark, tables_dir)[RAW])
+        raw_log.append_batches(transaction, open_tables(spark, tables_dir)[RAW])
     return raw_log.classify_deliveries(transaction[raw_log.RAW_LOG])
 
 
 def batch_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open an audited run for every pipeline, except those that still have one running."""
-    warehouse = Warehouse.in_scratch(spark).start_from(TableFolder(spark, tables_dir), AUDIT)
+    warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), AUDIT)
     with warehouse.transaction() as transaction:
         requests = transaction[AUDIT].selectExpr("pipeline_name", "'bootstrap' AS load_type").distinct()
         opened = audit.open_runs(transaction, requests)
@@ -130,7 +129,7 @@ def batch_open(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close every pipeline's active run as completed or failed, by reconciling the counts it recorded."""
-    warehouse = Warehouse.in_scratch(spark).start_from(TableFolder(spark, tables_dir), AUDIT)
+    warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), AUDIT)
     with warehouse.transaction() as transaction:
         closed = audit.close_runs(transaction, audit.active_runs(transaction[AUDIT]))
         transaction.compact(AUDIT)
@@ -141,12 +140,12 @@ def batch_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every pipeline's five newest runs, and mark its active one."""
-    return audit.recent_runs(TableFolder(spark, tables_dir)[AUDIT])
+    return audit.recent_runs(open_tables(spark, tables_dir)[AUDIT])
 
 
 def _refreshed_dimension(warehouse: Warehouse, dimension: Dimension, tables_dir: str) -> DataFrame:
     with warehouse.transaction() as transaction:
-        star.refresh_dimension(transaction, dimension, TableFolder(warehouse.spark, tables_dir)[STAGING])
+        star.refresh_dimension(transaction, dimension, open_tables(warehouse.spark, tables_dir)[STAGING])
     return warehouse[dimension.table]
 
 
@@ -177,20 +176,20 @@ def dim_digital_risk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calendar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extend and correct the stored calendar so that it covers every day of the staged period."""
-    warehouse = Warehouse.in_scratch(spark).start_from(TableFolder(spark, tables_dir), CALENDAR.table)
+    warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), CALENDAR.table)
     return _refreshed_dimension(warehouse, CALENDAR, tables_dir)
 
 
 def star_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the six dimensions and the fact from staging, and return the checked fact."""
     with Warehouse.in_scratch(spark).transaction() as transaction:
-        star.refresh_star(transaction, TableFolder(spark, tables_dir)[STAGING])
+        star.refresh_star(transaction, open_tables(spark, tables_dir)[STAGING])
     return transaction[FACT]
 
 
 def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load a fact against the stored dimensions as they are, and show which lookups miss."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).transaction() as transaction:
         star.load_matching_fact(transaction, tables[STAGING], tables)
     return transaction[star.FACT_LOOKUPS].select("application_id", *DIMENSION_KEYS, "loaded")
@@ -198,40 +197,46 @@ def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every version of each customer with the period in which it was valid."""
-    versions = history.customer_versions(TableFolder(spark, tables_dir)[STAGING])
+    versions = history.customer_versions(open_tables(spark, tables_dir)[STAGING])
     with Warehouse.in_scratch(spark).transaction() as transaction:
         return transaction.replace(history.CUSTOMER_HISTORY, versions)
 
 
 def merge_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the staged customers into the stored dimension, keeping its keys."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).start_from(tables, CUSTOMER.table).transaction() as transaction:
-        changes = merges.merge_dimension(transaction, CUSTOMER, tables[STAGING])
+        first_key = merges.next_keys(transaction)[CUSTOMER.key]
+        changes = merges.merge_dimension(transaction, CUSTOMER, tables[STAGING], first_key)
         transaction.compact(CUSTOMER.table)
     return merges.with_merge_actions(transaction[CUSTOMER.table], changes, CUSTOMER.key)
 
 
 def merge_snapshot_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add unseen credit profiles and digital signals to their dimensions, and key each application."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     snapshots = (CREDIT_PROFILE, DIGITAL_RISK)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *(dimension.table for dimension in snapshots))
+    free = merges.next_keys(warehouse.snapshot())
     with warehouse.transaction() as transaction:
 
-        def merge(dimension: Dimension) -> tuple[str, str]:
-            first_new_key = merges.next_key(dimension.key, transaction[dimension.table])
-            merges.merge_dimension(transaction, dimension, tables[STAGING])
+        def merge(dimension: Dimension) -> None:
+            merges.merge_dimension(transaction, dimension, tables[STAGING], free[dimension.key])
             transaction.compact(dimension.table)
-            return dimension.key, f"{dimension.key} >= {first_new_key} AS {dimension.key.removesuffix('_key')}_new"
 
-        credit, digital = concurrently(spark, merge, snapshots)
-    return star.resolve_keys(tables[STAGING], warehouse, snapshots).selectExpr("application_id", *credit, *digital)
+        concurrently(spark, merge, snapshots)
+    return star.resolve_keys(tables[STAGING], warehouse, snapshots).selectExpr(
+        "application_id",
+        "credit_profile_key",
+        f"credit_profile_key >= {free['credit_profile_key']} AS credit_profile_new",
+        "digital_risk_key",
+        f"digital_risk_key >= {free['digital_risk_key']} AS digital_risk_new",
+    )
 
 
 def merge_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge staging into the stored star: insert new applications, update changed ones, leave the rest."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
     with warehouse.transaction() as transaction:
         changes = merges.merge_star(transaction, tables[STAGING])
@@ -246,7 +251,7 @@ def merge_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw into an empty star in two audited runs: the historical load, then all batches since."""
-    raw = TableFolder(spark, tables_dir)[RAW]
+    raw = open_tables(spark, tables_dir)[RAW]
     root = scratch_path(spark, "warehouse")
     incremental.load_batches(Warehouse(spark, root), raw.where("batch_id IS NULL"))
     incremental.load_batches(Warehouse(spark, root), raw)
@@ -258,7 +263,7 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the default and fraud findings that came after the decision to the stored fact."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).start_from(tables, FACT).transaction() as transaction:
         changes = outcomes.apply_outcomes(transaction, tables[OUTCOME_EVENTS])
         transaction.compact(FACT)
@@ -272,7 +277,7 @@ def late_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpis_daily_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the daily mart, apply the late findings, and report the days whose figures moved."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
     with warehouse.transaction() as transaction:
         transaction.replace(KPIS_DAILY.name, KPIS_DAILY.build(application_view(transaction)))

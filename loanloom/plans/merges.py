@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.errors import GateError
 from loanloom.functions.sql import struct_of
-from loanloom.operators.counters import row_counts, stacked
+from loanloom.operators.counters import row_counts, side_by_side
 from loanloom.operators.joins import lookup
 from loanloom.operators.keys import number_pinned, number_rows, pin_positions
 from loanloom.plans.star import calendar_days, fact_rows, resolve_keys, staged_members
-from loanloom.quality.layer_checks import require_sound_keys
+from loanloom.quality.layer_checks import key_faults, require_no_faults
 from loanloom.schema.star import (
     CALENDAR,
     CUSTOMER,
@@ -21,26 +20,35 @@ from loanloom.schema.star import (
     STAR_TABLES,
     Dimension,
 )
+from loanloom.schema.tables import COLUMNS
 from loanloom.session import concurrently
 from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import Tables
-from loanloom.sources.warehouse import Transaction
+from loanloom.sources.warehouse import Snapshot, Transaction
 
 
-def next_key(key: str, *tables: DataFrame) -> int:
-    """The first value of ``key`` above all that the tables use."""
-    highest = stacked(table.select(key) for table in tables).agg(F.max(key)).first()[0]
-    return (highest or 0) + 1
+def next_keys(star: Snapshot) -> dict[str, int]:
+    """The first free value of each surrogate key.
+
+    The fact's foreign keys count as taken, so that an orphan is never adopted by an unrelated new member.
+    """
+    free = dict.fromkeys(("application_key", *DIMENSION_KEYS), 1)
+    maxima = [
+        star[table].selectExpr(*(f"max({key}) AS {key}" for key in free if key in COLUMNS[table]))
+        for table in STAR_TABLES
+        if table in star
+    ]
+    if maxima:
+        free |= {key: (highest or 0) + 1 for key, highest in side_by_side(*maxima).first().asDict().items()}
+    return free
 
 
-def merge_dimension(transaction: Transaction, dimension: Dimension, staged: DataFrame) -> DataFrame:
-    """Add the members that staging needs, and return the written rows with their ``merge_action``.
+def merge_dimension(transaction: Transaction, dimension: Dimension, staged: DataFrame, first_key: int) -> DataFrame:
+    """Add the members that staging needs, keyed from ``first_key``. Only customers are also updated.
 
-    Only customers are also updated. New keys start above the fact's foreign keys too, so that an orphan
-    is never adopted by an unrelated member.
+    Returns the written rows with their ``merge_action``.
     """
     stored = transaction[dimension.table]
-    first_key = next_key(dimension.key, stored, transaction[FACT])
     if dimension is CUSTOMER:
         changes = _customer_changes(stored, staged, first_key)
         return transaction.upsert(CUSTOMER.table, changes, [CUSTOMER.key], notes=["merge_action"])
@@ -86,23 +94,23 @@ def merge_star(transaction: Transaction, staged: DataFrame) -> DataFrame:
     Raises if a written fact row has an orphan key, or if the fact didn't grow by exactly its inserts.
     """
     before = {table: transaction[table] for table in STAR_TABLES}
-    concurrently(transaction.spark, lambda dimension: merge_dimension(transaction, dimension, staged), DIMENSIONS)
+    free = next_keys(transaction)
+    concurrently(transaction.spark, lambda each: merge_dimension(transaction, each, staged, free[each.key]), DIMENSIONS)
 
     members = [f"{_identity(dimension, staged=True)} AS staged_{dimension.table}" for dimension in DIMENSIONS]
     incoming = materialize(
         resolve_keys(staged, transaction).selectExpr("application_id", *DIMENSION_KEYS, *FACT_VALUES, *members)
     )
     unseen = incoming.join(before[FACT].select("application_id").distinct(), "application_id", "left_anti")
-    inserts = fact_rows(unseen, next_key("application_key", before[FACT]))
+    inserts = fact_rows(unseen, free["application_key"])
     changes = inserts.selectExpr("*", "'insert' AS merge_action").unionByName(
         _updated_fact_rows(before, incoming).selectExpr("*", "'update' AS merge_action")
     )
     changes = transaction.upsert(FACT, changes, ["application_key"], notes=["merge_action"])
 
-    require_sound_keys(changes, transaction, unique=("application_key",))
-    sizes = row_counts({"stored": before[FACT], "inserted": inserts, "merged": transaction[FACT]}).first()
-    if sizes.merged != sizes.stored + sizes.inserted:
-        raise GateError(f"the fact didn't grow by its inserts: {sizes.asDict()}")
+    sizes = row_counts({"stored": before[FACT], "inserted": inserts, "merged": transaction[FACT]})
+    growth = sizes.selectExpr("merged - stored - inserted AS rows_beyond_inserts")
+    require_no_faults("the merged star", key_faults(changes, transaction), growth)
     return changes
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from loanloom.functions.dates import calendar_attributes, date_key
 from loanloom.functions.derived import CHANNEL_GROUP, COUNTRY, REGION
 from loanloom.functions.sql import named, quoted
-from loanloom.operators.counters import count_where, row_counts, side_by_side
+from loanloom.operators.counters import count_where, side_by_side
 from loanloom.operators.joins import lookup
 from loanloom.operators.keys import number_rows
 from loanloom.operators.versions import latest_per_key
-from loanloom.quality.layer_checks import require_complete_fact, require_sound_keys
+from loanloom.quality.layer_checks import fact_shortfall, key_faults, require_no_faults
 from loanloom.schema.star import (
     CALENDAR,
     CHANNEL,
@@ -93,13 +93,11 @@ def fact_rows(resolved: DataFrame, first_key: int = 1) -> DataFrame:
     return number_rows(rows, "application_key", start=first_key)
 
 
-def refresh_fact(transaction: Transaction, staged: DataFrame) -> int:
-    """Replace the fact and return its size. Raises unless it is complete and all its keys are sound."""
+def refresh_fact(transaction: Transaction, staged: DataFrame) -> None:
+    """Replace the fact. Raises unless it has a row for each staged one and all keys are sound."""
     fact = transaction.replace(FACT, fact_rows(resolve_keys(staged, transaction)))
-    require_sound_keys(fact, transaction, unique=("application_key", "application_id"))
-    counts = row_counts({"staging_rows": staged, "fact_rows": fact}).first()
-    require_complete_fact(*counts)
-    return counts.fact_rows
+    faults = key_faults(fact, transaction, unique=["application_key", "application_id"])
+    require_no_faults("the rebuilt star", faults, fact_shortfall(staged, fact))
 
 
 def refresh_star(transaction: Transaction, staged: DataFrame) -> None:
@@ -120,5 +118,4 @@ def load_matching_fact(transaction: Transaction, staged: DataFrame, star: Tables
     lookups = transaction.replace(FACT_LOOKUPS, resolved)
     fact = transaction.replace(FACT, fact_rows(lookups.where("loaded")))
     misses = {f"missing_{key}": f"{key} IS NULL" for key in DIMENSION_KEYS}
-    counts = side_by_side(row_counts({"staging_rows": staged, "fact_rows": fact}), count_where(lookups, misses))
-    transaction.replace(FACT_SHORTFALL, counts.selectExpr("staging_rows - fact_rows AS shortfall", "*"))
+    transaction.replace(FACT_SHORTFALL, side_by_side(fact_shortfall(staged, fact), count_where(lookups, misses)))

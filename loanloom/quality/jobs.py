@@ -7,6 +7,7 @@ from loanloom.marts import publishing
 from loanloom.marts.definitions import (
     AGGREGATE_MARTS,
     KPIS_DAILY,
+    RISK_BAND_ANALYSIS,
     application_view,
     join_dimensions,
     training_dataset,
@@ -18,51 +19,50 @@ from loanloom.schema.fields import DIGITAL_SIGNALS, LOAN_FIELDS, OUTCOMES
 from loanloom.schema.star import CHANNEL, CUSTOMER, FACT, LOCATION, STAR_TABLES
 from loanloom.schema.tables import AUDIT, QUARANTINE, RAW, STAGING
 from loanloom.sources.scratch import materialize
-from loanloom.sources.tables import TableFolder
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, open_tables
 
 SAMPLE_ROWS = 10
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile the landing table, and tell whether it would pass the raw gate."""
-    return profiles.profile_raw(TableFolder(spark, tables_dir)[RAW])
+    return profiles.profile_raw(open_tables(spark, tables_dir)[RAW])
 
 
 def typed_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and type all 42 fields of every raw row, without failing on a bad value."""
-    return rules.type_fields(use_all_cores(TableFolder(spark, tables_dir)[RAW]))
+    return rules.type_fields(use_all_cores(open_tables(spark, tables_dir)[RAW]))
 
 
 def conversion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the blank, malformed and convertible raw values of each number, date and boolean field."""
-    return profiles.profile_conversions(TableFolder(spark, tables_dir)[RAW])
+    return profiles.profile_conversions(open_tables(spark, tables_dir)[RAW])
 
 
 def rule_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the raw rows that each of the 49 rules rejects, and that it alone rejects."""
-    return profiles.count_rule_failures(TableFolder(spark, tables_dir)[RAW])
+    return profiles.count_rule_failures(open_tables(spark, tables_dir)[RAW])
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the rejected raw rows by their full list of reasons, the commonest first."""
-    reasons = profiles.count_rejections(rules.check_rows(TableFolder(spark, tables_dir)[RAW]))
+    reasons = profiles.count_rejections(rules.check_rows(open_tables(spark, tables_dir)[RAW]))
     return reasons.orderBy(F.desc("rejected_rows"), "rejection_reason")
 
 
 def duplicate_application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the ids that were landed more than once, telling exact copies from conflicting ones."""
-    return profiles.describe_repeated_ids(TableFolder(spark, tables_dir)[RAW])
+    return profiles.describe_repeated_ids(open_tables(spark, tables_dir)[RAW])
 
 
 def staging_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the raw rows that would break each null, uniqueness, length and precision constraint."""
-    return profiles.constraint_report(TableFolder(spark, tables_dir)[RAW])
+    return profiles.constraint_report(open_tables(spark, tables_dir)[RAW])
 
 
 def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh staging, then show that no raw row was lost or multiplied and that stored values are sound."""
-    raw = TableFolder(spark, tables_dir)[RAW]
+    raw = open_tables(spark, tables_dir)[RAW]
     with Warehouse.in_scratch(spark).transaction() as transaction:
         refresh_staging(transaction, raw)
     return layer_checks.check_staging_refresh(raw, transaction[STAGING], transaction[QUARANTINE])
@@ -70,12 +70,12 @@ def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recheck the stored staging table for repeated ids, missing values and broken critical rules."""
-    return layer_checks.check_stored_staging(TableFolder(spark, tables_dir)[STAGING])
+    return layer_checks.check_stored_staging(open_tables(spark, tables_dir)[STAGING])
 
 
 def staging_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the ten earliest staged applications."""
-    earliest = TableFolder(spark, tables_dir)[STAGING].orderBy("application_date", "application_id")
+    earliest = open_tables(spark, tables_dir)[STAGING].orderBy("application_date", "application_id")
     return earliest.select(
         *("application_id", "application_date", "age", "monthly_income", "requested_amount"),
         *("approved", "default_90d", "source_file", "staging_loaded_at"),
@@ -84,7 +84,7 @@ def staging_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the ten earliest fact rows with their customer, state and channel."""
-    star = TableFolder(spark, tables_dir)
+    star = open_tables(spark, tables_dir)
     described = join_dimensions(star[FACT], star, (LOCATION, CHANNEL, CUSTOMER))
     earliest = described.orderBy(F.asc_nulls_last("application_date"), "application_id", "application_key")
     return earliest.select(
@@ -94,31 +94,48 @@ def fact_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trusted_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Validate the stored star: its size against staging, its grain, orphan keys and critical values."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     return layer_checks.check_star(tables[STAGING], tables, strict)
 
 
+def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the dimension keys that the fact uses but the star lacks, so that they can be repaired."""
+    return layer_checks.list_orphan_keys(open_tables(spark, tables_dir))
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the application ids that break the grain of staging, the fact or the wide application view."""
+    tables = open_tables(spark, tables_dir)
+    layers = {"staging": tables[STAGING], "fact": tables[FACT], "application_360": application_view(tables)}
+    return reconciliation.repeated_applications(layers)
+
+
 def batch_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the rows that each run claims to have landed with the rows found in raw."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     return reconciliation.reconcile_landing(tables[RAW], tables[AUDIT])
 
 
 def staging_fact_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name the applications that are missing, repeated or different between staging and the fact."""
-    tables = TableFolder(spark, tables_dir)
+    tables = open_tables(spark, tables_dir)
     return reconciliation.reconcile_fact(tables[STAGING], tables[FACT])
 
 
 def application_360_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the wide application view for lost rows, repeated ids, gaps and wrongly derived fields."""
-    star = TableFolder(spark, tables_dir)
+    star = open_tables(spark, tables_dir)
     return mart_checks.check_application_view(star[FACT], application_view(star))
 
 
+def derived_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute the decision status, the three flags and the two income ratios, and count disagreements."""
+    return mart_checks.check_derived_fields(application_view(open_tables(spark, tables_dir)))
+
+
 def training_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the grain, the eligibility flags and the leakage guard of the training dataset."""
-    applications = application_view(TableFolder(spark, tables_dir))
+    applications = application_view(open_tables(spark, tables_dir))
     return mart_checks.check_training_dataset(applications, training_dataset(applications))
 
 
@@ -126,7 +143,7 @@ def _applications_for_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the aggregate marts read, written once so that the star isn't joined again for each of them."""
     groups = dict.fromkeys(column for mart in AGGREGATE_MARTS for column in mart.group_by)
     inputs = dict.fromkeys((*LOAN_FIELDS, *DIGITAL_SIGNALS, "debt_to_income", "credit_utilization"))
-    return materialize(application_view(TableFolder(spark, tables_dir)).select(*(groups | inputs)))
+    return materialize(application_view(open_tables(spark, tables_dir)).select(*(groups | inputs)))
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,13 +158,23 @@ def mart_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_checks.check_mart_sanity({mart: mart.build(applications) for mart in AGGREGATE_MARTS})
 
 
+def risk_band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell whether the risk mart has exactly the five bands A to E."""
+    return mart_checks.band_coverage(RISK_BAND_ANALYSIS.build(application_view(open_tables(spark, tables_dir))))
+
+
+def unexpected_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the missing or misspelt bands in the risk mart, with the applications and amount under them."""
+    return mart_checks.unlisted_bands(RISK_BAND_ANALYSIS.build(application_view(open_tables(spark, tables_dir))))
+
+
 def daily_rate_recomputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set each day's four published rates beside those recomputed from its counts, and flag mismatches."""
-    return mart_checks.recompute_daily_rates(KPIS_DAILY.build(application_view(TableFolder(spark, tables_dir))))
+    return mart_checks.recompute_daily_rates(KPIS_DAILY.build(application_view(open_tables(spark, tables_dir))))
 
 
 def analytics_gate(spark: SparkSession, tables_dir: str, schema: str = publishing.DEFAULT_SCHEMA) -> DataFrame:
     """Publish the marts, and run through their views the eleven checks that decide a release."""
-    star = TableFolder(spark, tables_dir)
+    star = open_tables(spark, tables_dir)
     publishing.publish(Warehouse.in_scratch(spark).start_from(star, *STAR_TABLES), schema)
     return mart_checks.release_checks(mart_checks.measure_marts(star[FACT], publishing.published_marts(spark, schema)))

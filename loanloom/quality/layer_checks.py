@@ -1,13 +1,13 @@
 """Checks of the stored staging table and the stored star."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from loanloom.errors import GateError
 from loanloom.functions.arithmetic import count_total
 from loanloom.functions.dates import date_key
-from loanloom.functions.sql import named
+from loanloom.functions.sql import named, quoted
 from loanloom.operators.counters import count_where, grain, null_conditions, row_counts, side_by_side, stacked
 from loanloom.quality.profiles import REQUIRED_IN_STAGING
 from loanloom.quality.rules import is_disallowed
@@ -57,10 +57,11 @@ def require_conserved(counts: Mapping[str, int]) -> None:
         raise GateError(f"staging lost or multiplied rows: {dict(counts)}")
 
 
-def require_complete_fact(staging_rows: int, fact_rows: int) -> None:
-    """Raise unless the fact has one row for each staged row."""
-    if staging_rows != fact_rows:
-        raise GateError(f"{staging_rows} staged rows became {fact_rows} fact rows")
+def require_no_faults(subject: str, *summaries: DataFrame) -> None:
+    """Raise unless every counter in the one-row summaries is 0."""
+    counters = side_by_side(*summaries).first().asDict()
+    if faults := {name: count for name, count in counters.items() if count}:
+        raise GateError(f"{subject} failed its checks: {faults}")
 
 
 def count_staging_layer(raw: DataFrame, staged: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -91,8 +92,8 @@ def check_stored_staging(staged: DataFrame) -> DataFrame:
     )
 
 
-def count_keys(fact: DataFrame, star: Tables) -> DataFrame:
-    """One row with each dimension's size and orphans, and ``unsound_keys``: null or repeated dimension keys.
+def _key_usage(fact: DataFrame, star: Tables) -> DataFrame:
+    """For each ``dimension`` number and ``key``, its ``uses`` in the fact and its ``members`` in the dimension.
 
     All six foreign keys are matched in one aggregate over the stacked keys. That reads the fact once and
     folds a hot key into a single count before the shuffle, which six anti-joins would not.
@@ -102,25 +103,36 @@ def count_keys(fact: DataFrame, star: Tables) -> DataFrame:
         star[dimension.table].selectExpr(f"{n} AS dimension", f"{dimension.key} AS key", "false AS in_fact")
         for n, dimension in enumerate(DIMENSIONS)
     ]
-    per_key = (
-        stacked([used, *stored])
-        .groupBy("dimension", "key")
-        .agg(*named({"uses": "count_if(in_fact)", "members": "count_if(NOT in_fact)"}))
-    )
+    counts = {"uses": "count_if(in_fact)", "members": "count_if(NOT in_fact)"}
+    return stacked([used, *stored]).groupBy("dimension", "key").agg(*named(counts))
+
+
+def list_orphan_keys(star: Tables) -> DataFrame:
+    """Each key that the fact uses but its dimension lacks, with the number of fact rows that the marts lose."""
+    tables = ", ".join(quoted(dimension.table) for dimension in DIMENSIONS)
+    orphans = _key_usage(star[FACT], star).where("members = 0")
+    return orphans.selectExpr(f"array({tables})[dimension] AS dimension", "key AS missing_key", "uses AS fact_rows")
+
+
+def count_keys(fact: DataFrame, star: Tables) -> DataFrame:
+    """One row with each dimension's size and orphans, and ``unsound_keys``: null or repeated dimension keys."""
     counters = {"unsound_keys": "count_if(members > IF(key IS NULL, 0, 1))"}
     for n, dimension in enumerate(DIMENSIONS):
         size, orphans = _KEY_COUNTERS[dimension]
         counters[size] = count_total("members", where=f"dimension = {n}")
         counters[orphans] = count_total("uses", where=f"dimension = {n} AND (members = 0 OR key IS NULL)")
-    return per_key.select(named(counters))
+    return _key_usage(fact, star).select(named(counters))
 
 
-def require_sound_keys(fact: DataFrame, star: Tables, unique: tuple[str, ...]) -> None:
-    """Raise on orphans, on null or repeated dimension keys, and on nulls or repeats in ``unique`` columns."""
+def key_faults(fact: DataFrame, star: Tables, unique: Sequence[str] = ()) -> DataFrame:
+    """One row that counts orphans, null or repeated dimension keys, and nulls or repeats in ``unique`` columns."""
     repeats = [grain(fact, name).selectExpr(f"row_count - distinct_ids AS unsound_{name}") for name in unique]
-    counters = side_by_side(count_keys(fact, star).drop(*_SIZES), *repeats).first().asDict()
-    if faults := {name: count for name, count in counters.items() if count}:
-        raise GateError(f"the star has unsound keys: {faults}")
+    return side_by_side(count_keys(fact, star).drop(*_SIZES), *repeats)
+
+
+def fact_shortfall(staged: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row with the staged rows minus the fact rows."""
+    return row_counts({"staged": staged, "loaded": fact}).selectExpr("staged - loaded AS shortfall")
 
 
 def check_star(staged: DataFrame, star: Tables, strict: bool = False) -> DataFrame:
@@ -130,7 +142,7 @@ def check_star(staged: DataFrame, star: Tables, strict: bool = False) -> DataFra
     """
     fact = star[FACT]
     if strict:
-        require_complete_fact(*row_counts({"staging_rows": staged, "fact_rows": fact}).first())
+        require_no_faults("the stored star", fact_shortfall(staged, fact))
     rules = _critical("invalid_requested_amount", "invalid_approved_amount", "invalid_risk_band", "invalid_score")
     rules["invalid_date_key"] = f"date_key != {date_key('application_date')}"
     faults = ["duplicate_ids", *_ORPHANS, *rules]

@@ -19,7 +19,7 @@ from loanloom.marts.definitions import (
     Mart,
     leaking_columns,
 )
-from loanloom.operators.counters import grain, null_conditions, row_counts, side_by_side, stacked
+from loanloom.operators.counters import count_where, grain, null_conditions, row_counts, side_by_side, stacked
 from loanloom.schema.fields import RISK_BANDS
 
 Marts = Mapping[Mart, DataFrame]
@@ -27,6 +27,9 @@ Marts = Mapping[Mart, DataFrame]
 _IS_LISTED_BAND = f"coalesce(risk_band {one_of(RISK_BANDS)}, false)"
 _RATE_MISMATCH = any_of(f"NOT ({rate} <=> {expected})" for rate, expected in rates_from_counts(*RATES).items())
 
+_WRONG_FLAGS = {f"invalid_{name}": f"NOT ({name} <=> {expected})" for name, expected in DECISION_FLAGS.items()}
+_WRONG_RATIOS = {f"invalid_{name}": f"{name} != {expected}" for name, expected in AFFORDABILITY_RATIOS.items()}
+
 _VOLUMES = (
     "total_applications",
     "approved_applications",
@@ -64,11 +67,10 @@ def check_application_view(fact: DataFrame, applications: DataFrame) -> DataFram
     conditions = null_conditions(
         "application_id", "application_date", "customer_id", "uf", "channel", "requested_amount", "approved", "risk_band"
     )
-    wrong_ratio = any_of(f"{name} != {expected}" for name, expected in AFFORDABILITY_RATIOS.items())
     conditions |= {
-        "invalid_flags": any_of(f"NOT ({name} <=> {expected})" for name, expected in DECISION_FLAGS.items()),
+        "invalid_flags": any_of(_WRONG_FLAGS.values()),
         "ratios_checked": "monthly_income != 0",
-        "invalid_ratios": f"monthly_income != 0 AND {wrong_ratio}",
+        "invalid_ratios": any_of(_WRONG_RATIOS.values()),
     }
     counts = side_by_side(row_counts({"fact_rows": fact}), grain(applications, "application_id", conditions))
     return counts.selectExpr(
@@ -76,6 +78,11 @@ def check_application_view(fact: DataFrame, applications: DataFrame) -> DataFram
     )
 
 
+def check_derived_fields(applications: DataFrame) -> DataFrame:
+    """One row that counts, for each derived field, the applications on which a recomputation disagrees."""
+    return count_where(applications, {"applications": "true", **_WRONG_FLAGS, **_WRONG_RATIOS})
+
+
 def check_training_dataset(applications: DataFrame, dataset: DataFrame) -> DataFrame:
     """One row on the dataset's grain, its eligibility flags and any post-decision columns in it."""
     conditions = {
@@ -140,6 +147,23 @@ def _check_one_mart(mart: Mart, rows: DataFrame) -> DataFrame:
     )
 
 
+def band_coverage(bands: DataFrame) -> DataFrame:
+    """One row on the bands that the risk mart has. It is ``complete`` with exactly one row for each of A to E."""
+    listed = f"count(DISTINCT IF({_IS_LISTED_BAND}, risk_band, NULL))"
+    return bands.selectExpr(
+        "count(*) AS band_rows",
+        "count(DISTINCT risk_band) AS distinct_bands",
+        "min(risk_band) AS lowest_band",
+        "max(risk_band) AS highest_band",
+        f"count(*) = {len(RISK_BANDS)} AND {listed} = {len(RISK_BANDS)} AS complete",
+    )
+
+
+def unlisted_bands(bands: DataFrame) -> DataFrame:
+    """The rows of the risk mart whose band is missing or not one of A to E, with the volume they hold."""
+    return bands.where(f"NOT {_IS_LISTED_BAND}").select("risk_band", "total_applications", "total_approved_amount")
+
+
 def recompute_daily_rates(daily: DataFrame) -> DataFrame:
     """Each day's published rates beside those that its own counts give, and whether any ``mismatch``."""
     pairs = [

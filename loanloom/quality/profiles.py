@@ -81,7 +81,7 @@ def profile_conversions(raw: DataFrame) -> DataFrame:
 
 def count_rejections(checked: DataFrame) -> DataFrame:
     """Rows per whole ``rejection_reason``, in a quarantine table or in the result of ``check_rows``."""
-    reasons = checked.groupBy("rejection_reason").agg(F.count("rejection_reason").alias("rejected_rows"))
+    reasons = checked.groupBy("rejection_reason").agg(F.expr("count_if(rejection_reason != '') AS rejected_rows"))
     return reasons.where("rejected_rows > 0")
 
 

@@ -1,12 +1,21 @@
 """Naming what differs between two layers, where the gates only say that something does."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import all_labels, first_label, named
+from loanloom.operators.counters import duplicate_keys, stacked
 from loanloom.schema.star import FACT_VALUES
 
 
+def repeated_applications(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named ``layer``, the application ids that it holds more than once."""
+    ids = stacked(rows.select(F.lit(name).alias("layer"), "application_id") for name, rows in layers.items())
+    return duplicate_keys(ids, ["layer", "application_id"])
+
+
 def reconcile_landing(raw: DataFrame, audit: DataFrame) -> DataFrame:
     """For each landed batch and each incremental run, the rows found in raw against the rows logged."""
     landed = raw.groupBy("batch_id").agg(F.count("*").alias("found"))
@@ -38,7 +47,7 @@ def reconcile_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
         "missing_in_fact": "fact_rows = 0",
         "missing_in_staging": "NOT is_staged",
         "repeated_in_fact": "fact_rows > 1",
-        "values_differ": "fields IS NOT NULL",
+        "values_differ": "fields != ''",
     }
     return (
         both.groupBy("application_id")
@@ -47,7 +56,7 @@ def reconcile_fact(staged: DataFrame, fact: DataFrame) -> DataFrame:
             "application_id",
             f"{first_label(findings)} AS finding",
             "fact_rows",
-            "IF(is_staged AND fact_rows > 0, fields, NULL) AS differing_fields",
+            "IF(is_staged AND fact_rows > 0 AND fields != '', fields, NULL) AS differing_fields",
         )
         .where("finding IS NOT NULL")
     )

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.functions.parsing import clean_text, is_blank, parse_field
-from loanloom.functions.sql import all_labels, any_of, quoted
+from loanloom.functions.parsing import are_plain_numbers, clean_text, is_blank, parse_field
+from loanloom.functions.sql import all_labels, any_of, compiled_apart, named, quoted, struct_of
 from loanloom.operators.counters import duplicate_keys
 from loanloom.operators.joins import lookup
 from loanloom.operators.sizes import use_all_cores
@@ -26,7 +27,8 @@ _CROSS_FIELD_RULES = {
     },
 }
 
-_JSON_OPTIONS = """map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
+# A checked row as it was landed, as a JSON object that keeps its null fields and its microseconds.
+LANDED_JSON = """to_json(landed, map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))"""
 
 
 def is_disallowed(field: Field) -> str:
@@ -40,7 +42,8 @@ def is_too_long(field: Field) -> str:
 
 def is_too_large(field: Field) -> str:
     """True if a decimal, once rounded, overflows its stored type."""
-    return f"{field.name} IS NOT NULL AND try_cast({field.name} AS {field.stored_type}) IS NULL"
+    precision, scale = field.digits
+    return f"abs({field.name}) >= {'9' * (precision - scale)}.{'9' * scale}5"
 
 
 def quality_rules(allow_pending_outcomes: bool = False) -> dict[str, str]:
@@ -49,12 +52,12 @@ def quality_rules(allow_pending_outcomes: bool = False) -> dict[str, str]:
         "missing_application_id": "application_id IS NULL",
         "duplicate_application_id": "id_is_repeated",
         "missing_customer_id": "customer_id IS NULL",
-        "missing_source_file": "landed_source_file IS NULL",
-        "missing_raw_ingested_at": "landed_ingested_at IS NULL",
+        "missing_source_file": "landed.source_file IS NULL",
+        "missing_raw_ingested_at": "landed.ingested_at IS NULL",
     }
     for name in fields_between("application_date", "fraud_confirmed"):
         if allow_pending_outcomes and name in OUTCOMES:
-            rules[f"invalid_{name}"] = f"{name} IS NULL AND NOT {is_blank(f'landed_{name}')}"
+            rules[f"invalid_{name}"] = f"{name} IS NULL AND NOT {is_blank(f'landed.{name}')}"
         else:
             rules[f"invalid_{name}"] = f"{name} IS NULL OR {is_disallowed(FIELD[name])}"
         rules |= _CROSS_FIELD_RULES.get(name, {})
@@ -63,7 +66,10 @@ def quality_rules(allow_pending_outcomes: bool = False) -> dict[str, str]:
 
 def type_fields(raw: DataFrame, *carried: str) -> DataFrame:
     """The 42 fields cleaned and typed, with decimals unrounded, followed by the ``carried`` expressions."""
-    return raw.selectExpr(*(f"{parse_field(field)} AS {field.name}" for field in FIELDS), *carried)
+    typed = {field.name: parse_field(field, is_plain="_is_plain") for field in FIELDS}
+    typed["application_date"] = compiled_apart(typed["application_date"])
+    is_plain = are_plain_numbers(field.name for field in FIELDS if field.is_numeric)
+    return raw.selectExpr("*", f"{is_plain} AS _is_plain").select(*named(typed), *map(F.expr, carried))
 
 
 def flag_repeated_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -83,23 +89,18 @@ def flag_repeated_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def check_rows(raw: DataFrame, per_batch: bool = False) -> DataFrame:
     """Type every raw row and try all rules on it.
 
-    ``rejection_reason`` lists the codes of a failing row and is null on a valid one. The untouched input
-    columns are kept as ``landed_<name>``. With ``per_batch``, as in incremental loads, an id is a duplicate
+    ``rejection_reason`` lists the codes of a failing row and is empty on a valid one. The untouched input
+    row is kept as ``landed``. With ``per_batch``, as in incremental loads, an id is a duplicate
     only within its batch, and an outcome may still be blank.
 
     Write or aggregate the result before filtering on the reason: a filter is pushed below the typing and
     repeats all of it.
     """
     flagged = flag_repeated_ids(raw, ["batch_id"] if per_batch else [])
-    typed = type_fields(flagged, "id_is_repeated", *(f"{name} AS landed_{name}" for name in raw.columns))
-    codes = all_labels(quality_rules(allow_pending_outcomes=per_batch), REASON_SEPARATOR)
+    typed = type_fields(flagged, "id_is_repeated", f"{struct_of(raw.columns)} AS landed")
     overflows = [is_too_long(FIELD["application_id"]), is_too_long(FIELD["customer_id"])]
     overflows += [is_too_large(field) for field in FIELDS if field.kind == "decimal"]
-    misfit = f"IF({any_of(overflows)}, {quoted(DOES_NOT_FIT)}, NULL)"
-    return typed.selectExpr("*", f"coalesce({codes}, {misfit}) AS rejection_reason")
-
-
-def landed_record(raw_columns: Sequence[str]) -> str:
-    """A checked row as it was landed, as a JSON object that keeps its null fields."""
-    members = ", ".join(f"landed_{name} AS {name}" for name in raw_columns)
-    return f"to_json(struct({members}), {_JSON_OPTIONS})"
+    tests = quality_rules(allow_pending_outcomes=per_batch) | {DOES_NOT_FIT: any_of(overflows)}
+    # A misfit is only reported when it is the row's sole fault.
+    beside_others = compiled_apart(quoted(REASON_SEPARATOR + DOES_NOT_FIT))
+    return typed.selectExpr("*", f"replace({all_labels(tests, REASON_SEPARATOR)}, {beside_others}) AS rejection_reason")

@@ -31,6 +31,12 @@ class Field:
         """The stored type without its precision: string, int, decimal, date or boolean."""
         return self.stored_type.partition("(")[0]
 
+    @property
+    def digits(self) -> tuple[int, int]:
+        """The precision and scale of a decimal field."""
+        precision, scale = self.stored_type.removeprefix("decimal(").removesuffix(")").split(",")
+        return int(precision), int(scale)
+
     @property
     def is_numeric(self) -> bool:
         return self.kind in ("int", "decimal")

@@ -42,6 +42,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         Files(spark, folder).remove_folder(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors during the block. What a lost executor held is computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and read them back, for a result that is used repeatedly or must not change."""
     spark = rows.sparkSession

@@ -1,4 +1,4 @@
-"""Reading tables by name."""
+"""Tables by name, and small tables written out in code."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any, Protocol
@@ -6,29 +6,15 @@ from typing import Any, Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.schema.tables import COLUMNS, ddl
+from loanloom.schema.tables import ddl
 
 
 class Tables(Protocol):
-    """Anything that gives a DataFrame for a table name: a folder, a warehouse, a transaction or a dict."""
+    """Anything that gives a DataFrame for a table name: a warehouse, a snapshot, a transaction or a dict."""
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-class TableFolder:
-    """A read-only folder with one ``<name>.parquet`` file or directory for each table."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-
-    def location(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(COLUMNS[name])).parquet(self.location(name))
-
-
 def literal_table(
     spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Mapping[str, Any]] = ()
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from loanloom.schema.tables import COLUMNS, ddl
 from loanloom.session import concurrently
 from loanloom.sources.files import Files
 from loanloom.sources.scratch import scratch_path, temporary_tables
-from loanloom.sources.tables import TableFolder, literal_table
+from loanloom.sources.tables import literal_table
 
 # After this many upserts a table is rewritten with them folded in, which keeps reading it cheap.
 MAX_PATCHES = 16
@@ -177,16 +177,13 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing to it") from error
 
-    def start_from(self, folder: TableFolder, *names: str) -> "Warehouse":
-        """Take existing tables as the starting state of those that this warehouse lacks.
+    def start_from(self, source: Snapshot, *names: str) -> "Warehouse":
+        """Take tables of ``source`` as the starting state of those that this warehouse lacks.
 
         Their files are read where they are, and never changed.
         """
-        files = Files(self.spark, folder.folder)
         with self.transaction() as transaction:
-            for name in names:
-                table = StoredTable(COLUMNS[name], [files.absolute(folder.location(name))])
-                transaction.tables.setdefault(name, table)
+            transaction.tables = {name: source.tables[name] for name in names if name in source} | transaction.tables
         return self
 
     def compact(self, *names: str) -> dict[str, str]:
@@ -197,3 +194,13 @@ class Warehouse:
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
+
+
+def open_tables(spark: SparkSession, location: str) -> Snapshot:
+    """For reading: a warehouse as it stands, or a plain folder with a ``<name>.parquet`` for each table."""
+    files = Files(spark, str(location))
+    root = files.absolute(str(location))
+    if files.exists(f"{root}/manifests"):
+        return Warehouse(spark, root).snapshot()
+    tables = {name: StoredTable(columns, [f"{root}/{name}.parquet"]) for name, columns in COLUMNS.items()}
+    return Snapshot(spark, tables, epochs={})

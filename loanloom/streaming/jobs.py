@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.models.baseline import train_baseline
 from loanloom.schema.fields import OUTCOMES
 from loanloom.schema.tables import CSV_ARCHIVE, OUTCOME_EVENTS, RAW, STAGING
-from loanloom.sources.tables import TableFolder
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Warehouse, open_tables
 from loanloom.streaming import ingest, monitors, outcomes, scoring
 from loanloom.streaming.replay import Backlog, replay
 
@@ -21,13 +20,13 @@ _ARRIVAL_UNIT = {RAW: "batch_id", STAGING: "source_file", OUTCOME_EVENTS: "recei
 
 
 def _backlog(spark: SparkSession, tables_dir: str, table: str) -> Backlog:
-    return Backlog.of_rows(TableFolder(spark, tables_dir)[table], together=_ARRIVAL_UNIT[table])
+    return Backlog.of_rows(open_tables(spark, tables_dir)[table], together=_ARRIVAL_UNIT[table])
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land CSV files as they appear in a folder, each exactly once, setting malformed ones aside."""
     warehouse = Warehouse.in_scratch(spark)
-    deliveries = Backlog.of_deliveries(TableFolder(spark, tables_dir)[CSV_ARCHIVE])
+    deliveries = Backlog.of_deliveries(open_tables(spark, tables_dir)[CSV_ARCHIVE])
     replay(partial(ingest.start_csv_ingest, warehouse), deliveries)
     return ingest.describe_landed_files(warehouse)
 
@@ -81,6 +80,6 @@ def stream_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_credit_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score applications for default as they stream in, with a saved model, storing each score once."""
     warehouse = Warehouse.in_scratch(spark)
-    train_baseline(warehouse, TableFolder(spark, tables_dir))
+    train_baseline(warehouse, open_tables(spark, tables_dir))
     replay(partial(scoring.start_scoring, warehouse), _backlog(spark, tables_dir, STAGING))
     return warehouse[scoring.LIVE_SCORES].drop("model_version")

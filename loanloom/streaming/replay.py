@@ -28,6 +28,7 @@ class Backlog:
         """Parquet increments in which rows that agree in the column ``together`` are never parted."""
         backlog = cls(rows.sparkSession)
         _with_increment(rows, together).write.partitionBy("increment").parquet(backlog._waiting)
+        backlog._stand_in_if_empty(rows, "parquet")
         return backlog
 
     @classmethod
@@ -35,8 +36,14 @@ class Backlog:
         """Increments of whole CSV deliveries."""
         backlog = cls(archive.sparkSession)
         restore_deliveries(_with_increment(archive, "source_file"), backlog._waiting, "increment")
+        backlog._stand_in_if_empty(archive.select("record_text"), "text")
         return backlog
 
+    def _stand_in_if_empty(self, rows: DataFrame, file_format: str) -> None:
+        """An empty table becomes one empty file, so that its stream still runs and creates its tables."""
+        if not any(name.startswith("increment=") for name in self._files.names_in(self._waiting)):
+            rows.write.save(f"{self._waiting}/increment=0", file_format)
+
     def release(self, increment: int) -> None:
         """Let an increment appear in the inbox, all of it at once."""
         folder = f"{self._waiting}/increment={increment}"
