@@ -1,9 +1,5 @@
 """Which pre-decision fields are worth giving to a model."""
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +9,6 @@ from loanloom.operators.counters import stacked
 from loanloom.operators.totals import running_totals
 from loanloom.schema.fields import FIELD, PRE_DECISION_FIELDS
 from loanloom.sources.scratch import materialize
-from loanloom.sources.tables import literal_table
 
 NUMERIC_FIELDS = tuple(name for name in PRE_DECISION_FIELDS if FIELD[name].is_numeric)
 
@@ -53,55 +48,3 @@ def information_values(staged: DataFrame) -> DataFrame:
     # the counts instead, because both shares add up to 1. So the totals aren't needed in advance.
     value = "sum(good * ln(good / bad)) / sum(good) - sum(bad * ln(good / bad)) / sum(bad)"
     return bins.groupBy("feature").agg(*named({"bins": "int(count(*))", "information_value": f"greatest({value}, 0)"}))
-
-
-def correlations(rows: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
-    """Pearson's coefficient for each pair of columns, over the rows in which both have a value.
-
-    Each Arrow batch is reduced to the pairs' moments by three matrix products, and Spark adds those up.
-    """
-    names = sorted(columns)
-    firsts, seconds = np.triu_indices(len(names), k=1)
-    numbers = rows.select(named({name: f"double({name})" for name in names}))
-    # Sums of squares around a typical value keep their digits, however large the values themselves are.
-    medians = numbers.selectExpr(*(f"coalesce(percentile_approx({name}, 0.5, 100), 0)" for name in names)).first()
-    centre = np.array(medians)
-
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(centre)
-        count, total, squares, products = np.zeros((4, size, size))
-        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
-        for batch in batches:
-            values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]) - centre[:, None]
-            present = ~np.isnan(values)
-            filled, weights = np.where(present, values, 0.0), present.T.astype(float)
-            count += present @ weights
-            total += filled @ weights
-            squares += filled**2 @ weights
-            products += filled @ filled.T
-            for other, has_other in enumerate(present):
-                shared = values[:, has_other]
-                low[:, other] = np.fmin(low[:, other], np.fmin.reduce(shared, axis=1, initial=np.inf))
-                high[:, other] = np.fmax(high[:, other], np.fmax.reduce(shared, axis=1, initial=-np.inf))
-        moments = {"pair": np.arange(len(firsts)), "n": count[firsts, seconds], "products": products[firsts, seconds]}
-        for label, matrix in {"total": total, "squares": squares, "low": low, "high": high}.items():
-            moments |= {f"{label}_a": matrix[firsts, seconds], f"{label}_b": matrix[seconds, firsts]}
-        yield pa.record_batch(moments)
-
-    sides = ", ".join(f"{label}_{side} double" for label in ("total", "squares", "low", "high") for side in "ab")
-    moments = numbers.mapInArrow(task_moments, f"pair bigint, n double, products double, {sides}")
-    pairs = literal_table(
-        rows.sparkSession,
-        {"pair": "bigint", "feature_a": "string", "feature_b": "string"},
-        [{"pair": n, "feature_a": names[a], "feature_b": names[b]} for n, (a, b) in enumerate(zip(firsts, seconds))],
-    )
-    covariance = "sum(products) - sum(total_a) * sum(total_b) / sum(n)"
-    spreads = " * ".join(f"(sum(squares_{side}) - pow(sum(total_{side}), 2) / sum(n))" for side in "ab")
-    both_vary = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    per_pair = {
-        "feature_a": "max(feature_a)",
-        "feature_b": "max(feature_b)",
-        "pair_rows": "bigint(coalesce(sum(n), 0))",
-        "correlation": f"IF({both_vary}, least(greatest(try_divide({covariance}, sqrt({spreads})), -1), 1), NULL)",
-    }
-    return stacked([pairs, moments]).groupBy("pair").agg(*named(per_pair)).drop("pair")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.analytics import features, fraud, monitoring, portfolio, segments, sketches
+from loanloom.operators.correlation import correlations
 from loanloom.schema.star import FACT
 from loanloom.schema.tables import OUTCOME_EVENTS, RAW, STAGING
 from loanloom.sources.warehouse import Warehouse, open_tables
@@ -75,7 +76,7 @@ def risk_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find redundant model inputs through the correlation of every two numeric pre-decision fields."""
-    return features.correlations(open_tables(spark, tables_dir)[STAGING])
+    return correlations(open_tables(spark, tables_dir)[STAGING], features.NUMERIC_FIELDS)
 
 
 def score_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:

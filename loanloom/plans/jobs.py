@@ -5,6 +5,8 @@ what it wrote there.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +31,18 @@ from loanloom.schema.star import (
 from loanloom.schema.tables import AUDIT, CSV_ARCHIVE, OUTCOME_EVENTS, QUARANTINE, RAW, STAGING
 from loanloom.session import concurrently
 from loanloom.sources.csv_files import archived_records, parse_records, restore_deliveries
-from loanloom.sources.scratch import scratch_path
+from loanloom.sources.scratch import scratch_path, temporary_folder
 from loanloom.sources.warehouse import Warehouse, open_tables
 
 _log = logging.getLogger(__name__)
 
 
-def _delivered_files(spark: SparkSession, tables_dir: str) -> str:
-    folder = scratch_path(spark, "deliveries")
-    restore_deliveries(open_tables(spark, tables_dir)[CSV_ARCHIVE], folder)
-    return folder
+@contextmanager
+def _delivered_files(spark: SparkSession, tables_dir: str) -> Iterator[str]:
+    """A folder that holds the archived deliveries as CSV files during the block."""
+    with temporary_folder(spark, "deliveries") as folder:
+        restore_deliveries(open_tables(spark, tables_dir)[CSV_ARCHIVE], folder)
+        yield folder
 
 
 def raw_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,15 +52,16 @@ def raw_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the delivered CSV files as untouched text, each file whole or not at all."""
-    with Warehouse.in_scratch(spark).transaction() as transaction:
-        raw = landing.land_files(transaction, _delivered_files(spark, tables_dir))
+    with _delivered_files(spark, tables_dir) as files, Warehouse.in_scratch(spark).transaction() as transaction:
+        raw = landing.land_files(transaction, files)
     return raw.select(*FIELD_NAMES, "source_file")
 
 
 def csv_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take the delivered CSV files into staging and quarantine, and account for every file."""
     warehouse = Warehouse.in_scratch(spark)
-    bootstrap.stage_files(warehouse, _delivered_files(spark, tables_dir))
+    with _delivered_files(spark, tables_dir) as files:
+        bootstrap.stage_files(warehouse, files)
     return staging.account_for_files(*(warehouse[name] for name in (landing.FILE_VERDICTS, RAW, STAGING, QUARANTINE)))
 
 
@@ -64,7 +69,8 @@ def bootstrap_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a whole warehouse from the delivered CSV files, and report the size of all that it holds."""
     warehouse = Warehouse.in_scratch(spark)
     try:
-        bootstrap.bootstrap(spark, _delivered_files(spark, tables_dir), warehouse.root, f"rebuild_{uuid4().hex}")
+        with _delivered_files(spark, tables_dir) as files:
+            bootstrap.bootstrap(spark, files, warehouse.root, f"rebuild_{uuid4().hex}")
     except GateError as error:
         _log.warning("the rebuild is recorded as failed: %s", error)
     return bootstrap.describe_warehouse(warehouse)
@@ -72,10 +78,11 @@ def bootstrap_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bootstrap_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A recovery drill: stop a rebuild before its fact, resume it, and return the published applications."""
-    files, root, schema = _delivered_files(spark, tables_dir), scratch_path(spark, "warehouse"), f"drill_{uuid4().hex}"
+    root, schema = scratch_path(spark, "warehouse"), f"drill_{uuid4().hex}"
     try:
-        bootstrap.bootstrap(spark, files, root, schema, stop_after="dimensions")
-        bootstrap.bootstrap(spark, files, root, schema, resume=True)
+        with _delivered_files(spark, tables_dir) as files:
+            bootstrap.bootstrap(spark, files, root, schema, stop_after="dimensions")
+            bootstrap.bootstrap(spark, files, root, schema, resume=True)
         applications = spark.table(f"{schema}.{APPLICATION_360.view}")
     except GateError as error:
         _log.warning("the rebuild is recorded as failed: %s", error)

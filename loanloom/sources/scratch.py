@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.errors import LoanloomError
 from loanloom.sources.files import Files
 
-_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_tables_folder: ContextVar[str | None] = ContextVar("tables_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -31,17 +31,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving the block, the tables that ``materialize`` wrote inside it."""
-    folder = scratch_path(spark, "temporary")
-    token = _temporary_folder.set(folder)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch path for the block, which is removed with all that the block wrote to it."""
+    folder = scratch_path(spark, label)
     try:
-        yield
+        yield folder
     finally:
-        _temporary_folder.reset(token)
         Files(spark, folder).remove_folder(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the tables that ``materialize`` wrote inside it."""
+    with temporary_folder(spark, "tables") as folder:
+        token = _tables_folder.set(folder)
+        try:
+            yield
+        finally:
+            _tables_folder.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors during the block. What a lost executor held is computed again."""
@@ -55,7 +64,7 @@ def cached(rows: DataFrame) -> Iterator[None]:
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and read them back, for a result that is used repeatedly or must not change."""
     spark = rows.sparkSession
-    folder = _temporary_folder.get()
+    folder = _tables_folder.get()
     path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
     rows.write.partitionBy(list(partition_by)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

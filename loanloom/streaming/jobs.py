@@ -4,37 +4,33 @@ Each one passes the whole history through its stream in several increments, stop
 them, and returns the table that the stream has built in a scratch warehouse.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.models.baseline import train_baseline
 from loanloom.schema.fields import OUTCOMES
 from loanloom.schema.tables import CSV_ARCHIVE, OUTCOME_EVENTS, RAW, STAGING
 from loanloom.sources.warehouse import Warehouse, open_tables
 from loanloom.streaming import ingest, monitors, outcomes, scoring
-from loanloom.streaming.replay import Backlog, replay
+from loanloom.streaming.replay import backfill
 
-# For each table, the column whose rows arrive together.
-_ARRIVAL_UNIT = {RAW: "batch_id", STAGING: "source_file", OUTCOME_EVENTS: "received_at"}
 
-
-def _backlog(spark: SparkSession, tables_dir: str, table: str) -> Backlog:
-    return Backlog.of_rows(open_tables(spark, tables_dir)[table], together=_ARRIVAL_UNIT[table])
+def _backfilled(spark: SparkSession, tables_dir: str, start: Callable[..., StreamingQuery], *tables: str) -> Warehouse:
+    warehouse = Warehouse.in_scratch(spark)
+    backfill(start, warehouse, open_tables(spark, tables_dir), *tables)
+    return warehouse
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land CSV files as they appear in a folder, each exactly once, setting malformed ones aside."""
-    warehouse = Warehouse.in_scratch(spark)
-    deliveries = Backlog.of_deliveries(open_tables(spark, tables_dir)[CSV_ARCHIVE])
-    replay(partial(ingest.start_csv_ingest, warehouse), deliveries)
-    return ingest.describe_landed_files(warehouse)
+    return ingest.describe_landed_files(_backfilled(spark, tables_dir, ingest.start_csv_ingest, CSV_ARCHIVE))
 
 
 def stream_warehouse_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a table of current applications from a stream of raw batches, with validation and quarantine."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay(partial(ingest.start_application_ingest, warehouse), _backlog(spark, tables_dir, RAW))
+    warehouse = _backfilled(spark, tables_dir, ingest.start_application_ingest, RAW)
     return warehouse[ingest.CURRENT_APPLICATIONS].select(
         *("application_id", "customer_id", "application_date", "monthly_income", "requested_amount"),
         *("approved", "approved_amount", *OUTCOMES, "batch_id", "raw_ingested_at", "versions"),
@@ -43,43 +39,32 @@ def stream_warehouse_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch the completeness, validity and lateness of incoming applications, day by day."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay(partial(monitors.start_quality_monitor, warehouse), _backlog(spark, tables_dir, RAW))
-    return warehouse[monitors.DAILY_QUALITY]
+    return _backfilled(spark, tables_dir, monitors.start_quality_monitor, RAW)[monitors.DAILY_QUALITY]
 
 
 def stream_kpis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the daily credit indicators current as applications stream in, late ones included."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay(partial(monitors.start_daily_kpis, warehouse), _backlog(spark, tables_dir, STAGING))
-    return warehouse[monitors.DAILY_KPIS]
+    return _backfilled(spark, tables_dir, monitors.start_daily_kpis, STAGING)[monitors.DAILY_KPIS]
 
 
 def stream_fraud_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow fraud and digital warning signals in each state over sliding seven-day windows."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay(partial(monitors.start_fraud_windows, warehouse), _backlog(spark, tables_dir, STAGING))
-    return warehouse[monitors.FRAUD_WINDOWS]
+    return _backfilled(spark, tables_dir, monitors.start_fraud_windows, STAGING)[monitors.FRAUD_WINDOWS]
 
 
 def stream_latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each application's current default and fraud finding despite repeats, reversals and delays."""
-    warehouse = Warehouse.in_scratch(spark)
-    replay(partial(outcomes.start_current_outcomes, warehouse), _backlog(spark, tables_dir, OUTCOME_EVENTS))
-    return outcomes.current_outcomes(warehouse)
+    return outcomes.current_outcomes(_backfilled(spark, tables_dir, outcomes.start_current_outcomes, OUTCOME_EVENTS))
 
 
 def stream_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match a stream of approved loans with a stream of findings, to alert on early defaults and fraud."""
-    warehouse = Warehouse.in_scratch(spark)
-    backlogs = [_backlog(spark, tables_dir, table) for table in (STAGING, OUTCOME_EVENTS)]
-    replay(partial(outcomes.start_early_loss_alerts, warehouse), *backlogs)
-    return warehouse[outcomes.ALERTS]
+    return _backfilled(spark, tables_dir, outcomes.start_early_loss_alerts, STAGING, OUTCOME_EVENTS)[outcomes.ALERTS]
 
 
 def stream_credit_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score applications for default as they stream in, with a saved model, storing each score once."""
-    warehouse = Warehouse.in_scratch(spark)
-    train_baseline(warehouse, open_tables(spark, tables_dir))
-    replay(partial(scoring.start_scoring, warehouse), _backlog(spark, tables_dir, STAGING))
+    tables, warehouse = open_tables(spark, tables_dir), Warehouse.in_scratch(spark)
+    train_baseline(warehouse, tables)
+    backfill(scoring.start_scoring, warehouse, tables, STAGING)
     return warehouse[scoring.LIVE_SCORES].drop("model_version")

@@ -2,65 +2,52 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.schema.tables import CSV_ARCHIVE, OUTCOME_EVENTS, RAW, STAGING
+from loanloom.session import concurrently
 from loanloom.sources.csv_files import restore_deliveries
 from loanloom.sources.files import Files
-from loanloom.sources.scratch import scratch_path
+from loanloom.sources.scratch import temporary_folder
+from loanloom.sources.tables import Tables
+from loanloom.sources.warehouse import Warehouse
 
 INCREMENTS = 3
 
+# For each table, the column whose rows arrive together and are never parted between increments.
+_ARRIVAL_UNIT = {CSV_ARCHIVE: "source_file", RAW: "batch_id", STAGING: "source_file", OUTCOME_EVENTS: "received_at"}
 
-class Backlog:
-    """All rows of a table, dealt into increments that wait beside an inbox until they are released."""
 
-    def __init__(self, spark: SparkSession):
-        root = scratch_path(spark, "backlog")
-        self._files = Files(spark, root)
-        self._waiting = f"{root}/waiting"
-        self.inbox = f"{root}/inbox"
-        self._files.make_folder(self.inbox)
+def backfill(start: Callable[..., StreamingQuery], warehouse: Warehouse, history: Tables, *tables: str) -> None:
+    """Feed all rows of the named tables to a stream, which is stopped and resumed after every increment.
 
-    @classmethod
-    def of_rows(cls, rows: DataFrame, together: str) -> "Backlog":
-        """Parquet increments in which rows that agree in the column ``together`` are never parted."""
-        backlog = cls(rows.sparkSession)
-        _with_increment(rows, together).write.partitionBy("increment").parquet(backlog._waiting)
-        backlog._stand_in_if_empty(rows, "parquet")
-        return backlog
-
-    @classmethod
-    def of_deliveries(cls, archive: DataFrame) -> "Backlog":
-        """Increments of whole CSV deliveries."""
-        backlog = cls(archive.sparkSession)
-        restore_deliveries(_with_increment(archive, "source_file"), backlog._waiting, "increment")
-        backlog._stand_in_if_empty(archive.select("record_text"), "text")
-        return backlog
-
-    def _stand_in_if_empty(self, rows: DataFrame, file_format: str) -> None:
-        """An empty table becomes one empty file, so that its stream still runs and creates its tables."""
-        if not any(name.startswith("increment=") for name in self._files.names_in(self._waiting)):
-            rows.write.save(f"{self._waiting}/increment=0", file_format)
-
-    def release(self, increment: int) -> None:
-        """Let an increment appear in the inbox, all of it at once."""
-        folder = f"{self._waiting}/increment={increment}"
-        if self._files.exists(folder):
-            self._files.rename(folder, f"{self.inbox}/{increment}")
-
-
-def _with_increment(rows: DataFrame, together: str) -> DataFrame:
-    return rows.withColumn("increment", F.pmod(F.xxhash64(together), INCREMENTS))
-
-
-def replay(start: Callable[..., StreamingQuery], *backlogs: Backlog) -> None:
-    """Release every increment in turn, and after each one run the stream from its saved progress.
-
-    ``start`` is given the inboxes, and must start a query that stops when they are drained.
+    ``start`` is one of the package's ``start_`` functions. It gets the warehouse and an inbox for each table.
     """
-    for increment in range(INCREMENTS):
-        for backlog in backlogs:
-            backlog.release(increment)
-        start(*(backlog.inbox for backlog in backlogs)).awaitTermination()
+    spark = warehouse.spark
+    with temporary_folder(spark, "backfill") as root:
+        files = Files(spark, root)
+        waiting = {table: f"{root}/waiting/{table}" for table in tables}
+        inboxes = {table: f"{root}/inbox/{table}" for table in tables}
+        concurrently(spark, lambda table: _write_increments(table, history[table], waiting[table]), tables)
+        for increment in range(INCREMENTS):
+            for table, inbox in inboxes.items():
+                files.make_folder(inbox)
+                if files.exists(folder := f"{waiting[table]}/increment={increment}"):
+                    files.rename(folder, f"{inbox}/{increment}")
+            start(warehouse, *inboxes.values()).awaitTermination()
+
+
+def _write_increments(table: str, rows: DataFrame, folder: str) -> None:
+    """Deal every row into an ``increment=<n>`` folder: the CSV archive as CSV files, other tables as Parquet."""
+    dealt = rows.withColumn("increment", F.pmod(F.xxhash64(_ARRIVAL_UNIT[table]), INCREMENTS))
+    if table == CSV_ARCHIVE:
+        restore_deliveries(dealt, folder, "increment")
+        empty_file = rows.select("record_text").write.format("text")
+    else:
+        dealt.write.partitionBy("increment").parquet(folder)
+        empty_file = rows.write.format("parquet")
+    # A table without rows still gives its stream one run, so that the stream creates its tables.
+    if not any(name.startswith("increment=") for name in Files(rows.sparkSession, folder).names_in(folder)):
+        empty_file.save(f"{folder}/increment=0")

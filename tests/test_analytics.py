@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from loanloom.analytics import jobs
-from loanloom.analytics.features import correlations
 from loanloom.analytics.monitoring import discrimination, stability_indexes
 from loanloom.analytics.sketches import PERCENTILES, QUANTILE_MEASURES
+from loanloom.operators.correlation import correlations
 from loanloom.schema.tables import STAGING
 from tests.compare import duckdb_over
 from tests.samples import application, frame, values
