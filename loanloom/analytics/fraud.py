@@ -48,4 +48,5 @@ def recent_attempts(staged: DataFrame) -> DataFrame:
         .agg(*named(measures("total_applications", "rejected_applications", "total_requested_amount")))
         .select(*day, *named(signals))
     )
-    return lookup(staged, days, day, "inner", spread_by="application_id").select("application_id", "customer_id", *signals)
+    applications = staged.select("application_id", *day)
+    return lookup(applications, days, day, "inner", spread_by="application_id").drop("application_date")

@@ -90,6 +90,11 @@ def population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.stability_indexes(tables[FACT], tables[STAGING])
 
 
+def risk_band_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how returning customers move between risk bands, and how their loans do after each move."""
+    return monitoring.band_migration(open_tables(spark, tables_dir)[STAGING])
+
+
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch of the customers of each month and channel, and estimate all roll-ups from those."""
     summaries = sketches.sketch_customers(open_tables(spark, tables_dir)[STAGING])

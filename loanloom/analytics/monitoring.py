@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.arithmetic import mean, percent
 from loanloom.functions.derived import TEACHES_DEFAULT
-from loanloom.functions.sql import double, named
+from loanloom.functions.measures import measures
+from loanloom.functions.sql import double, named, one_of
 from loanloom.operators.totals import running_totals
+from loanloom.operators.versions import latest_per_key
+from loanloom.schema.fields import RISK_BANDS
+from loanloom.schema.star import CUSTOMER_RECENCY
 
 # The features that are watched for drift, each with the expression that gives its bin.
 DRIFT_BINS = {
@@ -60,8 +65,8 @@ def stability_indexes(baseline: DataFrame, staged: DataFrame) -> DataFrame:
         return f"({share} - expected) * ln({share} / expected)"
 
     months = staged.withColumn("month_start", F.trunc("application_date", "month"))
-    share_of_baseline = F.col("n") / baseline.select(F.count("*")).scalar()
-    expected = _count_bins(baseline).select("feature", "bin", F.greatest(share_of_baseline, F.expr(floor)).alias("expected"))
+    share_of_baseline = F.greatest(F.col("n") / baseline.select(F.count("*")).scalar(), F.lit(MIN_BIN_SHARE))
+    expected = _count_bins(baseline).select("feature", "bin", share_of_baseline.alias("expected"))
     if_empty = expected.groupBy("feature").agg(F.expr(f"sum({term(floor)}) AS if_empty"))
     observed = f"greatest(n / applications, {floor})"
     return (
@@ -81,3 +86,31 @@ def _count_bins(rows: DataFrame, *within: str) -> DataFrame:
     bins = named({feature: f"array(string({expression}))" for feature, expression in DRIFT_BINS.items()})
     binned = rows.select(*within, *bins).unpivot(list(within), list(DRIFT_BINS), "feature", "bin")
     return binned.groupBy(*within, "feature", "bin").agg(F.count("*").alias("n"))
+
+
+def band_migration(staged: DataFrame) -> DataFrame:
+    """How returning customers move between the risk bands from one application day to their next.
+
+    A customer's last application of a day stands for that day, so a window never holds more rows than the
+    calendar has days. ``share_pct`` is a move's share of all moves out of its band.
+    """
+    rated = staged.where(f"risk_band {one_of(RISK_BANDS)}")
+    rows = rated.select("customer_id", *CUSTOMER_RECENCY, "risk_band", "approved", "default_90d")
+    by_day = "OVER (PARTITION BY customer_id ORDER BY application_date)"
+    totals = {"moves": "count(*)", "avg_days_between": mean("days_between", 9, 1), **measures("default_rate_90d_pct")}
+    return (
+        latest_per_key(rows, ["customer_id", "application_date"], CUSTOMER_RECENCY)
+        .selectExpr(
+            "*",
+            f"lag(risk_band) {by_day} AS from_band",
+            f"datediff(application_date, lag(application_date) {by_day}) AS days_between",
+        )
+        .where("from_band IS NOT NULL")
+        .groupBy("from_band", F.col("risk_band").alias("to_band"))
+        .agg(*named(totals))
+        .selectExpr(
+            *("from_band", "to_band", "moves"),
+            f"{percent('moves', 'sum(moves) OVER (PARTITION BY from_band)')} AS share_pct",
+            *("avg_days_between", "default_rate_90d_pct"),
+        )
+    )

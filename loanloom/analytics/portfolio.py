@@ -7,7 +7,7 @@ from loanloom.functions.arithmetic import MONEY_TOTAL, money_total, percent, quo
 from loanloom.functions.measures import measures, rates_from_counts
 from loanloom.functions.sql import double, named
 from loanloom.marts.definitions import join_dimensions
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, measured
 from loanloom.operators.totals import running_totals
 from loanloom.schema.star import CUSTOMER, FACT
 from loanloom.sources.scratch import materialize
@@ -54,11 +54,9 @@ def expected_losses(fact: DataFrame, loss_given_default: float = LOSS_GIVEN_DEFA
     """The expected loss of each open loan, at the default rate that matured loans of its band have shown."""
     loans = fact.where("approved")
     experience = {"matured": "count(*)", "default_probability": "count_if(default_90d) / count(*)"}
-    bands = loans.where("default_90d IS NOT NULL").groupBy("risk_band").agg(*named(experience))
-    # Once written, the band table has a known size, so the open loans needn't be shuffled to meet it.
-    rated = lookup(
-        loans.where("default_90d IS NULL"), materialize(bands), ["risk_band"], nulls_match=True, spread_by="application_key"
-    )
+    bands = measured(loans.where("default_90d IS NOT NULL").groupBy("risk_band").agg(*named(experience)))
+    open_loans = loans.where("default_90d IS NULL")
+    rated = lookup(open_loans, bands, ["risk_band"], nulls_match=True, spread_by="application_key")
     return rated.selectExpr(
         *("application_key", "risk_band", "approved_amount"),
         "coalesce(matured, 0) AS matured_loans",

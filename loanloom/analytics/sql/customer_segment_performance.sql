@@ -1,7 +1,8 @@
 WITH placed AS (
     SELECT customer_key, employment_type,
            if(monthly_income IS NULL, NULL,
-              1 + 4 * (rank() OVER (ORDER BY monthly_income) - 1) // count(monthly_income) OVER ())::INT AS income_quartile,
+              1 + 4 * (rank() OVER (ORDER BY monthly_income) - 1) // count(monthly_income) OVER ())::INT
+               AS income_quartile,
            if(credit_history_months IS NULL, NULL,
               1 + 4 * (rank() OVER (ORDER BY credit_history_months) - 1) // count(credit_history_months) OVER ())::INT
                AS history_quartile

@@ -1,6 +1,7 @@
 -- The AUC from the rank sum of the repaid loans.
 WITH loans AS (
-    SELECT date_trunc('quarter', application_date)::DATE AS quarter_start, credit_score_internal AS score, default_90d AS bad
+    SELECT date_trunc('quarter', application_date)::DATE AS quarter_start,
+           credit_score_internal AS score, default_90d AS bad
     FROM fact_applications
     WHERE approved AND NOT fraud_confirmed
 ),

@@ -5,21 +5,27 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.analytics import jobs as analytics_jobs
 from loanloom.errors import LoanloomError
 from loanloom.marts import jobs as mart_jobs
+from loanloom.marts.definitions import KPIS_DAILY
 from loanloom.marts.publishing import DEFAULT_SCHEMA, publish
 from loanloom.models import jobs as model_jobs
+from loanloom.models import risk
+from loanloom.models.baseline import train_baseline
+from loanloom.models.decisions import decide
 from loanloom.plans import bootstrap, incremental
 from loanloom.plans import jobs as load_jobs
 from loanloom.plans.audit import recent_runs
-from loanloom.plans.outcomes import apply_outcomes
+from loanloom.plans.outcomes import apply_outcomes, restate_daily_kpis
 from loanloom.quality import jobs as quality_jobs
-from loanloom.schema.tables import AUDIT, COLUMNS, OUTCOME_EVENTS, RAW, ddl
+from loanloom.schema.tables import AUDIT, COLUMNS, OUTCOME_EVENTS, RAW, STAGING, ddl
 from loanloom.session import build_session
+from loanloom.sources.scratch import temporary_tables
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming import ingest, monitors, outcomes, scoring
 from loanloom.streaming import jobs as streaming_jobs
@@ -58,6 +64,10 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 
 
+def _read(warehouse: Warehouse, table: str, path: str) -> DataFrame:
+    return warehouse.spark.read.schema(ddl(COLUMNS[table])).parquet(path)
+
+
 def _bootstrap(arguments: argparse.Namespace) -> None:
     """Rebuild a warehouse from a folder of CSV files, and publish its marts."""
     warehouse = bootstrap.bootstrap(
@@ -70,16 +80,18 @@ def _bootstrap(arguments: argparse.Namespace) -> None:
 def _incremental(arguments: argparse.Namespace) -> None:
     """Merge the raw batches that are not loaded yet into the star."""
     warehouse = _warehouse(arguments)
-    raw = warehouse.spark.read.schema(ddl(COLUMNS[RAW])).parquet(arguments.raw) if arguments.raw else warehouse[RAW]
+    raw = _read(warehouse, RAW, arguments.raw) if arguments.raw else warehouse[RAW]
     print(incremental.load_batches(warehouse, raw, arguments.resume))
 
 
 def _outcomes(arguments: argparse.Namespace) -> None:
     """Apply late default and fraud findings to the fact."""
     warehouse = _warehouse(arguments)
-    events = warehouse.spark.read.schema(ddl(COLUMNS[OUTCOME_EVENTS])).parquet(arguments.events)
+    events = _read(warehouse, OUTCOME_EVENTS, arguments.events)
     with warehouse.transaction() as transaction:
         changes = apply_outcomes(transaction, events)
+        if KPIS_DAILY.name in transaction:
+            restate_daily_kpis(transaction, changes)
     print(f"{changes.count()} applications changed")
 
 
@@ -95,6 +107,30 @@ def _status(arguments: argparse.Namespace) -> None:
     _show(recent_runs(_warehouse(arguments)[AUDIT]))
 
 
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the folders that the warehouse's current state no longer needs. Nothing is deleted."""
+    print(*_warehouse(arguments).unused_folders(), sep="\n")
+
+
+def _train(arguments: argparse.Namespace) -> None:
+    """Fit the baseline, default and fraud models on the star, save them, and show their hold-out metrics."""
+    warehouse = _warehouse(arguments)
+    train_baseline(warehouse, warehouse)
+    with temporary_tables(warehouse.spark):
+        dataset = risk.modelling_rows(warehouse)
+        for target in (risk.DEFAULT, risk.FRAUD):
+            risk.train_model(warehouse, target, dataset, arguments.holdout_from)
+            risk.score_holdout(warehouse, target, dataset, arguments.holdout_from)
+            _show(warehouse[target.metrics_table])
+
+
+def _decide(arguments: argparse.Namespace) -> None:
+    """Decide applications with the saved models, and log the decisions in the warehouse."""
+    warehouse = _warehouse(arguments)
+    decided = decide(warehouse, _read(warehouse, STAGING, arguments.applications))
+    _show(decided.groupBy("decision", "reason").count())
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Run a streaming job over its inbox."""
     STREAMS[arguments.name](_warehouse(arguments), *arguments.inbox, every=arguments.every).awaitTermination()
@@ -135,10 +171,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_outcomes).add_argument("--events", required=True, help="outcome events as Parquet")
     command(_publish)
     command(_status)
+    command(_unused)
+    command(_train).add_argument(
+        "--holdout-from", required=True, type=date.fromisoformat, help="the first day that is kept out of training"
+    )
+    command(_decide).add_argument("--applications", required=True, help="staged applications as Parquet")
 
     stream = command(_stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, nargs="+", help="the watched folder; for alerts, applications then events")
+    stream.add_argument("--inbox", required=True, nargs="+", help="the folder; alerts take applications, then events")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default drain and stop")
 
     command(_jobs, on_warehouse=False)

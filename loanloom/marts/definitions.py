@@ -181,7 +181,7 @@ def join_dimensions(
     rows = fact
     for dimension in dimensions:
         members = star[dimension.table]
-        rows = lookup(rows, members, [dimension.key], how, spread_by="application_key", keys_like=fact)
+        rows = lookup(rows, members, [dimension.key], how, spread_by="application_key", source=fact)
     return rows
 
 

@@ -21,9 +21,11 @@ SELECT CASE WHEN grouping(risk_band) = 0 THEN 'risk' WHEN grouping(uf) = 0 THEN
        sum(coalesce(granted * fraud_confirmed::INT, 0))::DECIMAL(22, 2) AS approved_exposure_confirmed_fraud,
        (round(sum(requested_amount) * 100 / count(requested_amount)) / 100)::DECIMAL(12, 2) AS avg_requested_amount,
        (round(sum(granted) * 100 / count(granted)) / 100)::DECIMAL(12, 2) AS avg_approved_amount,
-       (round(sum(credit_score_internal) * 100 / count(credit_score_internal)) / 100)::DECIMAL(12, 2) AS avg_credit_score,
+       (round(sum(credit_score_internal) * 100 / count(credit_score_internal)) / 100)::DECIMAL(12, 2)
+           AS avg_credit_score,
        (round(sum(debt_to_income) * 10000 / count(debt_to_income)) / 1e4)::DECIMAL(7, 4) AS avg_debt_to_income,
-       (round(sum(credit_utilization) * 10000 / count(credit_utilization)) / 1e4)::DECIMAL(7, 4) AS avg_credit_utilization,
+       (round(sum(credit_utilization) * 10000 / count(credit_utilization)) / 1e4)::DECIMAL(7, 4)
+           AS avg_credit_utilization,
        (round(sum(ip_risk_score) * 100 / count(ip_risk_score)) / 100)::DECIMAL(5, 2) AS avg_ip_risk_score,
        (round(sum(digital_behavior_score) * 100 / count(digital_behavior_score)) / 100)::DECIMAL(5, 2)
            AS avg_digital_behavior_score,

@@ -3,9 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loanloom.functions.arithmetic import percent
 from loanloom.functions.dates import UTC_NOW
-from loanloom.functions.sql import any_of, double, first_label, quoted
+from loanloom.functions.derived import DECISION_FLAGS
+from loanloom.functions.measures import measures
+from loanloom.functions.sql import any_of, double, first_label, named, quoted
 from loanloom.marts.definitions import point_in_time_dataset
 from loanloom.models.risk import DEFAULT, FRAUD
 from loanloom.models.scorecard import Scorecard
@@ -58,3 +62,22 @@ def decide(warehouse: Warehouse, staged: DataFrame, thresholds: Thresholds = Thr
     )
     with warehouse.transaction() as transaction:
         return transaction.append(DECISIONS, decisions)
+
+
+def swap_sets(decided: DataFrame, staged: DataFrame) -> DataFrame:
+    """Volumes and observed losses for each pair of a recorded decision and a new one.
+
+    The loans that were approved and would now be rejected show what a policy saves and what it gives up.
+    Declined applications have no repayment to observe, so their default rate is unknown.
+    """
+    matured, defaults = "count_if(approved AND default_90d IS NOT NULL)", "count_if(approved AND default_90d)"
+    totals = {
+        **measures("total_applications", "total_requested_amount"),
+        "matured_loans": matured,
+        "defaults": defaults,
+        "default_rate_pct": percent(defaults, matured),
+        **measures("exposure_default_90d", "confirmed_fraud_cases"),
+    }
+    both = staged.join(decided.selectExpr("application_id", "decision AS new_decision"), "application_id")
+    recorded = F.expr(DECISION_FLAGS["decision_status"]).alias("recorded_decision")
+    return both.groupBy(recorded, "new_decision").agg(*named(totals))

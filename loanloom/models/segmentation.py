@@ -53,7 +53,8 @@ def segment_applications(warehouse: Warehouse, staged: DataFrame, segments: int
     segment, distance = "int(NULL)", "double(NULL)"
     for number, cluster in numbered.items():
         segment = f"IF(cluster = {cluster.cluster}, {number}, {segment})"
-        distance = f"IF(cluster = {cluster.cluster}, {_squared_distance([cluster[axis] for axis in _AXES])}, {distance})"
+        own_mean = [cluster[axis] for axis in _AXES]
+        distance = f"IF(cluster = {cluster.cluster}, {_squared_distance(own_mean)}, {distance})"
     return assigned.selectExpr("application_id", f"{segment} AS segment", f"{distance} AS squared_distance")
 
 

@@ -71,7 +71,8 @@ def _task_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
         drift = total / np.maximum(count, 1)
         moments = {"n": count[first, second], "products": (products - drift * total.T)[first, second]}
-        for name, matrix in {"mean": centre + drift, "squares": squares - drift * total, "low": low, "high": high}.items():
+        per_side = {"mean": centre + drift, "squares": squares - drift * total, "low": low, "high": high}
+        for name, matrix in per_side.items():
             moments |= {f"{name}_a": matrix[first, second], f"{name}_b": matrix[second, first]}
         yield pa.record_batch({"pair": np.arange(len(first)), **moments})
 

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows, and cheap when one side is small."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.frequent import frequent_values
 from loanloom.operators.sizes import is_small, shuffle_partitions, will_be_broadcast
+from loanloom.sources.scratch import materialize
 
 # A key is hot once it would fill a shuffle partition alone. These limits on that share of the rows keep
 # the list of hot keys short on a large cluster, and meaningful on a small one.
@@ -24,17 +25,18 @@ def lookup(
     *,
     nulls_match: bool = False,
     spread_by: str = "spark_partition_id()",
-    keys_like: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
-    Nothing is forced into a broadcast: Spark broadcasts the table if its size allows. Otherwise a sketch
-    of the key columns finds the hot keys, null included. Their rows are salted over all partitions and
-    their few table rows are copied to match; every other key is joined as usual.
+    Nothing is forced into a broadcast: Spark broadcasts the table if its size allows. If only the rows are
+    small, the table is first cut down to their keys. If both are large, a sketch of the key columns finds
+    the hot keys, null included. Their rows are salted over all partitions and their few table rows are
+    copied to match; every other key is joined as usual.
 
     ``how`` is left, inner, left_semi or left_anti. ``spread_by`` is a repeatable expression that varies
-    among the rows of one key; the default also splits exact copies. ``keys_like`` is a cheaper DataFrame
-    with the same mix of keys, for when ``rows`` is itself the result of joins.
+    among the rows of one key; the default also splits exact copies. ``source`` is the DataFrame that
+    ``rows`` got their keys from, so that looking at the keys doesn't repeat earlier joins.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
@@ -42,8 +44,10 @@ def lookup(
     if any(row_types[column] != table_types[column] for column in on):
         raise TypeError(f"{list(on)} must have the same types on both sides")
 
-    unsalted = is_small(rows) or will_be_broadcast(table)
-    hot = [] if unsalted else _hot_key_hashes(rows if keys_like is None else keys_like, on)
+    source = rows if source is None else source
+    if is_small(source):
+        return _join(rows, narrowed(table, source, on), on, how, nulls_match)
+    hot = [] if will_be_broadcast(table) else _hot_key_hashes(source, on)
     if not hot:
         return _join(rows, table, on, how, nulls_match)
 
@@ -54,6 +58,31 @@ def lookup(
     return _join(salted, copied, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+def pair_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """A ``lookup`` for rows that are unique in the key themselves, so that no key can be hot."""
+    return _join(rows, narrowed(table, rows, on), on, how, nulls_match)
+
+
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least the part of ``table`` that ``rows`` can match.
+
+    A large table that meets a few rows is filtered as it is scanned, so that it never has to be shuffled.
+    """
+    if is_small(table) or not is_small(rows):
+        return table
+    return _join(table, rows.select(*on), on, "left_semi", nulls_match=True)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """The same rows with their true size known, for a result that is usually far smaller than its input.
+
+    Spark would estimate it from that input, and shuffle the other side of a join before it knew better.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 

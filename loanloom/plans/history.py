@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import struct_of
 from loanloom.operators.versions import latest_per_key
-from loanloom.plans.star import CUSTOMER_RECENCY
 from loanloom.schema.fields import CUSTOMER_ATTRIBUTES
+from loanloom.schema.star import CUSTOMER_RECENCY
 
 CUSTOMER_HISTORY = "customer_history"
 

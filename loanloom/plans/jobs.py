@@ -47,7 +47,8 @@ def _delivered_files(spark: SparkSession, tables_dir: str) -> Iterator[str]:
 
 def raw_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell for each archived delivery whether it may be landed, and if not, why."""
-    return landing.judge_files(parse_records(archived_records(open_tables(spark, tables_dir)[CSV_ARCHIVE])))
+    records = archived_records(open_tables(spark, tables_dir)[CSV_ARCHIVE])
+    return landing.judge_files(parse_records(records))
 
 
 def raw_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def incremental_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage each raw batch on its own, allowing outcomes that are not known yet, and reconcile it."""
     with Warehouse.in_scratch(spark).transaction() as transaction:
         staging.stage_new_batches(transaction, open_tables(spark, tables_dir)[RAW])
-    return transaction[staging.BATCH_LEDGER]
+    return transaction[staging.LOADED_BATCHES.ledger]
 
 
 def raw_append_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +151,11 @@ def recent_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.recent_runs(open_tables(spark, tables_dir)[AUDIT])
 
 
+def pipeline_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show which pipelines fail often, are failing now, or have left runs open."""
+    return audit.summarize_pipelines(open_tables(spark, tables_dir)[AUDIT])
+
+
 def _refreshed_dimension(warehouse: Warehouse, dimension: Dimension, tables_dir: str) -> DataFrame:
     with warehouse.transaction() as transaction:
         star.refresh_dimension(transaction, dimension, open_tables(warehouse.spark, tables_dir)[STAGING])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import struct_of
 from loanloom.operators.counters import row_counts, side_by_side
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, measured, narrowed, pair_up
 from loanloom.operators.keys import number_pinned, number_rows, pin_positions
 from loanloom.plans.star import calendar_days, fact_rows, resolve_keys, staged_members
 from loanloom.quality.layer_checks import key_faults, require_no_faults
@@ -26,6 +26,9 @@ from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import Tables
 from loanloom.sources.warehouse import Snapshot, Transaction
 
+# No date written as YYYYMMDD reaches this number.
+_BEYOND_DATE_KEYS = 100_000_000
+
 
 def next_keys(star: Snapshot) -> dict[str, int]:
     """The first free value of each surrogate key.
@@ -55,9 +58,8 @@ def merge_dimension(transaction: Transaction, dimension: Dimension, staged: Data
     if dimension is CALENDAR:
         members = _missing_days(stored, staged, first_key)
     else:
-        known = stored.selectExpr(f"{struct_of(dimension.identity)} AS known").distinct()
-        is_known = F.expr(f"{struct_of(dimension.identity)} = known")
-        unseen = staged_members(dimension, staged).join(known, is_known, "left_anti")
+        known = stored.select(*dimension.identity).distinct()
+        unseen = pair_up(staged_members(dimension, staged), known, dimension.identity, "left_anti", nulls_match=True)
         members = number_rows(unseen, dimension.key, start=first_key)
     return transaction.append(dimension.table, members).selectExpr("*", "'insert' AS merge_action")
 
@@ -66,8 +68,7 @@ def _customer_changes(stored: DataFrame, staged: DataFrame, first_key: int) -> D
     attributes = struct_of(CUSTOMER.attributes)
     before = stored.selectExpr("customer_id", CUSTOMER.key, f"{attributes} AS stored_attributes")
     changed = (
-        staged_members(CUSTOMER, staged)
-        .join(before, "customer_id", "left")
+        pair_up(staged_members(CUSTOMER, staged), before, ["customer_id"])
         .where(f"NOT ({attributes} <=> stored_attributes)")
         .selectExpr(*CUSTOMER.columns, f"IF({CUSTOMER.key} IS NULL, 'insert', 'update') AS merge_action")
     )
@@ -83,7 +84,7 @@ def _missing_days(stored: DataFrame, staged: DataFrame, first_key: int) -> DataF
         calendar_days(staged)
         .join(stored, "full_date", "left_anti")
         .join(taken, CALENDAR.key, "left")
-        .withColumn(CALENDAR.key, F.expr(f"{CALENDAR.key} + IF(is_taken, {max(first_key, 10**8)}, 0)"))
+        .withColumn(CALENDAR.key, F.expr(f"{CALENDAR.key} + IF(is_taken, {max(first_key, _BEYOND_DATE_KEYS)}, 0)"))
         .select(*CALENDAR.columns)
     )
 
@@ -97,43 +98,40 @@ def merge_star(transaction: Transaction, staged: DataFrame) -> DataFrame:
     free = next_keys(transaction)
     concurrently(transaction.spark, lambda each: merge_dimension(transaction, each, staged, free[each.key]), DIMENSIONS)
 
-    members = [f"{_identity(dimension, staged=True)} AS staged_{dimension.table}" for dimension in DIMENSIONS]
-    incoming = materialize(
-        resolve_keys(staged, transaction).selectExpr("application_id", *DIMENSION_KEYS, *FACT_VALUES, *members)
-    )
-    unseen = incoming.join(before[FACT].select("application_id").distinct(), "application_id", "left_anti")
+    incoming = materialize(resolve_keys(staged, transaction).select("application_id", *DIMENSION_KEYS, *FACT_VALUES))
+    unseen = pair_up(incoming, before[FACT].select("application_id").distinct(), ["application_id"], "left_anti")
     inserts = fact_rows(unseen, free["application_key"])
-    changes = inserts.selectExpr("*", "'insert' AS merge_action").unionByName(
-        _updated_fact_rows(before, incoming).selectExpr("*", "'update' AS merge_action")
-    )
+    changes = inserts.selectExpr("*", "'insert' AS merge_action")
+    if FACT in transaction:
+        outdated = measured(_outdated_fact_rows(before, staged))
+        updates = lookup(outdated, incoming, ["application_id"], "inner", spread_by="application_key")
+        changes = changes.unionByName(updates.selectExpr("*", "'update' AS merge_action"))
     changes = transaction.upsert(FACT, changes, ["application_key"], notes=["merge_action"])
 
+    members = {each.table: narrowed(transaction[each.table], changes, [each.key]) for each in DIMENSIONS}
     sizes = row_counts({"stored": before[FACT], "inserted": inserts, "merged": transaction[FACT]})
     growth = sizes.selectExpr("merged - stored - inserted AS rows_beyond_inserts")
-    require_no_faults("the merged star", key_faults(changes, transaction), growth)
+    require_no_faults("the merged star", key_faults(changes, members), growth)
     return changes
 
 
-def _identity(dimension: Dimension, staged: bool = False) -> str:
-    if staged and dimension is CALENDAR:
-        return "struct(application_date AS full_date)"
-    return struct_of(dimension.identity)
-
-
-def _updated_fact_rows(before: Tables, incoming: DataFrame) -> DataFrame:
-    """The stored fact rows that staging changes, with their new values.
+def _outdated_fact_rows(star: Tables, staged: DataFrame) -> DataFrame:
+    """The key and id of each stored fact row that differs from its staged row, or has an orphan key.
 
     Members are compared by value, because the same profile may be stored under several keys.
     """
-    members = [f"staged_{dimension.table}" for dimension in DIMENSIONS]
-    packed = incoming.selectExpr("application_id", f"{struct_of(DIMENSION_KEYS + FACT_VALUES)} AS new", *members)
-    rows = lookup(before[FACT], packed, ["application_id"], "inner", spread_by="application_key")
-    same = [f"{column} <=> new.{column}" for column in FACT_VALUES]
+    compared = {each.table: struct_of(each.identity) for each in DIMENSIONS} | {FACT: struct_of(FACT_VALUES)}
+    wanted = staged.withColumn("full_date", F.col("application_date")).selectExpr(
+        "application_id", *(f"{values} AS staged_{table}" for table, values in compared.items())
+    )
+    stored = star[FACT].selectExpr("application_key", "application_id", *DIMENSION_KEYS, f"{compared[FACT]} AS stored")
+    resent = lookup(stored, wanted, ["application_id"], "inner", spread_by="application_key")
+    rows = resent = measured(resent.selectExpr(f"* EXCEPT (stored, staged_{FACT})", f"stored = staged_{FACT} AS same"))
     for dimension in JOIN_ORDER:
-        stored = before[dimension.table].selectExpr(dimension.key, f"{_identity(dimension)} AS stored_{dimension.table}")
-        rows = lookup(rows, stored, [dimension.key], spread_by="application_key", keys_like=before[FACT])
-        same.append(f"stored_{dimension.table} <=> staged_{dimension.table}")
-    return rows.where(f"NOT ({' AND '.join(same)})").selectExpr("application_key", "application_id", "new.*")
+        members = star[dimension.table].selectExpr(dimension.key, f"{compared[dimension.table]} AS stored")
+        rows = lookup(rows, members, [dimension.key], spread_by="application_key", source=resent)
+        rows = rows.selectExpr("* EXCEPT (stored, same)", f"same AND stored <=> staged_{dimension.table} AS same")
+    return rows.where("NOT same").select("application_key", "application_id")
 
 
 def with_merge_actions(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions.hashing import content_hash
 from loanloom.functions.parsing import clean_text
 from loanloom.functions.sql import first_label, named
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, measured
 from loanloom.operators.sizes import use_all_cores
 from loanloom.operators.versions import previous_times
 from loanloom.plans.staging import without_batches
@@ -44,6 +44,6 @@ def classify_deliveries(log: DataFrame) -> DataFrame:
     )
     delivery = ["application_id", "ingested_at"]
     marked = lookup(rows, repeats.selectExpr(*delivery, "true AS is_repeat"), delivery, nulls_match=True)
-    marked = lookup(marked, materialize(carried_over), [*delivery, "record_hash"], nulls_match=True, keys_like=rows)
+    marked = lookup(marked, measured(carried_over), [*delivery, "record_hash"], nulls_match=True, source=rows)
     change_types = {"no_id": "application_id IS NULL", "unchanged": "is_unchanged", "changed": "is_repeat"}
     return marked.selectExpr(*rows.columns, f"{first_label(change_types, 'new')} AS change_type")

@@ -1,3 +1,4 @@
+-- The group of each acquisition channel.
 WITH channel_groups(channel, listed) AS (
     VALUES ('app_android', 'mobile_app'), ('app_ios', 'mobile_app'), ('web', 'web'), ('parceiro', 'partner'),
            ('whatsapp', 'messaging')

@@ -14,7 +14,8 @@ WITH sides AS (
     )
 ),
 packed AS (
-    SELECT application_key, application_id, struct_pack(*COLUMNS(* EXCLUDE (application_key, application_id))) AS content
+    SELECT application_key, application_id,
+           struct_pack(*COLUMNS(* EXCLUDE (application_key, application_id))) AS content
     FROM sides
 ),
 merged AS (

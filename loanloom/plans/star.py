@@ -16,6 +16,7 @@ from loanloom.schema.star import (
     CALENDAR,
     CHANNEL,
     CUSTOMER,
+    CUSTOMER_RECENCY,
     DIMENSION_KEYS,
     DIMENSIONS,
     FACT,
@@ -31,9 +32,6 @@ from loanloom.sources.warehouse import Transaction
 FACT_LOOKUPS = "fact_lookups"
 FACT_SHORTFALL = "fact_shortfall"
 
-# Of a customer's staged rows, the last one in this order says what the customer is like now.
-CUSTOMER_RECENCY = ("application_date", "staging_loaded_at", "application_id")
-
 _DERIVED_ATTRIBUTES = {
     LOCATION: {"region": REGION, "country": quoted(COUNTRY)},
     CHANNEL: {"channel_group": CHANNEL_GROUP},
@@ -83,7 +81,7 @@ def resolve_keys(staged: DataFrame, star: Tables, dimensions: Sequence[Dimension
     rows = dated = staged.selectExpr("*", "application_date AS full_date")
     for dimension in dimensions:
         keys = star[dimension.table].groupBy(*dimension.identity).agg(*named({dimension.key: f"min({dimension.key})"}))
-        rows = lookup(rows, keys, dimension.identity, nulls_match=True, spread_by="application_id", keys_like=dated)
+        rows = lookup(rows, keys, dimension.identity, nulls_match=True, spread_by="application_id", source=dated)
     return rows.drop("full_date")
 
 

@@ -50,6 +50,11 @@ def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reasons.orderBy(F.desc("rejected_rows"), "rejection_reason")
 
 
+def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show for each rule how many rejected applications were sent again correctly, and how many still wait."""
+    return profiles.follow_up_rejections(open_tables(spark, tables_dir)[RAW])
+
+
 def duplicate_application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the ids that were landed more than once, telling exact copies from conflicting ones."""
     return profiles.describe_repeated_ids(open_tables(spark, tables_dir)[RAW])

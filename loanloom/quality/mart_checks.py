@@ -64,9 +64,8 @@ _OWN_SANITY_CHECKS = {
 
 def check_application_view(fact: DataFrame, applications: DataFrame) -> DataFrame:
     """One row on lost or repeated applications, missing critical fields and wrongly derived ones."""
-    conditions = null_conditions(
-        "application_id", "application_date", "customer_id", "uf", "channel", "requested_amount", "approved", "risk_band"
-    )
+    conditions = null_conditions("application_id", "application_date", "customer_id", "uf", "channel")
+    conditions |= null_conditions("requested_amount", "approved", "risk_band")
     conditions |= {
         "invalid_flags": any_of(_WRONG_FLAGS.values()),
         "ratios_checked": "monthly_income != 0",
@@ -74,7 +73,11 @@ def check_application_view(fact: DataFrame, applications: DataFrame) -> DataFram
     }
     counts = side_by_side(row_counts({"fact_rows": fact}), grain(applications, "application_id", conditions))
     return counts.selectExpr(
-        "fact_rows", "row_count AS analytics_rows", "distinct_ids AS distinct_applications", "duplicate_ids", *conditions
+        "fact_rows",
+        "row_count AS analytics_rows",
+        "distinct_ids AS distinct_applications",
+        "duplicate_ids",
+        *conditions,
     )
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.errors import GateError
-from loanloom.functions.arithmetic import count_total
+from loanloom.functions.arithmetic import count_total, percent
 from loanloom.functions.hashing import content_hash
 from loanloom.functions.parsing import clean_text, is_blank, parse_field
 from loanloom.functions.sql import named, quoted
 from loanloom.operators.counters import count_where, duplicate_keys, side_by_side, stacked
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, measured
 from loanloom.operators.sizes import use_all_cores
 from loanloom.quality.rules import (
     REASON_SEPARATOR,
@@ -20,6 +20,7 @@ from loanloom.quality.rules import (
     type_fields,
 )
 from loanloom.schema.fields import FIELDS, fields_between
+from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import literal_table
 
 REQUIRED_IN_STAGING = ("application_id", "customer_id", "application_date", "source_file", "raw_ingested_at")
@@ -111,6 +112,35 @@ def count_rule_failures(raw: DataFrame) -> DataFrame:
     )
 
 
+def follow_up_rejections(raw: DataFrame) -> DataFrame:
+    """For each rejection code, what became of the applications that it last stopped.
+
+    An application is ``corrected`` if a valid version came later, ``outdated`` if the warehouse is left with
+    an older one, and ``never_loaded`` if it has none. Rows without an id or a time can't be followed.
+    """
+    checked = materialize(
+        check_rows(raw, per_batch=True).select("application_id", "landed.ingested_at", "rejection_reason")
+    )
+    # A valid row has the empty code. So an application has at most one row per rule here, however often it came.
+    last_seen = (
+        checked.where("application_id IS NOT NULL AND ingested_at IS NOT NULL")
+        .withColumn("rule_code", F.explode(F.split("rejection_reason", REASON_SEPARATOR)))
+        .groupBy("application_id", "rule_code")
+        .agg(F.max("ingested_at").alias("seen_at"))
+        .selectExpr("*", "max(IF(rule_code = '', seen_at, NULL)) OVER (PARTITION BY application_id) AS valid_at")
+    )
+    corrected = "count_if(valid_at > seen_at)"
+    outcomes = {
+        "applications": "count(*)",
+        "corrected": corrected,
+        "outdated": "count_if(valid_at <= seen_at)",
+        "never_loaded": "count_if(valid_at IS NULL)",
+        "corrected_pct": percent(corrected, "count(*)"),
+        "waiting_since": "min(IF(valid_at > seen_at, NULL, seen_at))",
+    }
+    return last_seen.where("rule_code != ''").groupBy("rule_code").agg(*named(outcomes))
+
+
 def describe_repeated_ids(raw: DataFrame) -> DataFrame:
     """The trimmed ids that were landed more than once, with their numbers of batches and of contents."""
     landed = raw.selectExpr(
@@ -118,7 +148,7 @@ def describe_repeated_ids(raw: DataFrame) -> DataFrame:
         "batch_id",
         f"unhex({content_hash(fields_between('customer_id', 'fraud_confirmed'))}) AS content",
     ).where("application_id IS NOT NULL")
-    copies = lookup(landed, duplicate_keys(landed, ["application_id"]), ["application_id"], "left_semi")
+    copies = lookup(landed, measured(duplicate_keys(landed, ["application_id"])), ["application_id"], "left_semi")
     counts = {
         "occurrences": "count(*)",
         "batches": "count(DISTINCT struct(batch_id))",

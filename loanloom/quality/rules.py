@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.parsing import are_plain_numbers, clean_text, is_blank, parse_field
 from loanloom.functions.sql import all_labels, any_of, compiled_apart, named, quoted, struct_of
 from loanloom.operators.counters import duplicate_keys
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, measured
 from loanloom.operators.sizes import use_all_cores
 from loanloom.schema.fields import FIELD, FIELDS, OUTCOMES, Field, fields_between
 
@@ -28,7 +28,9 @@ _CROSS_FIELD_RULES = {
 }
 
 # A checked row as it was landed, as a JSON object that keeps its null fields and its microseconds.
-LANDED_JSON = """to_json(landed, map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))"""
+LANDED_JSON = """to_json(
+    landed, map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+)"""
 
 
 def is_disallowed(field: Field) -> str:
@@ -80,7 +82,7 @@ def flag_repeated_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """
     trimmed_id = f"{clean_text('application_id')} AS trimmed_id"
     key = ["trimmed_id", *within]
-    repeated = duplicate_keys(raw.selectExpr(trimmed_id, *within).where("trimmed_id IS NOT NULL"), key)
+    repeated = measured(duplicate_keys(raw.selectExpr(trimmed_id, *within).where("trimmed_id IS NOT NULL"), key))
     return lookup(use_all_cores(raw).selectExpr("*", trimmed_id), repeated, key, nulls_match=True).selectExpr(
         *raw.columns, "occurrences IS NOT NULL AS id_is_repeated"
     )

@@ -12,7 +12,8 @@ WITH direct AS (
     FROM {{matched_applications}}
 ),
 marts AS (
-    SELECT 'kpis_daily' AS mart, coalesce(sum(COLUMNS('^total_|_applications$|^confirmed_|^exposure_')), 0)::DECIMAL(22, 2)
+    SELECT 'kpis_daily' AS mart,
+           coalesce(sum(COLUMNS('^total_|_applications$|^confirmed_|^exposure_')), 0)::DECIMAL(22, 2)
     FROM {{kpis_daily}}
     UNION ALL BY NAME
     SELECT 'risk_band_analysis' AS mart, coalesce(sum(COLUMNS('^(total|approved|rejected)_')), 0)::DECIMAL(22, 2)
@@ -23,5 +24,6 @@ marts AS (
 )
 SELECT mart, measure, mart_value, direct_value, (mart_value - direct_value)::DECIMAL(22, 2) AS difference
 FROM (UNPIVOT marts ON COLUMNS(* EXCLUDE mart) INTO NAME measure VALUE mart_value)
-JOIN (UNPIVOT (SELECT coalesce(COLUMNS(*), 0)::DECIMAL(22, 2) FROM direct) ON COLUMNS(*) INTO NAME measure VALUE direct_value)
+JOIN (UNPIVOT (SELECT coalesce(COLUMNS(*), 0)::DECIMAL(22, 2) FROM direct)
+      ON COLUMNS(*) INTO NAME measure VALUE direct_value)
 USING (measure)

@@ -1,7 +1,7 @@
 SELECT count(*) AS staging_rows,
        count(DISTINCT application_id) FILTER (copies > 1) AS duplicate_ids,
-       count(*) - count(COLUMNS(['application_id', 'customer_id', 'application_date', 'source_file', 'raw_ingested_at']))
-           AS "null_\0",
+       count(*) - count(COLUMNS(['application_id', 'customer_id', 'application_date',
+                                 'source_file', 'raw_ingested_at'])) AS "null_\0",
        count() FILTER (age < 18 OR age > 80) AS invalid_age,
        count() FILTER (monthly_income <= 0) AS invalid_income,
        count() FILTER (requested_amount <= 0) AS invalid_requested_amount,

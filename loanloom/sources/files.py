@@ -17,11 +17,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names_in(self, folder: str) -> list[str]:
-        """The entries of a folder in name order; none if it is missing."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that a glob pattern stands for."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or []]
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))

@@ -20,4 +20,4 @@ def literal_table(
 ) -> DataFrame:
     """A handful of rows, or none, as a table whose size the optimizer knows. Missing values are null."""
     values = pa.table({name: [row.get(name) for row in rows] for name in columns})
-    return spark.createDataFrame(values, ddl(columns))
+    return spark.createDataFrame(values, ddl(columns)).coalesce(1)

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,6 +119,14 @@ class Transaction(Snapshot):
         if not self.tables[name].is_compact:
             self.replace(name, self[name])
 
+    def adopt(self, source: Snapshot, *names: str) -> None:
+        """Take over tables of ``source``. Their files are read where they are, and never changed."""
+        self.tables |= {name: source.tables[name] for name in names}
+
+    def drop(self, *names: str) -> None:
+        """Forget those of the tables that exist. Their files stay."""
+        self.tables = {name: table for name, table in self.tables.items() if name not in names}
+
     def _table_taking(self, name: str, rows: DataFrame) -> StoredTable:
         columns = dict(rows.dtypes)
         table = self.tables.get(name, StoredTable(columns, []))
@@ -138,8 +147,8 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        manifests = [name for name in self._files.names_in(f"{self.root}/manifests") if name.endswith(".json")]
-        self._version = int(manifests[-1].removesuffix(".json")) if manifests else 0
+        manifests = self._files.matching(f"{self.root}/manifests/*.json")
+        self._version = max((int(PurePosixPath(path).stem) for path in manifests), default=0)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -178,12 +187,9 @@ class Warehouse:
             raise ConcurrentWriteError(f"{self.root} changed while this job was writing to it") from error
 
     def start_from(self, source: Snapshot, *names: str) -> "Warehouse":
-        """Take tables of ``source`` as the starting state of those that this warehouse lacks.
-
-        Their files are read where they are, and never changed.
-        """
+        """Adopt those of the named tables that ``source`` has and this warehouse lacks."""
         with self.transaction() as transaction:
-            transaction.tables = {name: source.tables[name] for name in names if name in source} | transaction.tables
+            transaction.adopt(source, *(name for name in names if name in source and name not in transaction))
         return self
 
     def compact(self, *names: str) -> dict[str, str]:
@@ -192,6 +198,16 @@ class Warehouse:
             concurrently(self.spark, transaction.compact, names)
         return {name: transaction.tables[name].folders[0] for name in names}
 
+    def unused_folders(self) -> list[str]:
+        """The table folders that the current state doesn't name, for a retention policy to expire.
+
+        An open run's work is among them, and so is whatever a reader of an older state still needs.
+        """
+        tables = self.snapshot().tables.values()
+        used = {folder for table in tables for folder in (*table.folders, *table.patches)}
+        written = self._files.matching(self.root + "/{tables,runs/*/tables}/*/*")
+        return sorted(set(written) - used)
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
 

@@ -3,13 +3,12 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import named, struct_of
 from loanloom.plans.incremental import VERSION_ORDER
 from loanloom.plans.landing import FILE_VERDICTS, accepted_rows, judge_files
-from loanloom.plans.staging import stage_new_batches
+from loanloom.plans.staging import BatchTables, stage_new_batches
 from loanloom.schema.fields import FIELD_NAMES, fields_between
 from loanloom.schema.tables import RAW
 from loanloom.sources.csv_files import parse_lines, read_lines
@@ -19,6 +18,7 @@ from loanloom.streaming.sink import read_inbox, start_stream
 
 CURRENT_APPLICATIONS = "current_applications"
 INCREMENT_COUNTS = "increment_counts"
+STREAMED_BATCHES = BatchTables("streamed_versions", "streamed_rejections", "streamed_batches")
 
 
 def start_csv_ingest(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -56,10 +56,10 @@ def start_application_ingest(warehouse: Warehouse, inbox: str, every: str | None
     """Validate whole raw batches as they appear, and keep the latest valid version of each application."""
 
     def ingest(transaction: Transaction, raw: DataFrame) -> None:
-        valid, counts = stage_new_batches(transaction, raw)
+        valid, counts = stage_new_batches(transaction, raw, STREAMED_BATCHES)
         _upsert_current(transaction, valid)
-        counts = {"increment": transaction.epochs[CURRENT_APPLICATIONS], **counts}
-        transaction.append(INCREMENT_COUNTS, literal_table(transaction.spark, dict.fromkeys(counts, "bigint"), [counts]))
+        row = {"increment": transaction.epochs[CURRENT_APPLICATIONS], **counts}
+        transaction.append(INCREMENT_COUNTS, literal_table(transaction.spark, dict.fromkeys(row, "bigint"), [row]))
 
     return start_stream(CURRENT_APPLICATIONS, read_inbox(warehouse.spark, inbox, RAW), warehouse, ingest, every)
 
@@ -70,7 +70,6 @@ def _upsert_current(transaction: Transaction, valid: DataFrame) -> None:
     if CURRENT_APPLICATIONS in transaction:
         touched = valid.select("application_id").distinct()
         versions = versions.union(transaction[CURRENT_APPLICATIONS].join(touched, "application_id", "left_semi"))
-    current = versions.groupBy("application_id").agg(
-        F.expr(f"max_by({struct_of(values)}, {struct_of(VERSION_ORDER)}) AS winner"), F.sum("versions").alias("versions")
-    )
-    transaction.upsert(CURRENT_APPLICATIONS, current.select("application_id", "winner.*", "versions"), ["application_id"])
+    merged = {"winner": f"max_by({struct_of(values)}, {struct_of(VERSION_ORDER)})", "versions": "sum(versions)"}
+    current = versions.groupBy("application_id").agg(*named(merged)).select("application_id", "winner.*", "versions")
+    transaction.upsert(CURRENT_APPLICATIONS, current, ["application_id"])

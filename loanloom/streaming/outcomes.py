@@ -84,7 +84,9 @@ def start_early_loss_alerts(
         new_loans = transaction.append(WATCHED_LOANS, arrivals.where("event_id IS NULL").select(loans.columns))
         new_events = _log_new_events(transaction, ADVERSE_EVENTS, arrivals.where("event_id IS NOT NULL"))
         alerts = _alerts(new_events, transaction[WATCHED_LOANS])
-        transaction.append(ALERTS, alerts if earlier_events is None else alerts.union(_alerts(earlier_events, new_loans)))
+        if earlier_events is not None:
+            alerts = alerts.union(_alerts(earlier_events, new_loans))
+        transaction.append(ALERTS, alerts)
 
     return start_stream(ALERTS, stacked([loans, events]), warehouse, match, every)
 

@@ -49,5 +49,5 @@ def _write_increments(table: str, rows: DataFrame, folder: str) -> None:
         dealt.write.partitionBy("increment").parquet(folder)
         empty_file = rows.write.format("parquet")
     # A table without rows still gives its stream one run, so that the stream creates its tables.
-    if not any(name.startswith("increment=") for name in Files(rows.sparkSession, folder).names_in(folder)):
+    if not Files(rows.sparkSession, folder).matching(f"{folder}/increment=*"):
         empty_file.save(f"{folder}/increment=0")

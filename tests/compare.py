@@ -33,4 +33,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             continue
         for position, (left, right) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
             is_noise = {type(left), type(right)} == {float} and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
-            assert left == right or is_noise, f"{name}: {left!r} != {right!r} in {actual.slice(position, 1).to_pylist()}"
+            assert left == right or is_noise, f"{name}: not {right!r} in {actual.slice(position, 1).to_pylist()}"

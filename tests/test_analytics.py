@@ -24,15 +24,16 @@ def test_distinct_customers_are_within_five_percent(spark, tables_dir):
     exact = duckdb_over(tables_dir).sql(
         """SELECT date_trunc('month', application_date)::DATE AS month, channel, count(*), count(DISTINCT customer_id)
            FROM staged_applications GROUP BY CUBE (month, channel) ORDER BY ALL NULLS FIRST"""
-    )
-    for estimated, true in zip(values(jobs.approx_distinct_customers(spark, tables_dir)), exact.fetchall(), strict=True):
+    ).fetchall()
+    for estimated, true in zip(values(jobs.approx_distinct_customers(spark, tables_dir)), exact, strict=True):
         assert estimated[:3] == true[:3] and abs(estimated[3] - true[3]) <= max(2, 0.05 * true[3])
 
 
 def test_quantiles_are_real_values_near_their_rank(spark, tables_dir):
     duck, ascending = duckdb_over(tables_dir), {}
     for name in QUANTILE_MEASURES:
-        statement = f"SELECT risk_band, list({name} ORDER BY {name}) FROM staged_applications WHERE {name} IS NOT NULL GROUP BY 1"
+        statement = f"""SELECT risk_band, list({name} ORDER BY {name})
+                        FROM staged_applications WHERE {name} IS NOT NULL GROUP BY risk_band"""
         ascending |= {(band, name): found for band, found in duck.sql(statement).fetchall()}
     estimates = jobs.approx_amount_quantiles(spark, tables_dir).collect()
     assert len(estimates) == len(ascending) * len(PERCENTILES)

@@ -3,8 +3,8 @@
 import inspect
 
 from loanloom.cli import all_jobs, main
-from loanloom.schema.tables import OUTCOME_EVENTS
-from tests.samples import csv_record, event, frame, values, write_csv
+from loanloom.schema.tables import OUTCOME_EVENTS, STAGING
+from tests.samples import application, csv_record, event, frame, values, write_csv
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -14,10 +14,11 @@ def test_every_job_is_listed_with_a_description(capsys):
 
 
 def test_rebuild_then_new_files_then_late_outcomes_then_a_report(spark, tmp_path, capsys):
-    root, events, report = (str(tmp_path / name) for name in ("warehouse", "events", "report"))
+    root, events, waiting, report = (str(tmp_path / name) for name in ("warehouse", "events", "waiting", "report"))
     history = write_csv(tmp_path / "history" / "a.csv", [csv_record("A1"), csv_record("A2")])
     inbox = write_csv(tmp_path / "inbox" / "b.csv", [csv_record("A2", risk_band="C"), csv_record("A3", default_90d="")])
     frame(spark, OUTCOME_EVENTS, [event(1, "A3", True, "2025-04-01")]).write.parquet(events)
+    frame(spark, STAGING, [application("A4", age=17)]).write.parquet(waiting)
 
     for command in (
         ["bootstrap", "--input", history, "--schema", "daily"],
@@ -25,14 +26,18 @@ def test_rebuild_then_new_files_then_late_outcomes_then_a_report(spark, tmp_path
         ["incremental"],
         ["outcomes", "--events", events],
         ["publish", "--schema", "daily"],
+        ["train", "--holdout-from", "2025-01-01"],
+        ["decide", "--applications", waiting],
         ["status"],
+        ["unused"],
     ):
         assert main([*command, "--warehouse", root]) == 0
-    assert "1 applications changed" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "1 applications changed" in shown and "ineligible" in shown
 
     assert main(["run", "risk_band_analysis", "--tables", root, "--output", report]) == 0
     for bands in (spark.read.parquet(report), spark.table("daily.vw_credit_risk_analysis")):
-        assert values(bands, "risk_band", "total_applications", "defaulted_approved_applications") == [("B", 2, 1), ("C", 1, 0)]
+        assert values(bands, "risk_band", "total_applications", "default_rate_90d_pct") == [("B", 2, 50), ("C", 1, 0)]
 
 
 def test_a_refused_load_ends_with_an_error_code(spark, tmp_path, capsys):

@@ -28,7 +28,7 @@ def evaluate(spark, expression: str, texts: list) -> list:
         ),
         (
             parsing.parse_decimal,
-            {"5.": 5, ".5": Decimal("0.5"), "2E-2": Decimal("0.02"), "0e50": 0, "1e-999999999": 0, "5e-19": Decimal("1e-18")},
+            {"5.": 5, ".5": 0.5, "2E-2": Decimal("0.02"), "0e50": 0, "1e-999999999": 0, "5e-19": Decimal("1e-18")},
             ["NaN", "Infinity", "1,5", "1e20", "1e2147483647", "1e", ".", "1.5d", "١.٥"],
         ),
         (
@@ -49,7 +49,8 @@ def test_only_the_stated_forms_are_read(spark, parse, readable, unreadable):
 
 
 def test_text_loses_only_surrounding_spaces(spark):
-    assert evaluate(spark, parsing.clean_text("text", "upper"), [" médio ", "\tsp", " ", None]) == ["MÉDIO", "\tSP", None, None]
+    cleaned = evaluate(spark, parsing.clean_text("text", "upper"), [" médio ", "\tsp", " ", None])
+    assert cleaned == ["MÉDIO", "\tSP", None, None]
 
 
 def read_number(text: str, form: str) -> Decimal | None:
@@ -63,9 +64,9 @@ def test_shortcut_for_plain_numbers_agrees_with_the_stated_forms(spark):
     pick = random.Random(5)
     texts = ["".join(pick.choices("0011599..+- \te\x01", k=pick.randint(1, 6))) for _ in range(20_000)]
     is_plain = parsing.are_plain_numbers(["text"])
-    assert evaluate(spark, parsing.parse_int("text", is_plain), texts) == [read_number(t, r"[+-]?\d+") for t in texts]
-    decimal_form = r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"
-    assert evaluate(spark, parsing.parse_decimal("text", is_plain), texts) == [read_number(t, decimal_form) for t in texts]
+    forms = {parsing.parse_int: r"[+-]?\d+", parsing.parse_decimal: r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"}
+    for parse, form in forms.items():
+        assert evaluate(spark, parse("text", is_plain), texts) == [read_number(text, form) for text in texts]
 
 
 def test_quotients_are_rounded_once_and_away_from_zero(spark):
@@ -75,8 +76,9 @@ def test_quotients_are_rounded_once_and_away_from_zero(spark):
 
 
 def test_percent_holds_at_a_trillion_rows_and_is_null_without_a_whole(spark):
-    shares = [arithmetic.percent("50000000000L - 1", "1000000000000000L"), arithmetic.percent("2000000000000L", "3000000000000L")]
-    assert tuple(spark.range(1).selectExpr(*shares, arithmetic.percent("0", "0")).first()) == (0, Decimal("66.67"), None)
+    cases = {(5 * 10**10 - 1, 10**15): 0, (2 * 10**12, 3 * 10**12): Decimal("66.67"), (0, 0): None}
+    found = spark.range(1).selectExpr(*(arithmetic.percent(f"{part}L", f"{whole}L") for part, whole in cases)).first()
+    assert list(found) == list(cases.values())
 
 
 def test_iso_week_stands_beside_the_calendar_year(spark):

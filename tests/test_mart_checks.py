@@ -46,7 +46,8 @@ def test_views_give_the_same_rows_as_dataframes(spark, warehouse, awkward_dir):
     views, applications = published_marts(spark, "compared"), application_view(star)
     assert list(views) == list(MARTS)
     for mart, view in views.items():
-        assert_same_rows(view.toArrow(), (applications if mart is APPLICATION_360 else mart.build(applications)).toArrow())
+        built = applications if mart is APPLICATION_360 else mart.build(applications)
+        assert_same_rows(view.toArrow(), built.toArrow())
 
 
 def test_release_gate_passes_sound_marts_and_names_what_is_wrong(marts):
@@ -73,10 +74,15 @@ def test_every_sanity_check_can_fire(marts):
     assert mart_checks.band_coverage(marts[RISK_BAND_ANALYSIS]).first().complete
     damaged = {
         KPIS_DAILY: altered(marts[KPIS_DAILY], application_date="date(NULL)", approval_rate_pct="101"),
-        RISK_BAND_ANALYSIS: altered(marts[RISK_BAND_ANALYSIS], risk_band="string(NULL)", fraud_rate_pct="-1", total_applications="9"),
-        FRAUD_MONITORING: altered(marts[FRAUD_MONITORING], uf="string(NULL)", fraud_rate_pct="200", confirmed_fraud_cases="10"),
+        RISK_BAND_ANALYSIS: altered(
+            marts[RISK_BAND_ANALYSIS], risk_band="string(NULL)", fraud_rate_pct="-1", total_applications="9"
+        ),
+        FRAUD_MONITORING: altered(
+            marts[FRAUD_MONITORING], uf="string(NULL)", fraud_rate_pct="200", confirmed_fraud_cases="10"
+        ),
     }
-    violations = values(mart_checks.check_mart_sanity({mart: rows.union(rows) for mart, rows in damaged.items()}), "violations")
+    doubled = {mart: rows.union(rows) for mart, rows in damaged.items()}
+    violations = values(mart_checks.check_mart_sanity(doubled), "violations")
     assert len(violations) == 15 and min(violations) > 0
     assert mart_checks.recompute_daily_rates(damaged[KPIS_DAILY]).first().mismatch
     assert not mart_checks.band_coverage(damaged[RISK_BAND_ANALYSIS]).first().complete

@@ -103,7 +103,7 @@ def test_default_and_fraud_models_beat_the_scores_in_use_and_drive_decisions(spa
         achieved = auc(judged[target.probability], judged[target.label])
         assert achieved > auc(judged[in_use], judged[target.label])
         assert 0.75 < judged[target.probability].mean() / judged[target.label].mean() < 1.25
-        assert warehouse[f"{target.name}_metrics"].first().auc == pytest.approx(achieved, abs=1e-4)
+        assert warehouse[target.metrics_table].first().auc == pytest.approx(achieved, abs=1e-4)
 
     undecided = dict.fromkeys(fields_between("credit_score_internal", "fraud_confirmed"))
     rows = [application("A1"), application("A2", **undecided), application("A3", channel="unheard of", age=None)]
@@ -131,6 +131,18 @@ def test_business_rules_come_before_model_thresholds(spark):
     assert [row[1:] for row in decided] == [case[3:] for case in cases]
 
 
+def test_swap_sets_set_new_decisions_against_the_recorded_ones(spark):
+    history = [("A1", True, True), ("A2", True, False), ("A3", True, None), ("A4", False, True), ("A5", None, None)]
+    rows = [application(name, approved=granted, default_90d=lost) for name, granted, lost in history]
+    staged = frame(spark, STAGING, rows)
+    decided = staged.selectExpr("application_id", "IF(application_id < 'A4', 'reject', 'approve') AS decision")
+    assert values(decisions.swap_sets(decided, staged)) == [
+        ("approved", "reject", 3, 3000, 2, 1, 50, 1000, 0),
+        ("rejected", "approve", 1, 1000, 0, 0, None, 0, 0),
+        ("unknown", "approve", 1, 1000, 0, 0, None, 0, 0),
+    ]
+
+
 def test_challenger_holds_up_on_later_loans_and_its_attributions_add_up(spark, warehouse, data_dir):
     staged = open_tables(spark, data_dir / "sf0.1")[STAGING]
     forest, folder = challenger.train_challenger(warehouse, staged)

@@ -40,6 +40,16 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(as_if_large, skewed, la
     assert max(Counter(row.task for row in joined.collect()).values()) < 9000 / 4
 
 
+def test_a_large_table_is_filtered_before_it_is_aggregated_for_a_few_rows(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    totals = spark.range(100_000).selectExpr("nullif(id div 2, 0) AS k").groupBy("k").count()
+    joined = lookup(spark.range(-1, 2).selectExpr("nullif(id, 0) AS k"), totals, ["k"], nulls_match=True)
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_count") < plan.index("LeftSemi, BuildRight")
+    assert values(joined) == [(None, 2), (-1, None), (1, 2)]
+
+
 def test_lookup_refuses_keys_of_different_types(skewed, labels):
     with pytest.raises(TypeError):
         lookup(skewed, labels.withColumn("k", F.col("k").cast("int")), ["k"])

@@ -53,7 +53,8 @@ def test_every_rule_fires_where_it_should_and_in_order(spark):
 
 def test_refresh_rounds_after_validating_and_can_be_repeated(spark, warehouse):
     bad = application(" A3 ", age=None, ingested_at="2025-01-05 08:00:00.123456")
-    raw = frame(spark, RAW, [application("A1", monthly_income="0.004"), application("A2", monthly_income="1.005"), bad, bad])
+    good = [application("A1", monthly_income="0.004"), application("A2", monthly_income="1.005")]
+    raw = frame(spark, RAW, [*good, bad, bad])
     for _ in range(2):
         with warehouse.transaction() as transaction:
             assert staging.refresh_staging(transaction, raw) == {"raw_rows": 4, "valid_rows": 2, "rejected_rows": 2}
@@ -61,7 +62,8 @@ def test_refresh_rounds_after_validating_and_can_be_repeated(spark, warehouse):
     assert values(warehouse[STAGING], "monthly_income") == [0, Decimal("1.01")]
     assert values(warehouse[STAGING], "staging_record_id") == values(warehouse[QUARANTINE], "rejection_id") == [1, 2]
     record = json.loads(warehouse[QUARANTINE].first().raw_record)
-    assert (record["application_id"], record["age"], record["ingested_at"]) == (" A3 ", None, "2025-01-05T08:00:00.123456")
+    assert (record["application_id"], record["age"]) == (" A3 ", None)
+    assert record["ingested_at"] == "2025-01-05T08:00:00.123456"
     gate = check_staging_refresh(raw, warehouse[STAGING], warehouse[QUARANTINE]).first()
     assert (gate.reconciled, gate.invalid_income, gate.passed) == (True, 1, False)
 
@@ -83,9 +85,9 @@ def test_batches_are_judged_alone_and_staged_once(spark, warehouse):
     for rows in (first, first + second, second):
         with warehouse.transaction() as transaction:
             staging.stage_new_batches(transaction, frame(spark, RAW, rows))
-    assert values(warehouse[staging.BATCH_LEDGER]) == [(None, 3, 1, 2, 0), ("b1", 3, 2, 1, 1)]
-    assert values(warehouse[staging.BATCH_STAGING], "staging_record_id") == [1, 2, 3]
-    assert values(warehouse[staging.BATCH_QUARANTINE], "rejection_id") == [1, 2, 3]
+    assert values(warehouse[staging.LOADED_BATCHES.ledger]) == [(None, 3, 1, 2, 0), ("b1", 3, 2, 1, 1)]
+    assert values(warehouse[staging.LOADED_BATCHES.staging], "staging_record_id") == [1, 2, 3]
+    assert values(warehouse[staging.LOADED_BATCHES.quarantine], "rejection_id") == [1, 2, 3]
 
 
 def test_log_compares_with_the_previous_delivery_only(spark, warehouse, as_if_large):

@@ -76,9 +76,11 @@ def test_an_older_version_that_arrives_later_is_counted_but_does_not_win(warehou
 
 def test_redelivered_and_older_findings_change_nothing(warehouse, deliver):
     reversal = event(2, "A1", False, "2025-03-01")
-    for events in ([reversal, reversal], [event(1, "A1", True, "2025-02-01"), reversal, event(3, None, True, "2025-04-01")]):
+    older, nameless = event(1, "A1", True, "2025-02-01"), event(3, None, True, "2025-04-01")
+    for events in ([reversal, reversal], [older, reversal, nameless]):
         outcomes.start_current_outcomes(warehouse, deliver(OUTCOME_EVENTS, *events)).awaitTermination()
-    assert values(outcomes.current_outcomes(warehouse), "default_90d", "fraud_confirmed", "event_count") == [(False, None, 2)]
+    current = outcomes.current_outcomes(warehouse)
+    assert values(current, "default_90d", "fraud_confirmed", "event_count") == [(False, None, 2)]
     assert values(warehouse[outcomes.UNUSABLE_EVENTS], "event_id") == [3]
 
 

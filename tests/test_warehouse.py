@@ -36,6 +36,7 @@ def test_a_reader_keeps_the_state_it_started_with(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace("t", rows(spark, 0, 1, "new"))
     assert values(reader["t"], "tag") == ["old"] and values(warehouse["t"], "tag") == ["new"]
+    assert warehouse.unused_folders() == reader.tables["t"].folders
 
 
 def test_second_writer_is_refused(spark, warehouse):
