@@ -27,7 +27,10 @@ def sketch_customers(staged: DataFrame) -> DataFrame:
 
 def roll_up_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers by month, by channel, by both and overall, from the sketches alone. Null means all."""
-    totals = {"applications": "sum(applications)", "customers_estimate": "hll_sketch_estimate(hll_union_agg(customers))"}
+    totals = {
+        "applications": "sum(applications)",
+        "customers_estimate": "hll_sketch_estimate(hll_union_agg(customers))",
+    }
     return sketches.cube("month_start", "channel").agg(*named(totals))
 
 

@@ -107,6 +107,11 @@ def _status(arguments: argparse.Namespace) -> None:
     _show(recent_runs(_warehouse(arguments)[AUDIT]))
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite tables that many appends or upserts have left in pieces, and show their new folders."""
+    print(_warehouse(arguments).compact(*arguments.table))
+
+
 def _unused(arguments: argparse.Namespace) -> None:
     """List the folders that the warehouse's current state no longer needs. Nothing is deleted."""
     print(*_warehouse(arguments).unused_folders(), sep="\n")
@@ -171,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_outcomes).add_argument("--events", required=True, help="outcome events as Parquet")
     command(_publish)
     command(_status)
+    command(_compact).add_argument("table", nargs="+")
     command(_unused)
     command(_train).add_argument(
         "--holdout-from", required=True, type=date.fromisoformat, help="the first day that is kept out of training"

@@ -14,7 +14,7 @@ class RunInProgressError(LoanloomError):
 
 
 class ConcurrentWriteError(LoanloomError):
-    """Another writer committed to the warehouse first."""
+    """Another writer changed the same table first."""
 
 
 class ConvergenceError(LoanloomError):

@@ -1,6 +1,6 @@
 """The five marts. Each is defined once, and can be built as a DataFrame or published as a view."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from loanloom.functions.derived import (
 )
 from loanloom.functions.measures import measures
 from loanloom.functions.sql import named
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import keep_known, lookup
 from loanloom.schema.fields import (
     CREDIT_PROFILE_FIELDS,
     CUSTOMER_ATTRIBUTES,
@@ -26,13 +26,26 @@ from loanloom.schema.fields import (
     REQUEST_FIELDS,
     fields_between,
 )
-from loanloom.schema.star import CALENDAR, FACT, JOIN_ORDER, Dimension
+from loanloom.schema.star import (
+    CALENDAR,
+    CHANNEL,
+    CREDIT_PROFILE,
+    CUSTOMER,
+    DIGITAL_RISK,
+    FACT,
+    JOIN_ORDER,
+    LOCATION,
+    Dimension,
+)
 from loanloom.sources.tables import Tables
 
 
 @dataclass(frozen=True, eq=False)
 class Mart:
-    """A projection or aggregate: its output ``columns`` with their expressions, and the ``key`` of its rows."""
+    """A projection or aggregate: its output ``columns`` with their expressions, and the ``key`` of its rows.
+
+    ``dimensions`` are those whose columns it reads.
+    """
 
     name: str
     view: str
@@ -40,12 +53,17 @@ class Mart:
     key: tuple[str, ...]
     columns: dict[str, str]
     group_by: tuple[str, ...] = ()
+    dimensions: tuple[Dimension, ...] = JOIN_ORDER
 
     def build(self, source: DataFrame) -> DataFrame:
         if self.group_by:
             return source.groupBy(*self.group_by).agg(*named(self.columns))
         return source.select(named(self.columns))
 
+    def from_star(self, star: Tables) -> DataFrame:
+        """One of the marts over the application view, joining no more of the star than it reads."""
+        return self.build(application_view(star, self.dimensions))
+
     def statement(self, source: str) -> str:
         """The same query as SQL text, over the tables that ``source`` names."""
         outputs = [*self.group_by, *(f"{expression} AS {name}" for name, expression in self.columns.items())]
@@ -79,6 +97,7 @@ KPIS_DAILY = Mart(
     "Volume, approval, exposure, 90-day default and fraud for each day that has applications.",
     key=("application_date",),
     group_by=("application_date", "year", "quarter", "month", "month_name", "week_of_year"),
+    dimensions=(CALENDAR,),
     columns=measures(
         "total_applications",
         "approved_applications",
@@ -103,6 +122,7 @@ RISK_BAND_ANALYSIS = Mart(
     "Approval, default, fraud and exposure in each internal risk band.",
     key=("risk_band",),
     group_by=("risk_band",),
+    dimensions=(CREDIT_PROFILE,),
     columns=measures(
         "total_applications",
         "approved_applications",
@@ -127,6 +147,7 @@ FRAUD_MONITORING = Mart(
     "Confirmed fraud and digital warning signals by day, state and channel.",
     key=("application_date", "uf", "channel"),
     group_by=("application_date", "uf", "region", "channel", "channel_group"),
+    dimensions=(CALENDAR, LOCATION, CHANNEL, DIGITAL_RISK),
     columns=measures(
         "total_applications",
         "confirmed_fraud_cases",
@@ -185,9 +206,26 @@ def join_dimensions(
     return rows
 
 
-def application_view(star: Tables) -> DataFrame:
-    """The wide view of the applications, which is the source of the other four marts."""
-    return APPLICATION_360.build(join_dimensions(star[FACT], star))
+def without_orphans(fact: DataFrame, star: Tables, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The fact rows that match all given dimensions, without any columns of those."""
+    rows = fact
+    for dimension in dimensions:
+        rows = keep_known(rows, star[dimension.table], dimension.key, spread_by="application_key", source=fact)
+    return rows
+
+
+def application_view(star: Tables, dimensions: Collection[Dimension] = JOIN_ORDER) -> DataFrame:
+    """The wide view of the applications whose six keys all match, which is the source of the other marts.
+
+    Asking for fewer ``dimensions`` gives the same rows without the others' columns, and saves their joins.
+    """
+    unread = [dimension for dimension in JOIN_ORDER if dimension not in dimensions]
+    absent = {column for dimension in unread for column in dimension.identity + dimension.attributes}
+    if CUSTOMER in unread:
+        absent |= set(AFFORDABILITY_RATIOS.values())
+    joined = [dimension for dimension in JOIN_ORDER if dimension in dimensions]
+    rows = join_dimensions(without_orphans(star[FACT], star, unread), star, joined)
+    return rows.select(named({name: value for name, value in APPLICATION_360.columns.items() if value not in absent}))
 
 
 def leaking_columns(columns: Iterable[str]) -> list[str]:
@@ -212,7 +250,7 @@ def point_in_time_dataset(staged: DataFrame) -> DataFrame:
     return training_dataset(staged.select("*", *named(derived)))
 
 
-def class_balance(dataset: DataFrame) -> DataFrame:
-    """The number of rows for each combination of decision, targets and eligibility."""
-    counts = dataset.groupBy(*TRAINING_LABELS, *_ELIGIBILITY).agg(F.count("*").alias("rows"))
+def class_balance(applications: DataFrame) -> DataFrame:
+    """The training dataset's number of rows for each combination of decision, targets and eligibility."""
+    counts = applications.groupBy(named(TRAINING_LABELS | _ELIGIBILITY)).agg(F.count("*").alias("rows"))
     return counts.orderBy(*map(F.desc_nulls_first, TRAINING_LABELS))

@@ -15,17 +15,17 @@ def application_360(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report volume, approval, exposure, 90-day default and fraud for each day."""
-    return definitions.KPIS_DAILY.build(application_360(spark, tables_dir))
+    return definitions.KPIS_DAILY.from_star(open_tables(spark, tables_dir))
 
 
 def risk_band_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare approval, default, fraud and exposure across the internal risk bands."""
-    return definitions.RISK_BAND_ANALYSIS.build(application_360(spark, tables_dir))
+    return definitions.RISK_BAND_ANALYSIS.from_star(open_tables(spark, tables_dir))
 
 
 def fraud_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow confirmed fraud and digital warning signals by day, state and channel."""
-    return definitions.FRAUD_MONITORING.build(application_360(spark, tables_dir))
+    return definitions.FRAUD_MONITORING.from_star(open_tables(spark, tables_dir))
 
 
 def model_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def training_dataset_point_in_time(spark: SparkSession, tables_dir: str) -> Data
 
 def target_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the class balance and the eligible samples of the training dataset."""
-    return definitions.class_balance(model_training_dataset(spark, tables_dir))
+    return definitions.class_balance(definitions.application_view(open_tables(spark, tables_dir), dimensions=()))
 
 
 def publish_marts(spark: SparkSession, tables_dir: str, schema: str = publishing.DEFAULT_SCHEMA) -> DataFrame:

@@ -58,6 +58,20 @@ def lookup(
     return _join(salted, copied, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+def keep_known(rows: DataFrame, table: DataFrame, key: str, spread_by: str, source: DataFrame) -> DataFrame:
+    """The rows whose integer ``key`` occurs in ``table``, in which it is unique. See ``lookup`` for the rest.
+
+    Surrogate keys usually have no gaps. One pass over a large table's keys shows that, and then a range
+    filter does the work of the join without a shuffle.
+    """
+    keys = table.select(key)
+    if not is_small(keys):
+        lowest, highest, size = keys.agg(F.min(key), F.max(key), F.count(key)).first()
+        if size and highest - lowest + 1 == size:
+            return rows.where(F.col(key).between(lowest, highest))
+    return lookup(rows, keys, [key], "left_semi", spread_by=spread_by, source=source)
+
+
 def pair_up(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:

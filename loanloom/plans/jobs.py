@@ -293,6 +293,6 @@ def kpis_daily_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = open_tables(spark, tables_dir)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
     with warehouse.transaction() as transaction:
-        transaction.replace(KPIS_DAILY.name, KPIS_DAILY.build(application_view(transaction)))
+        transaction.replace(KPIS_DAILY.name, KPIS_DAILY.from_star(transaction))
     with warehouse.transaction() as transaction:
         return outcomes.restate_daily_kpis(transaction, outcomes.apply_outcomes(transaction, tables[OUTCOME_EVENTS]))

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.functions.measures import MEASURED_FIELDS
 from loanloom.marts import publishing
 from loanloom.marts.definitions import (
     AGGREGATE_MARTS,
     KPIS_DAILY,
     RISK_BAND_ANALYSIS,
     application_view,
-    join_dimensions,
     training_dataset,
+    without_orphans,
 )
 from loanloom.operators.sizes import use_all_cores
 from loanloom.plans.staging import refresh_staging
 from loanloom.quality import layer_checks, mart_checks, profiles, reconciliation, rules
-from loanloom.schema.fields import DIGITAL_SIGNALS, LOAN_FIELDS, OUTCOMES
+from loanloom.schema.fields import OUTCOMES
 from loanloom.schema.star import CHANNEL, CUSTOMER, FACT, LOCATION, STAR_TABLES
 from loanloom.schema.tables import AUDIT, QUARANTINE, RAW, STAGING
 from loanloom.sources.scratch import materialize
@@ -90,11 +91,14 @@ def staging_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the ten earliest fact rows with their customer, state and channel."""
     star = open_tables(spark, tables_dir)
-    described = join_dimensions(star[FACT], star, (LOCATION, CHANNEL, CUSTOMER))
-    earliest = described.orderBy(F.asc_nulls_last("application_date"), "application_id", "application_key")
-    return earliest.select(
+    shown = (CUSTOMER, LOCATION, CHANNEL)
+    order = (F.asc_nulls_last("application_date"), "application_id", "application_key")
+    rows = without_orphans(star[FACT], star, shown).orderBy(*order).limit(SAMPLE_ROWS)
+    for dimension in shown:
+        rows = rows.join(star[dimension.table], dimension.key)
+    return rows.orderBy(*order).select(
         "application_id", "application_date", "customer_id", "uf", "channel", "requested_amount", "approved", *OUTCOMES
-    ).limit(SAMPLE_ROWS)
+    )
 
 
 def trusted_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -111,7 +115,7 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the application ids that break the grain of staging, the fact or the wide application view."""
     tables = open_tables(spark, tables_dir)
-    layers = {"staging": tables[STAGING], "fact": tables[FACT], "application_360": application_view(tables)}
+    layers = {"staging": tables[STAGING], "fact": tables[FACT], "application_360": application_view(tables, ())}
     return reconciliation.repeated_applications(layers)
 
 
@@ -146,9 +150,9 @@ def training_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _applications_for_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the aggregate marts read, written once so that the star isn't joined again for each of them."""
+    dimensions = {dimension for mart in AGGREGATE_MARTS for dimension in mart.dimensions}
     groups = dict.fromkeys(column for mart in AGGREGATE_MARTS for column in mart.group_by)
-    inputs = dict.fromkeys((*LOAN_FIELDS, *DIGITAL_SIGNALS, "debt_to_income", "credit_utilization"))
-    return materialize(application_view(open_tables(spark, tables_dir)).select(*(groups | inputs)))
+    return materialize(application_view(open_tables(spark, tables_dir), dimensions).select(*groups, *MEASURED_FIELDS))
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,21 +169,21 @@ def mart_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell whether the risk mart has exactly the five bands A to E."""
-    return mart_checks.band_coverage(RISK_BAND_ANALYSIS.build(application_view(open_tables(spark, tables_dir))))
+    return mart_checks.band_coverage(RISK_BAND_ANALYSIS.from_star(open_tables(spark, tables_dir)))
 
 
 def unexpected_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the missing or misspelt bands in the risk mart, with the applications and amount under them."""
-    return mart_checks.unlisted_bands(RISK_BAND_ANALYSIS.build(application_view(open_tables(spark, tables_dir))))
+    return mart_checks.unlisted_bands(RISK_BAND_ANALYSIS.from_star(open_tables(spark, tables_dir)))
 
 
 def daily_rate_recomputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set each day's four published rates beside those recomputed from its counts, and flag mismatches."""
-    return mart_checks.recompute_daily_rates(KPIS_DAILY.build(application_view(open_tables(spark, tables_dir))))
+    return mart_checks.recompute_daily_rates(KPIS_DAILY.from_star(open_tables(spark, tables_dir)))
 
 
-def analytics_gate(spark: SparkSession, tables_dir: str, schema: str = publishing.DEFAULT_SCHEMA) -> DataFrame:
-    """Publish the marts, and run through their views the eleven checks that decide a release."""
+def analytics_gate(spark: SparkSession, tables_dir: str, schema: str = "release_candidate") -> DataFrame:
+    """Publish the marts in a trial schema, and run through their views the eleven checks that decide a release."""
     star = open_tables(spark, tables_dir)
     publishing.publish(Warehouse.in_scratch(spark).start_from(star, *STAR_TABLES), schema)
     return mart_checks.release_checks(mart_checks.measure_marts(star[FACT], publishing.published_marts(spark, schema)))

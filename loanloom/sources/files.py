@@ -41,10 +41,9 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+        if not self.exists(target) and self._system.rename(self._path(source), self._path(target)):
+            return
+        raise FileExistsError(target) if self.exists(target) else OSError(f"could not rename {source} to {target}")
 
     def remove_folder(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)

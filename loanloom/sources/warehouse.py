@@ -5,10 +5,11 @@ to a new folder, and a numbered JSON manifest names the folders that make up eac
 next manifest into place is the commit. Nothing is overwritten or deleted: a failed job leaves no trace
 in the tables, and a running reader keeps the state that it started with.
 
-A warehouse takes one writer at a time.
+Jobs may write different tables at the same time. Of two that change the same table, the later is refused.
 """
 
 import json
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -30,6 +31,9 @@ from loanloom.sources.tables import literal_table
 # After this many upserts a table is rewritten with them folded in, which keeps reading it cheap.
 MAX_PATCHES = 16
 
+# A local disk lets one rename overwrite another, so the streams of one process take turns.
+_committing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -163,28 +167,18 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The current state, which later commits don't change."""
-        while self._files.exists(self._manifest(self._version + 1)):
-            self._version += 1
-        if self._version == 0:
-            return Snapshot(self.spark, {}, {})
-        manifest = json.loads(self._files.read_text(self._manifest(self._version)))
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return Snapshot(self.spark, tables, manifest["epochs"])
+        return self._state_at(self._latest_version())
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all writes of the block together, unless it raises. Its scratch tables are then removed."""
-        transaction = Transaction(self.snapshot(), self.root)
-        version = self._version + 1
+        start = self.snapshot()
+        transaction = Transaction(start, self.root)
         with temporary_tables(self.spark):
             yield transaction
-        tables = {name: asdict(table) for name, table in transaction.tables.items()}
-        draft = f"{self.root}/manifests/{uuid4().hex}.draft"
-        self._files.write_text(draft, json.dumps({"tables": tables, "epochs": transaction.epochs}, indent=1))
-        try:
-            self._files.rename(draft, self._manifest(version))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.root} changed while this job was writing to it") from error
+        with _committing:
+            while not self._try_commit(start, transaction):
+                continue
 
     def start_from(self, source: Snapshot, *names: str) -> "Warehouse":
         """Adopt those of the named tables that ``source`` has and this warehouse lacks."""
@@ -208,10 +202,48 @@ class Warehouse:
         written = self._files.matching(self.root + "/{tables,runs/*/tables}/*/*")
         return sorted(set(written) - used)
 
+    def _try_commit(self, start: Snapshot, end: Snapshot) -> bool:
+        """Put the changes from ``start`` to ``end`` on top of the latest state. False if that has just moved on."""
+        version = self._latest_version()
+        latest = self._state_at(version)
+        changed = _changed_keys(start.tables, end.tables)
+        if clashes := changed & _changed_keys(start.tables, latest.tables):
+            raise ConcurrentWriteError(f"another writer changed {sorted(clashes)} in {self.root}")
+        tables = latest.tables | {name: end.tables.get(name) for name in changed}
+        manifest = {
+            "tables": {name: asdict(table) for name, table in tables.items() if table},
+            "epochs": latest.epochs | {name: end.epochs[name] for name in _changed_keys(start.epochs, end.epochs)},
+        }
+        draft = f"{self.root}/manifests/{uuid4().hex}.draft"
+        self._files.write_text(draft, json.dumps(manifest, indent=1))
+        try:
+            self._files.rename(draft, self._manifest(version + 1))
+        except FileExistsError:
+            return False
+        return True
+
+    def _latest_version(self) -> int:
+        version = self._version
+        while self._files.exists(self._manifest(version + 1)):
+            version += 1
+        self._version = version
+        return version
+
+    def _state_at(self, version: int) -> Snapshot:
+        if version == 0:
+            return Snapshot(self.spark, {}, {})
+        manifest = json.loads(self._files.read_text(self._manifest(version)))
+        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        return Snapshot(self.spark, tables, manifest["epochs"])
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
 
 
+def _changed_keys(before: dict, after: dict) -> set[str]:
+    return {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
+
+
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """For reading: a warehouse as it stands, or a plain folder with a ``<name>.parquet`` for each table."""
     files = Files(spark, str(location))

@@ -29,6 +29,7 @@ def test_rebuild_then_new_files_then_late_outcomes_then_a_report(spark, tmp_path
         ["train", "--holdout-from", "2025-01-01"],
         ["decide", "--applications", waiting],
         ["status"],
+        ["compact", "raw_applications"],
         ["unused"],
     ):
         assert main([*command, "--warehouse", root]) == 0

@@ -59,6 +59,8 @@ def test_job_matches_its_statement(spark, awkward_dir, duck, capsys, name):
         "dim_customer_load",
         "expected_loss",
         "fact_load",
+        "fact_sample",
+        "fraud_monitoring",
         "incremental_staging",
         "late_outcome_upsert",
         "raw_csv_load",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.counters import grain, row_counts
 from loanloom.operators.frequent import frequent_values
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import keep_known, lookup
 from loanloom.operators.keys import number_pinned, number_rows, pin_positions
 from loanloom.operators.totals import running_totals
 from loanloom.operators.versions import latest_per_key, previous_times, upsert
@@ -50,6 +50,14 @@ def test_a_large_table_is_filtered_before_it_is_aggregated_for_a_few_rows(spark,
     assert values(joined) == [(None, 2), (-1, None), (1, 2)]
 
 
+@pytest.mark.parametrize(("step", "is_joined"), [(1, False), (2, True)])
+def test_known_keys_need_a_join_only_if_they_have_gaps(spark, as_if_large, skewed, capsys, step, is_joined):
+    kept = keep_known(skewed, spark.range(100, 200, step).toDF("k"), "k", spread_by="id", source=skewed)
+    kept.explain()
+    assert ("Join" in capsys.readouterr().out) == is_joined
+    assert values(kept, "k") == [key for key in range(100, 200, step) if key % 3 == 1]
+
+
 def test_lookup_refuses_keys_of_different_types(skewed, labels):
     with pytest.raises(TypeError):
         lookup(skewed, labels.withColumn("k", F.col("k").cast("int")), ["k"])

@@ -39,10 +39,22 @@ def test_a_reader_keeps_the_state_it_started_with(spark, warehouse):
     assert warehouse.unused_folders() == reader.tables["t"].folders
 
 
-def test_second_writer_is_refused(spark, warehouse):
-    with pytest.raises(ConcurrentWriteError), warehouse.transaction():
-        with Warehouse(spark, warehouse.root).transaction():
-            pass
+def test_second_writer_of_a_table_is_refused(spark, warehouse):
+    with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
+        slow.append("t", rows(spark, 0, 1, "slow"))
+        with Warehouse(spark, warehouse.root).transaction() as fast:
+            fast.append("t", rows(spark, 0, 1, "fast"))
+    assert values(warehouse["t"], "tag") == ["fast"]
+
+
+def test_writers_of_different_tables_all_commit(spark, warehouse):
+    def write(name: str) -> None:
+        with warehouse.transaction() as transaction:
+            transaction.replace(name, rows(spark, 0, 1, name))
+            transaction.epochs[name] = 0
+
+    concurrently(spark, write, "abcd")
+    assert warehouse.snapshot().tables.keys() == warehouse.snapshot().epochs.keys() == set("abcd")
 
 
 def test_later_upserts_win_and_are_folded_in_eventually(spark, warehouse, monkeypatch):
