@@ -17,7 +17,7 @@ BASELINE_MODEL = "baseline_default_model"
 BASELINE_MONITORING = "baseline_monitoring"
 
 # People read these weights, so even the smallest of them must be settled.
-_TOLERANCE = 2e-7
+_TOLERANCE = 1e-9
 
 
 def train_baseline(warehouse: Warehouse, star: Tables) -> Scorecard:

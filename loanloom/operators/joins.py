@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql import any_of
 from loanloom.operators.frequent import frequent_values
+from loanloom.operators.keys import consecutive_runs
 from loanloom.operators.sizes import is_small, shuffle_partitions, will_be_broadcast
 from loanloom.sources.scratch import materialize
 
@@ -15,6 +17,7 @@ _LOWEST_HOT_SHARE = 0.001
 _HIGHEST_HOT_SHARE = 0.02
 
 _MIN_SALTS = 64
+_MAX_KEY_RANGES = 32
 
 
 def lookup(
@@ -61,14 +64,12 @@ def lookup(
 def keep_known(rows: DataFrame, table: DataFrame, key: str, spread_by: str, source: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``table``, in which it is unique. See ``lookup`` for the rest.
 
-    Surrogate keys usually have no gaps. One pass over a large table's keys shows that, and then a range
-    filter does the work of the join without a shuffle.
+    Surrogate keys usually have few gaps or none. Where that is so in a table too large to broadcast, a filter
+    on their ranges does the work of the join, without a shuffle.
     """
     keys = table.select(key)
-    if not is_small(keys):
-        lowest, highest, size = keys.agg(F.min(key), F.max(key), F.count(key)).first()
-        if size and highest - lowest + 1 == size:
-            return rows.where(F.col(key).between(lowest, highest))
+    if not will_be_broadcast(keys) and (runs := consecutive_runs(keys, key, _MAX_KEY_RANGES)):
+        return rows.where(any_of(f"{key} BETWEEN {first}L AND {last}L" for first, last in runs))
     return lookup(rows, keys, [key], "left_semi", spread_by=spread_by, source=source)
 
 

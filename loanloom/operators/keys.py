@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.sql import named
 from loanloom.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the task number above its lowest 33 bits.
@@ -37,3 +38,21 @@ def number_pinned(pinned: DataFrame, name: str, start: int = 1) -> DataFrame:
         next_number += size
     shift = f"CAST(split('{','.join(map(str, shifts))}', ',') AS array<bigint>)[{_TASK}]"
     return pinned.selectExpr(f"_position + {shift} AS {name}", "* EXCEPT (_position)")
+
+
+def consecutive_runs(table: DataFrame, key: str, most: int) -> list[tuple[int, int]] | None:
+    """The first and last value of each gap-free run of a unique integer key; None if there are over ``most``.
+
+    Keys are summed up in blocks, and only the few blocks that have a gap are looked at key by key.
+    """
+    block = F.expr(f"shiftright({key}, 16)")
+    extent = {"low": f"min({key})", "high": f"max({key})", "has_gap": f"max({key}) - min({key}) >= count(*)"}
+    blocks = table.groupBy(block.alias("block")).agg(*named(extent))
+    broken = [row.block for row in blocks.where("has_gap").take(most)]
+    if len(broken) == most:
+        return None
+    pieces = blocks.where("NOT has_gap").select("low", "high").union(table.where(block.isin(broken)).select(key, key))
+    # Where one piece ends and the next begins, the same edge occurs twice.
+    counted = pieces.selectExpr("explode(array(low + 0BD, high + 1BD)) AS edge").groupBy("edge").count()
+    edges = sorted(int(row.edge) for row in counted.where("count = 1").take(2 * most + 1))
+    return None if len(edges) > 2 * most else [(first, end - 1) for first, end in zip(edges[::2], edges[1::2])]

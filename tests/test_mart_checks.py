@@ -1,5 +1,7 @@
 """Each check of the marts must notice damage. A check that only ever gives zeros proves nothing."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,18 @@ def test_views_give_the_same_rows_as_dataframes(spark, warehouse, awkward_dir):
         assert_same_rows(view.toArrow(), built.toArrow())
 
 
+def test_spark_splits_the_hot_keys_of_a_published_view(spark, warehouse, awkward_dir, as_if_large, configure, capsys):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    publish(warehouse.start_from(open_tables(spark, awkward_dir), *STAR_TABLES), "skewed")
+    view = spark.table(f"skewed.{RISK_BAND_ANALYSIS.view}")
+    view.collect()
+    view.explain()
+    split_joins = re.findall(r"Join\(skew=true\) \[(\w+)#", capsys.readouterr().out)
+    assert {"customer_key", "digital_risk_key"} <= set(split_joins)
+
+
 def test_release_gate_passes_sound_marts_and_names_what_is_wrong(marts):
     def failures() -> list[str]:
         checks = mart_checks.release_checks(mart_checks.measure_marts(marts[APPLICATION_360], marts))

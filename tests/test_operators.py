@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.counters import grain, row_counts
 from loanloom.operators.frequent import frequent_values
 from loanloom.operators.joins import keep_known, lookup
-from loanloom.operators.keys import number_pinned, number_rows, pin_positions
+from loanloom.operators.keys import consecutive_runs, number_pinned, number_rows, pin_positions
 from loanloom.operators.totals import running_totals
 from loanloom.operators.versions import latest_per_key, previous_times, upsert
 from tests.samples import frame, values
@@ -51,7 +51,7 @@ def test_a_large_table_is_filtered_before_it_is_aggregated_for_a_few_rows(spark,
 
 
 @pytest.mark.parametrize(("step", "is_joined"), [(1, False), (2, True)])
-def test_known_keys_need_a_join_only_if_they_have_gaps(spark, as_if_large, skewed, capsys, step, is_joined):
+def test_known_keys_need_a_join_only_if_they_have_many_gaps(spark, as_if_large, skewed, capsys, step, is_joined):
     kept = keep_known(skewed, spark.range(100, 200, step).toDF("k"), "k", spread_by="id", source=skewed)
     kept.explain()
     assert ("Join" in capsys.readouterr().out) == is_joined
@@ -76,6 +76,13 @@ def test_each_pinned_group_is_numbered_without_gaps(spark):
         assert keys == list(range(1, len(keys) + 1))
 
 
+def test_runs_of_keys_are_found_across_blocks(spark):
+    keys = spark.range(-70_000, 200_000).where("id NOT IN (5, 6, 8, 131072)").union(spark.sql(f"SELECT {2**63 - 1}"))
+    runs = [(-70_000, 4), (7, 7), (9, 131_071), (131_073, 199_999), (2**63 - 1, 2**63 - 1)]
+    assert consecutive_runs(keys, "id", most=5) == runs
+    assert consecutive_runs(keys, "id", most=4) is None
+
+
 def test_numbering_no_rows_gives_no_rows(spark):
     assert number_rows(spark.range(0), "key").collect() == []
 
