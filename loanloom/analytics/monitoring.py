@@ -9,6 +9,7 @@ from loanloom.functions.arithmetic import mean, percent
 from loanloom.functions.derived import TEACHES_DEFAULT
 from loanloom.functions.measures import measures
 from loanloom.functions.sql import double, named, one_of
+from loanloom.operators.joins import measured
 from loanloom.operators.totals import running_totals
 from loanloom.operators.versions import latest_per_key
 from loanloom.schema.fields import RISK_BANDS
@@ -64,14 +65,17 @@ def stability_indexes(baseline: DataFrame, staged: DataFrame) -> DataFrame:
     def term(share: str) -> str:
         return f"({share} - expected) * ln({share} / expected)"
 
-    months = staged.withColumn("month_start", F.trunc("application_date", "month"))
-    share_of_baseline = F.greatest(F.col("n") / baseline.select(F.count("*")).scalar(), F.lit(MIN_BIN_SHARE))
-    expected = _count_bins(baseline).select("feature", "bin", share_of_baseline.alias("expected"))
+    # Every row is in one bin of every feature, so the bins also tell how many rows there are.
+    size = F.expr(f"sum(n) div {len(DRIFT_BINS)}")
+    stored = _count_bins(baseline)
+    share_of_baseline = F.greatest(F.col("n") / stored.select(size).scalar(), F.lit(MIN_BIN_SHARE))
+    expected = stored.select("feature", "bin", share_of_baseline.alias("expected"))
     if_empty = expected.groupBy("feature").agg(F.expr(f"sum({term(floor)}) AS if_empty"))
+
+    monthly = _count_bins(staged.withColumn("month_start", F.trunc("application_date", "month")), "month_start")
     observed = f"greatest(n / applications, {floor})"
     return (
-        _count_bins(months, "month_start")
-        .join(months.groupBy("month_start").agg(F.count("*").alias("applications")), "month_start")
+        monthly.join(monthly.groupBy("month_start").agg(size.alias("applications")), "month_start")
         .join(expected, ["feature", "bin"], "left")
         .fillna({"expected": MIN_BIN_SHARE})
         .groupBy("month_start", "feature", "applications")
@@ -85,7 +89,7 @@ def _count_bins(rows: DataFrame, *within: str) -> DataFrame:
     """Rows per feature and bin. A bin is a one-element array, which lets the null bin join like any other."""
     bins = named({feature: f"array(string({expression}))" for feature, expression in DRIFT_BINS.items()})
     binned = rows.select(*within, *bins).unpivot(list(within), list(DRIFT_BINS), "feature", "bin")
-    return binned.groupBy(*within, "feature", "bin").agg(F.count("*").alias("n"))
+    return measured(binned.groupBy(*within, "feature", "bin").agg(F.count("*").alias("n")))
 
 
 def band_migration(staged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from loanloom.functions.arithmetic import count_total, money_total
 from loanloom.functions.measures import measures, rates_from_counts
 from loanloom.functions.sql import named
 from loanloom.marts.definitions import join_dimensions
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, measured
 from loanloom.operators.totals import running_totals
 from loanloom.schema.star import CHANNEL, CUSTOMER, FACT, LOCATION
 from loanloom.sources.tables import Tables
@@ -79,7 +79,7 @@ def by_protected_group(staged: DataFrame) -> DataFrame:
         "avg_interest_rate": "avg(IF(approved, double(interest_rate_monthly), NULL))",
         "default_rate": "avg(IF(approved, int(default_90d), NULL))",
     }
-    groups = (
+    groups = measured(
         staged.where("approved IS NOT NULL")
         .withColumn("age_decade", F.expr("string(10 * floor(age / 10))"))
         .unpivot(

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.analytics import jobs as analytics_jobs
-from loanloom.errors import LoanloomError
+from loanloom.errors import GateError, LoanloomError
 from loanloom.marts import jobs as mart_jobs
 from loanloom.marts.definitions import KPIS_DAILY
 from loanloom.marts.publishing import DEFAULT_SCHEMA, publish
@@ -60,6 +60,11 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _enforce(arguments: argparse.Namespace, checks: DataFrame) -> None:
+    if arguments.strict and "passed" in checks.columns and not checks.where("NOT passed").isEmpty():
+        raise GateError("not all checks passed")
+
+
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 
@@ -75,6 +80,7 @@ def _bootstrap(arguments: argparse.Namespace) -> None:
     )
     _show(bootstrap.describe_warehouse(warehouse))
     _show(warehouse[bootstrap.RELEASE_CHECKS])
+    _enforce(arguments, warehouse[bootstrap.RELEASE_CHECKS])
 
 
 def _incremental(arguments: argparse.Namespace) -> None:
@@ -99,7 +105,9 @@ def _publish(arguments: argparse.Namespace) -> None:
     """Point the catalog's views at the current star, and run their release checks."""
     warehouse = _warehouse(arguments)
     publish(warehouse, arguments.schema)
-    _show(bootstrap.check_release(warehouse, arguments.schema))
+    checks = bootstrap.check_release(warehouse, arguments.schema)
+    _show(checks)
+    _enforce(arguments, checks)
 
 
 def _status(arguments: argparse.Namespace) -> None:
@@ -154,6 +162,7 @@ def _run(arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.output)
     else:
         _show(result)
+    _enforce(arguments, result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--schema", default=DEFAULT_SCHEMA, help="the catalog schema of the views")
         if action in (_bootstrap, _incremental):
             options.add_argument("--resume", action="store_true", help="take over a run that was left open")
+        if action in (_bootstrap, _publish, _run):
+            options.add_argument("--strict", action="store_true", help="end with an error unless all checks passed")
         return options
 
     command(_bootstrap).add_argument("--input", required=True, help="a folder of delivered CSV files")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import ConvergenceError
-from loanloom.functions.sql import double
+from loanloom.functions.sql import compiled_apart, double
 from loanloom.models.terms import Term, feature_vector
 from loanloom.sources.tables import literal_table
 from loanloom.sources.warehouse import Warehouse
@@ -52,7 +52,8 @@ class Scorecard:
 
     @property
     def probability(self) -> str:
-        return f"1 / (1 + exp(-({' + '.join([double(self.intercept), *self.contributions])})))"
+        log_odds = " + ".join([compiled_apart(double(self.intercept)), *self.contributions])
+        return f"1 / (1 + exp(-({log_odds})))"
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row for the intercept and one for each term."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named
+from loanloom.operators.joins import measured
 
 # Values are cut into ranges 0.4% wide. Whatever the data, 64-bit numbers fill fewer than 23,000 ranges.
 _RANGES_PER_LOG_UNIT = 256
@@ -26,7 +27,7 @@ def running_totals(
     only one subtotal per range is put in order across a group.
     """
     direction = "DESC" if descending else "ASC"
-    ranged = values.selectExpr(
+    ranged = measured(values).selectExpr(
         "*", f"bigint(signum({order}) * log1p(abs(double({order}))) * {_RANGES_PER_LOG_UNIT}) AS _range"
     )
     keys = [*within, "_range"]

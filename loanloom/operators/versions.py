@@ -29,16 +29,17 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
 def previous_times(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Each distinct ``time`` of a key but its first, with the one before it as ``previous_time``.
 
-    Null is the earliest time. Times are put in order day by day, and the days are then linked through
-    their first and last times, so no task sorts the whole history of a hot key.
+    Null is the earliest time. Times are put in order minute by minute, and the minutes are then linked
+    through their first and last times, so no task sorts all the times of a hot key.
     """
-    times = rows.selectExpr(key, time, f"to_date({time}) AS _day").distinct()
-    within_days = times.selectExpr(
-        key, time, f"lag(array({time})) OVER (PARTITION BY {key}, _day ORDER BY {time}) AS _before"
+    minute = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})"
+    times = rows.selectExpr(key, time, f"{minute} AS _minute").distinct()
+    within_minutes = times.selectExpr(
+        key, time, f"lag(array({time})) OVER (PARTITION BY {key}, _minute ORDER BY {time}) AS _before"
     )
-    days = times.groupBy(key, "_day").agg(F.min(time).alias(time), F.max(time).alias("_last"))
-    across_days = days.selectExpr(
-        key, time, f"lag(array(_last)) OVER (PARTITION BY {key} ORDER BY _day) AS _before"
+    minutes = times.groupBy(key, "_minute").agg(F.min(time).alias(time), F.max(time).alias("_last"))
+    across_minutes = minutes.selectExpr(
+        key, time, f"lag(array(_last)) OVER (PARTITION BY {key} ORDER BY _minute) AS _before"
     )
     # The one-element array tells "nothing came before" from "a null time came before".
-    return within_days.union(across_days).selectExpr(key, time, "explode(_before) AS previous_time")
+    return within_minutes.union(across_minutes).selectExpr(key, time, "explode(_before) AS previous_time")

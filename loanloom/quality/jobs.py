@@ -144,8 +144,8 @@ def derived_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the grain, the eligibility flags and the leakage guard of the training dataset."""
-    applications = application_view(open_tables(spark, tables_dir))
-    return mart_checks.check_training_dataset(applications, training_dataset(applications))
+    star = open_tables(spark, tables_dir)
+    return mart_checks.check_training_dataset(application_view(star, ()), training_dataset(application_view(star)))
 
 
 def _applications_for_marts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from loanloom.operators.counters import count_where, duplicate_keys, side_by_sid
 from loanloom.operators.joins import lookup, measured
 from loanloom.operators.sizes import use_all_cores
 from loanloom.quality.rules import (
+    IS_PLAIN,
     REASON_SEPARATOR,
     check_rows,
+    convert_fields,
     is_too_large,
     is_too_long,
     quality_rules,
@@ -46,13 +48,12 @@ def profile_conversions(raw: DataFrame) -> DataFrame:
     """For each typed field, its blank, converted and malformed values, and the commonest malformed one."""
     fields = [field for field in FIELDS if field.kind != "string"]
     # Only failures are unpivoted: the empty string stands for a blank value, other text is malformed.
-    failures = {
-        field.name: f"IF({is_blank(field.name)}, '', IF({parse_field(field)} IS NULL, {field.name}, NULL))"
-        for field in fields
-    }
+    failures = {}
+    for field in fields:
+        malformed_text = f"IF({parse_field(field, IS_PLAIN)} IS NULL, {field.name}, NULL)"
+        failures[field.name] = f"IF({is_blank(field.name)}, '', {malformed_text})"
     per_value = (
-        use_all_cores(raw)
-        .select(named(failures))
+        convert_fields(use_all_cores(raw), failures)
         .selectExpr(f"posexplode(array({', '.join(failures)})) AS (position, text)")
         .where("text IS NOT NULL")
         .groupBy("position", "text")

@@ -1,6 +1,6 @@
 """The 49 quality rules that a raw application must pass to be staged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from loanloom.schema.fields import FIELD, FIELDS, OUTCOMES, Field, fields_betwee
 
 REASON_SEPARATOR = "; "
 
+# Whether all numeric fields of a raw row can be cast without checking their form.
+IS_PLAIN = "_is_plain"
+
 # Given to a row that passes every rule but is too long or too large for the staging table.
 DOES_NOT_FIT = "does_not_fit"
 
@@ -66,12 +69,16 @@ def quality_rules(allow_pending_outcomes: bool = False) -> dict[str, str]:
     return rules
 
 
+def convert_fields(raw: DataFrame, conversions: Mapping[str, str], *carried: str) -> DataFrame:
+    """One wide projection of raw rows, whose ``conversions`` may use the column ``IS_PLAIN``."""
+    conversions = {**conversions, "application_date": compiled_apart(conversions["application_date"])}
+    is_plain = are_plain_numbers(field.name for field in FIELDS if field.is_numeric)
+    return raw.selectExpr("*", f"{is_plain} AS {IS_PLAIN}").select(*named(conversions), *map(F.expr, carried))
+
+
 def type_fields(raw: DataFrame, *carried: str) -> DataFrame:
     """The 42 fields cleaned and typed, with decimals unrounded, followed by the ``carried`` expressions."""
-    typed = {field.name: parse_field(field, is_plain="_is_plain") for field in FIELDS}
-    typed["application_date"] = compiled_apart(typed["application_date"])
-    is_plain = are_plain_numbers(field.name for field in FIELDS if field.is_numeric)
-    return raw.selectExpr("*", f"{is_plain} AS _is_plain").select(*named(typed), *map(F.expr, carried))
+    return convert_fields(raw, {field.name: parse_field(field, IS_PLAIN) for field in FIELDS}, *carried)
 
 
 def flag_repeated_ids(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:

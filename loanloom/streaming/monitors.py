@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.measures import measures
 from loanloom.functions.parsing import is_blank
-from loanloom.functions.sql import any_of, named
+from loanloom.functions.sql import any_of, compiled_apart, named
 from loanloom.quality.rules import is_disallowed, type_fields
 from loanloom.schema.fields import FIELD_NAMES, FIELDS
 from loanloom.schema.tables import RAW, STAGING
@@ -20,20 +20,23 @@ FRAUD_WINDOWS = "live_fraud_windows"
 
 def daily_quality(raw: DataFrame) -> DataFrame:
     """For each ingestion day, the rows with a blank, malformed or disallowed field, and the worst delay."""
-    typed = type_fields(
-        raw, "to_date(ingested_at) AS ingestion_date", *(f"{is_blank(name)} AS blank_{name}" for name in FIELD_NAMES)
+    blanks = " + ".join(f"int({is_blank(name)})" for name in FIELD_NAMES)
+    nulls = " + ".join(f"int({name} IS NULL)" for name in FIELD_NAMES)
+    judged = type_fields(raw, "to_date(ingested_at) AS ingestion_date", f"{blanks} AS blanks").selectExpr(
+        "ingestion_date",
+        "blanks",
+        f"{nulls} AS nulls",
+        f"{any_of(is_disallowed(field) for field in FIELDS)} AS has_disallowed",
+        f"{compiled_apart('datediff(ingestion_date, application_date)')} AS delay_days",
     )
-    faults = {
-        "blank_rows": any_of(f"blank_{name}" for name in FIELD_NAMES),
-        "malformed_rows": any_of(f"{name} IS NULL AND NOT blank_{name}" for name in FIELD_NAMES),
-        "disallowed_rows": any_of(is_disallowed(field) for field in FIELDS if field.allowed),
-    }
     totals = {
         "raw_rows": "count(*)",
-        **{name: f"count_if({fault})" for name, fault in faults.items()},
-        "max_delay_days": "max(datediff(ingestion_date, application_date))",
+        "blank_rows": "count_if(blanks > 0)",
+        "malformed_rows": "count_if(nulls > blanks)",
+        "disallowed_rows": "count_if(has_disallowed)",
+        "max_delay_days": "max(delay_days)",
     }
-    return typed.groupBy("ingestion_date").agg(*named(totals))
+    return judged.groupBy("ingestion_date").agg(*named(totals))
 
 
 def daily_kpis(staged: DataFrame) -> DataFrame:

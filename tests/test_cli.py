@@ -41,6 +41,11 @@ def test_rebuild_then_new_files_then_late_outcomes_then_a_report(spark, tmp_path
         assert values(bands, "risk_band", "total_applications", "default_rate_90d_pct") == [("B", 2, 50), ("C", 1, 0)]
 
 
+def test_a_failed_gate_is_an_error_only_when_asked(spark, empty_dir):
+    command = ["run", "analytics_gate", "--tables", empty_dir]
+    assert (main(command), main([*command, "--strict"])) == (0, 1)
+
+
 def test_a_refused_load_ends_with_an_error_code(spark, tmp_path, capsys):
     folder = write_csv(tmp_path / "in" / "header_only.csv", [])
     assert main(["bootstrap", "--input", folder, "--warehouse", str(tmp_path / "warehouse")]) == 1

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loanloom.operators.counters import grain, row_counts
@@ -69,6 +70,18 @@ def test_keys_follow_the_order_across_partitions(spark, as_if_large):
     assert numbered == list(enumerate(values(names, "name"), start=10))
 
 
+def test_keys_stay_dense_when_tasks_die_and_come_back_in_another_order(spark):
+    def fail_once(batches):
+        is_retry = TaskContext.get().attemptNumber() > 0
+        for batch in batches:
+            yield batch[::-1] if is_retry else batch
+        if not is_retry:
+            raise OSError("the executor is gone")
+
+    numbered = number_rows(spark.range(400, numPartitions=2).mapInArrow(fail_once, "id bigint"), "key")
+    assert values(numbered, "key") == values(numbered, "id + 1") == list(range(1, 401))
+
+
 def test_each_pinned_group_is_numbered_without_gaps(spark):
     pinned = pin_positions(spark.range(1000, numPartitions=7).selectExpr("int(id % 3 = 0 OR id > 700) AS side"), "side")
     for side in (0, 1):
@@ -111,8 +124,8 @@ def test_upsert_matches_null_keys(spark):
     assert values(upsert(target, source, ["k"])) == [(None, "new"), (1, "kept"), (2, "added")]
 
 
-def test_previous_times_link_within_and_across_days(spark):
-    times = [None, "2024-01-01 08:00:00", "2024-01-01 09:00:00", "2024-03-01 00:00:00", "2024-03-02 23:59:59"]
+def test_previous_times_link_within_and_across_minutes(spark):
+    times = [None, "2024-01-01 08:00:00", "2024-01-01 08:00:00.5", "2024-03-01 00:00:00", "2024-03-02 23:59:59"]
     rows = [{"k": "a", "t": time} for time in times * 2] + [{"k": "b", "t": times[2]}]
     linked = previous_times(frame(spark, {"k": "string", "t": "timestamp_ntz"}, rows), "k", "t")
     assert values(linked, "string(previous_time)", "string(t)") == list(pairwise(times))

@@ -79,7 +79,9 @@ def test_lost_rows_stop_the_load():
         require_conserved({"raw_rows": 3, "valid_rows": 1, "rejected_rows": 1})
 
 
-def test_batches_are_judged_alone_and_staged_once(spark, warehouse):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", -1])
+def test_batches_are_judged_alone_and_staged_once(spark, warehouse, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     first = [application("A1", batch_id=None), *[application("A2", batch_id=None)] * 2]
     second = [application("A1", default_90d=" "), application("A2"), application("A3", fraud_confirmed="maybe")]
     for rows in (first, first + second, second):
