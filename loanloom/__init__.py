@@ -1,3 +1 @@
 """A Spark warehouse, quality gates and risk analytics for personal-loan applications."""
-
-__version__ = "0.1.0"

@@ -10,103 +10,163 @@ from loanloom.sources.warehouse import Warehouse, open_tables
 
 
 def portfolio_kpis_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report customers, volumes, the average interest rate and portfolio growth for each month."""
+    """Report customers, volumes, the average interest rate and portfolio growth for each month.
+
+    One row per month. The portfolio is all that was approved so far, because repayments aren't known.
+    """
     return portfolio.monthly_growth(open_tables(spark, tables_dir)[FACT])
 
 
 def expected_loss(
     spark: SparkSession, tables_dir: str, loss_given_default: float = portfolio.LOSS_GIVEN_DEFAULT
 ) -> DataFrame:
-    """Estimate the loss on each approved loan whose default outcome is still unknown."""
+    """Estimate the loss on each approved loan whose default outcome is still unknown.
+
+    One row per such loan: its amount, times its band's observed default rate, times the loss given default.
+    """
     return portfolio.expected_losses(open_tables(spark, tables_dir)[FACT], loss_given_default)
 
 
 def risk_adjusted_return(
     spark: SparkSession, tables_dir: str, loss_given_default: float = portfolio.LOSS_GIVEN_DEFAULT
 ) -> DataFrame:
-    """Rank segments by their 90-day interest income net of default losses."""
+    """Rank segments by their 90-day interest income net of default losses.
+
+    One row per employment type, risk band and loan purpose, over loans with a known outcome. Ties share a rank.
+    """
     return portfolio.segment_returns(open_tables(spark, tables_dir), loss_given_default)
 
 
 def approval_cutoff_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show the trade-off between approval rate and default risk at each internal score cutoff."""
+    """Show the trade-off between approval rate and default risk at each internal score cutoff.
+
+    One row per score, covering the applications at or above it. Only granted loans can show a default, so the
+    risk of low cutoffs is understated.
+    """
     return portfolio.cutoff_curve(open_tables(spark, tables_dir)[FACT])
 
 
 def rolling_risk_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Track each channel's approval, default and fraud rates over the trailing 30 days."""
+    """Track each channel's approval, default and fraud rates over the trailing 30 days.
+
+    One row per channel and calendar day. Rates come from the window's counts, not from daily rates.
+    """
     return portfolio.trailing_indicators(open_tables(spark, tables_dir)[STAGING])
 
 
 def outcome_vintage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show for each monthly vintage how reported defaults build up as its loans age."""
+    """Show for each monthly vintage how reported defaults build up as its loans age.
+
+    One row per month and age from 30 to 180 days, so that young vintages can be compared with old ones. A loan
+    counts from its first default report, even if that was reversed.
+    """
     tables = open_tables(spark, tables_dir)
     return portfolio.vintage_curves(tables[STAGING], tables[OUTCOME_EVENTS])
 
 
 def kpis_by_channel_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how volume, approval, default and fraud vary by region and channel, with subtotals."""
+    """Show how volume, approval, default and fraud vary by region and channel, with subtotals.
+
+    One row per region and channel, per region, per channel, and one for all.
+    """
     return segments.by_region_and_channel(open_tables(spark, tables_dir))
 
 
 def customer_segment_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare approval and default across segments of income, employment and credit history."""
+    """Compare approval and default across segments of income, employment and credit history.
+
+    One row per segment of the customer dimension. Income and history are cut at their exact quartiles.
+    """
     return segments.by_customer_segment(open_tables(spark, tables_dir))
 
 
 def approval_fairness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare approval, pricing and default across gender, age and marital status groups."""
+    """Compare approval, pricing and default across gender, age and marital status groups.
+
+    One row per attribute and group. The impact ratio sets a group's approval rate against the highest one.
+    """
     return segments.by_protected_group(open_tables(spark, tables_dir)[STAGING])
 
 
 def fraud_by_digital_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show which combinations of digital signals carry fraud, and how much of it was declined."""
+    """Show which combinations of digital signals carry fraud, and how much of it was declined.
+
+    One row per phone check, document check and 20-point band of the IP risk score.
+    """
     return fraud.by_digital_profile(open_tables(spark, tables_dir))
 
 
 def application_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give each application its customer's recent attempts, as known on the day it was made."""
+    """Give each application its customer's recent attempts, as known on the day it was made.
+
+    One row per application: other attempts that day, attempts, declines and amounts in the 30 days before, and
+    the days since the last one.
+    """
     return fraud.recent_attempts(open_tables(spark, tables_dir)[STAGING])
 
 
 def risk_factor_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure by information value how well each pre-decision field tells defaulted from repaid loans."""
+    """Measure by information value how well each pre-decision field tells defaulted from repaid loans.
+
+    One row per field, measured on granted loans without fraud whose outcome is known.
+    """
     return features.information_values(open_tables(spark, tables_dir)[STAGING])
 
 
 def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find redundant model inputs through the correlation of every two numeric pre-decision fields."""
+    """Find redundant model inputs through the correlation of every two numeric pre-decision fields.
+
+    One row per pair, each over the applications that have both values.
+    """
     return correlations(open_tables(spark, tables_dir)[STAGING], features.NUMERIC_FIELDS)
 
 
 def score_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monitor each quarter how well the internal score separates defaulted from repaid loans."""
+    """Monitor each quarter how well the internal score separates defaulted from repaid loans.
+
+    One row per quarter with the exact AUC and Kolmogorov-Smirnov statistic.
+    """
     return monitoring.quarterly_discrimination(open_tables(spark, tables_dir)[FACT])
 
 
 def population_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monitor how far each month's applications have drifted from the stored book."""
+    """Monitor how far each month's applications have drifted from the stored book.
+
+    One row per month and watched feature with its population stability index, which is 0 without any drift.
+    """
     tables = open_tables(spark, tables_dir)
     return monitoring.stability_indexes(tables[FACT], tables[STAGING])
 
 
 def risk_band_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how returning customers move between risk bands, and how their loans do after each move."""
+    """Show how returning customers move between risk bands, and how their loans do after each move.
+
+    One row per pair of bands that occurs on a customer's consecutive application days.
+    """
     return monitoring.band_migration(open_tables(spark, tables_dir)[STAGING])
 
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store a sketch of the customers of each month and channel, and estimate all roll-ups from those."""
+    """Store a sketch of the customers of each month and channel, and estimate all roll-ups from those.
+
+    One row per month and channel, per month, per channel, and one for all. Null means all.
+    """
     summaries = sketches.sketch_customers(open_tables(spark, tables_dir)[STAGING])
     with Warehouse.in_scratch(spark).transaction() as transaction:
         return sketches.roll_up_customers(transaction.replace(sketches.CUSTOMER_SKETCHES, summaries))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate the distribution of income, amount, debt burden and utilization in each risk band."""
+    """Estimate the distribution of income, amount, debt burden and utilization in each risk band.
+
+    One row per band, measure and percentile. Each estimate is a real value within 0.1% of the wanted rank.
+    """
     return sketches.quantiles_by_band(open_tables(spark, tables_dir)[STAGING])
 
 
 def approx_frequent_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find catch-all or abused customer ids that hold an outsized share of the landed applications."""
+    """Find catch-all or abused customer ids that hold an outsized share of the landed applications.
+
+    One row per id with about 0.4% of the rows or more.
+    """
     return sketches.frequent_customers(open_tables(spark, tables_dir)[RAW])

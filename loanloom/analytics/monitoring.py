@@ -113,8 +113,8 @@ def band_migration(staged: DataFrame) -> DataFrame:
         .groupBy("from_band", F.col("risk_band").alias("to_band"))
         .agg(*named(totals))
         .selectExpr(
-            *("from_band", "to_band", "moves"),
+            "from_band", "to_band", "moves",
             f"{percent('moves', 'sum(moves) OVER (PARTITION BY from_band)')} AS share_pct",
-            *("avg_days_between", "default_rate_90d_pct"),
+            "avg_days_between", "default_rate_90d_pct",
         )
     )

@@ -58,7 +58,7 @@ def expected_losses(fact: DataFrame, loss_given_default: float = LOSS_GIVEN_DEFA
     open_loans = loans.where("default_90d IS NULL")
     rated = lookup(open_loans, bands, ["risk_band"], nulls_match=True, spread_by="application_key")
     return rated.selectExpr(
-        *("application_key", "risk_band", "approved_amount"),
+        "application_key", "risk_band", "approved_amount",
         "coalesce(matured, 0) AS matured_loans",
         "default_probability",
         f"default_probability * {double(loss_given_default)} * double(approved_amount) AS expected_loss",
@@ -159,7 +159,7 @@ def vintage_curves(staged: DataFrame, events: DataFrame) -> DataFrame:
         .agg(*named(by_age))
         .selectExpr("*", f"stack({len(DAYS_ON_BOOK)}, {ages}) AS (days_on_book, reported_defaults, reported_exposure)")
         .selectExpr(
-            *("vintage_month", "days_on_book", "loans", "reported_defaults", "reported_exposure"),
+            "vintage_month", "days_on_book", "loans", "reported_defaults", "reported_exposure",
             f"{percent('reported_defaults', 'loans')} AS cumulative_default_pct",
         )
     )

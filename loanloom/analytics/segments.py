@@ -94,7 +94,7 @@ def by_protected_group(staged: DataFrame) -> DataFrame:
     sets_standard = f"group_value IS NOT NULL AND applications >= {MIN_BENCHMARK_APPLICATIONS}"
     best = groups.groupBy("attribute").agg(F.expr(f"max(IF({sets_standard}, approval_rate, NULL)) AS best_rate"))
     return lookup(groups, best, ["attribute"], "inner", spread_by="group_value").selectExpr(
-        *("attribute", "group_value", "applications", "approval_rate"),
+        "attribute", "group_value", "applications", "approval_rate",
         "try_divide(approval_rate, best_rate) AS impact_ratio",
-        *("avg_interest_rate", "default_rate"),
+        "avg_interest_rate", "default_rate",
     )

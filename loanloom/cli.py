@@ -150,9 +150,12 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _jobs(arguments: argparse.Namespace) -> None:
-    """List the jobs that the run command knows."""
+    """List the jobs that the run command knows, or describe one of them."""
+    if arguments.job:
+        print(inspect.getdoc(all_jobs()[arguments.job]))
+        return
     for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job)}")
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -199,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, nargs="+", help="the folder; alerts take applications, then events")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; by default drain and stop")
 
-    command(_jobs, on_warehouse=False)
+    command(_jobs, on_warehouse=False).add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
     run = command(_run, on_warehouse=False)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--tables", required=True, help="a warehouse, or a folder of <name>.parquet tables")

@@ -16,9 +16,9 @@ RATES = {
 
 # The application fields that the measures are taken from.
 MEASURED_FIELDS = (
-    *("requested_amount", "approved", "approved_amount", "default_90d", "fraud_confirmed"),
-    *("credit_score_internal", "debt_to_income", "credit_utilization"),
-    *("phone_verified", "document_consistency", "ip_risk_score", "digital_behavior_score"),
+    "requested_amount", "approved", "approved_amount", "default_90d", "fraud_confirmed",
+    "credit_score_internal", "debt_to_income", "credit_utilization",
+    "phone_verified", "document_consistency", "ip_risk_score", "digital_behavior_score",
 )
 
 _COUNTS = {

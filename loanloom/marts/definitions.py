@@ -164,7 +164,7 @@ FRAUD_MONITORING = Mart(
 
 # The 36 model inputs. The internal score and band are left out: they are themselves a model's output.
 FEATURES = (
-    *("uf", "region", "channel", "channel_group"),
+    "uf", "region", "channel", "channel_group",
     *fields_between("age", "credit_history_months"),
     *CREDIT_PROFILE_FIELDS,
     *REQUEST_FIELDS,

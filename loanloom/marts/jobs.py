@@ -9,41 +9,65 @@ from loanloom.sources.warehouse import Warehouse, open_tables
 
 
 def application_360(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show each application with everything that the star knows about it, in 67 columns."""
+    """Show each application with everything that the star knows about it, in 67 columns.
+
+    One row per fact row. It adds the decision in words, 0/1 flags and two ratios to the customer's income.
+    """
     return definitions.application_view(open_tables(spark, tables_dir))
 
 
 def kpis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report volume, approval, exposure, 90-day default and fraud for each day."""
+    """Report volume, approval, exposure, 90-day default and fraud for each day.
+
+    One row per calendar day that has applications. The default rate is a share of the approved ones.
+    """
     return definitions.KPIS_DAILY.from_star(open_tables(spark, tables_dir))
 
 
 def risk_band_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare approval, default, fraud and exposure across the internal risk bands."""
+    """Compare approval, default, fraud and exposure across the internal risk bands.
+
+    One row per band as it is stored, null included. It shows whether the bands really order risk.
+    """
     return definitions.RISK_BAND_ANALYSIS.from_star(open_tables(spark, tables_dir))
 
 
 def fraud_monitoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow confirmed fraud and digital warning signals by day, state and channel."""
+    """Follow confirmed fraud and digital warning signals by day, state and channel.
+
+    One row per combination that has applications. It reports what was observed, and scores nothing.
+    """
     return definitions.FRAUD_MONITORING.from_star(open_tables(spark, tables_dir))
 
 
 def model_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Provide pre-decision features, targets and eligibility flags for the default and fraud models."""
+    """Provide pre-decision features, targets and eligibility flags for the default and fraud models.
+
+    One row per application. Rows that a model must not learn from are flagged, not dropped.
+    """
     return definitions.training_dataset(application_360(spark, tables_dir))
 
 
 def training_dataset_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the training dataset from staging, so that later customer data can't leak into it."""
+    """Build the training dataset from staging, so that later customer data can't leak into it.
+
+    One row per staged application, with the same columns as the dataset built from the star.
+    """
     return definitions.point_in_time_dataset(open_tables(spark, tables_dir)[STAGING])
 
 
 def target_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show the class balance and the eligible samples of the training dataset."""
+    """Show the class balance and the eligible samples of the training dataset.
+
+    One row per combination of decision and outcomes, with unknown as a value of its own.
+    """
     return definitions.class_balance(definitions.application_view(open_tables(spark, tables_dir), dimensions=()))
 
 
 def publish_marts(spark: SparkSession, tables_dir: str, schema: str = publishing.DEFAULT_SCHEMA) -> DataFrame:
-    """Publish the five marts as catalog views over the star, and list them with their sizes."""
+    """Publish the five marts as catalog views over the star, and list them with their sizes.
+
+    One row per view. Star tables that ``schema`` already has are pointed at the given ones.
+    """
     publishing.publish(Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), *STAR_TABLES), schema)
     return publishing.list_views(spark, schema)

@@ -73,8 +73,8 @@ def explain_scores(model: Scorecard, staged: DataFrame) -> DataFrame:
         )
         .selectExpr("application_id", "default_probability", "posexplode_outer(reasons) AS (position, reason)")
         .selectExpr(
-            *("application_id", "reason.feature", "reason.standardized_value", "0 - reason.relief AS contribution"),
-            *("default_probability", "position + 1 AS reason_rank"),
+            "application_id", "reason.feature", "reason.standardized_value", "0 - reason.relief AS contribution",
+            "default_probability", "position + 1 AS reason_rank",
         )
     )
 

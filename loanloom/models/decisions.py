@@ -55,7 +55,7 @@ def decide(warehouse: Warehouse, staged: DataFrame, thresholds: Thresholds = Thr
         "*", *(f"{model.probability} AS {risk.probability}" for risk, model in models.items())
     )
     decisions = apply_policy(scored, thresholds).selectExpr(
-        *("application_id", FRAUD.probability, DEFAULT.probability, "decision", "reason"),
+        "application_id", FRAUD.probability, DEFAULT.probability, "decision", "reason",
         *(f"{quoted(model.version)} AS {risk.model_table}_version" for risk, model in models.items()),
         f"{quoted(repr(thresholds))} AS policy",
         f"{UTC_NOW} AS decided_at",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.derived import TEACHES_DEFAULT
 from loanloom.functions.sql import double, named
 from loanloom.models.terms import standardized_terms
+from loanloom.operators.sizes import in_fixed_layout
 from loanloom.schema.fields import CREDIT_PROFILE_FIELDS
 from loanloom.session import concurrently
 from loanloom.sources.scratch import cached
@@ -21,8 +22,6 @@ SEGMENTS = 5
 # K-means only finds a local optimum, so it is run from each of these seeds and the tightest result is kept.
 SEEDS = (1, 2, 3, 4)
 
-_POINTS_PER_TASK = 250_000
-
 _AXES = tuple(f"z_{name}" for name in CREDIT_PROFILE_FIELDS)
 _SEGMENT_COLUMNS = {"segment": "int", "size": "bigint", "default_rate": "double", **dict.fromkeys(_AXES, "double")}
 
@@ -64,13 +63,9 @@ def _squared_distance(centre: list[float]) -> str:
 
 def _find_centres(staged: DataFrame, axes: dict[str, str], segments: int) -> list[list[float]]:
     """The best centres that the seeds lead to; the points themselves if there are no more than ``segments``."""
-    # Distinct profiles in a fixed order make the seeded result independent of how the input is laid out.
-    points = (
-        staged.groupBy(*CREDIT_PROFILE_FIELDS)
-        .agg(F.count("*").alias("weight"))
-        .repartition(1 + staged.count() // _POINTS_PER_TASK, *CREDIT_PROFILE_FIELDS)
-        .sortWithinPartitions(*CREDIT_PROFILE_FIELDS)
-        .selectExpr(f"array({', '.join(axes.values())}) AS point", "weight")
+    profiles = staged.groupBy(*CREDIT_PROFILE_FIELDS).agg(F.count("*").alias("weight"))
+    points = in_fixed_layout(profiles, CREDIT_PROFILE_FIELDS, staged.count()).selectExpr(
+        f"array({', '.join(axes.values())}) AS point", "weight"
     )
 
     def fit(seed: int) -> KMeansModel:

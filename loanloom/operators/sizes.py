@@ -1,10 +1,15 @@
 """Choices that depend on how large a DataFrame is, made from file sizes without running a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # A task with less input than this costs more to start than it saves.
 _MIN_TASK_BYTES = 512 * 1024
 
+_ROWS_PER_FITTING_TASK = 100_000
+_MAX_FITTING_TASKS = 50_000
+
 
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -39,3 +44,9 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     size = _input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size <= _settings(rows).filesMaxPartitionBytes() else rows
+
+
+def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int, min_tasks: int = 1) -> DataFrame:
+    """Partition and order rows by a unique ``key`` alone, so that a seeded fit doesn't depend on their files."""
+    tasks = min(min_tasks + row_count // _ROWS_PER_FITTING_TASK, _MAX_FITTING_TASKS)
+    return rows.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -46,20 +46,32 @@ def _delivered_files(spark: SparkSession, tables_dir: str) -> Iterator[str]:
 
 
 def raw_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tell for each archived delivery whether it may be landed, and if not, why."""
+    """Tell for each archived delivery whether it may be landed, and if not, why.
+
+    One row per file. It is refused as malformed, as empty, or for a missing or repeated id, in that order. Ids
+    are compared untrimmed, and only within a file.
+    """
     records = archived_records(open_tables(spark, tables_dir)[CSV_ARCHIVE])
     return landing.judge_files(parse_records(records))
 
 
 def raw_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the delivered CSV files as untouched text, each file whole or not at all."""
+    """Land the delivered CSV files as untouched text, each file whole or not at all.
+
+    Returns the rows of the accepted files from the written raw table. Keeping text means that landing never
+    fails on a bad value, and that staging can always be redone.
+    """
     with _delivered_files(spark, tables_dir) as files, Warehouse.in_scratch(spark).transaction() as transaction:
         raw = landing.land_files(transaction, files)
     return raw.select(*FIELD_NAMES, "source_file")
 
 
 def csv_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Take the delivered CSV files into staging and quarantine, and account for every file."""
+    """Take the delivered CSV files into staging and quarantine, and account for every file.
+
+    One row per file, refused ones included, with its raw, valid and rejected rows and its staged amount. An id
+    that two accepted files share is rejected in both.
+    """
     warehouse = Warehouse.in_scratch(spark)
     with _delivered_files(spark, tables_dir) as files:
         bootstrap.stage_files(warehouse, files)
@@ -67,7 +79,11 @@ def csv_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bootstrap_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build a whole warehouse from the delivered CSV files, and report the size of all that it holds."""
+    """Build a whole warehouse from the delivered CSV files, and report the size of all that it holds.
+
+    One row for each of the ten tables and five views, with the run's audited status. Refused files and
+    quarantined rows don't fail the run; an empty raw table or a layer that doesn't reconcile does.
+    """
     warehouse = Warehouse.in_scratch(spark)
     try:
         with _delivered_files(spark, tables_dir) as files:
@@ -78,7 +94,11 @@ def bootstrap_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bootstrap_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A recovery drill: stop a rebuild before its fact, resume it, and return the published applications."""
+    """A recovery drill: stop a rebuild before its fact, resume it, and return the published applications.
+
+    The second start knows only what the first one stored. The result is that of an undisturbed rebuild: one row
+    per valid application, with its customer's latest income.
+    """
     root, schema = scratch_path(spark, "warehouse"), f"drill_{uuid4().hex}"
     try:
         with _delivered_files(spark, tables_dir) as files:
@@ -89,8 +109,8 @@ def bootstrap_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
         _log.warning("the rebuild is recorded as failed: %s", error)
         applications = application_view(Warehouse(spark, root))
     return applications.select(
-        *("application_id", "customer_id", "application_date", "uf", "channel"),
-        *("risk_band", "approved", "approved_amount", "monthly_income"),
+        "application_id", "customer_id", "application_date", "uf", "channel",
+        "risk_band", "approved", "approved_amount", "monthly_income",
     )
 
 
@@ -102,31 +122,51 @@ def _refreshed_staging(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 
 def staging_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, type and validate all raw rows, and return those that reach staging."""
+    """Clean, type and validate all raw rows, and return those that reach staging.
+
+    One row per application that passes all 49 rules and fits the stored types. Every other raw row is written
+    to the quarantine in the same commit.
+    """
     return _refreshed_staging(spark, tables_dir)[STAGING].drop("staging_record_id", "staging_loaded_at")
 
 
 def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate all raw rows, and return those that fail, with their reasons and their original content."""
+    """Validate all raw rows, and return those that fail, with their reasons and their original content.
+
+    One row per failing raw row, copies included. The reasons are in rule order, and the content is JSON, so
+    that the sender can be told exactly what to correct.
+    """
     return _refreshed_staging(spark, tables_dir)[QUARANTINE].drop("rejection_id", "rejected_at")
 
 
 def incremental_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage each raw batch on its own, allowing outcomes that are not known yet, and reconcile it."""
+    """Stage each raw batch on its own, allowing outcomes that are not known yet, and reconcile it.
+
+    One row per batch with its raw, valid and rejected rows, and the valid ones that still wait for an outcome.
+    An id is a duplicate only within its batch, since applications are sent again when they change.
+    """
     with Warehouse.in_scratch(spark).transaction() as transaction:
         staging.stage_new_batches(transaction, open_tables(spark, tables_dir)[RAW])
     return transaction[staging.LOADED_BATCHES.ledger]
 
 
 def raw_append_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log the raw batches with a content hash, and tell new, changed and unchanged deliveries apart."""
+    """Log the raw batches with a content hash, and tell new, changed and unchanged deliveries apart.
+
+    One row per raw row. Each is compared with its application's previous delivery only, so a return to older
+    content counts as a change.
+    """
     with Warehouse.in_scratch(spark).transaction() as transaction:
         raw_log.append_batches(transaction, open_tables(spark, tables_dir)[RAW])
     return raw_log.classify_deliveries(transaction[raw_log.RAW_LOG])
 
 
 def batch_open(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open an audited run for every pipeline, except those that still have one running."""
+    """Open an audited run for every pipeline, except those that still have one running.
+
+    One row per pipeline: whether a run was opened, which run blocked it otherwise, and its run counts
+    afterwards. Two runs of one pipeline would write over each other.
+    """
     warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), AUDIT)
     with warehouse.transaction() as transaction:
         requests = transaction[AUDIT].selectExpr("pipeline_name", "'bootstrap' AS load_type").distinct()
@@ -136,7 +176,11 @@ def batch_open(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Close every pipeline's active run as completed or failed, by reconciling the counts it recorded."""
+    """Close every pipeline's active run as completed or failed, by reconciling the counts it recorded.
+
+    One row per closed run. It is completed if raw equals valid plus rejected, and valid equals fact. Otherwise
+    the message names the first broken equation.
+    """
     warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), AUDIT)
     with warehouse.transaction() as transaction:
         closed = audit.close_runs(transaction, audit.active_runs(transaction[AUDIT]))
@@ -147,12 +191,18 @@ def batch_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List every pipeline's five newest runs, and mark its active one."""
+    """List every pipeline's five newest runs, and mark its active one.
+
+    One row per run, numbered from the newest. The active run is the newest one that is still running.
+    """
     return audit.recent_runs(open_tables(spark, tables_dir)[AUDIT])
 
 
 def pipeline_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show which pipelines fail often, are failing now, or have left runs open."""
+    """Show which pipelines fail often, are failing now, or have left runs open.
+
+    One row per pipeline, with its failure rate, its failures since it last completed, and its longest run.
+    """
     return audit.summarize_pipelines(open_tables(spark, tables_dir)[AUDIT])
 
 
@@ -163,45 +213,72 @@ def _refreshed_dimension(warehouse: Warehouse, dimension: Dimension, tables_dir:
 
 
 def dim_customer_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the customer dimension with each customer's most recent attributes."""
+    """Rebuild the customer dimension with each customer's most recent attributes.
+
+    One row per customer id, keyed from 1 in id order. All attributes come from the same latest application.
+    """
     return _refreshed_dimension(Warehouse.in_scratch(spark), CUSTOMER, tables_dir)
 
 
 def dim_location_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the location dimension with the region of each state."""
+    """Rebuild the location dimension with the region of each state.
+
+    One row per staged state code, keyed from 1 in code order. A code that is no state gets an unknown region.
+    """
     return _refreshed_dimension(Warehouse.in_scratch(spark), LOCATION, tables_dir)
 
 
 def dim_channel_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the channel dimension with the group of each acquisition channel."""
+    """Rebuild the channel dimension with the group of each acquisition channel.
+
+    One row per staged channel, keyed from 1 in name order.
+    """
     return _refreshed_dimension(Warehouse.in_scratch(spark), CHANNEL, tables_dir)
 
 
 def dim_credit_profile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the dimension of distinct credit profiles, which is nearly as large as the fact."""
+    """Rebuild the dimension of distinct credit profiles, which is nearly as large as the fact.
+
+    One row per combination of the nine fields, nulls included. It keeps what was known at the time of each
+    application, which the customer dimension doesn't.
+    """
     return _refreshed_dimension(Warehouse.in_scratch(spark), CREDIT_PROFILE, tables_dir)
 
 
 def dim_digital_risk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the dimension of distinct digital and anti-fraud signals."""
+    """Rebuild the dimension of distinct digital and anti-fraud signals.
+
+    One row per combination of the six signals, nulls included.
+    """
     return _refreshed_dimension(Warehouse.in_scratch(spark), DIGITAL_RISK, tables_dir)
 
 
 def calendar_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extend and correct the stored calendar so that it covers every day of the staged period."""
+    """Extend and correct the stored calendar so that it covers every day of the staged period.
+
+    Returns the whole calendar. Days of the period are overwritten, and all other stored days are kept, because
+    older fact rows may still point at them.
+    """
     warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), CALENDAR.table)
     return _refreshed_dimension(warehouse, CALENDAR, tables_dir)
 
 
 def star_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the six dimensions and the fact from staging, and return the checked fact."""
+    """Rebuild the six dimensions and the fact from staging, and return the checked fact.
+
+    One row per staged application. Nothing is committed unless all keys are unique and resolve.
+    """
     with Warehouse.in_scratch(spark).transaction() as transaction:
         star.refresh_star(transaction, open_tables(spark, tables_dir)[STAGING])
     return transaction[FACT]
 
 
 def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load a fact against the stored dimensions as they are, and show which lookups miss."""
+    """Load a fact against the stored dimensions as they are, and show which lookups miss.
+
+    One row per staged application with its six keys, each null where the dimension lacks the member. Only
+    applications with all six enter the fact.
+    """
     tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).transaction() as transaction:
         star.load_matching_fact(transaction, tables[STAGING], tables)
@@ -209,14 +286,21 @@ def fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every version of each customer with the period in which it was valid."""
+    """Store every version of each customer with the period in which it was valid.
+
+    One row per version. It is valid from its first application day until the next version starts, so attributes
+    can be looked up as of any date.
+    """
     versions = history.customer_versions(open_tables(spark, tables_dir)[STAGING])
     with Warehouse.in_scratch(spark).transaction() as transaction:
         return transaction.replace(history.CUSTOMER_HISTORY, versions)
 
 
 def merge_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the staged customers into the stored dimension, keeping its keys."""
+    """Merge the staged customers into the stored dimension, keeping its keys.
+
+    One row per customer of either side, with what the merge did to it. Staged values win, nulls too.
+    """
     tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).start_from(tables, CUSTOMER.table).transaction() as transaction:
         first_key = merges.next_keys(transaction)[CUSTOMER.key]
@@ -226,7 +310,10 @@ def merge_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_snapshot_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add unseen credit profiles and digital signals to their dimensions, and key each application."""
+    """Add unseen credit profiles and digital signals to their dimensions, and key each application.
+
+    One row per staged application with both keys and whether each is new. Stored rows never change.
+    """
     tables = open_tables(spark, tables_dir)
     snapshots = (CREDIT_PROFILE, DIGITAL_RISK)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *(dimension.table for dimension in snapshots))
@@ -248,7 +335,11 @@ def merge_snapshot_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def merge_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge staging into the stored star: insert new applications, update changed ones, leave the rest."""
+    """Merge staging into the stored star: insert new applications, update changed ones, leave the rest.
+
+    One row per resulting fact row, read through the merged dimensions, with what the merge did to it. Stored
+    rows keep their keys, and those that share an id are judged one by one.
+    """
     tables = open_tables(spark, tables_dir)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
     with warehouse.transaction() as transaction:
@@ -258,24 +349,32 @@ def merge_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merges.with_merge_actions(described, changes, "application_key").selectExpr(
         "application_key",
         "IF(merge_action = 'insert', NULL, application_key) AS stored_key",
-        *("application_id", "customer_id", "uf", "channel", *FACT_VALUES, "merge_action"),
+        "application_id", "customer_id", "uf", "channel", *FACT_VALUES, "merge_action",
     )
 
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load raw into an empty star in two audited runs: the historical load, then all batches since."""
+    """Load raw into an empty star in two audited runs: the historical load, then all batches since.
+
+    Each run skips the batches that are loaded already. Returns one row per application with its last valid
+    version, which doesn't depend on how the batches were split between runs.
+    """
     raw = open_tables(spark, tables_dir)[RAW]
     root = scratch_path(spark, "warehouse")
     incremental.load_batches(Warehouse(spark, root), raw.where("batch_id IS NULL"))
     incremental.load_batches(Warehouse(spark, root), raw)
     return application_view(Warehouse(spark, root)).select(
-        *("application_id", "customer_id", "application_date", "uf", "channel"),
-        *("bureau_inquiries_90d", "email_age_months", "requested_amount", "approved", "approved_amount", *OUTCOMES),
+        "application_id", "customer_id", "application_date", "uf", "channel",
+        "bureau_inquiries_90d", "email_age_months", "requested_amount", "approved", "approved_amount", *OUTCOMES,
     )
 
 
 def late_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the default and fraud findings that came after the decision to the stored fact."""
+    """Apply the default and fraud findings that came after the decision to the stored fact.
+
+    One row per fact row with its resulting outcomes and whether they changed. The latest report of each type
+    wins, whenever it arrived.
+    """
     tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).start_from(tables, FACT).transaction() as transaction:
         changes = outcomes.apply_outcomes(transaction, tables[OUTCOME_EVENTS])
@@ -289,7 +388,11 @@ def late_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpis_daily_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the daily mart, apply the late findings, and report the days whose figures moved."""
+    """Store the daily mart, apply the late findings, and report the days whose figures moved.
+
+    One row per such day, with its defaults, exposure and fraud cases before and after, for those who have
+    already used the old figures.
+    """
     tables = open_tables(spark, tables_dir)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
     with warehouse.transaction() as transaction:

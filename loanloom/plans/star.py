@@ -86,8 +86,11 @@ def resolve_keys(staged: DataFrame, star: Tables, dimensions: Sequence[Dimension
 
 
 def fact_rows(resolved: DataFrame, first_key: int = 1) -> DataFrame:
-    """Resolved staged rows as fact rows, with consecutive application keys."""
-    rows = resolved.select("application_id", *DIMENSION_KEYS, *FACT_VALUES)
+    """Resolved staged rows as fact rows, with consecutive application keys.
+
+    Each file is in date order, so that a query on a range of ``date_key`` can skip most of its pages.
+    """
+    rows = resolved.select("application_id", *DIMENSION_KEYS, *FACT_VALUES).sortWithinPartitions(CALENDAR.key)
     return number_rows(rows, "application_key", start=first_key)
 
 

@@ -26,48 +26,76 @@ SAMPLE_ROWS = 10
 
 
 def raw_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile the landing table, and tell whether it would pass the raw gate."""
+    """Profile the landing table, and tell whether it would pass the raw gate.
+
+    One row. Ids and dates are taken as the untouched text that was landed.
+    """
     return profiles.profile_raw(open_tables(spark, tables_dir)[RAW])
 
 
 def typed_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean and type all 42 fields of every raw row, without failing on a bad value."""
+    """Clean and type all 42 fields of every raw row, without failing on a bad value.
+
+    One row per raw row. Blank and malformed values become null, decimals keep 18 places, and no rule is
+    applied.
+    """
     return rules.type_fields(use_all_cores(open_tables(spark, tables_dir)[RAW]))
 
 
 def conversion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the blank, malformed and convertible raw values of each number, date and boolean field."""
+    """Count the blank, malformed and convertible raw values of each number, date and boolean field.
+
+    One row per field, with its commonest malformed text, which usually points at the sender's mistake.
+    """
     return profiles.profile_conversions(open_tables(spark, tables_dir)[RAW])
 
 
 def rule_failure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the raw rows that each of the 49 rules rejects, and that it alone rejects."""
+    """Count the raw rows that each of the 49 rules rejects, and that it alone rejects.
+
+    One row per rule. The second count is how many rows would pass the rules if that one were dropped.
+    """
     return profiles.count_rule_failures(open_tables(spark, tables_dir)[RAW])
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the rejected raw rows by their full list of reasons, the commonest first."""
+    """Count the rejected raw rows by their full list of reasons, the commonest first.
+
+    One row per combination of reasons, so the counts add up to the size of the quarantine.
+    """
     reasons = profiles.count_rejections(rules.check_rows(open_tables(spark, tables_dir)[RAW]))
     return reasons.orderBy(F.desc("rejected_rows"), "rejection_reason")
 
 
 def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show for each rule how many rejected applications were sent again correctly, and how many still wait."""
+    """Show for each rule how many rejected applications were sent again correctly, and how many still wait.
+
+    One row per rejection code. Batches are judged as an incremental load judges them.
+    """
     return profiles.follow_up_rejections(open_tables(spark, tables_dir)[RAW])
 
 
 def duplicate_application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the ids that were landed more than once, telling exact copies from conflicting ones."""
+    """List the ids that were landed more than once, telling exact copies from conflicting ones.
+
+    One row per trimmed id, with its numbers of rows, batches and different contents.
+    """
     return profiles.describe_repeated_ids(open_tables(spark, tables_dir)[RAW])
 
 
 def staging_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the raw rows that would break each null, uniqueness, length and precision constraint."""
+    """Count the raw rows that would break each null, uniqueness, length and precision constraint.
+
+    One row per constraint of the staging table. Parquet enforces none of them, so they are checked as a query.
+    """
     return profiles.constraint_report(open_tables(spark, tables_dir)[RAW])
 
 
 def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh staging, then show that no raw row was lost or multiplied and that stored values are sound."""
+    """Refresh staging, then show that no raw row was lost or multiplied and that stored values are sound.
+
+    One row. A lost row raises; an amount that rounding took to zero is only counted.
+    """
     raw = open_tables(spark, tables_dir)[RAW]
     with Warehouse.in_scratch(spark).transaction() as transaction:
         refresh_staging(transaction, raw)
@@ -75,7 +103,10 @@ def staging_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recheck the stored staging table for repeated ids, missing values and broken critical rules."""
+    """Recheck the stored staging table for repeated ids, missing values and broken critical rules.
+
+    One row of counters, for catching edits made after the load. A null breaks no rule here.
+    """
     return layer_checks.check_stored_staging(open_tables(spark, tables_dir)[STAGING])
 
 
@@ -83,8 +114,8 @@ def staging_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show the ten earliest staged applications."""
     earliest = open_tables(spark, tables_dir)[STAGING].orderBy("application_date", "application_id")
     return earliest.select(
-        *("application_id", "application_date", "age", "monthly_income", "requested_amount"),
-        *("approved", "default_90d", "source_file", "staging_loaded_at"),
+        "application_id", "application_date", "age", "monthly_income", "requested_amount",
+        "approved", "default_90d", "source_file", "staging_loaded_at",
     ).limit(SAMPLE_ROWS)
 
 
@@ -102,48 +133,73 @@ def fact_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Validate the stored star: its size against staging, its grain, orphan keys and critical values."""
+    """Validate the stored star: its size against staging, its grain, orphan keys and critical values.
+
+    One row of counters and whether all of them pass. With ``strict``, a fact of the wrong size raises.
+    """
     tables = open_tables(spark, tables_dir)
     return layer_checks.check_star(tables[STAGING], tables, strict)
 
 
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the dimension keys that the fact uses but the star lacks, so that they can be repaired."""
+    """List the dimension keys that the fact uses but the star lacks, so that they can be repaired.
+
+    One row per dimension and missing key, with the number of fact rows that use it.
+    """
     return layer_checks.list_orphan_keys(open_tables(spark, tables_dir))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the application ids that break the grain of staging, the fact or the wide application view."""
+    """List the application ids that break the grain of staging, the fact or the wide application view.
+
+    One row per layer and repeated id. The training dataset has the view's rows, and so the view's repeats.
+    """
     tables = open_tables(spark, tables_dir)
     layers = {"staging": tables[STAGING], "fact": tables[FACT], "application_360": application_view(tables, ())}
     return reconciliation.repeated_applications(layers)
 
 
 def batch_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare the rows that each run claims to have landed with the rows found in raw."""
+    """Compare the rows that each run claims to have landed with the rows found in raw.
+
+    One row per landed batch or incremental run, with a finding: a match, missing or extra rows, no count, or no
+    audit row at all.
+    """
     tables = open_tables(spark, tables_dir)
     return reconciliation.reconcile_landing(tables[RAW], tables[AUDIT])
 
 
 def staging_fact_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name the applications that are missing, repeated or different between staging and the fact."""
+    """Name the applications that are missing, repeated or different between staging and the fact.
+
+    One row per application with a finding, and the fields that differ. Equal counts can hide all of these.
+    """
     tables = open_tables(spark, tables_dir)
     return reconciliation.reconcile_fact(tables[STAGING], tables[FACT])
 
 
 def application_360_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the wide application view for lost rows, repeated ids, gaps and wrongly derived fields."""
+    """Check the wide application view for lost rows, repeated ids, gaps and wrongly derived fields.
+
+    One row of counters. Fewer view rows than fact rows means that some have orphan keys.
+    """
     star = open_tables(spark, tables_dir)
     return mart_checks.check_application_view(star[FACT], application_view(star))
 
 
 def derived_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recompute the decision status, the three flags and the two income ratios, and count disagreements."""
+    """Recompute the decision status, the three flags and the two income ratios, and count disagreements.
+
+    One row, with a counter for each of the six fields.
+    """
     return mart_checks.check_derived_fields(application_view(open_tables(spark, tables_dir)))
 
 
 def training_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the grain, the eligibility flags and the leakage guard of the training dataset."""
+    """Check the grain, the eligibility flags and the leakage guard of the training dataset.
+
+    One row of counters, of which the last five are 0 for a sound dataset.
+    """
     star = open_tables(spark, tables_dir)
     return mart_checks.check_training_dataset(application_view(star, ()), training_dataset(application_view(star)))
 
@@ -156,13 +212,19 @@ def _applications_for_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconcile the counts and amounts of the daily, risk and fraud marts with the application view."""
+    """Reconcile the counts and amounts of the daily, risk and fraud marts with the application view.
+
+    One row per mart and additive measure, with both totals and their difference.
+    """
     applications = _applications_for_marts(spark, tables_dir)
     return mart_checks.reconcile_marts(applications, {mart: mart.build(applications) for mart in AGGREGATE_MARTS})
 
 
 def mart_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the keys, rates and band coverage of the daily, risk and fraud marts."""
+    """Check the keys, rates and band coverage of the daily, risk and fraud marts.
+
+    One row per mart and check, with the number of offending mart rows.
+    """
     applications = _applications_for_marts(spark, tables_dir)
     return mart_checks.check_mart_sanity({mart: mart.build(applications) for mart in AGGREGATE_MARTS})
 
@@ -178,12 +240,18 @@ def unexpected_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_rate_recomputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set each day's four published rates beside those recomputed from its counts, and flag mismatches."""
+    """Set each day's four published rates beside those recomputed from its counts, and flag mismatches.
+
+    One row per day of the daily mart.
+    """
     return mart_checks.recompute_daily_rates(KPIS_DAILY.from_star(open_tables(spark, tables_dir)))
 
 
 def analytics_gate(spark: SparkSession, tables_dir: str, schema: str = "release_candidate") -> DataFrame:
-    """Publish the marts in a trial schema, and run through their views the eleven checks that decide a release."""
+    """Publish the marts in a trial schema, and run through their views the eleven checks that decide a release.
+
+    One row per check with the observed and the expected value, failed checks included.
+    """
     star = open_tables(spark, tables_dir)
     publishing.publish(Warehouse.in_scratch(spark).start_from(star, *STAR_TABLES), schema)
     return mart_checks.release_checks(mart_checks.measure_marts(star[FACT], publishing.published_marts(spark, schema)))

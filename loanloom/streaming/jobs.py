@@ -24,46 +24,70 @@ def _backfilled(spark: SparkSession, tables_dir: str, start: Callable[..., Strea
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land CSV files as they appear in a folder, each exactly once, setting malformed ones aside."""
+    """Land CSV files as they appear in a folder, each exactly once, setting malformed ones aside.
+
+    One row per file that has records, with control totals of what was landed from it.
+    """
     return ingest.describe_landed_files(_backfilled(spark, tables_dir, ingest.start_csv_ingest, CSV_ARCHIVE))
 
 
 def stream_warehouse_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a table of current applications from a stream of raw batches, with validation and quarantine."""
+    """Keep a table of current applications from a stream of raw batches, with validation and quarantine.
+
+    One row per application with its latest valid version and the number of valid versions it has had.
+    """
     warehouse = _backfilled(spark, tables_dir, ingest.start_application_ingest, RAW)
     return warehouse[ingest.CURRENT_APPLICATIONS].select(
-        *("application_id", "customer_id", "application_date", "monthly_income", "requested_amount"),
-        *("approved", "approved_amount", *OUTCOMES, "batch_id", "raw_ingested_at", "versions"),
+        "application_id", "customer_id", "application_date", "monthly_income", "requested_amount",
+        "approved", "approved_amount", *OUTCOMES, "batch_id", "raw_ingested_at", "versions",
     )
 
 
 def stream_quality_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Watch the completeness, validity and lateness of incoming applications, day by day."""
+    """Watch the completeness, validity and lateness of incoming applications, day by day.
+
+    One row per ingestion day. Only single fields are judged, so no row has to wait for another.
+    """
     return _backfilled(spark, tables_dir, monitors.start_quality_monitor, RAW)[monitors.DAILY_QUALITY]
 
 
 def stream_kpis_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the daily credit indicators current as applications stream in, late ones included."""
+    """Keep the daily credit indicators current as applications stream in, late ones included.
+
+    One row per application day.
+    """
     return _backfilled(spark, tables_dir, monitors.start_daily_kpis, STAGING)[monitors.DAILY_KPIS]
 
 
 def stream_fraud_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Follow fraud and digital warning signals in each state over sliding seven-day windows."""
+    """Follow fraud and digital warning signals in each state over sliding seven-day windows.
+
+    One row per state and first day of a window. Every application counts in seven windows.
+    """
     return _backfilled(spark, tables_dir, monitors.start_fraud_windows, STAGING)[monitors.FRAUD_WINDOWS]
 
 
 def stream_latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep each application's current default and fraud finding despite repeats, reversals and delays."""
+    """Keep each application's current default and fraud finding despite repeats, reversals and delays.
+
+    One row per application that has a usable event. A redelivered event counts once.
+    """
     return outcomes.current_outcomes(_backfilled(spark, tables_dir, outcomes.start_current_outcomes, OUTCOME_EVENTS))
 
 
 def stream_outcome_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Match a stream of approved loans with a stream of findings, to alert on early defaults and fraud."""
+    """Match a stream of approved loans with a stream of findings, to alert on early defaults and fraud.
+
+    One row per finding that was reported within 120 days of its application. A reversal doesn't withdraw it.
+    """
     return _backfilled(spark, tables_dir, outcomes.start_early_loss_alerts, STAGING, OUTCOME_EVENTS)[outcomes.ALERTS]
 
 
 def stream_credit_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score applications for default as they stream in, with a saved model, storing each score once."""
+    """Score applications for default as they stream in, with a saved model, storing each score once.
+
+    One row per application with the baseline model's probability and the number of inputs that it lacked.
+    """
     tables, warehouse = open_tables(spark, tables_dir), Warehouse.in_scratch(spark)
     train_baseline(warehouse, tables)
     backfill(scoring.start_scoring, warehouse, tables, STAGING)

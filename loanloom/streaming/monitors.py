@@ -42,10 +42,10 @@ def daily_quality(raw: DataFrame) -> DataFrame:
 def daily_kpis(staged: DataFrame) -> DataFrame:
     """Volumes, rates and amounts for each application day."""
     totals = measures(
-        *("total_applications", "approved_applications", "rejected_applications"),
-        *("defaulted_approved_applications", "confirmed_fraud_cases"),
-        *("approval_rate_pct", "default_rate_90d_pct", "fraud_rate_pct"),
-        *("total_requested_amount", "total_approved_amount"),
+        "total_applications", "approved_applications", "rejected_applications",
+        "defaulted_approved_applications", "confirmed_fraud_cases",
+        "approval_rate_pct", "default_rate_90d_pct", "fraud_rate_pct",
+        "total_requested_amount", "total_approved_amount",
     )
     return staged.groupBy("application_date").agg(*named(totals))
 
@@ -54,8 +54,8 @@ def fraud_windows(staged: DataFrame) -> DataFrame:
     """Fraud and digital warning signals for each state, over the seven days that start on every day."""
     week = F.window(F.col("application_date").cast("timestamp_ntz"), "7 days", "1 day")
     totals = measures(
-        *("total_applications", "confirmed_fraud_cases", "fraud_rate_pct"),
-        *("unverified_phone_cases", "inconsistent_document_cases", "max_ip_risk_score"),
+        "total_applications", "confirmed_fraud_cases", "fraud_rate_pct",
+        "unverified_phone_cases", "inconsistent_document_cases", "max_ip_risk_score",
     )
     windows = staged.groupBy(week, "uf").agg(*named(totals))
     return windows.selectExpr("to_date(window.start) AS window_start", "uf", *totals)

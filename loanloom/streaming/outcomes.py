@@ -93,7 +93,7 @@ def start_early_loss_alerts(
 
 def _alerts(events: DataFrame, loans: DataFrame) -> DataFrame:
     matched = lookup(events, loans, ["application_id"], "inner", spread_by="event_id").selectExpr(
-        *("event_id", "application_id", "customer_id", "approved_amount", "outcome_type", "reported_at"),
+        "event_id", "application_id", "customer_id", "approved_amount", "outcome_type", "reported_at",
         "datediff(to_date(reported_at), application_date) AS days_to_report",
     )
     return matched.where(f"days_to_report BETWEEN 0 AND {ALERT_DAYS}")

@@ -78,8 +78,11 @@ def test_baseline_and_its_reports_agree_with_the_exact_optimum(spark, warehouse,
     assert by_channel.to_dict() == pytest.approx(brier.to_dict(), rel=0.002)
 
 
-@pytest.mark.parametrize("job", [jobs.default_baseline_fit, jobs.default_score_explanations, jobs.risk_segmentation])
-def test_without_loans_there_is_no_model_and_no_output(spark, empty_dir, job):
+@pytest.mark.parametrize(
+    "job",
+    [jobs.default_baseline_fit, jobs.default_score_explanations, jobs.challenger_explanations, jobs.risk_segmentation],
+)
+def test_without_loans_there_is_no_output(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 

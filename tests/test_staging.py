@@ -91,6 +91,9 @@ def test_batches_are_judged_alone_and_staged_once(spark, warehouse, configure, b
     assert values(warehouse[staging.LOADED_BATCHES.staging], "staging_record_id") == [1, 2, 3]
     assert values(warehouse[staging.LOADED_BATCHES.quarantine], "rejection_id") == [1, 2, 3]
 
+    with pytest.raises(GateError), warehouse.transaction() as transaction:
+        staging.stage_new_batches(transaction, frame(spark, RAW, [*second, application("straggler")]))
+
 
 def test_log_compares_with_the_previous_delivery_only(spark, warehouse, as_if_large):
     history = [(None, 30), ("2025-01-01", 30), ("2025-01-01", 31), ("2025-01-02", 31), ("2025-01-03", 30)]
