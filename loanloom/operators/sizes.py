@@ -39,11 +39,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that a single scan task could hold, ahead of costly per-row work.
 
-    Larger inputs are already read in parallel and are returned as they are.
+    An input that is larger, or has enough files, is already read in parallel and is returned as it is.
     """
     size = _input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size <= _settings(rows).filesMaxPartitionBytes() else rows
+    if size > _settings(rows).filesMaxPartitionBytes() or tasks <= max(len(rows.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks)
 
 
 def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int, min_tasks: int = 1) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.operators.sizes import use_all_cores
 from loanloom.schema.tables import CSV_ARCHIVE, OUTCOME_EVENTS, RAW, STAGING
 from loanloom.session import concurrently
 from loanloom.sources.csv_files import restore_deliveries
@@ -46,7 +47,7 @@ def _write_increments(table: str, rows: DataFrame, folder: str) -> None:
         restore_deliveries(dealt, folder, "increment")
         empty_file = rows.select("record_text").write.format("text")
     else:
-        dealt.write.partitionBy("increment").parquet(folder)
+        use_all_cores(dealt).write.partitionBy("increment").parquet(folder)
         empty_file = rows.write.format("parquet")
     # A table without rows still gives its stream one run, so that the stream creates its tables.
     if not Files(rows.sparkSession, folder).matching(f"{folder}/increment=*"):
