@@ -43,10 +43,6 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
-    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
-    if any(row_types[column] != table_types[column] for column in on):
-        raise TypeError(f"{list(on)} must have the same types on both sides")
-
     source = rows if source is None else source
     if is_small(source):
         return _join(rows, narrowed(table, source, on), on, how, nulls_match)
@@ -108,7 +104,12 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[column] != table_types[column] for column in on):
+        raise TypeError(f"{list(on)} must have the same types on both sides, or their hashes would differ")
     aliases = {column: f"_table_{column}" for column in on}
-    equals = "<=>" if nulls_match else "="
-    condition = F.expr(" AND ".join(f"{column} {equals} {alias}" for column, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    tests = [f"{column} {'<=>' if nulls_match else '='} {alias}" for column, alias in aliases.items()]
+    if len(on) > 2:
+        # With a hash as its first key, the join's sort rarely has to compare the many columns behind it.
+        tests.insert(0, f"{_key_hash(on)} = {_key_hash(list(aliases.values()))}")
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how).drop(*aliases.values())
