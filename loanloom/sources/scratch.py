@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the shared folder ``spark.checkpoint.dir`` so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -13,6 +13,8 @@ from loanloom.sources.files import Files
 
 _tables_folder: ContextVar[str | None] = ContextVar("tables_folder", default=None)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -63,8 +65,28 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and read them back, for a result that is used repeatedly or must not change."""
-    spark = rows.sparkSession
+    return _written(rows, _table_path(rows.sparkSession), *partition_by)
+
+
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of several steps and store its result. Its intermediate tables are removed.
+
+    Each step's shuffle files go as soon as its table is written, so the disks hold those of one step at a time.
+    """
+    path, before = _table_path(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        with temporary_tables(spark):
+            return _written(compute(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _table_path(spark: SparkSession) -> str:
     folder = _tables_folder.get()
-    path = f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
+    return f"{folder}/{uuid4().hex}" if folder else scratch_path(spark, "table")
+
+
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(list(partition_by)).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
