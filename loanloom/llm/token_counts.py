@@ -20,8 +20,8 @@ from loanloom.llm.vocabulary import Pieces, Vocabulary
 # Pieces advance together, a byte in each round, so longer ones are counted on their own.
 _LONG_PIECE = 64
 
-# Whether each character is white space, up to one beyond the last that is.
-_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+# Whether each character is white space, up to one beyond the last that is. Python alone counts four separators too.
+_IS_SPACE = np.array([chr(code).isspace() and not 0x1C <= code <= 0x1F for code in range(0x3002)])
 
 
 def count_prefixes(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = False) -> DataFrame:
