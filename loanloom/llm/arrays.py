@@ -37,7 +37,8 @@ def count_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def to_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, and the offsets of the strings in them."""
-    strings = strings.cast(pa.large_binary())
+    if strings.type != pa.large_binary():
+        strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -54,6 +55,18 @@ def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
     return from_buffers(data[ranges(starts, ends - starts)], offsets_of(ends - starts))
 
 
+class Lists:
+    """Lists of numbers from which many can be fetched at once, at the speed of copying memory."""
+
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        self._type = values.dtype
+        self._packed = from_buffers(values.view(np.uint8), offsets * values.itemsize, binary=True)
+
+    def joined(self, which: np.ndarray | pa.Array) -> np.ndarray:
+        """The lists with these numbers, one after the other."""
+        return to_buffers(self._packed.take(which))[0].view(self._type)
+
+
 def character_bounds(data: np.ndarray) -> np.ndarray:
     """The offsets at which the characters of UTF-8 bytes start, and the end of the last."""
     return np.flatnonzero(np.append(data & 0xC0 != 0x80, True))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import count_pairs, natural_words, offsets_of, owners_of, positions_in, ranges
+from loanloom.llm.arrays import Lists, count_pairs, natural_words, offsets_of, owners_of, positions_in, ranges
 from loanloom.llm.corpus import map_batches, map_texts, text_slices, texts_of
 from loanloom.sources.scratch import materialize
 
@@ -31,8 +31,8 @@ _SHARD = """shard int, n_documents long, n_words long, doc_ids array<long>, leng
 # Term scores are whole multiples of this. Their sums are then exact in any order, so equal documents always tie.
 _SCORE_UNIT = 2.0**-24
 
-_BLOCK_DOCUMENTS = 16
-# A list with fewer postings than this in an average block is no longer than its block maxima would be.
+_BLOCK_DOCUMENTS = 8
+# A list with fewer postings than this in an average block is hardly longer than its block maxima would be.
 _MIN_BLOCK_POSTINGS = 2
 _SHARDS_PER_LANE = 16
 
@@ -223,13 +223,12 @@ class _OpenShard:
 
         n_blocks = ceil(len(self.doc_ids) / _BLOCK_DOCUMENTS)
         is_long = sizes >= _MIN_BLOCK_POSTINGS * n_blocks
-        self.short_sizes = np.where(is_long, 0, sizes)
-        self.short_starts = offsets_of(self.short_sizes)
-        self.short_documents, self.short_scores = read(self.short_sizes)
+        short_sizes = np.where(is_long, 0, sizes)
+        self.short_documents, self.short_scores = (Lists(part, offsets_of(short_sizes)) for part in read(short_sizes))
 
         self.long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
         self.long_scores = np.zeros((is_long.sum(), n_blocks * _BLOCK_DOCUMENTS), np.float32)
-        documents, scores = read(sizes - self.short_sizes)
+        documents, scores = read(sizes - short_sizes)
         self.long_scores[np.repeat(self.long_rows[is_long], sizes[is_long]), documents] = scores
         self.block_maxima = self.long_scores.reshape(-1, n_blocks, _BLOCK_DOCUMENTS).max(axis=2).astype(np.float64)
         self.list_maxima = self.block_maxima.max(axis=1)
@@ -243,8 +242,7 @@ class _OpenShard:
         """
         queries = self.queries
         terms = queries.codes[queries.offsets[query] : queries.offsets[query + 1]]
-        postings = ranges(self.short_starts[terms], self.short_sizes[terms])
-        known = np.bincount(self.short_documents.take(postings), self.short_scores.take(postings), len(self.doc_ids))
+        known = np.bincount(self.short_documents.joined(terms), self.short_scores.joined(terms), len(self.doc_ids))
         rows = self.long_rows[terms]
         rows = rows[rows >= 0]
 
