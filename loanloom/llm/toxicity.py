@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from loanloom.llm.arrays import count_pairs, natural_words, owners_of, positions_in, to_lists
+from loanloom.llm.arrays import Words, count_pairs, natural_words, owners_of, positions_in, to_lists
 from loanloom.llm.corpus import labelled_sample, map_texts, text_function, texts_of, whole_text
 from loanloom.llm.identity_terms import IDENTITY_CLASSES
 from loanloom.operators.sizes import use_all_cores
 from loanloom.sources.scratch import materialize, temporary_tables
 
-_STEM_LENGTH = 5
+_STEM_LENGTHS = (5, 7)
 # A feature needs this log-likelihood ratio against independence of the label: about one chance in a thousand.
 _MIN_ASSOCIATION = 10.83
 # The intercept is feature 0, so that it cancels in a pair. A large value makes its own penalty negligible.
@@ -58,13 +58,13 @@ def train_toxicity_model(
     identity_classes: Sequence[Sequence[str]] = IDENTITY_CLASSES,
     max_documents: int = 30_000,
     max_features: int = 5_000,
-    sparsity: float = 0.1,
+    shrinkage: float = 0.1,
 ) -> ToxicityModel:
     """Fit to the ``label`` (1 for toxic, or 0) of a ``labelled_sample`` of at most ``max_documents``.
 
     The swaps of one sentence together weigh ``counterfactual_weight`` times as much as a label; 0 gives the plain
-    classifier. ``sparsity`` is the L1 penalty, in documents. Null labels and ids are ignored. If the labels don't
-    tell any word apart, every text gets the smoothed share of toxic documents, which is 0.25 without labels.
+    classifier. ``shrinkage`` is the elastic-net penalty, in documents. Null labels and ids are ignored. If no word
+    tells the labels apart, every text gets the smoothed share of toxic documents, which is 0.25 without labels.
     """
     with temporary_tables(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels.select("doc_id", F.col("label").cast("int")), max_documents))
@@ -78,11 +78,11 @@ def train_toxicity_model(
         swapper = IdentitySwapper(identity_classes)
         examples = materialize(map_texts(sample, partial(_examples, features, swapper, counterfactual_weight), _EXAMPLE))
         # Spark minimises the mean loss over all rows, pairs included, so the penalty is scaled to match.
-        penalty = sparsity * mass / size / examples.agg(F.sum("weight")).first()[0]
+        penalty = shrinkage * mass / size / examples.agg(F.sum("weight")).first()[0]
         regression = LogisticRegression(
-            weightCol="weight", regParam=penalty, elasticNetParam=1, fitIntercept=False, standardization=False
+            weightCol="weight", regParam=penalty, elasticNetParam=0.5, fitIntercept=False, standardization=False
         )
-        fitted = regression.setMaxIter(80).setTol(1e-5).fit(examples.coalesce(1 + size // 10_000))
+        fitted = regression.setMaxIter(80).setTol(1e-7).fit(examples.coalesce(1 + size // 10_000))
 
     intercept, *weights = fitted.coefficients.toArray()
     used = np.flatnonzero(weights)
@@ -121,30 +121,36 @@ class IdentitySwapper:
         return others[choice % len(others)]
 
 
-def _mentions(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The features that occur in some texts, and for each occurrence its text and its feature."""
-    words = natural_words(texts)
+def _spellings(words: Words) -> list[pa.Array]:
+    """The features of each distinct word: the word itself, and its stem of each length."""
     star, nothing = pa.scalar("*", words.vocabulary.type), pa.scalar("", words.vocabulary.type)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LENGTH), star, nothing)
-    stems = stems.dictionary_encode()
-    codes = np.concatenate([words.codes, len(words.vocabulary) + stems.indices.to_numpy()[words.codes]])
-    return pa.concat_arrays([words.vocabulary, stems.dictionary]), np.tile(owners_of(words.offsets), 2), codes
+    stems = (pc.utf8_slice_codeunits(words.vocabulary, 0, length) for length in _STEM_LENGTHS)
+    return [words.vocabulary, *(pc.binary_join_element_wise(stem, star, nothing) for stem in stems)]
 
 
 def _present(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and one of the ``features`` that it has."""
-    names, owners, codes = _mentions(texts)
-    known = positions_in(names, features)[codes]
-    return count_pairs(owners[known >= 0], known[known >= 0])[:2]
+    words = natural_words(texts)
+    return _pairs(words, positions_in(pa.concat_arrays(_spellings(words)), features))
+
+
+def _pairs(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same, given the feature number or -1 of each of the ``_spellings``."""
+    numbers = numbers.reshape(1 + len(_STEM_LENGTHS), -1)
+    wanted = (numbers >= 0).any(axis=0)[words.codes]
+    owners, codes, _ = count_pairs(owners_of(words.offsets)[wanted], words.codes[wanted])
+    features = numbers[:, codes].ravel()
+    return count_pairs(np.tile(owners, len(numbers))[features >= 0], features[features >= 0])[:2]
 
 
 def _telling_features(sample: DataFrame, size: int, toxic: int, limit: int) -> pa.Array:
     """The features most clearly over-represented in toxic documents. Others could only be used to hide abuse."""
 
     def count(batch: pa.RecordBatch) -> list:
-        names, owners, codes = _mentions(batch["text"])
-        owners, codes, _ = count_pairs(owners, codes)
-        is_toxic = batch["label"].to_numpy()[owners] == 1
+        words = natural_words(batch["text"])
+        spellings = pa.concat_arrays(_spellings(words)).dictionary_encode()
+        owners, codes = _pairs(words, spellings.indices.to_numpy())
+        names, is_toxic = spellings.dictionary, batch["label"].to_numpy()[owners] == 1
         return [names, np.bincount(codes, minlength=len(names)), np.bincount(codes[is_toxic], minlength=len(names))]
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
@@ -174,8 +180,10 @@ def _examples(features: pa.Array, swapper: IdentitySwapper, counterfactual_weigh
     entries = [(np.arange(len(texts)), np.full(len(texts), -1), _INTERCEPT_VALUE), (*_present(texts, features), 1.0)]
     for first in (len(texts), len(texts) + len(pairs)):
         entries += [(first + sentences[0], sentences[1], 1.0), (first + swapped[0], swapped[1], -1.0)]
-    labels = np.concatenate([batch["label"], np.zeros(len(pairs)), np.ones(len(pairs))])
-    return [_vectors(entries, len(labels), len(features) + 1), labels, np.concatenate([weights, *[pair_weights] * 2])]
+    # A last row of zeros has a constant loss. It keeps Spark from discarding the intercept as a constant column.
+    labels = np.concatenate([batch["label"], np.zeros(len(pairs)), np.ones(len(pairs)), [0]])
+    weights = np.concatenate([weights, pair_weights, pair_weights, [weights.sum()]])
+    return [_vectors(entries, len(labels), len(features) + 1), labels, weights]
 
 
 def _vectors(entries: list[tuple[np.ndarray, np.ndarray, float]], count: int, width: int) -> pa.StructArray:
