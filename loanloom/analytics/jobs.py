@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.analytics import features, fraud, monitoring, portfolio, segments, sketches
+from loanloom.analytics import exploration, features, fraud, monitoring, portfolio, segments, sketches
 from loanloom.operators.correlation import correlations
 from loanloom.schema.star import FACT
 from loanloom.schema.tables import OUTCOME_EVENTS, RAW, STAGING
@@ -170,3 +170,11 @@ def approx_frequent_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     One row per id with about 0.4% of the rows or more.
     """
     return sketches.frequent_customers(open_tables(spark, tables_dir)[RAW])
+
+
+def application_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Explore the staged applications field by field: completeness, cardinality and the commonest value.
+
+    One row for each of the 42 fields. Numbers also get their exact range, quartiles, mean and standard deviation.
+    """
+    return exploration.profile_fields(open_tables(spark, tables_dir)[STAGING])

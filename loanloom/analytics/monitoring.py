@@ -29,7 +29,7 @@ MIN_BIN_SHARE = 0.0001
 
 
 def discrimination(rows: DataFrame, score: str, label: str, within: Sequence[str]) -> DataFrame:
-    """Exact ``auc`` and ``ks`` for each group, of an integer score that is low where ``label`` is true.
+    """Exact ``auc`` and ``ks`` for each group, of a score that is low where ``label`` is true.
 
     Rows are counted per score, and running totals stand in for comparing every pair of them.
     """

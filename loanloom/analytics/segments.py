@@ -1,6 +1,6 @@
 """How approval and risk differ between places, channels and kinds of customer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.arithmetic import count_total, money_total
@@ -79,22 +79,23 @@ def by_protected_group(staged: DataFrame) -> DataFrame:
         "avg_interest_rate": "avg(IF(approved, double(interest_rate_monthly), NULL))",
         "default_rate": "avg(IF(approved, int(default_90d), NULL))",
     }
-    groups = measured(
-        staged.where("approved IS NOT NULL")
-        .withColumn("age_decade", F.expr("string(10 * floor(age / 10))"))
-        .unpivot(
-            ["approved", "interest_rate_monthly", "default_90d"],
-            ["gender", "marital_status", "age_decade"],
-            "attribute",
-            "group_value",
-        )
-        .groupBy("attribute", "group_value")
-        .agg(*named(outcomes))
-    )
+    groups = protected_groups(staged.where("approved IS NOT NULL"), "approved", "interest_rate_monthly", "default_90d")
+    return with_impact_ratio(groups.agg(*named(outcomes)))
+
+
+def protected_groups(rows: DataFrame, *measured_columns: str) -> GroupedData:
+    """The rows grouped by ``attribute`` and ``group_value``, once each for gender, marital status and age."""
+    aged = rows.withColumn("age_decade", F.expr("string(10 * floor(age / 10))"))
+    members = aged.unpivot(list(measured_columns), ["gender", "marital_status", "age_decade"], "attribute", "group_value")
+    return members.groupBy("attribute", "group_value")
+
+
+def with_impact_ratio(groups: DataFrame) -> DataFrame:
+    """After each group's ``approval_rate``, put its ratio to the best among the attribute's groups of some size."""
+    groups = measured(groups)
     sets_standard = f"group_value IS NOT NULL AND applications >= {MIN_BENCHMARK_APPLICATIONS}"
     best = groups.groupBy("attribute").agg(F.expr(f"max(IF({sets_standard}, approval_rate, NULL)) AS best_rate"))
+    place = groups.columns.index("approval_rate") + 1
     return lookup(groups, best, ["attribute"], "inner", spread_by="group_value").selectExpr(
-        "attribute", "group_value", "applications", "approval_rate",
-        "try_divide(approval_rate, best_rate) AS impact_ratio",
-        "avg_interest_rate", "default_rate",
+        *groups.columns[:place], "try_divide(approval_rate, best_rate) AS impact_ratio", *groups.columns[place:]
     )

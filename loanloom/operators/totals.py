@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import named
 from loanloom.operators.joins import measured
 
-# Values are cut into ranges 0.4% wide. Whatever the data, 64-bit numbers fill fewer than 23,000 ranges.
+# Values are cut into ranges 0.4% wide, down to this size. 64-bit integers fill fewer than 34,000 such ranges.
 _RANGES_PER_LOG_UNIT = 256
+_FINEST = 1e-9
 
 
 def running_totals(
@@ -28,7 +29,7 @@ def running_totals(
     """
     direction = "DESC" if descending else "ASC"
     ranged = measured(values).selectExpr(
-        "*", f"bigint(signum({order}) * log1p(abs(double({order}))) * {_RANGES_PER_LOG_UNIT}) AS _range"
+        "*", f"bigint(signum({order}) * log1p(abs(double({order})) / {_FINEST}) * {_RANGES_PER_LOG_UNIT}) AS _range"
     )
     keys = [*within, "_range"]
     per_group = f"PARTITION BY {', '.join(within)}" if within else ""
