@@ -1,8 +1,15 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches only ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds ``location``: local disk, HDFS or an object store."""
 
@@ -21,6 +28,21 @@ class Files:
         """The paths that a glob pattern stands for."""
         return [entry.getPath().toString() for entry in self._system.globStatus(self._path(pattern)) or []]
 
+    def sizes_below(self, folder: str) -> dict[str, int]:
+        """The size of each file in a folder and its subfolders, by its path from there."""
+        sizes = {}
+        for entry in self._system.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                sizes |= {f"{name}/{rest}": size for rest, size in self.sizes_below(f"{folder}/{name}").items()}
+            else:
+                sizes[name] = entry.getLen()
+        return sizes
+
+    def entries(self, path: str) -> list[str]:
+        """The paths directly in a folder, or that of a file itself."""
+        return [entry.getPath().toString() for entry in self._system.listStatus(self._path(path))]
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
