@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.analytics import jobs as analytics_jobs
 from loanloom.errors import GateError, LoanloomError
 from loanloom.marts import jobs as mart_jobs
-from loanloom.marts.definitions import KPIS_DAILY
-from loanloom.marts.publishing import DEFAULT_SCHEMA, publish
+from loanloom.marts.publishing import DEFAULT_SCHEMA, publish, published_schema
 from loanloom.models import jobs as model_jobs
 from loanloom.models import risk
 from loanloom.models.baseline import train_baseline
 from loanloom.models.decisions import decide
-from loanloom.plans import bootstrap, incremental
+from loanloom.plans import bootstrap, incremental, refresh
 from loanloom.plans import jobs as load_jobs
 from loanloom.plans.audit import recent_runs
-from loanloom.plans.outcomes import apply_outcomes, restate_daily_kpis
 from loanloom.quality import jobs as quality_jobs
+from loanloom.quality.batch_checks import run_batch_gate
 from loanloom.schema.tables import AUDIT, COLUMNS, OUTCOME_EVENTS, RAW, STAGING, ddl
 from loanloom.session import build_session
 from loanloom.sources.scratch import temporary_tables
+from loanloom.sources.tables import literal_table
 from loanloom.sources.warehouse import Warehouse
 from loanloom.streaming import ingest, monitors, outcomes, scoring
 from loanloom.streaming import jobs as streaming_jobs
@@ -86,27 +86,39 @@ def _bootstrap(arguments: argparse.Namespace) -> None:
 def _incremental(arguments: argparse.Namespace) -> None:
     """Merge the raw batches that are not loaded yet into the star."""
     warehouse = _warehouse(arguments)
-    raw = _read(warehouse, RAW, arguments.raw) if arguments.raw else warehouse[RAW]
+    raw = _read(warehouse, RAW, arguments.raw) if arguments.raw else None
     print(incremental.load_batches(warehouse, raw, arguments.resume))
 
 
 def _outcomes(arguments: argparse.Namespace) -> None:
     """Apply late default and fraud findings to the fact."""
     warehouse = _warehouse(arguments)
-    events = _read(warehouse, OUTCOME_EVENTS, arguments.events)
-    with warehouse.transaction() as transaction:
-        changes = apply_outcomes(transaction, events)
-        if KPIS_DAILY.name in transaction:
-            restate_daily_kpis(transaction, changes)
+    changes = refresh.load_outcomes(warehouse, _read(warehouse, OUTCOME_EVENTS, arguments.events), arguments.resume)
     print(f"{changes.count()} applications changed")
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    """Take loaded batches out of the star again, restoring each application's last remaining version."""
+    warehouse = _warehouse(arguments)
+    batches = literal_table(warehouse.spark, {"batch_id": "string"}, [{"batch_id": name} for name in arguments.batch])
+    _show(incremental.withdraw_batches(warehouse, batches, arguments.resume).groupBy("backout_action").count())
+
+
+def _check(arguments: argparse.Namespace) -> None:
+    """Reconcile raw, staging, quarantine and the star for every loaded batch, and the published views."""
+    warehouse = _warehouse(arguments)
+    _show(run_batch_gate(warehouse, arguments.strict).orderBy("passed"))
+    if schema := published_schema(warehouse.snapshot()):
+        _show(refresh.reconcile_views(warehouse, "checked", schema, arguments.strict))
+
+
 def _publish(arguments: argparse.Namespace) -> None:
-    """Point the catalog's views at the current star, and run their release checks."""
+    """Name all layers and marts in the catalog, and check the counts and amounts of the views."""
     warehouse = _warehouse(arguments)
     publish(warehouse, arguments.schema)
     checks = bootstrap.check_release(warehouse, arguments.schema)
     _show(checks)
+    _show(refresh.reconcile_views(warehouse, "published", arguments.schema, arguments.strict))
     _enforce(arguments, checks)
 
 
@@ -116,8 +128,10 @@ def _status(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Rewrite tables that many appends or upserts have left in pieces, and show their new folders."""
-    print(_warehouse(arguments).compact(*arguments.table))
+    """Rewrite tables that many appends have left in pieces, each as one folder."""
+    with _warehouse(arguments).transaction() as transaction:
+        for table in arguments.table:
+            transaction.replace(table, transaction[table])
 
 
 def _unused(arguments: argparse.Namespace) -> None:
@@ -160,12 +174,14 @@ def _jobs(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a job on a warehouse or a folder of tables, without changing either."""
-    result = all_jobs()[arguments.job](build_session(), arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
-    _enforce(arguments, result)
+    spark = build_session()
+    with temporary_tables(spark):
+        result = all_jobs()[arguments.job](spark, arguments.tables)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            _show(result)
+        _enforce(arguments, result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -179,15 +195,17 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--warehouse", required=True, help="the warehouse's folder")
         if action in (_bootstrap, _publish):
             options.add_argument("--schema", default=DEFAULT_SCHEMA, help="the catalog schema of the views")
-        if action in (_bootstrap, _incremental):
+        if action in (_bootstrap, _incremental, _outcomes, _withdraw):
             options.add_argument("--resume", action="store_true", help="take over a run that was left open")
-        if action in (_bootstrap, _publish, _run):
+        if action in (_bootstrap, _check, _publish, _run):
             options.add_argument("--strict", action="store_true", help="end with an error unless all checks passed")
         return options
 
     command(_bootstrap).add_argument("--input", required=True, help="a folder of delivered CSV files")
-    command(_incremental).add_argument("--raw", help="raw rows as Parquet; by default the warehouse's raw table")
+    command(_incremental).add_argument("--raw", help="raw rows as Parquet, to be added to the raw table first")
     command(_outcomes).add_argument("--events", required=True, help="outcome events as Parquet")
+    command(_withdraw).add_argument("batch", nargs="+", help="the ids of the batches")
+    command(_check)
     command(_publish)
     command(_status)
     command(_compact).add_argument("table", nargs="+")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts import definitions, publishing
-from loanloom.schema.star import STAR_TABLES
+from loanloom.schema.star import FACT, STAR_TABLES
 from loanloom.schema.tables import STAGING
 from loanloom.sources.warehouse import Warehouse, open_tables
 
@@ -64,10 +64,11 @@ def target_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return definitions.class_balance(definitions.application_view(open_tables(spark, tables_dir), dimensions=()))
 
 
-def publish_marts(spark: SparkSession, tables_dir: str, schema: str = publishing.DEFAULT_SCHEMA) -> DataFrame:
+def publish_marts(spark: SparkSession, tables_dir: str, schema: str = "analytics_preview") -> DataFrame:
     """Publish the five marts as catalog views over the star, and list them with their sizes.
 
-    One row per view. Star tables that ``schema`` already has are pointed at the given ones.
+    One row per view. They go to a schema of their own, so that the live ones of a warehouse are left alone.
     """
-    publishing.publish(Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), *STAR_TABLES), schema)
-    return publishing.list_views(spark, schema)
+    warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), *STAR_TABLES)
+    publishing.publish(warehouse, schema, layers=False)
+    return publishing.list_views(warehouse[FACT], schema)

@@ -86,6 +86,16 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return _join(table, rows.select(*on), on, "left_semi", nulls_match=True)
 
 
+def near_keys(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like ``narrowed``, but the scan also skips files outside the range that ``rows`` have in the first key."""
+    if is_small(table):
+        return table
+    key = F.col(on[0])
+    low, high, has_null = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.bool_or(key.isNull())).first()
+    in_range = key.between(*(F.lit(bound).cast(table.schema[on[0]].dataType) for bound in (low, high)))
+    return narrowed(table.where(in_range | key.isNull() if has_null else in_range), rows, on)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """The same rows with their true size known, for a result that is usually far smaller than its input.
 

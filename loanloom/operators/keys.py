@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named
+from loanloom.operators.sizes import is_small
 from loanloom.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the task number above its lowest 33 bits.
@@ -30,14 +31,12 @@ def pin_positions(rows: DataFrame, *groups: str) -> DataFrame:
 
 def number_pinned(pinned: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number the result of ``pin_positions``, or one whole group of it, from ``start``."""
-    tasks = pinned.groupBy(F.expr(_TASK)).agg(F.min("_position"), F.count("*")).collect()
-    shifts = [0] * (max((task for task, _, _ in tasks), default=0) + 1)
-    next_number = start
-    for task, first_position, size in sorted(tasks):
-        shifts[task] = next_number - first_position
-        next_number += size
-    shift = f"CAST(split('{','.join(map(str, shifts))}', ',') AS array<bigint>)[{_TASK}]"
-    return pinned.selectExpr(f"_position + {shift} AS {name}", "* EXCEPT (_position)")
+    tasks = pinned.groupBy(F.expr(f"{_TASK} AS _task")).agg(*named({"first": "min(_position)", "size": "count(*)"}))
+    # The window has a row for each task, not for each key.
+    earlier = "sum(size) OVER (PARTITION BY size > 0 ORDER BY _task) - size"
+    shifts = tasks.selectExpr("_task", f"{start}L + {earlier} - first AS _shift")
+    numbered = pinned.join(shifts if is_small(pinned) else materialize(shifts), F.expr(f"{_TASK} = _task"), "left")
+    return numbered.selectExpr(f"_position + _shift AS {name}", "* EXCEPT (_position, _task, _shift)")
 
 
 def consecutive_runs(table: DataFrame, key: str, most: int) -> list[tuple[int, int]] | None:

@@ -19,13 +19,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(latest).selectExpr(*key, "_latest.*")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All of ``source``, and the rows of ``target`` whose key it doesn't have. A null key equals null."""
-    replaced = source.selectExpr(*(f"{column} AS _replaced_{column}" for column in key))
-    same_key = F.expr(" AND ".join(f"{column} <=> _replaced_{column}" for column in key))
-    return target.join(replaced, same_key, "left_anti").unionByName(source)
-
-
 def previous_times(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Each distinct ``time`` of a key but its first, with the one before it as ``previous_time``.
 

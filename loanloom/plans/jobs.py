@@ -12,8 +12,22 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.errors import GateError
+from loanloom.marts import publishing
 from loanloom.marts.definitions import APPLICATION_360, KPIS_DAILY, application_view, join_dimensions
-from loanloom.plans import audit, bootstrap, history, incremental, landing, merges, outcomes, raw_log, staging, star
+from loanloom.plans import (
+    audit,
+    bootstrap,
+    history,
+    incremental,
+    landing,
+    merges,
+    outcomes,
+    raw_log,
+    refresh,
+    staging,
+    star,
+)
+from loanloom.quality.batch_checks import run_batch_gate
 from loanloom.schema.fields import FIELD_NAMES, OUTCOMES
 from loanloom.schema.star import (
     CALENDAR,
@@ -32,10 +46,17 @@ from loanloom.schema.tables import AUDIT, CSV_ARCHIVE, OUTCOME_EVENTS, QUARANTIN
 from loanloom.session import concurrently
 from loanloom.sources.csv_files import archived_records, parse_records, restore_deliveries
 from loanloom.sources.scratch import scratch_path, temporary_folder
-from loanloom.sources.warehouse import Warehouse, open_tables
+from loanloom.sources.updates import with_last_notes
+from loanloom.sources.warehouse import Transaction, Warehouse, open_tables
 
 _log = logging.getLogger(__name__)
 
+# A few values from the fact and from each dimension, which show that a load keyed its rows rightly.
+_LOADED_VALUES = (
+    "customer_id", "application_date", "uf", "channel", "bureau_inquiries_90d", "email_age_months",
+    "requested_amount", "approved", "approved_amount", *OUTCOMES,
+)
+
 
 @contextmanager
 def _delivered_files(spark: SparkSession, tables_dir: str) -> Iterator[str]:
@@ -93,6 +114,22 @@ def bootstrap_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bootstrap.describe_warehouse(warehouse)
 
 
+def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a warehouse from the delivered CSV files, name every layer in the catalog, and count through the names.
+
+    One row for each of the 16 objects in raw, staging, trusted, analytics and governance. If those names are in
+    use, the warehouse is published under a trial prefix instead.
+    """
+    warehouse, schema = Warehouse.in_scratch(spark), publishing.free_schema(spark)
+    try:
+        with _delivered_files(spark, tables_dir) as files:
+            bootstrap.rebuild(warehouse, files)
+    except GateError as error:
+        _log.warning("the rebuild is recorded as failed: %s", error)
+    publishing.publish(warehouse, schema)
+    return publishing.list_objects(spark, schema)
+
+
 def bootstrap_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A recovery drill: stop a rebuild before its fact, resume it, and return the published applications.
 
@@ -127,7 +164,7 @@ def staging_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per application that passes all 49 rules and fits the stored types. Every other raw row is written
     to the quarantine in the same commit.
     """
-    return _refreshed_staging(spark, tables_dir)[STAGING].drop("staging_record_id", "staging_loaded_at")
+    return _refreshed_staging(spark, tables_dir)[STAGING].drop("staging_record_id", "staging_loaded_at", "batch_id")
 
 
 def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +173,7 @@ def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per failing raw row, copies included. The reasons are in rule order, and the content is JSON, so
     that the sender can be told exactly what to correct.
     """
-    return _refreshed_staging(spark, tables_dir)[QUARANTINE].drop("rejection_id", "rejected_at")
+    return _refreshed_staging(spark, tables_dir)[QUARANTINE].drop("rejection_id", "rejected_at", "batch_id")
 
 
 def incremental_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +208,6 @@ def batch_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     with warehouse.transaction() as transaction:
         requests = transaction[AUDIT].selectExpr("pipeline_name", "'bootstrap' AS load_type").distinct()
         opened = audit.open_runs(transaction, requests)
-        transaction.compact(AUDIT)
     return audit.describe_openings(warehouse[AUDIT], opened)
 
 
@@ -184,7 +220,6 @@ def batch_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark).start_from(open_tables(spark, tables_dir), AUDIT)
     with warehouse.transaction() as transaction:
         closed = audit.close_runs(transaction, audit.active_runs(transaction[AUDIT]))
-        transaction.compact(AUDIT)
     return closed.select(
         "batch_id", "pipeline_name", "status", "raw_rows", "valid_rows", "rejected_rows", "fact_rows", "error_message"
     )
@@ -304,9 +339,12 @@ def merge_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).start_from(tables, CUSTOMER.table).transaction() as transaction:
         first_key = merges.next_keys(transaction)[CUSTOMER.key]
-        changes = merges.merge_dimension(transaction, CUSTOMER, tables[STAGING], first_key)
-        transaction.compact(CUSTOMER.table)
-    return merges.with_merge_actions(transaction[CUSTOMER.table], changes, CUSTOMER.key)
+        merges.merge_dimension(transaction, CUSTOMER, tables[STAGING], first_key)
+    return _with_merge_actions(transaction, CUSTOMER.table)
+
+
+def _with_merge_actions(transaction: Transaction, table: str) -> DataFrame:
+    return with_last_notes(transaction, table, {"merge_action": "string"}).fillna("unchanged", ["merge_action"])
 
 
 def merge_snapshot_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,13 +356,8 @@ def merge_snapshot_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame
     snapshots = (CREDIT_PROFILE, DIGITAL_RISK)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *(dimension.table for dimension in snapshots))
     free = merges.next_keys(warehouse.snapshot())
-    with warehouse.transaction() as transaction:
-
-        def merge(dimension: Dimension) -> None:
-            merges.merge_dimension(transaction, dimension, tables[STAGING], free[dimension.key])
-            transaction.compact(dimension.table)
-
-        concurrently(spark, merge, snapshots)
+    with warehouse.transaction() as merging:
+        concurrently(spark, lambda each: merges.merge_dimension(merging, each, tables[STAGING], free[each.key]), snapshots)
     return star.resolve_keys(tables[STAGING], warehouse, snapshots).selectExpr(
         "application_id",
         "credit_profile_key",
@@ -343,10 +376,9 @@ def merge_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = open_tables(spark, tables_dir)
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
     with warehouse.transaction() as transaction:
-        changes = merges.merge_star(transaction, tables[STAGING])
-    warehouse.compact(*STAR_TABLES)
-    described = join_dimensions(warehouse[FACT], warehouse, (LOCATION, CHANNEL, CUSTOMER), how="left")
-    return merges.with_merge_actions(described, changes, "application_key").selectExpr(
+        merges.merge_star(transaction, tables[STAGING])
+    merged = _with_merge_actions(transaction, FACT)
+    return join_dimensions(merged, warehouse, (LOCATION, CHANNEL, CUSTOMER), how="left").selectExpr(
         "application_key",
         "IF(merge_action = 'insert', NULL, application_key) AS stored_key",
         "application_id", "customer_id", "uf", "channel", *FACT_VALUES, "merge_action",
@@ -363,12 +395,60 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "warehouse")
     incremental.load_batches(Warehouse(spark, root), raw.where("batch_id IS NULL"))
     incremental.load_batches(Warehouse(spark, root), raw)
-    return application_view(Warehouse(spark, root)).select(
-        "application_id", "customer_id", "application_date", "uf", "channel",
-        "bureau_inquiries_90d", "email_age_months", "requested_amount", "approved", "approved_amount", *OUTCOMES,
+    return application_view(Warehouse(spark, root)).select("application_id", *_LOADED_VALUES)
+
+
+def incremental_gate(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Rebuild a warehouse from the historical load, add the other batches in two runs, and check it after each.
+
+    One row per batch with its rows in raw, staging, quarantine and the fact, and whether they agree. With
+    ``strict``, the first run after which a batch doesn't reconcile raises.
+    """
+    raw, warehouse = open_tables(spark, tables_dir)[RAW], Warehouse.in_scratch(spark)
+    bootstrap.rebuild(warehouse, raw.where("batch_id IS NULL"))
+    checks = run_batch_gate(warehouse, strict)
+    for half in (0, 1):
+        incremental.load_batches(warehouse, raw.where(f"batch_id IS NOT NULL AND pmod(hash(batch_id), 2) = {half}"))
+        checks = run_batch_gate(warehouse, strict)
+    return checks
+
+
+def batch_backout(spark: SparkSession, tables_dir: str, batches: DataFrame | None = None) -> DataFrame:
+    """Load all raw batches, then withdraw some without a rebuild: by default those whose run failed.
+
+    One row per application that was loaded: whether it was kept, reverted to an earlier version or removed, and
+    what the star holds of it now.
+    """
+    tables, warehouse = open_tables(spark, tables_dir), Warehouse.in_scratch(spark)
+    incremental.load_batches(warehouse, tables[RAW])
+    batches = tables[AUDIT].where("status = 'failed'") if batches is None else batches
+    actions = incremental.withdraw_batches(warehouse, batches)
+    present = application_view(warehouse).join(warehouse[STAGING].select("application_id", "batch_id"), "application_id")
+    return present.join(actions, "application_id", "full").selectExpr(
+        "application_id", "nvl(backout_action, 'kept') AS backout_action", "withdrawn_batch_id", "batch_id",
+        *_LOADED_VALUES,
     )
 
 
+def warehouse_refresh_cycle(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Publish the marts once, apply late findings, merge staging, and reconcile the live views after each phase.
+
+    One row per phase, mart and measure, with the mart's total beside that of the application view. With ``strict``,
+    a difference raises.
+    """
+    tables, schema = open_tables(spark, tables_dir), f"cycle_{uuid4().hex}"
+    warehouse = Warehouse.in_scratch(spark).start_from(tables, *STAR_TABLES)
+    phases = {
+        "published": lambda: publishing.publish(warehouse, schema, layers=False),
+        "outcomes": lambda: refresh.load_outcomes(warehouse, tables[OUTCOME_EVENTS]),
+        "merged": lambda: refresh.load_staged(warehouse, tables[STAGING]),
+    }
+    for phase, action in phases.items():
+        action()
+        refresh.reconcile_views(warehouse, phase, schema, strict)
+    return warehouse[refresh.VIEW_RECONCILIATION]
+
+
 def late_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the default and fraud findings that came after the decision to the stored fact.
 
@@ -377,14 +457,9 @@ def late_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, tables_dir)
     with Warehouse.in_scratch(spark).start_from(tables, FACT).transaction() as transaction:
-        changes = outcomes.apply_outcomes(transaction, tables[OUTCOME_EVENTS])
-        transaction.compact(FACT)
-    changed = changes.selectExpr("application_key", "true AS changed")
-    return (
-        transaction[FACT]
-        .join(changed, "application_key", "left")
-        .selectExpr("application_key", "application_id", *OUTCOMES, "changed IS NOT NULL AS changed")
-    )
+        outcomes.apply_outcomes(transaction, tables[OUTCOME_EVENTS])
+    fact = with_last_notes(transaction, FACT, {"changed": "boolean"})
+    return fact.selectExpr("application_key", "application_id", *OUTCOMES, "changed IS TRUE AS changed")
 
 
 def kpis_daily_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,22 +1,26 @@
-"""Merging staged applications into a stored star. Stored keys never change, and only changes are written."""
+"""Merging staged applications into a stored star. Stored keys never change."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import struct_of
-from loanloom.operators.counters import row_counts, side_by_side
-from loanloom.operators.joins import lookup, measured, narrowed, pair_up
+from loanloom.operators.counters import row_counts, side_by_side, stacked
+from loanloom.operators.joins import lookup, narrowed, pair_up
 from loanloom.operators.keys import number_pinned, number_rows, pin_positions
+from loanloom.plans.outcomes import with_kept_findings
 from loanloom.plans.star import calendar_days, fact_rows, resolve_keys, staged_members
 from loanloom.quality.layer_checks import key_faults, require_no_faults
 from loanloom.schema.star import (
     CALENDAR,
+    CREDIT_PROFILE,
     CUSTOMER,
+    DIGITAL_RISK,
     DIMENSION_KEYS,
     DIMENSIONS,
     FACT,
     FACT_VALUES,
-    JOIN_ORDER,
     STAR_TABLES,
     Dimension,
 )
@@ -24,11 +28,17 @@ from loanloom.schema.tables import COLUMNS
 from loanloom.session import concurrently
 from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import Tables
+from loanloom.sources.updates import reopen, upsert_rows
 from loanloom.sources.warehouse import Snapshot, Transaction
 
 # No date written as YYYYMMDD reaches this number.
 _BEYOND_DATE_KEYS = 100_000_000
 
+# A profile may be stored under several keys, and a day's key may have been an orphan until this merge.
+_COMPARED_BY_VALUE = (CALENDAR, CREDIT_PROFILE, DIGITAL_RISK)
+
+_CONTENT = (*DIMENSION_KEYS, *FACT_VALUES)
+
 
 def next_keys(star: Snapshot) -> dict[str, int]:
     """The first free value of each surrogate key.
@@ -54,7 +64,7 @@ def merge_dimension(transaction: Transaction, dimension: Dimension, staged: Data
     stored = transaction[dimension.table]
     if dimension is CUSTOMER:
         changes = _customer_changes(stored, staged, first_key)
-        return transaction.upsert(CUSTOMER.table, changes, [CUSTOMER.key], notes=["merge_action"])
+        return upsert_rows(transaction, CUSTOMER.table, changes, [CUSTOMER.key], notes=["merge_action"])
     if dimension is CALENDAR:
         members = _missing_days(stored, staged, first_key)
     else:
@@ -89,53 +99,60 @@ def _missing_days(stored: DataFrame, staged: DataFrame, first_key: int) -> DataF
     )
 
 
-def merge_star(transaction: Transaction, staged: DataFrame) -> DataFrame:
+def merge_star(transaction: Transaction, staged: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Merge staging, with one row per application, into all seven tables, and return the fact's changes.
 
-    Raises if a written fact row has an orphan key, or if the fact didn't grow by exactly its inserts.
+    Customers take the attributes of their latest row in ``customers``, by default the staged rows. Only the fact's
+    files that hold a staged id are read whole: they go through one join, and are written anew with the note
+    ``merge_action``. Raises if a changed row has an orphan key, or if the fact didn't grow by exactly its inserts.
     """
-    before = {table: transaction[table] for table in STAR_TABLES}
-    free = next_keys(transaction)
-    concurrently(transaction.spark, lambda each: merge_dimension(transaction, each, staged, free[each.key]), DIMENSIONS)
-
-    incoming = materialize(resolve_keys(staged, transaction).select("application_id", *DIMENSION_KEYS, *FACT_VALUES))
-    unseen = pair_up(incoming, before[FACT].select("application_id").distinct(), ["application_id"], "left_anti")
-    inserts = fact_rows(unseen, free["application_key"])
-    changes = inserts.selectExpr("*", "'insert' AS merge_action")
-    if FACT in transaction:
-        outdated = measured(_outdated_fact_rows(before, staged))
-        updates = lookup(outdated, incoming, ["application_id"], "inner", spread_by="application_key")
-        changes = changes.unionByName(updates.selectExpr("*", "'update' AS merge_action"))
-    changes = transaction.upsert(FACT, changes, ["application_key"], notes=["merge_action"])
+    before, free = {table: transaction[table] for table in STAR_TABLES}, next_keys(transaction)
+
+    def merge(dimension: Dimension) -> None:
+        rows = customers if dimension is CUSTOMER and customers is not None else staged
+        merge_dimension(transaction, dimension, rows, free[dimension.key])
+
+    concurrently(transaction.spark, merge, DIMENSIONS)
+    resolved = with_kept_findings(resolve_keys(staged, transaction), transaction)
+    identities = [column for dimension in _COMPARED_BY_VALUE for column in dimension.identity]
+    resolved = resolved.withColumn("full_date", F.col("application_date"))
+    incoming = materialize(resolved.select("application_id", *_CONTENT, *identities))
+
+    stored = reopen(transaction, FACT, incoming.select("application_id"))
+    offers = incoming.select("application_id", F.struct(*_CONTENT, *identities).alias("offer"))
+    paired = materialize(lookup(stored, offers, ["application_id"], spread_by="application_key"))
+    resent = paired.where("offer IS NOT NULL")
+    unseen = pair_up(incoming, resent.select("application_id").distinct(), ["application_id"], "left_anti")
+    parts = [
+        paired.where("offer IS NULL").selectExpr(*stored.columns, "'unchanged' AS merge_action"),
+        _judge_resent(resent, before),
+        fact_rows(unseen, free["application_key"]).selectExpr("*", "'insert' AS merge_action"),
+    ]
+    changes = transaction.append(FACT, stacked(parts), notes=["merge_action"]).where("merge_action != 'unchanged'")
 
     members = {each.table: narrowed(transaction[each.table], changes, [each.key]) for each in DIMENSIONS}
+    inserts = changes.where("merge_action = 'insert'")
     sizes = row_counts({"stored": before[FACT], "inserted": inserts, "merged": transaction[FACT]})
     growth = sizes.selectExpr("merged - stored - inserted AS rows_beyond_inserts")
     require_no_faults("the merged star", key_faults(changes, members), growth)
     return changes
 
 
-def _outdated_fact_rows(star: Tables, staged: DataFrame) -> DataFrame:
-    """The key and id of each stored fact row that differs from its staged row, or has an orphan key.
+def _judge_resent(resent: DataFrame, star: Tables) -> DataFrame:
+    """Stored rows take the staged ``offer`` if they differ from it or have an orphan key, and otherwise stay."""
 
-    Members are compared by value, because the same profile may be stored under several keys.
-    """
-    compared = {each.table: struct_of(each.identity) for each in DIMENSIONS} | {FACT: struct_of(FACT_VALUES)}
-    wanted = staged.withColumn("full_date", F.col("application_date")).selectExpr(
-        "application_id", *(f"{values} AS staged_{table}" for table, values in compared.items())
-    )
-    stored = star[FACT].selectExpr("application_key", "application_id", *DIMENSION_KEYS, f"{compared[FACT]} AS stored")
-    resent = lookup(stored, wanted, ["application_id"], "inner", spread_by="application_key")
-    rows = resent = measured(resent.selectExpr(f"* EXCEPT (stored, staged_{FACT})", f"stored = staged_{FACT} AS same"))
-    for dimension in JOIN_ORDER:
-        members = star[dimension.table].selectExpr(dimension.key, f"{compared[dimension.table]} AS stored")
-        rows = lookup(rows, members, [dimension.key], spread_by="application_key", source=resent)
-        rows = rows.selectExpr("* EXCEPT (stored, same)", f"same AND stored <=> staged_{dimension.table} AS same")
-    return rows.where("NOT same").select("application_key", "application_id")
+    def offered(columns: Sequence[str]) -> str:
+        return struct_of(f"offer.{column}" for column in columns)
 
-
-def with_merge_actions(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Every row of a merged table with what the merge did to it: insert, update or unchanged."""
-    return merged.join(changes.select(key, "merge_action"), key, "left").selectExpr(
-        *merged.columns, "coalesce(merge_action, 'unchanged') AS merge_action"
+    plain = [column for column in _CONTENT if column not in {dimension.key for dimension in _COMPARED_BY_VALUE}]
+    rows = resent.selectExpr("*", f"{struct_of(plain)} = {offered(plain)} AS same")
+    for dimension in _COMPARED_BY_VALUE:
+        members = star[dimension.table].selectExpr(dimension.key, f"{struct_of(dimension.identity)} AS member")
+        rows = lookup(rows, members, [dimension.key], spread_by="application_key", source=resent)
+        rows = rows.selectExpr("* EXCEPT (member, same)", f"same AND member <=> {offered(dimension.identity)} AS same")
+    return rows.selectExpr(
+        "application_key",
+        "application_id",
+        *(f"IF(same, {column}, offer.{column}) AS {column}" for column in _CONTENT),
+        "IF(same, 'unchanged', 'update') AS merge_action",
     )

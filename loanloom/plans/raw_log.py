@@ -8,7 +8,7 @@ from loanloom.functions.sql import first_label, named
 from loanloom.operators.joins import lookup, measured
 from loanloom.operators.sizes import use_all_cores
 from loanloom.operators.versions import previous_times
-from loanloom.plans.staging import without_batches
+from loanloom.plans.staging import unseen_batches
 from loanloom.schema.fields import FIELD_NAMES
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Transaction
@@ -18,9 +18,9 @@ LOGGED_BATCHES = "raw_log_batches"
 
 
 def append_batches(transaction: Transaction, raw: DataFrame) -> None:
-    """Append the batches that the log doesn't hold yet, each row with a hash of its 42 untouched fields."""
+    """Append the ``unseen_batches`` to the log, each row with a hash of its 42 untouched fields."""
     if LOGGED_BATCHES in transaction:
-        raw = without_batches(raw, transaction[LOGGED_BATCHES])
+        raw = unseen_batches(raw, transaction[LOGGED_BATCHES])
     hashed = use_all_cores(raw).selectExpr("*", f"{content_hash(FIELD_NAMES)} AS record_hash")
     appended = transaction.append(RAW_LOG, hashed)
     transaction.append(LOGGED_BATCHES, appended.groupBy("batch_id").agg(*named({"raw_rows": "count(*)"})))

@@ -27,6 +27,7 @@ from loanloom.schema.star import (
 )
 from loanloom.session import concurrently
 from loanloom.sources.tables import Tables
+from loanloom.sources.updates import upsert_rows
 from loanloom.sources.warehouse import Transaction
 
 FACT_LOOKUPS = "fact_lookups"
@@ -61,8 +62,7 @@ def staged_members(dimension: Dimension, staged: DataFrame) -> DataFrame:
 def refresh_dimension(transaction: Transaction, dimension: Dimension, staged: DataFrame) -> None:
     """Replace a dimension, with keys from 1. The calendar is upserted instead, so it never loses a day."""
     if dimension is CALENDAR:
-        transaction.upsert(CALENDAR.table, calendar_days(staged), [CALENDAR.key])
-        transaction.compact(CALENDAR.table)
+        upsert_rows(transaction, CALENDAR.table, calendar_days(staged), [CALENDAR.key])
         return
     order = dimension.identity if dimension in _SORTED_DIMENSIONS else ()
     transaction.replace(dimension.table, number_rows(staged_members(dimension, staged), dimension.key, order_by=order))

@@ -7,10 +7,12 @@ from loanloom.functions.measures import MEASURED_FIELDS
 from loanloom.marts import publishing
 from loanloom.marts.definitions import (
     AGGREGATE_MARTS,
+    APPLICATION_360,
     KPIS_DAILY,
     RISK_BAND_ANALYSIS,
+    TRAINING_DATASET,
+    Mart,
     application_view,
-    training_dataset,
     without_orphans,
 )
 from loanloom.operators.sizes import use_all_cores
@@ -19,8 +21,8 @@ from loanloom.quality import layer_checks, mart_checks, profiles, reconciliation
 from loanloom.schema.fields import OUTCOMES
 from loanloom.schema.star import CHANNEL, CUSTOMER, FACT, LOCATION, STAR_TABLES
 from loanloom.schema.tables import AUDIT, QUARANTINE, RAW, STAGING
-from loanloom.sources.scratch import materialize
-from loanloom.sources.warehouse import Warehouse, open_tables
+from loanloom.sources.scratch import materialize, stored_result
+from loanloom.sources.warehouse import Snapshot, Warehouse, open_tables
 
 SAMPLE_ROWS = 10
 
@@ -178,13 +180,34 @@ def staging_fact_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation.reconcile_fact(tables[STAGING], tables[FACT])
 
 
+def _marts(star: Snapshot, *marts: Mart) -> dict[Mart, DataFrame]:
+    """The marts as users see them: through the views if these tables are published, and else built from the star."""
+    if schema := publishing.published_schema(star):
+        return {mart: star.spark.table(f"{schema}.{mart.view}") for mart in marts}
+    return {mart: application_view(star) if mart is APPLICATION_360 else mart.from_star(star) for mart in marts}
+
+
+def _mart(spark: SparkSession, tables_dir: str, mart: Mart) -> DataFrame:
+    return _marts(open_tables(spark, tables_dir), mart)[mart]
+
+
+def _aggregate_marts(star: Snapshot) -> dict[Mart, DataFrame]:
+    """The three aggregates and their source. Unless they are published, the star is joined only once for all."""
+    if publishing.published_schema(star):
+        return _marts(star, APPLICATION_360, *AGGREGATE_MARTS)
+    dimensions = {dimension for mart in AGGREGATE_MARTS for dimension in mart.dimensions}
+    groups = dict.fromkeys(column for mart in AGGREGATE_MARTS for column in mart.group_by)
+    applications = materialize(application_view(star, dimensions).select(*groups, *MEASURED_FIELDS))
+    return {APPLICATION_360: applications} | {mart: mart.build(applications) for mart in AGGREGATE_MARTS}
+
+
 def application_360_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the wide application view for lost rows, repeated ids, gaps and wrongly derived fields.
 
     One row of counters. Fewer view rows than fact rows means that some have orphan keys.
     """
     star = open_tables(spark, tables_dir)
-    return mart_checks.check_application_view(star[FACT], application_view(star))
+    return mart_checks.check_application_view(star[FACT], *_marts(star, APPLICATION_360).values())
 
 
 def derived_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +215,7 @@ def derived_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row, with a counter for each of the six fields.
     """
-    return mart_checks.check_derived_fields(application_view(open_tables(spark, tables_dir)))
+    return mart_checks.check_derived_fields(_mart(spark, tables_dir, APPLICATION_360))
 
 
 def training_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,15 +223,8 @@ def training_dataset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row of counters, of which the last five are 0 for a sound dataset.
     """
-    star = open_tables(spark, tables_dir)
-    return mart_checks.check_training_dataset(application_view(star, ()), training_dataset(application_view(star)))
-
-
-def _applications_for_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the aggregate marts read, written once so that the star isn't joined again for each of them."""
-    dimensions = {dimension for mart in AGGREGATE_MARTS for dimension in mart.dimensions}
-    groups = dict.fromkeys(column for mart in AGGREGATE_MARTS for column in mart.group_by)
-    return materialize(application_view(open_tables(spark, tables_dir), dimensions).select(*groups, *MEASURED_FIELDS))
+    marts = _marts(open_tables(spark, tables_dir), APPLICATION_360, TRAINING_DATASET)
+    return mart_checks.check_training_dataset(*marts.values())
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,8 +232,12 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per mart and additive measure, with both totals and their difference.
     """
-    applications = _applications_for_marts(spark, tables_dir)
-    return mart_checks.reconcile_marts(applications, {mart: mart.build(applications) for mart in AGGREGATE_MARTS})
+
+    def reconcile() -> DataFrame:
+        marts = _aggregate_marts(open_tables(spark, tables_dir))
+        return mart_checks.reconcile_marts(marts[APPLICATION_360], marts)
+
+    return stored_result(spark, reconcile)
 
 
 def mart_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,18 +245,17 @@ def mart_sanity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per mart and check, with the number of offending mart rows.
     """
-    applications = _applications_for_marts(spark, tables_dir)
-    return mart_checks.check_mart_sanity({mart: mart.build(applications) for mart in AGGREGATE_MARTS})
+    return stored_result(spark, lambda: mart_checks.check_mart_sanity(_aggregate_marts(open_tables(spark, tables_dir))))
 
 
 def risk_band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell whether the risk mart has exactly the five bands A to E."""
-    return mart_checks.band_coverage(RISK_BAND_ANALYSIS.from_star(open_tables(spark, tables_dir)))
+    return mart_checks.band_coverage(_mart(spark, tables_dir, RISK_BAND_ANALYSIS))
 
 
 def unexpected_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the missing or misspelt bands in the risk mart, with the applications and amount under them."""
-    return mart_checks.unlisted_bands(RISK_BAND_ANALYSIS.from_star(open_tables(spark, tables_dir)))
+    return mart_checks.unlisted_bands(_mart(spark, tables_dir, RISK_BAND_ANALYSIS))
 
 
 def daily_rate_recomputation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +263,7 @@ def daily_rate_recomputation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per day of the daily mart.
     """
-    return mart_checks.recompute_daily_rates(KPIS_DAILY.from_star(open_tables(spark, tables_dir)))
+    return mart_checks.recompute_daily_rates(_mart(spark, tables_dir, KPIS_DAILY))
 
 
 def analytics_gate(spark: SparkSession, tables_dir: str, schema: str = "release_candidate") -> DataFrame:
@@ -253,5 +272,5 @@ def analytics_gate(spark: SparkSession, tables_dir: str, schema: str = "release_
     One row per check with the observed and the expected value, failed checks included.
     """
     star = open_tables(spark, tables_dir)
-    publishing.publish(Warehouse.in_scratch(spark).start_from(star, *STAR_TABLES), schema)
+    publishing.publish(Warehouse.in_scratch(spark).start_from(star, *STAR_TABLES), schema, layers=False)
     return mart_checks.release_checks(mart_checks.measure_marts(star[FACT], publishing.published_marts(spark, schema)))

@@ -51,6 +51,12 @@ def _critical(*names: str) -> dict[str, str]:
     return {name: _CRITICAL_RULES[name] for name in names}
 
 
+FACT_RULES = {
+    **_critical("invalid_requested_amount", "invalid_approved_amount", "invalid_risk_band", "invalid_score"),
+    "invalid_date_key": f"date_key != {date_key('application_date')}",
+}
+
+
 def require_conserved(counts: Mapping[str, int]) -> None:
     """Raise unless every raw row is either valid or rejected."""
     if counts["raw_rows"] != counts["valid_rows"] + counts["rejected_rows"]:
@@ -143,14 +149,12 @@ def check_star(staged: DataFrame, star: Tables, strict: bool = False) -> DataFra
     fact = star[FACT]
     if strict:
         require_no_faults("the stored star", fact_shortfall(staged, fact))
-    rules = _critical("invalid_requested_amount", "invalid_approved_amount", "invalid_risk_band", "invalid_score")
-    rules["invalid_date_key"] = f"date_key != {date_key('application_date')}"
-    faults = ["duplicate_ids", *_ORPHANS, *rules]
+    faults = ["duplicate_ids", *_ORPHANS, *FACT_RULES]
     return side_by_side(
         row_counts({"staging_rows": staged}),
         grain(fact, "application_id"),
         count_keys(fact, star),
-        count_where(fact, rules),
+        count_where(fact, FACT_RULES),
     ).selectExpr(
         "staging_rows",
         "row_count AS fact_rows",

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.arithmetic import MONEY_TOTAL, count_total, money_total
-from loanloom.functions.derived import AFFORDABILITY_RATIOS, DECISION_FLAGS, TEACHES_DEFAULT, TEACHES_FRAUD
-from loanloom.functions.measures import RATES, measures, rates_from_counts
+from loanloom.functions.arithmetic import MONEY_TOTAL, count_total
+from loanloom.functions.derived import TEACHES_DEFAULT, TEACHES_FRAUD
+from loanloom.functions.measures import RATES, measures
 from loanloom.functions.sql import any_of, named, one_of, struct_of
 from loanloom.marts.definitions import (
     APPLICATION_360,
@@ -20,15 +20,38 @@ from loanloom.marts.definitions import (
     leaking_columns,
 )
 from loanloom.operators.counters import count_where, grain, null_conditions, row_counts, side_by_side, stacked
-from loanloom.schema.fields import RISK_BANDS
+from loanloom.schema.fields import OUTCOMES, RISK_BANDS
 
 Marts = Mapping[Mart, DataFrame]
 
 _IS_LISTED_BAND = f"coalesce(risk_band {one_of(RISK_BANDS)}, false)"
-_RATE_MISMATCH = any_of(f"NOT ({rate} <=> {expected})" for rate, expected in rates_from_counts(*RATES).items())
 
-_WRONG_FLAGS = {f"invalid_{name}": f"NOT ({name} <=> {expected})" for name, expected in DECISION_FLAGS.items()}
-_WRONG_RATIOS = {f"invalid_{name}": f"{name} != {expected}" for name, expected in AFFORDABILITY_RATIOS.items()}
+# What the derived fields must be is stated here anew. A check that shared their expressions could never fail.
+_EXPECTED_RATES = {
+    rate: f"try_cast((20000 * {part} + {whole}) div nullif(2 * {whole}, 0) * 0.01 AS decimal(5,2))"
+    for rate, (part, whole) in RATES.items()
+}
+_RATE_MISMATCH = any_of(f"NOT ({rate} <=> {expected})" for rate, expected in _EXPECTED_RATES.items())
+
+_EXPECTED_FLAGS = {
+    "decision_status": "nvl(map(true, 'approved', false, 'rejected')[approved], 'unknown')",
+    **{f"{name}_flag": f"nvl(int({name}), 0)" for name in ("approved", *OUTCOMES)},
+}
+_WRONG_FLAGS = {f"invalid_{name}": f"NOT ({name} <=> {expected})" for name, expected in _EXPECTED_FLAGS.items()}
+
+# A ratio rounded to four places, times the income, is within half a place of the amount.
+_RATIO_AMOUNTS = {"requested_amount_to_income": "requested_amount", "installment_to_income": "estimated_installment"}
+_WRONG_RATIOS = {
+    f"invalid_{ratio}": f"abs({ratio} * monthly_income - {amount}) > 0.00005 * abs(monthly_income)"
+    for ratio, amount in _RATIO_AMOUNTS.items()
+}
+
+# Each count of the training dataset, as taken from it and as taken from the applications.
+_TRAINING_COUNTS = {
+    "training_rows": ("count(*)", "count(*)"),
+    "eligible_default_rows": ("count_if(eligible_default_model)", f"count_if({TEACHES_DEFAULT})"),
+    "eligible_fraud_rows": ("count_if(eligible_fraud_model)", f"count_if({TEACHES_FRAUD})"),
+}
 
 _VOLUMES = (
     "total_applications",
@@ -111,19 +134,31 @@ def check_training_dataset(applications: DataFrame, dataset: DataFrame) -> DataF
 
 def reconcile_marts(applications: DataFrame, marts: Marts) -> DataFrame:
     """Each additive measure summed over its mart, against the same measure taken from the applications."""
-    every_measure = measures(*(name for names in _ADDITIVE_MEASURES.values() for name in names))
-    direct = applications.select(
-        named({name: f"CAST(coalesce({total}, 0) AS {MONEY_TOTAL})" for name, total in every_measure.items()})
-    )
-    summed = [
-        marts[mart].select(named({f"{mart.name}_{name}": money_total(name) for name in names}))
-        for mart, names in _ADDITIVE_MEASURES.items()
-    ]
-    rows = [
-        f"'{mart.name}', '{name}', {mart.name}_{name}, {name}"
+    return _reconcile(applications, marts, _additive_totals())
+
+
+def reconcile_all_marts(marts: Marts) -> DataFrame:
+    """``reconcile_marts`` against the application view among the ``marts``, and the training dataset's counts too."""
+    return _reconcile(marts[APPLICATION_360], marts, _additive_totals() | {TRAINING_DATASET: _TRAINING_COUNTS})
+
+
+def _additive_totals() -> dict[Mart, dict[str, tuple[str, str]]]:
+    return {
+        mart: {name: (f"sum({name})", direct) for name, direct in measures(*names).items()}
         for mart, names in _ADDITIVE_MEASURES.items()
-        for name in names
+    }
+
+
+def _reconcile(applications: DataFrame, marts: Marts, totals: dict[Mart, dict[str, tuple[str, str]]]) -> DataFrame:
+    def summary(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+        return rows.select(named({name: f"CAST(nvl({total}, 0) AS {MONEY_TOTAL})" for name, total in aggregates.items()}))
+
+    direct = summary(applications, {name: pair[1] for own in totals.values() for name, pair in own.items()})
+    summed = [
+        summary(marts[mart], {f"{mart.name}_{name}": pair[0] for name, pair in own.items()})
+        for mart, own in totals.items()
     ]
+    rows = [f"'{mart.name}', '{name}', {mart.name}_{name}, {name}" for mart, own in totals.items() for name in own]
     return (
         side_by_side(direct, *summed)
         .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (mart, measure, mart_value, direct_value)")
@@ -171,7 +206,7 @@ def recompute_daily_rates(daily: DataFrame) -> DataFrame:
     """Each day's published rates beside those that its own counts give, and whether any ``mismatch``."""
     pairs = [
         column
-        for rate, expected in rates_from_counts(*RATES).items()
+        for rate, expected in _EXPECTED_RATES.items()
         for column in (rate, f"{expected} AS recomputed_{rate}")
     ]
     return daily.selectExpr("application_date", *pairs, f"{_RATE_MISMATCH} AS mismatch")

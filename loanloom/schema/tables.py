@@ -91,6 +91,14 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
+# A table that only a warehouse has, and that is known by name before its first load.
+QUARANTINE_COLUMNS = {
+    "rejection_id": "bigint",
+    **dict.fromkeys(("application_id", "customer_id", "raw_record", "rejection_reason", "source_file"), "string"),
+    **dict.fromkeys(("raw_ingested_at", "rejected_at"), "timestamp_ntz"),
+    "batch_id": "string",
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema string that Spark readers take."""

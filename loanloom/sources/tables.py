@@ -1,12 +1,15 @@
-"""Tables by name, and small tables written out in code."""
+"""Tables by name, Parquet tables by their paths, and small tables written out in code."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from os.path import commonprefix
 from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schema.tables import ddl
+from loanloom.sources.files import Files, literal_pattern
 
 
 class Tables(Protocol):
@@ -15,6 +18,42 @@ class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A table that consists of all rows in some Parquet folders or files."""
+
+    columns: dict[str, str]
+    paths: list[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not self.paths:
+            return literal_table(spark, self.columns)
+        return spark.read.schema(ddl(self.columns)).parquet(*map(literal_pattern, self.paths))
+
+    def statement(self) -> str:
+        """A SQL query for the same rows."""
+        values = (f"CAST({name if self.paths else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return f"SELECT {', '.join(values)} " + (f"FROM parquet.`{self._pattern()}`" if self.paths else "WHERE false")
+
+    def _pattern(self) -> str:
+        patterns = list(map(literal_pattern, self.paths))
+        if len(patterns) == 1:
+            return patterns[0]
+        shared = commonprefix(patterns).rpartition("/")[0] + "/"
+        return shared + "{" + ",".join(pattern.removeprefix(shared) for pattern in patterns) + "}"
+
+    def divide(self, spark: SparkSession, file_names: Collection[str]) -> tuple[list[str], list[str]]:
+        """The paths of the files with these names, and those of the rest. A folder without such a file stays whole."""
+        named, others = [], []
+        for path in self.paths:
+            files = {file: file.rpartition("/")[2] for file in Files(spark, path).entries(path)}
+            rest = [file for file, name in files.items() if name not in file_names and not name.startswith(("_", "."))]
+            found = [file for file, name in files.items() if name in file_names]
+            named += found
+            others += rest if found else [path]
+        return named, others
+
+
 def literal_table(
     spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Mapping[str, Any]] = ()
 ) -> DataFrame:

@@ -1,127 +1,70 @@
-"""Parquet tables that change together or not at all.
+"""Plain Parquet tables that change together or not at all.
 
-Plain Parquet can't replace two tables at once, nor update the one that is being read. So every write goes
-to a new folder, and a numbered JSON manifest names the folders that make up each table. Renaming the
-next manifest into place is the commit. Nothing is overwritten or deleted: a failed job leaves no trace
-in the tables, and a running reader keeps the state that it started with.
-
-Jobs may write different tables at the same time. Of two that change the same table, the later is refused.
+A job writes new folders, and then switches to them by adding a listing that names the Parquet paths of every
+table. The listing with the highest number is the current one. Nothing is overwritten or deleted, so a failed job
+leaves no trace in the tables. A job whose tables were switched by another one in the meantime is refused.
 """
 
 import json
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.errors import ConcurrentWriteError
-from loanloom.operators.versions import latest_per_key, upsert
-from loanloom.schema.tables import COLUMNS, ddl
-from loanloom.session import concurrently
+from loanloom.schema.tables import COLUMNS, QUARANTINE, QUARANTINE_COLUMNS
+from loanloom.sources.catalog import follow_tables
 from loanloom.sources.files import Files
 from loanloom.sources.scratch import scratch_path, temporary_tables
-from loanloom.sources.tables import literal_table
-
-# After this many upserts a table is rewritten with them folded in, which keeps reading it cheap.
-MAX_PATCHES = 16
+from loanloom.sources.tables import StoredTable
 
 # A local disk lets one rename overwrite another, so the streams of one process take turns.
-_committing = threading.Lock()
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Where a table's rows are. Rows in ``patches``, oldest first, supersede those with the same ``key``."""
-
-    columns: dict[str, str]
-    folders: Sequence[str]
-    patches: Sequence[str] = ()
-    key: Sequence[str] = ()
-
-    @property
-    def is_compact(self) -> bool:
-        return len(self.folders) == 1 and not self.patches
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(ddl(self.columns))
-        rows = reader.parquet(*self.folders)
-        if not self.patches:
-            return rows
-        if len(self.patches) == 1:
-            return upsert(rows, reader.parquet(*self.patches), self.key)
-        patches = [reader.parquet(path).withColumn("_patch", F.lit(n)) for n, path in enumerate(self.patches)]
-        newest = latest_per_key(reduce(DataFrame.union, patches), self.key, ["_patch"])
-        return upsert(rows, newest.drop("_patch"), self.key)
+_switching = threading.Lock()
 
 
+@dataclass
 class Snapshot:
-    """The tables of a warehouse at one moment, and the last micro-batch that each stream committed."""
+    """One listing: the tables, the last micro-batch of each stream, and the catalog views that read the tables."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, StoredTable], epochs: dict[str, int]):
-        self.spark = spark
-        self.tables = tables
-        self.epochs = epochs
+    spark: SparkSession
+    root: str
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    epochs: dict[str, dict] = field(default_factory=dict)
+    views: dict[str, str] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table's rows. A declared table that was never written is empty."""
-        if name in self.tables:
-            return self.tables[name].read(self.spark)
-        return literal_table(self.spark, COLUMNS[name])
-
+        return self.stored(name).read(self.spark)
 
-class Transaction(Snapshot):
-    """A snapshot that can be written to, and that sees its own writes.
+    def stored(self, name: str) -> StoredTable:
+        """Where a table's rows are. A declared table that was never written is empty."""
+        return self.tables.get(name) or StoredTable(QUARANTINE_COLUMNS if name == QUARANTINE else COLUMNS[name], [])
 
-    Every write returns the rows that it stored, read back from their files.
-    """
 
-    def __init__(self, start: Snapshot, root: str):
-        super().__init__(start.spark, dict(start.tables), dict(start.epochs))
-        self._root = root
+class Transaction(Snapshot):
+    """The next listing. It sees its own writes, and each write returns its rows as read back from their files."""
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        self.tables[name] = self._write(name, rows)
-        return self[name]
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without touching the stored ones."""
-        if name not in self:
-            return self.replace(name, rows)
-        table = self._table_taking(name, rows)
-        written = self._write(name, rows)
-        self.tables[name] = replace(table, folders=[*table.folders, *written.folders])
-        return written.read(self.spark)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], notes: Sequence[str] = ()) -> DataFrame:
-        """Insert or overwrite by ``key``, which must be unique in ``rows``. Only ``rows`` are written.
-
-        The ``notes`` columns describe the change. They are returned, but don't become part of the table.
-        """
-        table = self._table_taking(name, rows.drop(*notes))
-        written = self._write(name, rows)
-        if table.folders:
-            table = replace(table, patches=[*table.patches, *written.folders], key=list(key))
-        else:
-            table = replace(table, folders=written.folders)
-        self.tables[name] = table
-        if len(table.patches) >= MAX_PATCHES:
-            self.compact(name)
-        return written.read(self.spark)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one plain Parquet folder, unless it is one already."""
-        if not self.tables[name].is_compact:
-            self.replace(name, self[name])
+        self.drop(name)
+        return self.append(name, rows)
+
+    def append(self, name: str, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows``. The ``notes`` columns describe the change: they are returned, but aren't part of the table."""
+        columns = dict(rows.drop(*notes).dtypes)
+        table = self.tables.get(name, StoredTable(columns, []))
+        if table.columns != columns:
+            raise ValueError(f"{name} has the columns {table.columns}, not {columns}")
+        folder = f"{self.root}/tables/{name}/{uuid4().hex}"
+        rows.write.parquet(folder)
+        self.tables[name] = StoredTable(table.columns, [*table.paths, folder])
+        return StoredTable(dict(rows.dtypes), [folder]).read(self.spark)
 
     def adopt(self, source: Snapshot, *names: str) -> None:
         """Take over tables of ``source``. Their files are read where they are, and never changed."""
@@ -129,30 +72,19 @@ class Transaction(Snapshot):
 
     def drop(self, *names: str) -> None:
         """Forget those of the tables that exist. Their files stay."""
-        self.tables = {name: table for name, table in self.tables.items() if name not in names}
-
-    def _table_taking(self, name: str, rows: DataFrame) -> StoredTable:
-        columns = dict(rows.dtypes)
-        table = self.tables.get(name, StoredTable(columns, []))
-        if table.columns != columns:
-            raise ValueError(f"{name} has the columns {table.columns}, not {columns}")
-        return table
-
-    def _write(self, name: str, rows: DataFrame) -> StoredTable:
-        folder = f"{self._root}/tables/{name}/{uuid4().hex}"
-        rows.write.parquet(folder)
-        return StoredTable(dict(rows.dtypes), [folder])
+        for name in names:
+            self.tables.pop(name, None)
 
 
 class Warehouse:
-    """The tables under ``root``, as of the latest commit."""
+    """The tables under ``root``, as of the current listing."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        manifests = self._files.matching(f"{self.root}/manifests/*.json")
-        self._version = max((int(PurePosixPath(path).stem) for path in manifests), default=0)
+        listings = self._files.matching(f"{self.root}/listings/*.json")
+        self._number = max((int(PurePosixPath(path).stem) for path in listings), default=0)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -166,19 +98,17 @@ class Warehouse:
         return self.snapshot()[name]
 
     def snapshot(self) -> Snapshot:
-        """The current state, which later commits don't change."""
-        return self._state_at(self._latest_version())
+        return self._read(self._current_number())
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit all writes of the block together, unless it raises. Its scratch tables are then removed."""
+        """Switch to all writes of the block together, unless it raises. Its scratch tables are then removed."""
         start = self.snapshot()
-        transaction = Transaction(start, self.root)
+        transaction = Transaction(self.spark, self.root, dict(start.tables))
         with temporary_tables(self.spark):
             yield transaction
-        with _committing:
-            while not self._try_commit(start, transaction):
-                continue
+        with _switching:
+            self._switch(start, transaction)
 
     def start_from(self, source: Snapshot, *names: str) -> "Warehouse":
         """Adopt those of the named tables that ``source`` has and this warehouse lacks."""
@@ -186,69 +116,54 @@ class Warehouse:
             transaction.adopt(source, *(name for name in names if name in source and name not in transaction))
         return self
 
-    def compact(self, *names: str) -> dict[str, str]:
-        """Make each table one plain Parquet folder that any tool can read, and return those folders."""
-        with self.transaction() as transaction:
-            concurrently(self.spark, transaction.compact, names)
-        return {name: transaction.tables[name].folders[0] for name in names}
-
     def unused_folders(self) -> list[str]:
-        """The table folders that the current state doesn't name, for a retention policy to expire.
+        """The table folders of which the current listing needs nothing, for a retention policy to expire.
 
-        An open run's work is among them, and so is whatever a reader of an older state still needs.
+        An open run's work is among them, and so is whatever a reader of an older listing still needs.
         """
-        tables = self.snapshot().tables.values()
-        used = {folder for table in tables for folder in (*table.folders, *table.patches)}
-        written = self._files.matching(self.root + "/{tables,runs/*/tables}/*/*")
-        return sorted(set(written) - used)
-
-    def _try_commit(self, start: Snapshot, end: Snapshot) -> bool:
-        """Put the changes from ``start`` to ``end`` on top of the latest state. False if that has just moved on."""
-        version = self._latest_version()
-        latest = self._state_at(version)
-        changed = _changed_keys(start.tables, end.tables)
-        if clashes := changed & _changed_keys(start.tables, latest.tables):
-            raise ConcurrentWriteError(f"another writer changed {sorted(clashes)} in {self.root}")
-        tables = latest.tables | {name: end.tables.get(name) for name in changed}
-        manifest = {
-            "tables": {name: asdict(table) for name, table in tables.items() if table},
-            "epochs": latest.epochs | {name: end.epochs[name] for name in _changed_keys(start.epochs, end.epochs)},
+        used = {path for table in self.snapshot().tables.values() for path in table.paths}
+        used |= {path.rpartition("/")[0] for path in used}
+        return sorted(set(self._files.matching(self.root + "/{tables,runs/*/tables}/*/*")) - used)
+
+    def _switch(self, start: Snapshot, end: Transaction) -> None:
+        number = self._current_number()
+        state = self._read(number)
+        changed = {name for name in start.tables | end.tables if start.tables.get(name) != end.tables.get(name)}
+        if any(state.tables.get(name) != start.tables.get(name) for name in changed):
+            raise ConcurrentWriteError(f"another job changed one of {sorted(changed)} in {self.root}")
+        state.tables = {name: table for name, table in state.tables.items() if name not in changed}
+        state.tables |= {name: table for name, table in end.tables.items() if name in changed}
+        listing = {
+            "tables": {name: asdict(table) for name, table in state.tables.items()},
+            "epochs": state.epochs | end.epochs,
+            "views": state.views | end.views,
         }
-        draft = f"{self.root}/manifests/{uuid4().hex}.draft"
-        self._files.write_text(draft, json.dumps(manifest, indent=1))
-        try:
-            self._files.rename(draft, self._manifest(version + 1))
-        except FileExistsError:
-            return False
-        return True
-
-    def _latest_version(self) -> int:
-        version = self._version
-        while self._files.exists(self._manifest(version + 1)):
-            version += 1
-        self._version = version
-        return version
-
-    def _state_at(self, version: int) -> Snapshot:
-        if version == 0:
-            return Snapshot(self.spark, {}, {})
-        manifest = json.loads(self._files.read_text(self._manifest(version)))
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return Snapshot(self.spark, tables, manifest["epochs"])
+        draft = f"{self.root}/listings/{uuid4().hex}.draft"
+        self._files.write_text(draft, json.dumps(listing, indent=1))
+        self._files.rename(draft, self._listing(number + 1))
+        follow_tables(state, changed)
 
-    def _manifest(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:012d}.json"
+    def _current_number(self) -> int:
+        number = self._number
+        while self._files.exists(self._listing(number + 1)):
+            number += 1
+        self._number = number
+        return number
 
+    def _read(self, number: int) -> Snapshot:
+        listing = json.loads(self._files.read_text(self._listing(number))) if number else {}
+        tables = {name: StoredTable(**table) for name, table in listing.pop("tables", {}).items()}
+        return Snapshot(self.spark, self.root, tables, **listing)
 
-def _changed_keys(before: dict, after: dict) -> set[str]:
-    return {name for name in before.keys() | after.keys() if before.get(name) != after.get(name)}
+    def _listing(self, number: int) -> str:
+        return f"{self.root}/listings/{number:012d}.json"
 
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """For reading: a warehouse as it stands, or a plain folder with a ``<name>.parquet`` for each table."""
     files = Files(spark, str(location))
     root = files.absolute(str(location))
-    if files.exists(f"{root}/manifests"):
+    if files.exists(f"{root}/listings"):
         return Warehouse(spark, root).snapshot()
     tables = {name: StoredTable(columns, [f"{root}/{name}.parquet"]) for name, columns in COLUMNS.items()}
-    return Snapshot(spark, tables, epochs={})
+    return Snapshot(spark, root, tables)

@@ -2,19 +2,22 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import named, struct_of
+from loanloom.operators.joins import lookup, measured, pair_up
 from loanloom.plans.incremental import VERSION_ORDER
 from loanloom.plans.landing import FILE_VERDICTS, accepted_rows, judge_files
 from loanloom.plans.staging import BatchTables, stage_new_batches
 from loanloom.schema.fields import FIELD_NAMES, fields_between
-from loanloom.schema.tables import RAW
-from loanloom.sources.csv_files import parse_lines, read_lines
-from loanloom.sources.tables import Tables, literal_table
+from loanloom.schema.tables import COLUMNS, RAW
+from loanloom.sources.csv_files import DELIVERY_PART, delivered_files, is_hidden, read_deliveries
+from loanloom.sources.files import Files
+from loanloom.sources.tables import StoredTable, Tables, literal_table
+from loanloom.sources.updates import fold_rows
 from loanloom.sources.warehouse import Transaction, Warehouse
-from loanloom.streaming.sink import read_inbox, start_stream
+from loanloom.streaming.sink import start_stream, watch_inbox
 
 CURRENT_APPLICATIONS = "current_applications"
 INCREMENT_COUNTS = "increment_counts"
@@ -27,12 +30,35 @@ def start_csv_ingest(warehouse: Warehouse, inbox: str, every: str | None = None)
     A delivery must appear whole, by being renamed into the inbox. Ids are left for staging to judge.
     """
 
-    def land(transaction: Transaction, lines: DataFrame) -> None:
-        records = parse_lines(lines)
+    def land(transaction: Transaction, arrivals: DataFrame) -> None:
+        records = read_deliveries(warehouse.spark, inbox, _due_files(transaction, inbox, arrivals))
         verdicts = transaction.append(FILE_VERDICTS, judge_files(records, check_ids=False))
         transaction.append(RAW, accepted_rows(records, verdicts, batch_id=str(uuid4())))
 
-    return start_stream("csv_ingest", read_lines(warehouse.spark.readStream, inbox), warehouse, land, every)
+    return start_stream("csv_ingest", watch_inbox(warehouse.spark, inbox), warehouse, land, every)
+
+
+def _due_files(transaction: Transaction, inbox: str, arrivals: DataFrame) -> list[str]:
+    """The files that a micro-batch judges. A delivery in parts is taken whole by the one that gets its name.
+
+    Spark never reports empty and hidden files, so those that have no verdict yet are added.
+    """
+    root = Files(transaction.spark, inbox).absolute(inbox)
+    arrived = {row.path for row in arrivals.collect()}
+    opened = {part[1] for part in map(DELIVERY_PART.match, arrived) if part and part[2] == "name"}
+    due, unreported = [], []
+    for name, size in delivered_files(transaction.spark, root).items():
+        if part := DELIVERY_PART.match(f"{root}/{name}"):
+            due += [name] * (part[1] in opened)
+        elif size == 0 or is_hidden(name):
+            unreported.append(name)
+        elif f"{root}/{name}" in arrived:
+            due.append(name)
+    if unreported and FILE_VERDICTS in transaction:
+        files = literal_table(transaction.spark, {"source_file": "string"}, [{"source_file": n} for n in unreported])
+        unjudged = pair_up(files, transaction[FILE_VERDICTS].select("source_file"), ["source_file"], "left_anti")
+        unreported = [row.source_file for row in unjudged.collect()]
+    return due + unreported
 
 
 def describe_landed_files(tables: Tables) -> DataFrame:
@@ -53,23 +79,35 @@ def describe_landed_files(tables: Tables) -> DataFrame:
 
 
 def start_application_ingest(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Validate whole raw batches as they appear, and keep the latest valid version of each application."""
+    """Validate whole raw batches as they appear, and keep the latest valid version of each application.
+
+    A batch is one file, or lies in one folder that is renamed into the inbox.
+    """
 
-    def ingest(transaction: Transaction, raw: DataFrame) -> None:
-        valid, counts = stage_new_batches(transaction, raw, STREAMED_BATCHES)
+    def ingest(transaction: Transaction, arrivals: DataFrame) -> None:
+        valid, counts = stage_new_batches(transaction, _whole_batches(warehouse.spark, inbox, arrivals), STREAMED_BATCHES)
         _upsert_current(transaction, valid)
-        row = {"increment": transaction.epochs[CURRENT_APPLICATIONS], **counts}
+        row = {"increment": transaction.epochs[CURRENT_APPLICATIONS]["epoch"], **counts}
         transaction.append(INCREMENT_COUNTS, literal_table(transaction.spark, dict.fromkeys(row, "bigint"), [row]))
 
-    return start_stream(CURRENT_APPLICATIONS, read_inbox(warehouse.spark, inbox, RAW), warehouse, ingest, every)
+    return start_stream(CURRENT_APPLICATIONS, watch_inbox(warehouse.spark, inbox), warehouse, ingest, every)
+
+
+def _whole_batches(spark: SparkSession, inbox: str, arrivals: DataFrame) -> DataFrame:
+    """The batches in the arrived files, with the rest of each from its folder if the micro-batch ends within that."""
+    root, files = Files(spark, inbox).absolute(inbox), [row.path for row in arrivals.collect()]
+    places = {file if (folder := file.rpartition("/")[0]) == root else folder for file in files}
+    batches = measured(StoredTable(COLUMNS[RAW], files).read(spark).select("batch_id").distinct())
+    rows = StoredTable(COLUMNS[RAW], sorted(places)).read(spark)
+    return lookup(rows, batches, ["batch_id"], "left_semi", nulls_match=True)
 
 
 def _upsert_current(transaction: Transaction, valid: DataFrame) -> None:
     values = (*fields_between("customer_id", "fraud_confirmed"), "batch_id", "raw_ingested_at")
-    versions = valid.selectExpr("application_id", *values, "1L AS versions")
-    if CURRENT_APPLICATIONS in transaction:
-        touched = valid.select("application_id").distinct()
-        versions = versions.union(transaction[CURRENT_APPLICATIONS].join(touched, "application_id", "left_semi"))
     merged = {"winner": f"max_by({struct_of(values)}, {struct_of(VERSION_ORDER)})", "versions": "sum(versions)"}
-    current = versions.groupBy("application_id").agg(*named(merged)).select("application_id", "winner.*", "versions")
-    transaction.upsert(CURRENT_APPLICATIONS, current, ["application_id"])
+
+    def combine(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("application_id").agg(*named(merged)).select("application_id", "winner.*", "versions")
+
+    arrived = valid.selectExpr("application_id", *values, "1L AS versions")
+    fold_rows(transaction, CURRENT_APPLICATIONS, arrived, "application_id", combine)

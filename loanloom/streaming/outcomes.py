@@ -5,11 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import named, struct_of
 from loanloom.operators.counters import stacked
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup, near_keys
 from loanloom.plans.outcomes import EVENT_ORDER, IS_USABLE_EVENT
 from loanloom.schema.fields import OUTCOMES
 from loanloom.schema.tables import OUTCOME_EVENTS, STAGING
+from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import Tables
+from loanloom.sources.updates import fold_rows
 from loanloom.sources.warehouse import Transaction, Warehouse
 from loanloom.streaming.sink import read_inbox, start_stream
 
@@ -29,15 +31,19 @@ def _log_new_events(transaction: Transaction, table: str, events: DataFrame) ->
     """Append and return the events that ``table`` doesn't hold yet, each once."""
     events = events.select("event_id", "application_id", "outcome_type", "outcome_value", "reported_at").distinct()
     if table in transaction:
-        # The log is narrowed to this micro-batch's ids first, so that it is scanned but not shuffled.
-        redelivered = transaction[table].select("event_id").join(events, "event_id", "left_semi")
-        events = events.join(redelivered, "event_id", "left_anti")
+        events = materialize(events)
+        logged = near_keys(transaction[table].select("event_id"), events, ["event_id"])
+        events = events.join(logged, "event_id", "left_anti")
     return transaction.append(table, events)
 
 
 def start_current_outcomes(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Keep each application's latest finding of both types, and set unusable events aside."""
 
+    def combine(states: DataFrame) -> DataFrame:
+        merged = {**{name: f"max({name})" for name in OUTCOMES}, "event_count": "sum(event_count)"}
+        return states.groupBy("application_id").agg(*named(merged))
+
     def update(transaction: Transaction, events: DataFrame) -> None:
         transaction.append(UNUSABLE_EVENTS, events.where(f"NOT ({IS_USABLE_EVENT})"))
         fresh = _log_new_events(transaction, USABLE_EVENTS, events.where(IS_USABLE_EVENT))
@@ -47,11 +53,7 @@ def start_current_outcomes(warehouse: Warehouse, inbox: str, every: str | None =
             *(f"IF(outcome_type = '{name}', {finding}, NULL) AS {name}" for name in OUTCOMES),
             "1L AS event_count",
         )
-        if CURRENT_OUTCOMES in transaction:
-            touched = fresh.select("application_id").distinct()
-            states = states.union(transaction[CURRENT_OUTCOMES].join(touched, "application_id", "left_semi"))
-        merged = {**{name: f"max({name})" for name in OUTCOMES}, "event_count": "sum(event_count)"}
-        transaction.upsert(CURRENT_OUTCOMES, states.groupBy("application_id").agg(*named(merged)), ["application_id"])
+        fold_rows(transaction, CURRENT_OUTCOMES, states, "application_id", combine)
 
     return start_stream(CURRENT_OUTCOMES, read_inbox(warehouse.spark, inbox, OUTCOME_EVENTS), warehouse, update, every)
 
@@ -83,9 +85,9 @@ def start_early_loss_alerts(
         earlier_events = transaction[ADVERSE_EVENTS] if ADVERSE_EVENTS in transaction else None
         new_loans = transaction.append(WATCHED_LOANS, arrivals.where("event_id IS NULL").select(loans.columns))
         new_events = _log_new_events(transaction, ADVERSE_EVENTS, arrivals.where("event_id IS NOT NULL"))
-        alerts = _alerts(new_events, transaction[WATCHED_LOANS])
+        alerts = _alerts(new_events, near_keys(transaction[WATCHED_LOANS], new_events, ["application_id"]))
         if earlier_events is not None:
-            alerts = alerts.union(_alerts(earlier_events, new_loans))
+            alerts = alerts.union(_alerts(near_keys(earlier_events, new_loans, ["application_id"]), new_loans))
         transaction.append(ALERTS, alerts)
 
     return start_stream(ALERTS, stacked([loans, events]), warehouse, match, every)

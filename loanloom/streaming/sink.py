@@ -1,17 +1,36 @@
 """Reading an inbox as a stream, and applying each micro-batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from loanloom.errors import GateError
 from loanloom.schema.tables import COLUMNS, ddl
+from loanloom.sources.files import Files
+from loanloom.sources.updates import upsert_rows
 from loanloom.sources.warehouse import Transaction, Warehouse
 
+# A backlog is taken in micro-batches of about this size. A file is never cut.
+MAX_BYTES_SETTING, DEFAULT_MAX_BYTES = "spark.loanloom.stream.maxBytesPerTrigger", 16 * 2**30
+
+
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes the files anywhere below a folder in bounded steps."""
+    limit = spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES))
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that appear under ``inbox``, with the declared columns of ``table``."""
-    return spark.readStream.schema(ddl(COLUMNS[table])).parquet(inbox, recursiveFileLookup=True)
+    return inbox_reader(spark).schema(ddl(COLUMNS[table])).parquet(inbox)
+
+
+def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """Only the ``path`` of each file that appears, for a job that has to read some files together."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    return inbox_reader(spark).format("binaryFile").schema(listing).load(inbox).select("path")
 
 
 def start_stream(
@@ -24,29 +43,37 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``apply`` with each micro-batch, inside a transaction that also records the batch's number.
 
-    A batch that Spark delivers again after a restart is recognized by that number and changes nothing.
+    A batch that Spark delivers again after a restart is recognized by that number and changes nothing. Numbers
+    only mean something within one checkpoint, so a stream whose checkpoint was lost or reset raises.
     With an interval such as ``every="1 minute"`` the query keeps running; without one it takes what has
     arrived and stops. Progress is saved in the warehouse under ``name``.
     """
+    checkpoint = f"{warehouse.root}/streams/{name}"
 
     def commit_once(batch: DataFrame, epoch: int) -> None:
-        if epoch <= warehouse.snapshot().epochs.get(name, -1):
+        query_id = json.loads(Files(warehouse.spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+        done = warehouse.snapshot().epochs.get(name, {"query_id": query_id, "epoch": -1})
+        if done["query_id"] != query_id:
+            raise GateError(f"{checkpoint} is not the checkpoint that the tables of {name} were written with")
+        if epoch <= done["epoch"]:
             # Spark's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.transaction() as transaction:
-            transaction.epochs[name] = epoch
+            transaction.epochs[name] = {"query_id": query_id, "epoch": epoch}
             apply(transaction, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/streams/{name}")
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def start_upserting(
     table: str, aggregate: DataFrame, key: Sequence[str], warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, writing only the groups that each micro-batch moves."""
-    return start_stream(
-        table, aggregate, warehouse, lambda transaction, moved: transaction.upsert(table, moved, key), every, "update"
-    )
+    """Keep ``table`` equal to a streaming aggregate, from the groups that each micro-batch moves."""
+
+    def store(transaction: Transaction, moved: DataFrame) -> None:
+        upsert_rows(transaction, table, moved, key)
+
+    return start_stream(table, aggregate, warehouse, store, every, "update")

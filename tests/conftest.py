@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loanloom.session import build_session
 from loanloom.sources.warehouse import Warehouse
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,12 +53,12 @@ def configure(spark):
     previous = {}
 
     def change(name: str, value: object) -> None:
-        previous.setdefault(name, spark.conf.get(name))
+        previous.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -63,3 +66,17 @@ def as_if_large(configure):
     """Make small tables take the plans of large ones: no broadcasts, and no merging of partitions."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """The physical plan of every table that is written during the test, with paths and columns in full."""
+    configure("spark.sql.maxMetadataStringLength", 100_000)
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

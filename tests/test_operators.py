@@ -13,7 +13,8 @@ from loanloom.operators.frequent import frequent_values
 from loanloom.operators.joins import keep_known, lookup
 from loanloom.operators.keys import consecutive_runs, number_pinned, number_rows, pin_positions
 from loanloom.operators.totals import running_totals
-from loanloom.operators.versions import latest_per_key, previous_times, upsert
+from loanloom.operators.versions import latest_per_key, previous_times
+from loanloom.sources.updates import upsert_rows
 from tests.samples import frame, values
 
 
@@ -117,11 +118,14 @@ def test_latest_row_is_taken_whole_with_null_lowest(spark):
     assert values(latest_per_key(table, ["k"], ["a", "b"])) == [(None, None, None, "only"), (1, 1, 0, None)]
 
 
-def test_upsert_matches_null_keys(spark):
+def test_upsert_matches_null_keys(spark, warehouse):
     columns = {"k": "int", "v": "string"}
     target = frame(spark, columns, [{"k": None, "v": "old"}, {"k": 1, "v": "kept"}])
     source = frame(spark, columns, [{"k": None, "v": "new"}, {"k": 2, "v": "added"}])
-    assert values(upsert(target, source, ["k"])) == [(None, "new"), (1, "kept"), (2, "added")]
+    with warehouse.transaction() as transaction:
+        for rows in (target, source):
+            upsert_rows(transaction, "t", rows, ["k"])
+    assert values(warehouse["t"]) == [(None, "new"), (1, "kept"), (2, "added")]
 
 
 def test_previous_times_link_within_and_across_minutes(spark):

@@ -109,3 +109,10 @@ def test_log_compares_with_the_previous_delivery_only(spark, warehouse, as_if_la
         ("2025-01-03", "changed"),
         ("b1", "no_id"),
     ]
+
+
+def test_log_refuses_the_second_piece_of_a_batch(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        raw_log.append_batches(transaction, frame(spark, RAW, [application("A1")]))
+        with pytest.raises(GateError, match="batch b1"):
+            raw_log.append_batches(transaction, frame(spark, RAW, [application("A1"), application("A2")]))

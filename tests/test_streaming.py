@@ -10,6 +10,7 @@ from loanloom.schema.tables import OUTCOME_EVENTS, RAW, STAGING
 from loanloom.sources.files import Files
 from loanloom.sources.warehouse import open_tables
 from loanloom.streaming import ingest, jobs, monitors, outcomes
+from loanloom.streaming.sink import MAX_BYTES_SETTING
 from tests.samples import application, csv_record, event, frame, values, write_csv
 
 
@@ -59,6 +60,27 @@ def test_files_land_once_across_a_crash(warehouse, inbox, crash_at_commit, commi
     assert landed == [("a.csv", True, 2), ("b.csv", False, 0)]
 
 
+def test_a_backlog_is_taken_in_steps_that_keep_files_and_batches_whole(spark, warehouse, inbox, configure):
+    configure(MAX_BYTES_SETTING, 1)
+    for name in ("a [1].csv", "b.csv", "_late.csv"):
+        write_csv(Path(inbox("csv"), name), [csv_record("A1")])
+    ingest.start_csv_ingest(warehouse, inbox("csv")).awaitTermination()
+    assert values(warehouse["file_verdicts"], "verdict") == ["accepted", "accepted", "hidden_name"]
+    assert len(set(values(warehouse[RAW], "batch_id"))) == 2
+
+    for _ in range(2):
+        frame(spark, RAW, [application("A1")]).write.mode("append").parquet(f"{inbox(RAW)}/b1")
+    ingest.start_application_ingest(warehouse, inbox(RAW)).awaitTermination()
+    assert values(warehouse[ingest.INCREMENT_COUNTS]) == [(0, 2, 0, 2), (1, 0, 0, 0)]
+
+
+def test_a_stream_with_another_checkpoint_raises_instead_of_skipping_rows(warehouse, deliver):
+    with warehouse.transaction() as transaction:
+        transaction.epochs[monitors.DAILY_KPIS] = {"query_id": "of a lost checkpoint", "epoch": 5}
+    with pytest.raises(StreamingQueryException, match="is not the checkpoint"):
+        monitors.start_daily_kpis(warehouse, deliver(STAGING, application("A1"))).awaitTermination()
+
+
 def test_aggregate_state_survives_a_crash_and_takes_very_late_rows(warehouse, deliver, crash_at_commit):
     folder = deliver(STAGING, application("A1", application_date="2020-01-01"), application("A2"))
     crash_at_commit(lambda: monitors.start_daily_kpis(warehouse, folder), committed=True)

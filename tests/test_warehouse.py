@@ -7,8 +7,8 @@ import pytest
 from loanloom.errors import ConcurrentWriteError
 from loanloom.schema.star import FACT
 from loanloom.session import concurrently
-from loanloom.sources import warehouse as warehouse_module
-from loanloom.sources.scratch import materialize, temporary_tables
+from loanloom.sources.scratch import materialize, stored_result, temporary_tables
+from loanloom.sources.updates import fold_rows, upsert_rows
 from loanloom.sources.warehouse import Warehouse, open_tables
 from tests.samples import values
 
@@ -36,7 +36,7 @@ def test_a_reader_keeps_the_state_it_started_with(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace("t", rows(spark, 0, 1, "new"))
     assert values(reader["t"], "tag") == ["old"] and values(warehouse["t"], "tag") == ["new"]
-    assert warehouse.unused_folders() == reader.tables["t"].folders
+    assert warehouse.unused_folders() == reader.tables["t"].paths
 
 
 def test_second_writer_of_a_table_is_refused(spark, warehouse):
@@ -57,15 +57,28 @@ def test_writers_of_different_tables_all_commit(spark, warehouse):
     assert warehouse.snapshot().tables.keys() == warehouse.snapshot().epochs.keys() == set("abcd")
 
 
-def test_later_upserts_win_and_are_folded_in_eventually(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 3)
+def test_later_upserts_win_and_a_small_table_stays_one_folder(spark, warehouse):
     steps = [(0, 4, "a", "aaaa"), (1, 3, "b", "abba"), (2, 5, "c", "abccc"), (0, 1, "d", "dbccc")]
     for start, end, tag, tags in steps:
         with warehouse.transaction() as transaction:
-            written = transaction.upsert("t", rows(spark, start, end, tag).selectExpr("*", "1 AS why"), ["id"], ["why"])
+            written = upsert_rows(transaction, "t", rows(spark, start, end, tag).selectExpr("*", "1 AS why"), ["id"], ["why"])
         assert written.count() == end - start
         assert values(warehouse["t"]) == list(enumerate(tags))
-    assert warehouse.snapshot().tables["t"].is_compact
+    assert len(warehouse.snapshot().tables["t"].paths) == 1
+
+
+def test_a_few_keys_rewrite_only_the_files_that_hold_them(spark, warehouse, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 5000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    files = []
+    for ids in (spark.range(8000), spark.range(3, 8000, 7990)):
+        with warehouse.transaction() as transaction:
+            counted = ids.selectExpr("id", "1L AS n")
+            fold_rows(transaction, "state", counted, "id", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+        files.append(set(warehouse["state"].inputFiles()))
+    assert (len(files[0]), len(files[0] & files[1])) == (8, 6)
+    assert warehouse["state"].count() == 8000 and values(warehouse["state"].where("n = 2"), "id") == [3, 7993]
+    assert warehouse.unused_folders() == []
 
 
 def test_rows_with_other_columns_are_refused(spark, warehouse):
@@ -91,4 +104,5 @@ def test_only_the_tables_of_a_temporary_block_are_removed(spark):
     with temporary_tables(spark):
         removed = [file_of(table) for table in concurrently(spark, materialize, [spark.range(3)] * 2)]
         assert all(path.exists() for path in removed)
-    assert kept.exists() and not any(path.exists() for path in removed)
+    result = stored_result(spark, lambda: removed.append(file_of(step := materialize(spark.range(3)))) or step)
+    assert kept.exists() and result.count() == 3 and not any(path.exists() for path in removed)
