@@ -1,5 +1,9 @@
--- The rows without a batch id are judged as in a full refresh, and all others within their batch.
-WITH judged AS (SELECT *, if(batch_id IS NULL, reason, batch_reason) IS NULL AS is_valid FROM {{judged_rows}}),
+-- Every row is judged within its batch. Those without a batch id must also have both outcomes, as in a full refresh.
+WITH judged AS (
+    SELECT *, batch_reason IS NULL AND (batch_id IS NOT NULL OR default_90d IS NOT NULL AND fraud_confirmed IS NOT NULL)
+              AS is_valid
+    FROM {{judged_rows}}
+),
 winners AS (
     SELECT * FROM judged
     WHERE is_valid
