@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(_edges(links.select("a", "b", F.lit(True).alias("moved"))))
     while not edges.where("moved").isEmpty():
         parents = materialize(edges.groupBy("high").agg(F.min("low")).toDF("node", "parent"))
-        ends = edges.join(parents.toDF("high", "above_high"), "high").join(parents.toDF("low", "above_low"), "low", "left")
+        ends = edges.join(parents.toDF("high", "above_high"), "high")
+        ends = ends.join(parents.toDF("low", "above_low"), "low", "left")
         a = F.when(F.col("low") == F.col("above_high"), F.col("high")).otherwise(F.col("above_high"))
         b = F.coalesce("above_low", "low")
         moved = (a != F.col("high")) | (b != F.col("low"))

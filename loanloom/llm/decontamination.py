@@ -95,7 +95,8 @@ class _BenchmarkMatcher:
         item_numbers, sizes = ids.indices.fill_null(-1).to_numpy(), np.diff(words.offsets)
         for length in np.unique(np.minimum(sizes[sizes > 0], window)):
             n_windows = np.where(np.minimum(sizes, window) == length, sizes - length + 1, 0)
-            windows = np.lib.stride_tricks.sliding_window_view(words.codes, length)[ranges(words.offsets[:-1], n_windows)]
+            starts = ranges(words.offsets[:-1], n_windows)
+            windows = np.lib.stride_tricks.sliding_window_view(words.codes, length)[starts]
             patterns, pattern = np.unique(windows, axis=0, return_inverse=True)
             item = np.repeat(item_numbers, n_windows)
             pattern, item, _ = count_pairs(pattern[item >= 0], item[item >= 0])

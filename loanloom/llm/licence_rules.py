@@ -30,7 +30,7 @@ CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_de
 _QUOTED_SENTENCES = (
     Sentence("copyright", r"copyright (?:c )?\d{4}", ("copyright",)),
     Sentence("rights_reserved", "all rights reserved", ("reserved",)),
-    Sentence("mit_grant", "permission is hereby granted free of charge to any person obtaining a copy", ("permission",)),
+    Sentence("mit_grant", "permission is hereby granted free of charge to any person obtaining", ("permission",)),
     Sentence("mit_condition", "above copyright notice and this permission notice shall be included", ("permission",)),
     Sentence("mit_warranty", "software is provided as is without warranty of any kind", ("warrant",)),
     Sentence(
@@ -45,7 +45,7 @@ _QUOTED_SENTENCES = (
     Sentence("bsd_binary", "redistributions in binary form must reproduce the above copyright", ("redistribut",)),
     Sentence("bsd_advertising", "all advertising materials mentioning features or use of", ("advertising",)),
     Sentence("bsd_endorsement", "be used to endorse or promote products derived from this software", ("endorse",)),
-    Sentence("bsd_warranty", "is provided by .{1,100}? as is and any express(?:ed)? or implied warranties", ("warrant",)),
+    Sentence("bsd_warranty", "provided by .{1,100}? as is and any express(?:ed)? or implied warranties", ("warrant",)),
     Sentence("unlicense", "free and unencumbered software released into the public domain", ("unencumbered",)),
 )
 

@@ -133,7 +133,12 @@ class QualityModel:
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, n_features: int = 512, bandwidth: float = 6.0, ridge: float = 0.03, seed: int = 1
+    docs: DataFrame,
+    labels: DataFrame,
+    n_features: int = 512,
+    bandwidth: float = 6.0,
+    ridge: float = 0.03,
+    seed: int = 1,
 ) -> QualityModel:
     """Fit to the ``label`` (0 or 1) that ``labels`` gives a ``doc_id``. ``bandwidth`` is in standard deviations.
 
@@ -184,7 +189,9 @@ def _fit_ridge(rows: DataFrame, n_features: int, bandwidth: float, ridge: float,
     return QualityModel(features, mean_label, weights)
 
 
-def _normal_equations(features: FourierFeatures, mean_label: float, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _normal_equations(
+    features: FourierFeatures, mean_label: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
     """One partition's inner products among the features and the centred label, as an upper triangle."""
     products = np.zeros((features.count + 1, features.count + 1))
     for batch in batches:
@@ -199,8 +206,9 @@ def _calibrate(model: QualityModel, rows: DataFrame) -> QualityModel:
         return pa.array(model.ridge_scores(_to_matrix(statistics)).clip(-1, 2))
 
     scored = rows.select(F.arrow_udf(ridge_scores, "double")("statistics").alias("score"), "label")
-    steps = scored.groupBy(F.floor(F.col("score") / _CALIBRATION_STEP)).agg(F.sum("score"), F.sum("label"), F.count("*"))
-    points = isotonic_fit([step[1:] for step in sorted(steps.collect())])
+    step = F.floor(F.col("score") / _CALIBRATION_STEP)
+    steps = scored.groupBy(step).agg(F.sum("score"), F.sum("label"), F.count("*"))
+    points = isotonic_fit([sums[1:] for sums in sorted(steps.collect())])
     if len(points) < 2:
         return model
     knots, probabilities = zip(*points)

@@ -75,8 +75,8 @@ def train_toxicity_model(
         if not len(features):
             return ToxicityModel(features, np.zeros(0), float(np.log((toxic_mass + 0.5) / (mass - toxic_mass + 1.5))))
 
-        swapper = IdentitySwapper(identity_classes)
-        examples = materialize(map_texts(sample, partial(_examples, features, swapper, counterfactual_weight), _EXAMPLE))
+        with_pairs = partial(_examples, features, IdentitySwapper(identity_classes), counterfactual_weight)
+        examples = materialize(map_texts(sample, with_pairs, _EXAMPLE))
         # Spark minimises the mean loss over all rows, pairs included, so the penalty is scaled to match.
         penalty = shrinkage * mass / size / examples.agg(F.sum("weight")).first()[0]
         regression = LogisticRegression(
@@ -165,7 +165,9 @@ def _telling_features(sample: DataFrame, size: int, toxic: int, limit: int) -> p
     return telling.orderBy(F.desc(association), "feature").limit(limit).toArrow()["feature"].combine_chunks()
 
 
-def _examples(features: pa.Array, swapper: IdentitySwapper, counterfactual_weight: float, batch: pa.RecordBatch) -> list:
+def _examples(
+    features: pa.Array, swapper: IdentitySwapper, counterfactual_weight: float, batch: pa.RecordBatch
+) -> list:
     """A row for each document, and two for each counterfactual pair.
 
     A pair's rows hold the difference of its features, once with either label. For a difference ``d`` in log odds

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\n", "x", "!?", "😀 ǅ İ ß é́", "\x00a\x00", "word " * 30_000, "a" * 20_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "!?", "😀 ǅ İ ß\u00a0é\u0301", "\x00a\x00", "word " * 30_000, "a" * 20_000]
 
 # Names that the operators use for columns of their own.
 CLASHING = ("score", "row", "spans", "block", "candidates", "hits", "label", "count", "size", "digest", "shard", "a.b")

@@ -39,7 +39,8 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 def test_summed_normal_equations_give_the_ridge_fit_of_all_rows(spark):
     statistics = np.random.default_rng(1).normal(size=(300, len(STATISTICS)))
     labels = (statistics[:, 0] * statistics[:, 1] > 0).astype(float)
-    rows = spark.createDataFrame(list(zip(statistics.tolist(), labels.tolist())), "statistics array<double>, label double")
+    schema = "statistics array<double>, label double"
+    rows = spark.createDataFrame(list(zip(statistics.tolist(), labels.tolist())), schema)
     model = _fit_ridge(rows.repartition(5), 64, 3.0, 0.1, 1)
     design = model.features.of(statistics)
     expected = np.linalg.solve(design.T @ design + 0.1 * np.eye(64), design.T @ (labels - labels.mean()))
@@ -91,7 +92,9 @@ def test_counterfactuals_remove_false_alarms_on_group_mentions_and_keep_abuse_fo
 @pytest.mark.parametrize(
     "job, column, folds, fold", [(jobs.quality_scores, "quality", 3, 1), (jobs.toxicity_scores, "toxic", 5, 0)]
 )
-def test_job_is_accurate_on_held_out_documents_and_ignores_their_labels(spark, data_dir, tmp_path, job, column, folds, fold):
+def test_job_is_accurate_on_held_out_documents_and_ignores_their_labels(
+    spark, data_dir, tmp_path, job, column, folds, fold
+):
     labels = pq.read_table(data_dir / "sf0.1" / "labels.parquet").to_pandas().set_index("doc_id")
     rows = by_id(job(spark, str(data_dir / "sf0.1")))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
@@ -103,4 +106,5 @@ def test_job_is_accurate_on_held_out_documents_and_ignores_their_labels(spark, d
     labels.loc[[row.doc_id for row in tested], column] ^= 1
     labels.reset_index().to_parquet(tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(data_dir / "sf0.1" / "documents.parquet")
-    assert [row.score for row in by_id(job(spark, str(tmp_path)))] == pytest.approx([row.score for row in rows], abs=1e-4)
+    again = by_id(job(spark, str(tmp_path)))
+    assert [row.score for row in again] == pytest.approx([row.score for row in rows], abs=1e-4)

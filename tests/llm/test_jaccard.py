@@ -64,14 +64,15 @@ def test_a_large_family_is_joined_without_listing_its_pairs(spark, monkeypatch):
     rng, verified, verify = random.Random(3), [], jaccard._verified
     words = zipf_words(rng, 120)
     texts = [" ".join([*words[: n % 120], f"own{n}", *words[n % 120 + 1 :]]) for n in range(2000)]
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verified", lambda *given: verified.append(given[0].count()) or verify(*given))
     assert {row.component_id for row in duplicate_components(frame(spark, texts + texts[:1] * 1000)).collect()} == {0}
     assert sum(verified) < 10 * len(texts)
 
 
 def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     long = " ".join(map(str, range(200)))
-    docs = frame(spark, [long, long, long + " more", "z " + long[::-1], "b", None, None, "c"], [3, 3, 9, 4, 4, 5, 6, None])
+    texts = [long, long, long + " more", "z " + long[::-1], "b", None, None, "c"]
+    docs = frame(spark, texts, [3, 3, 9, 4, 4, 5, 6, None])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert [row[:2] for row in by_id(kept)] == [(3, long), (4, "b"), (5, None), (6, None)]

@@ -26,7 +26,7 @@ def train(spark, rows):
 def test_known_words_unseen_words_and_odd_rows(spark):
     model = train(spark, TRAINING)
     cases = {"The children": "en", "throwing": "en", "Dichtung": "de", "песня": "ru", "die " * 50_000: "de"}
-    cases |= {"ing" * 20_000: "en", None: "und", "": "und", "12 + 3 😀": "und", "́": "und"}
+    cases |= {"ing" * 20_000: "en", None: "und", "": "und", "12 + 3 😀": "und", "\u0301": "und"}
     rows = by_id(identify_languages(frame(spark, list(cases)), model))
     assert model.languages == ["de", "en", "ru"]
     assert [row.lang_pred for row in rows] == list(cases.values())
@@ -51,7 +51,8 @@ def test_nothing_to_learn_from(spark):
 
 def test_the_sample_is_bounded_and_takes_rare_labels_whole(spark):
     labels = [0] * 3000 + [1] * 5 + [None]
-    rows = labelled_sample(frame(spark, [f"text {n}" for n in range(len(labels))]), labelled(spark, labels), 100).collect()
+    docs = frame(spark, [f"text {n}" for n in range(len(labels))])
+    rows = labelled_sample(docs, labelled(spark, labels), 100).collect()
     assert len(rows) == 100 and sum(row.label for row in rows) == 5
     assert round(sum(row.weight for row in rows)) == 3005
 

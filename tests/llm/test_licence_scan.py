@@ -32,9 +32,13 @@ CASES = [
     (MIT, ["MIT"], "permissive"),
     (GPL.format("", 2), ["GPL-2.0-or-later"], "copyleft"),
     (GPL.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak_copyleft"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("This form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-only", ["AGPL-3.0-only"], "copyleft"),
-    ("menu | home |\nReleased under the MIT Licence\nLicensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"], "non_commercial"),
+    (
+        "menu | home |\nReleased under the MIT Licence\nLicensed under CC BY-NC 4.0.",
+        ["MIT", "CC-BY-NC-4.0"],
+        "non_commercial",
+    ),
     ("Some prose. " * 20_000 + "Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("We compared the MIT License with the GPL.", [], "unknown"),

@@ -15,11 +15,14 @@ def planted(spark, tmp_path):
     texts = [" ".join(zipf_words(rng, 120)) for _ in range(100)]
     item = " ".join(zipf_words(rng, 14))
     texts[:20] = [text + " idiot" for text in texts[:20]]
-    texts[90:97] = [texts[30], texts[31] + " more", texts[0].removesuffix(" idiot"), f"see {item}", None, "", "ab " * 40_000]
+    texts[90:94] = [texts[30], texts[31] + " more", texts[0].removesuffix(" idiot"), f"see {item}"]
+    texts[94:97] = [None, "", "ab " * 40_000]
     texts[97] += " password=madeup123 end"
-    docs = frame(spark, [*texts, texts[50], "no id"], [*range(100), 50, None]).selectExpr("*", "long(length(text)) n_chars")
+    docs = frame(spark, [*texts, texts[50], "no id"], [*range(100), 50, None])
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    labelled(spark, [1] * 15 + [None] * 5 + [0] * 60).toDF("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    labels = labelled(spark, [1] * 15 + [None] * 5 + [0] * 60).toDF("doc_id", "toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     return spark.read.parquet(str(tmp_path / "documents.parquet"))
 

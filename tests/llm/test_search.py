@@ -21,7 +21,7 @@ def all_scores(texts: list[str | None], queries: list[str | None]) -> list[dict[
     def score(query: Counter, terms: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * terms.total() / mean_length)
         return sum(
-            math.log(1 + (len(texts) - frequency[t] + 0.5) / (frequency[t] + 0.5)) * 2.2 * terms[t] / (terms[t] + damping)
+            math.log1p((len(texts) - frequency[t] + 0.5) / (frequency[t] + 0.5)) * 2.2 * terms[t] / (terms[t] + damping)
             for t in sorted(query.keys() & terms.keys())
         )
 

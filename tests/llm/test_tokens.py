@@ -15,9 +15,9 @@ from loanloom.llm.token_counts import PrefixCounter, count_prefixes, tokens_in_p
 from loanloom.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.helpers import ODD_TEXTS, by_id, frame
 
-PARTS = [*" " * 6, *"\n\n\t\r'''.,!<|>-=aaesrvltdmX09", " ", " ", "　", "\x85", "\x1c", "\x00", "é", "ß"]
-PARTS += ["́", "İ", "Σ", "ΑΣ", "の", "漢", "😀", "\U00010940", "½", "the", "ing", "<|endoftext|>", "<|startoftext|>"]
-PARTS += ["'re", "'ll", "</w>", "aaaa", "...."]
+PARTS = [*" " * 6, *"\n\n\t\r'''.,!<|>-=aaesrvltdmX09", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+PARTS += ["\u0301", "İ", "Σ", "ΑΣ", "の", "漢", "😀", "\U00010940", "½", "the", "ing", "\x00", "é", "ß"]
+PARTS += ["'re", "'ll", "</w>", "aaaa", "....", "<|endoftext|>", "<|startoftext|>"]
 
 
 def awkward_texts(count: int, length: int) -> list[str]:
