@@ -19,7 +19,8 @@ def profile_fields(staged: DataFrame) -> DataFrame:
     totals over narrow ranges of values, so no task sorts a whole field.
     """
     cells = ", ".join(
-        f"'{field.name}', string({field.name}), double({field.name if field.is_numeric else 'NULL'})" for field in FIELDS
+        f"'{field.name}', string({field.name}), double({field.name if field.is_numeric else 'NULL'})"
+        for field in FIELDS
     )
     values = staged.selectExpr(f"stack({len(FIELDS)}, {cells}) AS (field_name, text, number)")
     counts = measured(values.groupBy("field_name", "text", "number").agg(*named({"n": "count(*)"})))
@@ -40,7 +41,7 @@ def profile_fields(staged: DataFrame) -> DataFrame:
         "mean": "max(all_total / all_reached)",
         "stddev": "sqrt(sum(n * pow(number - all_total / all_reached, 2)) / sum(n))",
     }
-    fields = literal_table(staged.sparkSession, {"field_name": "string"}, [{"field_name": name} for name in FIELD_NAMES])
+    fields = literal_table(staged.sparkSession, {"field_name": "string"}, [{"field_name": n} for n in FIELD_NAMES])
     return (
         fields.join(counts.groupBy("field_name").agg(*named(of_any)), "field_name", "left")
         .join(ranked.groupBy("field_name").agg(*named(of_numbers)), "field_name", "left")

@@ -86,7 +86,8 @@ def by_protected_group(staged: DataFrame) -> DataFrame:
 def protected_groups(rows: DataFrame, *measured_columns: str) -> GroupedData:
     """The rows grouped by ``attribute`` and ``group_value``, once each for gender, marital status and age."""
     aged = rows.withColumn("age_decade", F.expr("string(10 * floor(age / 10))"))
-    members = aged.unpivot(list(measured_columns), ["gender", "marital_status", "age_decade"], "attribute", "group_value")
+    attributes = ["gender", "marital_status", "age_decade"]
+    members = aged.unpivot(list(measured_columns), attributes, "attribute", "group_value")
     return members.groupBy("attribute", "group_value")
 
 

@@ -20,9 +20,12 @@ def monitor_models(decisions: DataFrame, staged: DataFrame, events: DataFrame, f
     Applications that are in the ``fact`` are left out, because the models may have learned from them.
     """
     unseen = pair_up(staged, fact.select("application_id").distinct(), ["application_id"], "left_anti")
-    outcomes = {DEFAULT: f"IF({TEACHES_DEFAULT}, default_90d, NULL)", FRAUD: f"IF({TEACHES_FRAUD}, fraud_confirmed, NULL)"}
+    outcomes = {
+        DEFAULT: f"IF({TEACHES_DEFAULT}, default_90d, NULL)",
+        FRAUD: f"IF({TEACHES_FRAUD}, fraud_confirmed, NULL)",
+    }
     per_model = ", ".join(
-        f"'{risk.name}', {risk.model_table}_version, {risk.probability}, {outcome}" for risk, outcome in outcomes.items()
+        f"'{risk.name}', {risk.model_table}_version, {risk.probability}, {outcomes[risk]}" for risk in outcomes
     )
     scores = with_findings(unseen, winning_events(events)).join(decisions, "application_id").selectExpr(
         "trunc(application_date, 'month') AS month_start",

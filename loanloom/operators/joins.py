@@ -91,7 +91,8 @@ def near_keys(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
     if is_small(table):
         return table
     key = F.col(on[0])
-    low, high, has_null = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.bool_or(key.isNull())).first()
+    extent = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.bool_or(key.isNull()))
+    low, high, has_null = extent.first()
     in_range = key.between(*(F.lit(bound).cast(table.schema[on[0]].dataType) for bound in (low, high)))
     return narrowed(table.where(in_range | key.isNull() if has_null else in_range), rows, on)
 

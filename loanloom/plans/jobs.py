@@ -357,7 +357,8 @@ def merge_snapshot_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame
     warehouse = Warehouse.in_scratch(spark).start_from(tables, *(dimension.table for dimension in snapshots))
     free = merges.next_keys(warehouse.snapshot())
     with warehouse.transaction() as merging:
-        concurrently(spark, lambda each: merges.merge_dimension(merging, each, tables[STAGING], free[each.key]), snapshots)
+        staged = tables[STAGING]
+        concurrently(spark, lambda each: merges.merge_dimension(merging, each, staged, free[each.key]), snapshots)
     return star.resolve_keys(tables[STAGING], warehouse, snapshots).selectExpr(
         "application_id",
         "credit_profile_key",
@@ -423,7 +424,8 @@ def batch_backout(spark: SparkSession, tables_dir: str, batches: DataFrame | Non
     incremental.load_batches(warehouse, tables[RAW])
     batches = tables[AUDIT].where("status = 'failed'") if batches is None else batches
     actions = incremental.withdraw_batches(warehouse, batches)
-    present = application_view(warehouse).join(warehouse[STAGING].select("application_id", "batch_id"), "application_id")
+    current_batches = warehouse[STAGING].select("application_id", "batch_id")
+    present = application_view(warehouse).join(current_batches, "application_id")
     return present.join(actions, "application_id", "full").selectExpr(
         "application_id", "nvl(backout_action, 'kept') AS backout_action", "withdrawn_batch_id", "batch_id",
         *_LOADED_VALUES,

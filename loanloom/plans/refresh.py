@@ -21,7 +21,8 @@ VIEW_RECONCILIATION = "view_reconciliation"
 def load_outcomes(warehouse: Warehouse, events: DataFrame, resume: bool = False) -> DataFrame:
     """Apply late findings to the fact, and to the daily mart if that is stored. Returns the changed fact rows."""
     conditions = {"raw_rows": "true", "valid_rows": IS_USABLE_EVENT, "rejected_rows": f"NOT ({IS_USABLE_EVENT})"}
-    with audited_run(warehouse, "outcomes", "incremental", resume=resume) as run, warehouse.transaction() as transaction:
+    audit = audited_run(warehouse, "outcomes", "incremental", resume=resume)
+    with audit as run, warehouse.transaction() as transaction:
         changes = apply_outcomes(transaction, events)
         if KPIS_DAILY.name in transaction:
             restate_daily_kpis(transaction, changes)

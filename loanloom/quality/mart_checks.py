@@ -151,7 +151,7 @@ def _additive_totals() -> dict[Mart, dict[str, tuple[str, str]]]:
 
 def _reconcile(applications: DataFrame, marts: Marts, totals: dict[Mart, dict[str, tuple[str, str]]]) -> DataFrame:
     def summary(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-        return rows.select(named({name: f"CAST(nvl({total}, 0) AS {MONEY_TOTAL})" for name, total in aggregates.items()}))
+        return rows.select(named({name: f"CAST(nvl({x}, 0) AS {MONEY_TOTAL})" for name, x in aggregates.items()}))
 
     direct = summary(applications, {name: pair[1] for own in totals.values() for name, pair in own.items()})
     summed = [

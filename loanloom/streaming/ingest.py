@@ -85,7 +85,8 @@ def start_application_ingest(warehouse: Warehouse, inbox: str, every: str | None
     """
 
     def ingest(transaction: Transaction, arrivals: DataFrame) -> None:
-        valid, counts = stage_new_batches(transaction, _whole_batches(warehouse.spark, inbox, arrivals), STREAMED_BATCHES)
+        raw = _whole_batches(warehouse.spark, inbox, arrivals)
+        valid, counts = stage_new_batches(transaction, raw, STREAMED_BATCHES)
         _upsert_current(transaction, valid)
         row = {"increment": transaction.epochs[CURRENT_APPLICATIONS]["epoch"], **counts}
         transaction.append(INCREMENT_COUNTS, literal_table(transaction.spark, dict.fromkeys(row, "bigint"), [row]))

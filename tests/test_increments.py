@@ -35,7 +35,8 @@ def test_names_that_were_published_once_show_every_later_load(spark, tmp_path, w
     outcomes = [("A1", 24, True, False), ("A2", 12, False, False), ("A4", 24, False, True)]
     assert values(wide, "application_id", "term_months", "default_90d", "fraud_confirmed") == outcomes
     assert values(training, "application_id", "term_months", "target_default_90d", "target_fraud_confirmed") == outcomes
-    assert [values(mart, "total_applications", "confirmed_fraud_cases") for mart in (daily, bands, fraud)] == [[(3, 1)]] * 3
+    for mart in (daily, bands, fraud):
+        assert values(mart, "total_applications", "confirmed_fraud_cases") == [(3, 1)]
     sizes = {
         "raw.credit_applications": 6,
         "staging.stg_credit_applications": 3,
@@ -48,7 +49,7 @@ def test_names_that_were_published_once_show_every_later_load(spark, tmp_path, w
     assert values(run_batch_gate(warehouse, strict=True), "superseded_rows", "fact_rows") == [(0, 2), (1, 1)]
 
     def damage(view: str, **columns: str) -> None:
-        changed = spark.table(view).selectExpr(f"* EXCEPT ({', '.join(columns)})", *(f"{x} {n}" for n, x in columns.items()))
+        changed = spark.table(view).drop(*columns).selectExpr("*", *(f"{x} AS {name}" for name, x in columns.items()))
         changed.write.parquet(folder := str(tmp_path / view))
         spark.sql(f"ALTER VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
@@ -56,7 +57,8 @@ def test_names_that_were_published_once_show_every_later_load(spark, tmp_path, w
     damage("live.vw_credit_application_360", approved_flag="0")
     assert quality_jobs.daily_rate_recomputation(spark, warehouse.root).first().mismatch
     assert quality_jobs.derived_field_checks(spark, warehouse.root).first().invalid_approved_flag == 3
-    assert values(quality_jobs.mart_reconciliation(spark, warehouse.root).where("difference != 0"), "difference") == [-2999]
+    totals = quality_jobs.mart_reconciliation(spark, warehouse.root)
+    assert values(totals.where("difference != 0"), "difference") == [-2999]
     assert main(["check", "--warehouse", warehouse.root, "--strict"]) == 1
     assert "total_approved_amount" in capsys.readouterr().err
 
@@ -94,5 +96,6 @@ def test_customers_follow_their_latest_current_application_through_loads_and_wit
 @pytest.mark.parametrize("job", [load_jobs.merge_fact, load_jobs.late_outcome_upsert])
 def test_the_stored_fact_is_read_whole_only_once_and_shuffled_once(spark, data_dir, as_if_large, written_plans, job):
     job(spark, str(data_dir / "sf0.001"))
-    whole_scans = [plan for plan in written_plans for _ in re.findall(rf"FileScan.*loan_purpose.*{FACT}\.parquet", plan)]
+    whole_scan = rf"FileScan.*loan_purpose.*{FACT}\.parquet"
+    whole_scans = [plan for plan in written_plans for _ in re.findall(whole_scan, plan)]
     assert len(whole_scans) == 1 and whole_scans[0].count("Join") == 1

@@ -41,7 +41,8 @@ def decided(spark, tables, staged) -> pd.DataFrame:
 
 def decision(application_id: str, verdict: str, probability: float) -> dict:
     probabilities = dict.fromkeys(("default_probability", "fraud_probability"), probability)
-    return {"application_id": application_id, "decision": verdict, **dict.fromkeys(oversight.VERSION_COLUMNS, "v"), **probabilities}
+    versions = dict.fromkeys(oversight.VERSION_COLUMNS, "v")
+    return {"application_id": application_id, "decision": verdict, **versions, **probabilities}
 
 
 @pytest.mark.parametrize("job, risk", [(jobs.default_model_scores, "default"), (jobs.fraud_model_scores, "fraud")])
@@ -78,7 +79,7 @@ def test_decisions_follow_the_rules_and_then_the_returned_probabilities(decided,
 
 def test_swap_sets_and_fairness_account_for_every_decision(spark, tables, decided):
     swaps = jobs.decision_swap_sets(spark, tables).toPandas()
-    assert swaps.groupby("new_decision")["total_applications"].sum().to_dict() == dict(decided["decision"].value_counts())
+    assert dict(swaps.groupby("new_decision")["total_applications"].sum()) == dict(decided["decision"].value_counts())
 
     groups = jobs.decision_fairness(spark, tables).toPandas()
     assert list(groups)[2:8] == ["applications", "approvals", "reviews", "rejections", "approval_rate", "impact_ratio"]
@@ -96,7 +97,8 @@ def test_monitoring_covers_every_unseen_application_for_both_models(spark, table
 
 
 def test_monitoring_worked_by_hand(spark):
-    loans = {"A": (0.1, {}), "B": (0.4, {}), "C": (0.4, {"default_90d": None}), "D": (0.9, {"approved": False}), "E": (1, {})}
+    loans = {"A": (0.1, {}), "B": (0.4, {}), "C": (0.4, {"default_90d": None}), "D": (0.9, {"approved": False})}
+    loans["E"] = (1, {})
     staged = frame(spark, STAGING, [application(name, **changes) for name, (_, changes) in loans.items()])
     decisions = frame(spark, DECISION_COLUMNS, [decision(name, "approve", risk) for name, (risk, _) in loans.items()])
     events = frame(spark, OUTCOME_EVENTS, [event(1, "C", False, "2025-02-01"), event(2, "C", True, "2025-03-01")])
@@ -120,7 +122,8 @@ def test_fairness_worked_by_hand(spark):
 
 
 def test_the_smallest_difference_in_probability_counts_in_the_auc(spark):
-    scores = frame(spark, {"p": "double", "bad": "boolean"}, [{"p": 0.2, "bad": False}, {"p": 0.2 + 1e-12, "bad": True}])
+    rows = [{"p": 0.2, "bad": False}, {"p": 0.2 + 1e-12, "bad": True}]
+    scores = frame(spark, {"p": "double", "bad": "boolean"}, rows)
     assert holdout_metrics(scores, "bad", {"model_a": "p"}).first().auc == 1
 
 
@@ -133,7 +136,8 @@ def test_baseline_jobs_give_a_row_for_each_weight_field_and_slice(spark, tables,
 
 
 def test_challenger_and_segment_jobs_cover_their_applications(spark, tables, staged):
-    compared = jobs.default_model_challenger(spark, tables).toPandas().merge(staged, on="application_id", validate="1:1")
+    compared = jobs.default_model_challenger(spark, tables).toPandas()
+    compared = compared.merge(staged, on="application_id", validate="1:1")
     assert len(compared) > 100 and (compared["application_date"] >= date(2025, 7, 1)).all()
     assert compared.filter(like="probability").stack().between(0, 1).sum() == 2 * len(compared)
 

@@ -61,7 +61,8 @@ def test_later_upserts_win_and_a_small_table_stays_one_folder(spark, warehouse):
     steps = [(0, 4, "a", "aaaa"), (1, 3, "b", "abba"), (2, 5, "c", "abccc"), (0, 1, "d", "dbccc")]
     for start, end, tag, tags in steps:
         with warehouse.transaction() as transaction:
-            written = upsert_rows(transaction, "t", rows(spark, start, end, tag).selectExpr("*", "1 AS why"), ["id"], ["why"])
+            noted = rows(spark, start, end, tag).selectExpr("*", "1 AS why")
+            written = upsert_rows(transaction, "t", noted, ["id"], ["why"])
         assert written.count() == end - start
         assert values(warehouse["t"]) == list(enumerate(tags))
     assert len(warehouse.snapshot().tables["t"].paths) == 1
