@@ -17,6 +17,7 @@ from loanloom.llm.arrays import (
     character_bounds,
     count_pairs,
     natural_words,
+    offsets_of,
     owners_of,
     positions_in,
     ranges,
@@ -32,26 +33,38 @@ UNDETERMINED = "und"
 _WORD = 0
 # The log frequency of a word or n-gram in a language that lacks it.
 _ABSENT = float(np.log(1e-7))
-_MAX_MODEL_CELLS = 2**24
+# The model is collected and sent to every task, so all its tables together have at most this many entries.
+_MAX_MODEL_ENTRIES = 4_000_000
+
+
+class FrequencyTable:
+    """The known words, or n-grams of one length, each with its log frequency in those languages that have it."""
+
+    def __init__(self, units: pa.Array, languages: np.ndarray, frequencies: np.ndarray):
+        encoded = units.dictionary_encode()
+        order = np.argsort(encoded.indices.to_numpy())
+        self.units, self._offsets = encoded.dictionary, offsets_of(np.bincount(encoded.indices))
+        self._languages = languages[order].astype(np.int16)
+        self._gains = np.maximum(np.log(frequencies[order]) - _ABSENT, 0).astype(np.float32)
+
+    def gains(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row for each language of each entry: which of the entries, the language, and its lead over absence."""
+        counts = self._offsets[entries + 1] - self._offsets[entries]
+        cells = ranges(self._offsets[entries], counts)
+        return np.repeat(np.arange(len(entries)), counts), self._languages[cells], self._gains[cells]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For words and for each n-gram length, the known strings and their log frequencies in each language."""
+    """The table of words, and that of the n-grams of each length."""
 
     languages: list[str]
-    tables: dict[int, tuple[pa.Array, np.ndarray]]
+    tables: dict[int, FrequencyTable]
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
         words = natural_words(texts, digits=False)
-        owners = owners_of(words.offsets)
-        evidence = self._back_off(words.vocabulary)
-        totals = np.zeros((max(len(self.languages), 1), len(texts)))
-        for language in range(len(self.languages)):
-            word_scores = np.zeros(len(words.vocabulary))
-            for length, word, entry, share in evidence:
-                word_scores += np.bincount(word, share * self.tables[length][1][language, entry], len(word_scores))
-            totals[language] = np.bincount(owners, word_scores[words.codes], len(texts))
+        owners, word_scores = owners_of(words.offsets), self._score_words(words.vocabulary)
+        totals = np.array([np.bincount(owners, scores[words.codes], len(texts)) for scores in word_scores])
 
         # Words aren't independent, so their evidence is taken to grow with the root of their number only.
         odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(np.diff(words.offsets), 1)))
@@ -60,17 +73,18 @@ class LanguageModel:
         columns = [pc.if_else(decided, best, UNDETERMINED), pc.if_else(decided, 1 / odds.sum(axis=0), 0.0)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-    def _back_off(self, words: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per table: which words it scores, by which entries, and each entry's share of its word."""
-        evidence, open_words = [], np.arange(len(words))
+    def _score_words(self, words: pa.Array) -> np.ndarray:
+        """Each language's score for each word: the mean over its units in the first table that knows any."""
+        scores, open_words = np.zeros((max(len(self.languages), 1), len(words))), np.arange(len(words))
         for length in sorted(self.tables, key=lambda length: (length != _WORD, -length)):
-            strings, owners = _units(words.take(open_words), length)
-            entries = positions_in(strings, self.tables[length][0])
-            owners, entries = owners[entries >= 0], entries[entries >= 0]
-            known = np.bincount(owners, minlength=len(open_words))
-            evidence.append((length, open_words[owners], entries, 1 / known[owners]))
+            units, owners = _units(words.take(open_words), length)
+            entries = positions_in(units, self.tables[length].units)
+            known = np.bincount(owners[entries >= 0], minlength=len(open_words))
+            unit, language, gain = self.tables[length].gains(entries[entries >= 0])
+            owner = owners[entries >= 0][unit]
+            np.add.at(scores.ravel(), language * np.int64(len(words)) + open_words[owner], gain / known[owner])
             open_words = open_words[known == 0]
-        return evidence
+        return scores
 
 
 def train_language_model(
@@ -79,7 +93,7 @@ def train_language_model(
     """Learn from ``text`` and ``lang`` of a ``labelled_sample`` of at most ``max_documents``.
 
     Each language keeps its ``max_entries`` most frequent words, and as many n-grams of each length up to
-    ``max_ngram``. Rows without a language, an id or any letter teach nothing.
+    ``max_ngram``; fewer if there are dozens of languages. Rows without a language, an id or any letter teach nothing.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     sample = labelled_sample(docs, labels, max_documents)
@@ -87,19 +101,15 @@ def train_language_model(
     counts = counts.groupBy("label", "length", "unit").agg(F.sum("count").alias("count"))
     with cached(counts):
         totals = counts.groupBy("label", "length").agg(F.sum("count").alias("total")).toArrow()
-        entries = _most_frequent(counts, max_entries).toArrow().join(totals, ["label", "length"])
+        kept = _most_frequent(counts, min(max_entries, _MAX_MODEL_ENTRIES // max(len(totals), 1)))
+        entries = kept.toArrow().join(totals, ["label", "length"])
 
-    languages = sorted(set(totals["label"].to_pylist()))
-    if len(languages) * len(entries) > _MAX_MODEL_CELLS:
-        raise ValueError(f"a model of {len(languages)} languages is too large to send to tasks: lower max_entries")
-    tables = {}
-    for length in set(totals["length"].to_pylist()):
+    languages, tables = sorted(set(totals["label"].to_pylist())), {}
+    for length in entries["length"].unique().to_pylist():
         own = entries.filter(pc.field("length") == length)
-        units = own["unit"].combine_chunks().dictionary_encode()
-        scores = np.full((len(languages), len(units.dictionary)), _ABSENT, np.float32)
         frequencies = own["count"].to_numpy() / own["total"].to_numpy()
-        scores[positions_in(own["label"], pa.array(languages)), units.indices] = np.log(frequencies)
-        tables[length] = (units.dictionary, np.maximum(scores, _ABSENT))
+        numbers = positions_in(own["label"], pa.array(languages))
+        tables[length] = FrequencyTable(own["unit"].combine_chunks(), numbers, frequencies)
     return LanguageModel(languages, tables)
 
 

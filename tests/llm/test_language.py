@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm import jobs
 from loanloom.llm.corpus import labelled_sample
-from loanloom.llm.language import LanguageModel, identify_languages, train_language_model
+from loanloom.llm.language import FrequencyTable, LanguageModel, identify_languages, train_language_model
 from tests.llm.helpers import by_id, frame, labelled
 
 # Made-up training sentences.
@@ -39,7 +39,7 @@ def test_known_words_unseen_words_and_odd_rows(spark):
 
 def test_a_word_comes_before_its_ngrams_and_long_ngrams_before_short_ones():
     def favouring(unit: str, language: int):
-        return pa.array([unit]), np.where(np.arange(3) == language, -1.0, -9.0)[:, None]
+        return FrequencyTable(pa.array([unit] * 3), np.arange(3), np.where(np.arange(3) == language, 0.3, 0.001))
 
     model = LanguageModel(["a", "b", "c"], {1: favouring("x", 0), 3: favouring("xyz", 1), 0: favouring("xyzx", 2)})
     assert model.classify(pa.array(["xyzx", "xxyzxx", "xx", "q"])).field("lang_pred").to_pylist() == list("cbaa")
