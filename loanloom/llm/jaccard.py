@@ -83,10 +83,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     members, sets = _prepare(docs, similarity)
     entries = _prefix_entries(sets.dropDuplicates(["group"]))
-    pairs = _group_pairs(entries.where(_may_link_with_larger(similarity)), entries, F.lit(True), similarity)
+    pairs = _group_pairs(entries.where(_may_link_from("size", similarity)), entries, F.lit(True), similarity)
     return _verified(_expanded(pairs, sets.select("group", "set_id")), sets, similarity), members
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """From ``similar_pairs``: each ``doc_id`` and its ``n_links`` to other documents, its exact copies included."""
+    copies = materialize(members.groupBy("set_id").count())
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
+    partners = ends.join(copies.toDF("partner", "count"), "partner").select("set_id", "count")
+    totals = partners.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+    return members.join(materialize(totals), "set_id").select("doc_id", "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, unchanged, for each of the ``duplicate_components``: that with the smallest id."""
     kept = duplicate_components(docs, similarity).where("doc_id = component_id").select("doc_id")
@@ -173,9 +182,9 @@ def _may_link(similarity: Similarity) -> Column:
     return similarity.reached(overlap, F.col("x.size") + F.col("y.size") - overlap)
 
 
-def _may_link_with_larger(similarity: Similarity) -> Column:
-    """The shorter prefix in which a set must meet any partner that is at least as large."""
-    return similarity.reached(F.col("rest"), 2 * F.col("size") - F.col("rest"))
+def _may_link_from(partner_size: str, similarity: Similarity) -> Column:
+    """The shorter prefix in which a set must meet any partner that has at least this size."""
+    return similarity.reached(F.col("rest"), F.col("size") + F.col(partner_size) - F.col("rest"))
 
 
 def _most_central(*columns: str) -> Column:
@@ -204,10 +213,10 @@ def _outside_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sets.withColumn("component", F.coalesce("component", "set_id"))
     sets = materialize(sets.withColumn("group", _digest("group", "component")).drop("shared"))
     entries = _prefix_entries(sets.dropDuplicates(["group"]), "component")
-    is_contested = (F.min("component") < F.max("component")) & F.bool_or(_may_link_with_larger(similarity))
-    main = F.when(is_contested, _most_central("component")["component"])
-    contested = materialize(entries.groupBy("shingle").agg(main.alias("main")).where("main IS NOT NULL"))
-    entries = materialize(entries.join(contested, "shingle"))
+    is_contested = (F.min("component") < F.max("component")) & F.bool_or(_may_link_from("size", similarity))
+    main = F.when(is_contested, _most_central("component")["component"]).alias("main")
+    contested = entries.groupBy("shingle").agg(main, F.min("size").alias("smallest")).where("main IS NOT NULL")
+    entries = materialize(entries.join(materialize(contested), "shingle").where(_may_link_from("smallest", similarity)))
     apart = F.col("x.component") != F.col("y.component")
     pairs = _group_pairs(entries.where("component != main"), entries, apart, similarity)
     return _expanded(pairs, sets.select("group", "set_id"))
@@ -232,7 +241,8 @@ def _group_pairs(left: DataFrame, right: DataFrame, wanted: Column, similarity:
 
 
 def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    return _ordered(pairs.join(members.toDF("first", "x"), "first").join(members.toDF("second", "y"), "second"), "x", "y")
+    pairs = pairs.join(members.toDF("first", "x"), "first").join(members.toDF("second", "y"), "second")
+    return _ordered(pairs, "x", "y")
 
 
 def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import duckdb
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from loanloom.crosscheck import duckdb_sql
 from loanloom.llm import jaccard, jobs
 from loanloom.llm.components import connected_components
-from loanloom.llm.jaccard import Similarity, drop_near_duplicates, duplicate_components, similar_pairs
+from loanloom.llm.jaccard import Similarity, count_links, drop_near_duplicates, duplicate_components, similar_pairs
 from tests.llm.helpers import ODD_TEXTS, by_id, frame, zipf_words
 
 
@@ -58,6 +59,7 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, percent, wid
     firsts = [sets.index(own) if own else n for n, own in enumerate(sets)]
     assert [row.set_id for row in by_id(members)] == firsts
     assert sorted(row[:2] for row in found.collect()) == sorted(pair for pair in links if set(pair) <= set(firsts))
+    assert Counter(dict(count_links(found, members).collect())) == Counter(chain.from_iterable(links))
 
 
 def test_a_large_family_is_joined_without_listing_its_pairs(spark, monkeypatch):
