@@ -13,6 +13,10 @@ class RunInProgressError(LoanloomError):
     """A load was asked to start while an earlier run of it is still open."""
 
 
+class MissingTableError(LoanloomError, KeyError):
+    """A job needs a table that no load has written yet."""
+
+
 class ConcurrentWriteError(LoanloomError):
     """Another writer changed the same table first."""
 

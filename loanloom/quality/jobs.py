@@ -74,7 +74,7 @@ def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One row per rejection code. Batches are judged as an incremental load judges them.
     """
-    return profiles.follow_up_rejections(open_tables(spark, tables_dir)[RAW])
+    return stored_result(spark, lambda: profiles.follow_up_rejections(open_tables(spark, tables_dir)[RAW]))
 
 
 def duplicate_application_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.errors import ConcurrentWriteError
+from loanloom.errors import ConcurrentWriteError, MissingTableError
 from loanloom.schema.tables import COLUMNS, QUARANTINE, QUARANTINE_COLUMNS
 from loanloom.sources.catalog import follow_tables
 from loanloom.sources.files import Files
@@ -44,7 +44,10 @@ class Snapshot:
 
     def stored(self, name: str) -> StoredTable:
         """Where a table's rows are. A declared table that was never written is empty."""
-        return self.tables.get(name) or StoredTable(QUARANTINE_COLUMNS if name == QUARANTINE else COLUMNS[name], [])
+        declared = COLUMNS | {QUARANTINE: QUARANTINE_COLUMNS}
+        if name not in self and name not in declared:
+            raise MissingTableError(f"{self.root} has no table {name}")
+        return self.tables.get(name) or StoredTable(declared[name], [])
 
 
 class Transaction(Snapshot):

@@ -17,7 +17,7 @@ from loanloom.marts.definitions import (
 from loanloom.marts.publishing import publish, published_marts
 from loanloom.quality import mart_checks
 from loanloom.schema.fields import RISK_BANDS
-from loanloom.schema.star import STAR_TABLES
+from loanloom.schema.star import FACT, STAR_TABLES
 from loanloom.schema.tables import COLUMNS
 from loanloom.sources.warehouse import open_tables
 from tests.compare import assert_same_rows
@@ -52,16 +52,18 @@ def test_views_give_the_same_rows_as_dataframes(spark, warehouse, awkward_dir):
         assert_same_rows(view.toArrow(), built.toArrow())
 
 
-def test_spark_splits_the_hot_keys_of_a_published_view(spark, warehouse, awkward_dir, as_if_large, configure, capsys):
+def test_spark_splits_the_hot_keys_of_views_and_gate(spark, warehouse, awkward_dir, as_if_large, configure, capsys):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
     publish(warehouse.start_from(open_tables(spark, awkward_dir), *STAR_TABLES), "skewed")
-    view = spark.table(f"skewed.{RISK_BAND_ANALYSIS.view}")
-    view.collect()
-    view.explain()
-    split_joins = re.findall(r"Join\(skew=true\) \[(\w+)#", capsys.readouterr().out)
-    assert {"customer_key", "digital_risk_key"} <= set(split_joins)
+    gate = mart_checks.measure_marts(warehouse[FACT], published_marts(spark, "skewed"))
+    for query in (spark.table(f"skewed.{RISK_BAND_ANALYSIS.view}"), gate):
+        query.collect()
+        query.explain()
+        final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        joins = re.findall(r"Join(\(skew=true\))? \[(customer_key|digital_risk_key)#", final_plan)
+        assert set(joins) == {("(skew=true)", "customer_key"), ("(skew=true)", "digital_risk_key")}
 
 
 def test_release_gate_passes_sound_marts_and_names_what_is_wrong(marts):
