@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from loanloom.llm.arrays import slices
 from loanloom.operators.sizes import use_all_cores
+from loanloom.sources.scratch import materialize
 
 # A label column with more values than this is taken for a mistake; models grow with the number of labels.
 MAX_LABELS = 1000
@@ -34,6 +35,27 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def id_block() -> Column:
+    """Sets of documents are kept as bitmaps over 64 consecutive ids. This is the number of a row's bitmap."""
+    return F.shiftright(F.coalesce("doc_id", F.lit(0)), 6)
+
+
+def id_bit() -> Column:
+    """A row's bit in its bitmap. A row without an id takes that of id 0."""
+    return F.expr("shiftleft(1L, int(coalesce(doc_id, 0) & 63))")
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``.
+
+    The ids are stored as bitmaps, which Spark can broadcast for many times as many documents as it could the ids
+    themselves. Only beyond that are the rows shuffled.
+    """
+    bitmaps = materialize(ids.groupBy(id_block().alias("block")).agg(F.bit_or(id_bit()).alias("bitmap")))
+    is_listed = (id_block() == bitmaps["block"]) & (id_bit().bitwiseAND(bitmaps["bitmap"]) != 0)
+    return rows.where("doc_id IS NOT NULL").join(bitmaps, is_listed, "left_semi")
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """Make a column function of one that maps an array of non-null texts to as many values."""
     spark_type = DataType.fromDDL(returns)

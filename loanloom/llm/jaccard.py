@@ -27,8 +27,9 @@ from xxhash import xxh3_128_digest
 
 from loanloom.llm.arrays import owners_of
 from loanloom.llm.components import connected_components
-from loanloom.llm.corpus import map_texts, texts_of, whole_text
+from loanloom.llm.corpus import map_texts, rows_with_ids, texts_of, whole_text
 from loanloom.llm.shingles import shingle_sets
+from loanloom.operators.counters import duplicate_keys
 from loanloom.sources.scratch import materialize, stored_result
 
 # The first pass looks at this many times the share of shingles that a prefix has.
@@ -98,18 +99,18 @@ def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, unchanged, for each of the ``duplicate_components``: that with the smallest id."""
-    kept = duplicate_components(docs, similarity).where("doc_id = component_id").select("doc_id")
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    first = rows.groupBy("doc_id").agg(F.min_by("row", whole_text("row.text")).alias("row"))
-    return first.join(kept, "doc_id", "left_semi").select("row.*")
+    kept = rows_with_ids(rows, duplicate_components(docs, similarity).where("doc_id = component_id"))
+    if not duplicate_keys(rows.where("doc_id IS NOT NULL"), ["doc_id"]).isEmpty():
+        kept = kept.groupBy("doc_id").agg(F.min_by("row", whole_text("row.text")).alias("row"))
+    return kept.select("row.*")
 
 
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``set_id`` of every document, and the ranked sets of those that may link with a different one."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     census = materialize(_census(texts, similarity))
-    suspects = materialize(census.where("n_shingles IS NULL").select("doc_id"))
-    texts = texts.join(suspects, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = rows_with_ids(texts, census.where("n_shingles IS NULL")).groupBy("doc_id").agg(F.min("text").alias("text"))
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
     shingled = materialize(map_texts(texts, partial(_shingle, similarity.width), schema))
 

@@ -11,7 +11,7 @@ from re import _parser as syntax
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.corpus import texts_of
+from loanloom.llm.corpus import id_bit, id_block, texts_of
 
 # A stretch of an expression is spelt out while it matches no more strings than this.
 _MAX_SPELLINGS = 8
@@ -36,21 +36,11 @@ def trigram_query(pattern: str) -> Query:
     return _sequence_query(syntax.parse(pattern))
 
 
-def posting_block() -> Column:
-    """Postings are bitmaps over 64 consecutive ids. This is the number of a row's bitmap."""
-    return F.shiftright(F.coalesce("doc_id", F.lit(0)), 6)
-
-
-def posting_bit() -> Column:
-    """A row's bit in its bitmap. Rows that share an id, or have none, share a bit and so each other's trigrams."""
-    return F.expr("shiftleft(1L, int(coalesce(doc_id, 0) & 63))")
-
-
 def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The postings of every trigram of the lower-cased texts: ``trigram``, ``block`` and the bitmap ``documents``.
 
     The full index is worth storing, since it serves any later expression. For a single scan it is much cheaper
-    to index ``only`` the trigrams that will be asked for.
+    to index ``only`` the trigrams that will be asked for. Rows that share an id share each other's trigrams.
     """
     texts = texts_of(docs).select("doc_id", F.lower("text").alias("text"))
     if only is None:
@@ -58,7 +48,7 @@ def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) ->
     else:
         trigrams = F.filter(F.lit(sorted(only)).cast("array<string>"), lambda one: F.col("text").contains(one))
     postings = texts.select("doc_id", F.explode(trigrams).alias("trigram"))
-    return postings.groupBy("trigram", posting_block().alias("block")).agg(F.bit_or(posting_bit()).alias("documents"))
+    return postings.groupBy("trigram", id_block().alias("block")).agg(F.bit_or(id_bit()).alias("documents"))
 
 
 def candidate_bitmaps(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
