@@ -1,7 +1,7 @@
 """A toxicity classifier that is regularised with counterfactuals.
 
-It is a sparse logistic regression on the words and word stems that a text has. Presence counts, not frequency,
-so an insult isn't diluted by a long text around it.
+It is a sparse logistic regression on the words and word stems that a text has. Counts enter by their logarithm
+and aren't divided by the text's length, so an insult isn't diluted by a long text around it.
 
 Group names are frequent in abuse, and a plain fit learns to flag them. So each labelled sentence that names a
 group is paired with copies that name other groups, and the fit is penalised for the difference in their log odds.
@@ -11,6 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,25 @@ _SWAPS_PER_SENTENCE = 4
 _EXAMPLE = StructType().add("features", VectorUDT()).add("label", DoubleType()).add("weight", DoubleType())
 
 
+class _Cells(NamedTuple):
+    """The non-zero cells of a matrix with a row for each text and a column for each feature."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of a text are ``intercept`` plus the weights of the ``features`` it has. A stem ends in ``*``."""
+    """A text's log odds are ``intercept`` plus its weighted strengths in the ``features``. A stem ends in ``*``."""
 
     features: pa.Array
     weights: np.ndarray
     intercept: float
 
     def score(self, texts: pa.Array) -> pa.Array:
-        owners, present = _present(texts, self.features)
-        log_odds = self.intercept + np.bincount(owners, self.weights[present], len(texts))
+        cells = _strengths(texts, self.features)
+        log_odds = self.intercept + np.bincount(cells.rows, self.weights[cells.features] * cells.values, len(texts))
         return pa.array(0.5 + 0.5 * np.tanh(log_odds / 2))
 
 
@@ -128,19 +137,19 @@ def _spellings(words: Words) -> list[pa.Array]:
     return [words.vocabulary, *(pc.binary_join_element_wise(stem, star, nothing) for stem in stems)]
 
 
-def _present(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and one of the ``features`` that it has."""
+def _strengths(texts: pa.Array, features: pa.Array) -> _Cells:
+    """Each text's strength in each of the ``features`` that it has: 1 plus the logarithm of its count."""
     words = natural_words(texts)
-    return _pairs(words, positions_in(pa.concat_arrays(_spellings(words)), features))
+    return _numbered_strengths(words, positions_in(pa.concat_arrays(_spellings(words)), features))
 
 
-def _pairs(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _numbered_strengths(words: Words, numbers: np.ndarray) -> _Cells:
     """The same, given the feature number or -1 of each of the ``_spellings``."""
     numbers = numbers.reshape(1 + len(_STEM_LENGTHS), -1)
     wanted = (numbers >= 0).any(axis=0)[words.codes]
-    owners, codes, _ = count_pairs(owners_of(words.offsets)[wanted], words.codes[wanted])
-    features = numbers[:, codes].ravel()
-    return count_pairs(np.tile(owners, len(numbers))[features >= 0], features[features >= 0])[:2]
+    owners, features = np.tile(owners_of(words.offsets)[wanted], len(numbers)), numbers[:, words.codes[wanted]].ravel()
+    owners, features, counts = count_pairs(owners[features >= 0], features[features >= 0])
+    return _Cells(owners, features, 1 + np.log(counts))
 
 
 def _telling_features(sample: DataFrame, size: int, toxic: int, limit: int) -> pa.Array:
@@ -149,7 +158,7 @@ def _telling_features(sample: DataFrame, size: int, toxic: int, limit: int) -> p
     def count(batch: pa.RecordBatch) -> list:
         words = natural_words(batch["text"])
         spellings = pa.concat_arrays(_spellings(words)).dictionary_encode()
-        owners, codes = _pairs(words, spellings.indices.to_numpy())
+        owners, codes, _ = _numbered_strengths(words, spellings.indices.to_numpy())
         names, is_toxic = spellings.dictionary, batch["label"].to_numpy()[owners] == 1
         return [names, np.bincount(codes, minlength=len(names)), np.bincount(codes[is_toxic], minlength=len(names))]
 
@@ -176,22 +185,24 @@ def _examples(
     texts, weights = batch["text"], batch["weight"].to_numpy()
     naming = pc.indices_nonzero(pc.match_substring_regex(texts, swapper.pattern, ignore_case=True)).to_pylist()
     pairs = [(*pair, weights[n]) for n in naming for pair in swapper.pairs(texts[n].as_py()) if counterfactual_weight]
-    sentences, swapped = (_present(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1))
+    sides = [_strengths(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1)]
     pair_weights = np.array([pair[2] for pair in pairs]) * counterfactual_weight / _SWAPS_PER_SENTENCE
 
-    entries = [(np.arange(len(texts)), np.full(len(texts), -1), _INTERCEPT_VALUE), (*_present(texts, features), 1.0)]
+    intercepts = _Cells(np.arange(len(texts)), np.full(len(texts), -1), np.full(len(texts), _INTERCEPT_VALUE))
+    entries = [intercepts, _strengths(texts, features)]
     for first in (len(texts), len(texts) + len(pairs)):
-        entries += [(first + sentences[0], sentences[1], 1.0), (first + swapped[0], swapped[1], -1.0)]
+        entries += [_Cells(first + side.rows, side.features, sign * side.values) for side, sign in zip(sides, (1, -1))]
     # A last row of zeros has a constant loss. It keeps Spark from discarding the intercept as a constant column.
     labels = np.concatenate([batch["label"], np.zeros(len(pairs)), np.ones(len(pairs)), [0]])
     weights = np.concatenate([weights, pair_weights, pair_weights, [weights.sum()]])
     return [_vectors(entries, len(labels), len(features) + 1), labels, weights]
 
 
-def _vectors(entries: list[tuple[np.ndarray, np.ndarray, float]], count: int, width: int) -> pa.StructArray:
-    """Sparse vectors as Spark stores them, summed from (rows, features, value). Feature -1 is the intercept."""
-    cells, cell = np.unique(np.concatenate([rows * width + at + 1 for rows, at, _ in entries]), return_inverse=True)
-    values = np.bincount(cell, np.concatenate([np.full(len(rows), value) for rows, _, value in entries]))
+def _vectors(entries: list[_Cells], count: int, width: int) -> pa.StructArray:
+    """The sum of the entries as sparse vectors, in the form that Spark stores. Feature -1 is the intercept."""
+    rows, features, values = map(np.concatenate, zip(*entries))
+    cells, cell = np.unique(rows * width + features + 1, return_inverse=True)
+    values = np.bincount(cell, values)
     rows, columns = np.divmod(cells[values != 0], width)
     fields = {
         "type": np.zeros(count, np.int8),
