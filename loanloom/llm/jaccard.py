@@ -195,7 +195,7 @@ def _most_central(*columns: str) -> Column:
 
 
 def _central_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members of each group with one central set for each of its prefix shingles."""
+    """Pair each member ``a`` of a group with one central set ``b`` for each of the group's prefix shingles."""
     groups = sets.groupBy("group").agg(
         F.min("set_id").alias("leader"), *(F.first(column).alias(column) for column in ("size", "n_shared", "prefix"))
     )
@@ -203,7 +203,7 @@ def _central_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     centres = materialize(entries.groupBy("shingle").agg(_most_central("leader", "size", "rest").alias("x")))
     paired = entries.select("shingle", F.struct("group", "size", "rest").alias("y")).join(centres, "shingle")
     pairs = paired.where(_may_link(similarity)).select("x.leader", "y.group").distinct()
-    return _ordered(pairs.join(sets.select("group", "set_id"), "group"), "leader", "set_id")
+    return pairs.join(sets.select("group", "set_id"), "group").selectExpr("set_id AS a", "leader AS b").where("a != b")
 
 
 def _outside_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -243,14 +243,11 @@ def _group_pairs(left: DataFrame, right: DataFrame, wanted: Column, similarity:
 
 def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
     pairs = pairs.join(members.toDF("first", "x"), "first").join(members.toDF("second", "y"), "second")
-    return _ordered(pairs, "x", "y")
-
-
-def _ordered(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).where("a < b").distinct()
+    return pairs.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").where("a < b").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that link. ``b`` may be hot, so it is joined last, when Spark sees the bytes to split it by."""
     for end in "ab":
         pairs = pairs.join(sets.select("set_id", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared"), end)
     overlap = F.size(F.array_intersect("a_shared", "b_shared")).alias("overlap")

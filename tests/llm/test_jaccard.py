@@ -96,3 +96,9 @@ def test_job_equals_its_sql(spark, corpus_dir):
     connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
     expected = sorted(connection.sql(duckdb_sql("near_duplicate_groups")).fetchall())
     assert list(map(tuple, by_id(jobs.near_duplicate_groups(spark, corpus_dir)))) == expected
+
+
+def test_the_plans_for_large_tables_give_the_same_components(spark, as_if_large):
+    texts = families(1, 3000)
+    expected = smallest_reachable(len(texts), all_links([shingles(text, 5) for text in texts], 75))
+    assert [row.component_id for row in by_id(duplicate_components(frame(spark, texts)))] == expected
