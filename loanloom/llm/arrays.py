@@ -86,12 +86,12 @@ def positions_in(strings: pa.Array, table: pa.Array) -> np.ndarray:
     return pc.index_in(strings, table.cast(strings.type)).fill_null(-1).to_numpy()
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into runs of a few megabytes. No text is cut, however long."""
-    _, offsets = to_buffers(texts)
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Cut texts, or lists of token ids, into runs of a few megabytes. No single one is cut, however long."""
+    offsets = values.offsets.to_numpy().astype(np.int64) * 4 if pa.types.is_list(values.type) else to_buffers(values)[1]
     start = 0
-    while start < len(texts):
-        end = min(int(np.searchsorted(offsets, offsets[start] + _SLICE_BYTES)), len(texts))
+    while start < len(values):
+        end = min(int(np.searchsorted(offsets, offsets[start] + _SLICE_BYTES)), len(values))
         yield slice(start, end)
         start = end
 

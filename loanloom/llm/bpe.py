@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import from_buffers, offsets_of, ranges, to_buffers
+from loanloom.llm.arrays import from_buffers, offsets_of, ranges, slices, to_buffers
 from loanloom.llm.corpus import map_batches, map_texts, texts_of
 from loanloom.llm.vocabulary import Vocabulary, to_bytes
 
@@ -44,7 +44,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return ([batch["doc_id"], decode_ids(vocabulary, batch["token_ids"])] for batch in batches)
+        for batch in batches:
+            for part in slices(batch["token_ids"]):
+                yield [batch["doc_id"][part], decode_ids(vocabulary, batch["token_ids"][part])]
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("token_ids", F.array()).alias("token_ids"))
     return map_batches(rows, decode_batches, "doc_id long, text string")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import byte_class, code_points, count_pairs, offsets_of, owners_of, split_words
 from loanloom.llm.corpus import map_batches, text_function, texts_of
+from loanloom.operators.joins import narrowed
 from loanloom.sources.scratch import materialize, temporary_tables
 
 STATISTICS = (
@@ -145,12 +146,13 @@ def train_quality_model(
     Null labels and ids are ignored, and an id with both labels counts as 1. With no labelled document every text
     scores 0.5. Scores stay uncalibrated, only clipped, unless the calibration rows have both labels.
     """
-    labels = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("double")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("label").alias("label"))
     describe = text_function(lambda texts: _to_lists(document_statistics(texts)), "array<double>")
     with temporary_tables(docs.sparkSession):
-        # Describing every text before the join moves a few numbers for each, instead of the text itself.
-        rows = materialize(texts_of(docs).select("doc_id", describe("text").alias("statistics")).join(labels, "doc_id"))
+        # A few labels filter the scan. With many, the join moves a few numbers for each text instead of the text.
+        texts = narrowed(texts_of(docs), labels, ["doc_id"])
+        rows = materialize(texts.select("doc_id", describe("text").alias("statistics")).join(labels, "doc_id"))
         calibrating = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
         model = _fit_ridge(rows.where(~calibrating), n_features, bandwidth, ridge, seed)
         return _calibrate(model, rows.where(calibrating))

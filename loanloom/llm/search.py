@@ -48,7 +48,7 @@ class SearchIndex:
     n_words: int
 
 
-def build_index(docs: DataFrame, shard_bytes: int = 32 * 2**20) -> SearchIndex:
+def build_index(docs: DataFrame, shard_bytes: int = 16 * 2**20) -> SearchIndex:
     """Index every row that has an id, in shards of about ``shard_bytes`` of text.
 
     Terms are lower-cased runs of letters and digits. A text without terms counts as a document and is never
