@@ -39,10 +39,6 @@ class Files:
                 sizes[name] = entry.getLen()
         return sizes
 
-    def entries(self, path: str) -> list[str]:
-        """The paths directly in a folder, or that of a file itself."""
-        return [entry.getPath().toString() for entry in self._system.listStatus(self._path(path))]
-
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

@@ -43,14 +43,18 @@ class StoredTable:
         return shared + "{" + ",".join(pattern.removeprefix(shared) for pattern in patterns) + "}"
 
     def divide(self, spark: SparkSession, file_names: Collection[str]) -> tuple[list[str], list[str]]:
-        """The paths of the files with these names, and those of the rest. A folder without such a file stays whole."""
+        """The paths that hold the files with these names, and those of the rest. Only flat folders are taken apart."""
         named, others = [], []
         for path in self.paths:
-            files = {file: file.rpartition("/")[2] for file in Files(spark, path).entries(path)}
-            rest = [file for file, name in files.items() if name not in file_names and not name.startswith(("_", "."))]
-            found = [file for file, name in files.items() if name in file_names]
-            named += found
-            others += rest if found else [path]
+            files = [file for file in Files(spark, path).sizes_below(path) if not file.startswith(("_", "."))]
+            rest = [file for file in files if file.rpartition("/")[2] not in file_names]
+            if len(rest) == len(files):
+                others.append(path)
+            elif not rest or any("/" in file for file in files):
+                named.append(path)
+            else:
+                named += [f"{path}/{file}" for file in files if file in file_names]
+                others += [f"{path}/{file}" for file in rest]
         return named, others
 
 

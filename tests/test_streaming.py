@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanloom.models import baseline
-from loanloom.schema.tables import OUTCOME_EVENTS, RAW, STAGING
+from loanloom.schema.tables import CSV_ARCHIVE, OUTCOME_EVENTS, RAW, STAGING
+from loanloom.sources.csv_files import restore_deliveries
 from loanloom.sources.files import Files
 from loanloom.sources.warehouse import open_tables
 from loanloom.streaming import ingest, jobs, monitors, outcomes
@@ -74,6 +75,14 @@ def test_a_backlog_is_taken_in_steps_that_keep_files_and_batches_whole(spark, wa
     assert values(warehouse[ingest.INCREMENT_COUNTS]) == [(0, 2, 0, 2), (1, 0, 0, 0)]
 
 
+def test_a_delivery_in_parts_lands_once_even_if_they_come_in_different_steps(spark, warehouse, inbox, configure):
+    configure(MAX_BYTES_SETTING, 1)
+    archive = [{"source_file": "big.csv", "record_no": n, "record_text": csv_record(f"A{n}")} for n in range(4)]
+    restore_deliveries(frame(spark, CSV_ARCHIVE, archive), f"{inbox('csv')}/restored", records_per_part=2)
+    ingest.start_csv_ingest(warehouse, inbox("csv")).awaitTermination()
+    assert values(warehouse["file_verdicts"], "source_file", "data_records", "verdict") == [("big.csv", 3, "accepted")]
+
+
 def test_a_stream_with_another_checkpoint_raises_instead_of_skipping_rows(warehouse, deliver):
     with warehouse.transaction() as transaction:
         transaction.epochs[monitors.DAILY_KPIS] = {"query_id": "of a lost checkpoint", "epoch": 5}

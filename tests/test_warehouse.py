@@ -10,7 +10,7 @@ from loanloom.session import concurrently
 from loanloom.sources.scratch import materialize, stored_result, temporary_tables
 from loanloom.sources.updates import fold_rows, upsert_rows
 from loanloom.sources.warehouse import Warehouse, open_tables
-from tests.samples import values
+from tests.samples import frame, values
 
 
 def rows(spark, start: int, end: int, tag: str):
@@ -82,6 +82,14 @@ def test_a_few_keys_rewrite_only_the_files_that_hold_them(spark, warehouse, conf
     assert warehouse.unused_folders() == []
 
 
+def test_an_adopted_partitioned_table_is_updated_too(spark, warehouse, tmp_path, as_if_large):
+    stored = frame(spark, FACT, [{"application_key": key, "date_key": key, "term_months": 12} for key in (1, 2)])
+    stored.write.partitionBy("date_key").parquet(str(tmp_path / f"{FACT}.parquet"))
+    with warehouse.start_from(open_tables(spark, str(tmp_path)), FACT).transaction() as transaction:
+        upsert_rows(transaction, FACT, frame(spark, FACT, [{"application_key": 2}]), ["application_key"])
+    assert values(warehouse[FACT], "application_key", "date_key", "term_months") == [(1, 1, 12), (2, None, None)]
+
+
 def test_rows_with_other_columns_are_refused(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append("t", rows(spark, 0, 1, "a"))
