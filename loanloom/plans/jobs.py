@@ -184,7 +184,7 @@ def incremental_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     with Warehouse.in_scratch(spark).transaction() as transaction:
         staging.stage_new_batches(transaction, open_tables(spark, tables_dir)[RAW])
-    return transaction[staging.LOADED_BATCHES.ledger]
+    return transaction[staging.LOADED_BATCHES.ledger].drop("id_checksum")
 
 
 def raw_append_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:

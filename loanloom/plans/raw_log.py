@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.hashing import content_hash
 from loanloom.functions.parsing import clean_text
-from loanloom.functions.sql import first_label, named
+from loanloom.functions.sql import first_label
 from loanloom.operators.joins import lookup, measured
 from loanloom.operators.sizes import use_all_cores
 from loanloom.operators.versions import previous_times
-from loanloom.plans.staging import unseen_batches
+from loanloom.plans.staging import describe_batches, unseen_batches
 from loanloom.schema.fields import FIELD_NAMES
 from loanloom.sources.scratch import materialize
 from loanloom.sources.warehouse import Transaction
@@ -23,7 +23,7 @@ def append_batches(transaction: Transaction, raw: DataFrame) -> None:
         raw = unseen_batches(raw, transaction[LOGGED_BATCHES])
     hashed = use_all_cores(raw).selectExpr("*", f"{content_hash(FIELD_NAMES)} AS record_hash")
     appended = transaction.append(RAW_LOG, hashed)
-    transaction.append(LOGGED_BATCHES, appended.groupBy("batch_id").agg(*named({"raw_rows": "count(*)"})))
+    transaction.append(LOGGED_BATCHES, describe_batches(appended))
 
 
 def classify_deliveries(log: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def test_batches_are_judged_alone_and_staged_once(spark, warehouse, configure, b
     for rows in (first, first + second, second):
         with warehouse.transaction() as transaction:
             staging.stage_new_batches(transaction, frame(spark, RAW, rows))
-    assert values(warehouse[staging.LOADED_BATCHES.ledger]) == [(None, 3, 1, 2, 0), ("b1", 3, 2, 1, 1)]
+    ledger = warehouse[staging.LOADED_BATCHES.ledger].drop("id_checksum")
+    assert values(ledger) == [(None, 3, 1, 2, 0), ("b1", 3, 2, 1, 1)]
     assert values(warehouse[staging.LOADED_BATCHES.staging], "staging_record_id") == [1, 2, 3]
     assert values(warehouse[staging.LOADED_BATCHES.quarantine], "rejection_id") == [1, 2, 3]
 
@@ -114,5 +115,6 @@ def test_log_compares_with_the_previous_delivery_only(spark, warehouse, as_if_la
 def test_log_refuses_the_second_piece_of_a_batch(spark, warehouse):
     with warehouse.transaction() as transaction:
         raw_log.append_batches(transaction, frame(spark, RAW, [application("A1")]))
-        with pytest.raises(GateError, match="batch b1"):
-            raw_log.append_batches(transaction, frame(spark, RAW, [application("A1"), application("A2")]))
+        for ids in (["A1", "A2"], ["A2"]):
+            with pytest.raises(GateError, match="batch b1"):
+                raw_log.append_batches(transaction, frame(spark, RAW, map(application, ids)))
