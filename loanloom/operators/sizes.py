@@ -36,6 +36,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks it takes to read everything that ``rows`` reads, and at least one for each core."""
+    splits = -(-_input_bytes(rows) // _settings(rows).filesMaxPartitionBytes())
+    return min(max(splits, rows.sparkSession.sparkContext.defaultParallelism), 2**31 - 1)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that a single scan task could hold, ahead of costly per-row work.
 
