@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.sources.scratch import materialize
+from loanloom.llm.corpus import store_aggregate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,15 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     adds a link, and after a logarithmic number of rounds only stars are left. Each round is a stored table, so
     lineage stays short and Spark can split the partition of a node with very many links.
     """
-    edges = materialize(_edges(links.select("a", "b", F.lit(True).alias("moved"))))
+    edges = store_aggregate(_edges(links.select("a", "b", F.lit(True).alias("moved"))))
     while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low")).toDF("node", "parent"))
+        parents = store_aggregate(edges.groupBy("high").agg(F.min("low")).toDF("node", "parent"))
         ends = edges.join(parents.toDF("high", "above_high"), "high")
         ends = ends.join(parents.toDF("low", "above_low"), "low", "left")
         a = F.when(F.col("low") == F.col("above_high"), F.col("high")).otherwise(F.col("above_high"))
         b = F.coalesce("above_low", "low")
         moved = (a != F.col("high")) | (b != F.col("low"))
-        edges = materialize(_edges(ends.select(a.alias("a"), b.alias("b"), moved.alias("moved"))))
+        edges = store_aggregate(_edges(ends.select(a.alias("a"), b.alias("b"), moved.alias("moved"))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from loanloom.llm.arrays import slices
-from loanloom.operators.sizes import use_all_cores
+from loanloom.operators.sizes import scan_tasks, use_all_cores
 from loanloom.sources.scratch import materialize
 
 # A label column with more values than this is taken for a mistake; models grow with the number of labels.
@@ -35,6 +35,15 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def store_aggregate(rows: DataFrame) -> DataFrame:
+    """``materialize`` an aggregate in no more files than its input has splits.
+
+    The session's number of shuffle partitions suits the corpus. Most steps are far smaller, and would spend their
+    time on opening and committing tiny files.
+    """
+    return materialize(rows.coalesce(scan_tasks(rows)))
+
+
 def id_block() -> Column:
     """Sets of documents are kept as bitmaps over 64 consecutive ids. This is the number of a row's bitmap."""
     return F.shiftright(F.coalesce("doc_id", F.lit(0)), 6)
@@ -51,7 +60,7 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     The ids are stored as bitmaps, which Spark can broadcast for many times as many documents as it could the ids
     themselves. Only beyond that are the rows shuffled.
     """
-    bitmaps = materialize(ids.groupBy(id_block().alias("block")).agg(F.bit_or(id_bit()).alias("bitmap")))
+    bitmaps = store_aggregate(ids.groupBy(id_block().alias("block")).agg(F.bit_or(id_bit()).alias("bitmap")))
     is_listed = (id_block() == bitmaps["block"]) & (id_bit().bitwiseAND(bitmaps["bitmap"]) != 0)
     return rows.where("doc_id IS NOT NULL").join(bitmaps, is_listed, "left_semi")
 

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from loanloom.llm.arrays import owners_of
 from loanloom.llm.components import connected_components
-from loanloom.llm.corpus import map_texts, rows_with_ids, texts_of, whole_text
+from loanloom.llm.corpus import map_texts, rows_with_ids, store_aggregate, texts_of, whole_text
 from loanloom.llm.shingles import shingle_sets
 from loanloom.operators.counters import duplicate_keys
 from loanloom.sources.scratch import materialize, stored_result
@@ -90,11 +90,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
     """From ``similar_pairs``: each ``doc_id`` and its ``n_links`` to other documents, its exact copies included."""
-    copies = materialize(members.groupBy("set_id").count())
+    copies = store_aggregate(members.groupBy("set_id").count())
     ends = links.selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
     partners = ends.join(copies.toDF("partner", "count"), "partner").select("set_id", "count")
     totals = partners.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
-    return members.join(materialize(totals), "set_id").select("doc_id", "n_links")
+    return members.join(store_aggregate(totals), "set_id").select("doc_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -109,16 +109,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``set_id`` of every document, and the ranked sets of those that may link with a different one."""
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    census = materialize(_census(texts, similarity))
+    census = store_aggregate(_census(texts, similarity))
     texts = rows_with_ids(texts, census.where("n_shingles IS NULL")).groupBy("doc_id").agg(F.min("text").alias("text"))
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-    shingled = materialize(map_texts(texts, partial(_shingle, similarity.width), schema))
+    shingled = store_aggregate(map_texts(texts, partial(_shingle, similarity.width), schema))
 
-    firsts = materialize(shingled.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id")))
+    firsts = store_aggregate(shingled.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id")))
     members = shingled.join(firsts, "digest", "left").selectExpr("doc_id", "n_shingles", "nvl(set_id, doc_id) set_id")
     loners = census.where("n_shingles IS NOT NULL").selectExpr("doc_id", "n_shingles", "doc_id AS set_id")
     sets = shingled.selectExpr("doc_id AS set_id", "n_shingles AS size", "shingles").join(firsts, "set_id", "left_semi")
-    return members.union(loners), materialize(_ranked(sets, similarity))
+    return members.union(loners), store_aggregate(_ranked(sets, similarity))
 
 
 def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,7 +158,7 @@ def _ranked(sets: DataFrame, similarity: Similarity) -> DataFrame:
     differ in nothing else in their prefixes are one group.
     """
     held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = materialize(held.groupBy("shingle").count().where("count > 1"))
+    frequencies = store_aggregate(held.groupBy("shingle").count().where("count > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ranked = held.join(frequencies, "shingle").groupBy("set_id", "size").agg(in_order.alias("shared"))
     ranked = ranked.withColumn("n_shared", F.size("shared"))
@@ -199,8 +199,8 @@ def _central_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     groups = sets.groupBy("group").agg(
         F.min("set_id").alias("leader"), *(F.first(column).alias(column) for column in ("size", "n_shared", "prefix"))
     )
-    entries = _prefix_entries(materialize(groups), "leader")
-    centres = materialize(entries.groupBy("shingle").agg(_most_central("leader", "size", "rest").alias("x")))
+    entries = _prefix_entries(store_aggregate(groups), "leader")
+    centres = store_aggregate(entries.groupBy("shingle").agg(_most_central("leader", "size", "rest").alias("x")))
     paired = entries.select("shingle", F.struct("group", "size", "rest").alias("y")).join(centres, "shingle")
     pairs = paired.where(_may_link(similarity)).select("x.leader", "y.group").distinct()
     return pairs.join(sets.select("group", "set_id"), "group").selectExpr("set_id AS a", "leader AS b").where("a != b")
@@ -217,7 +217,8 @@ def _outside_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     is_contested = (F.min("component") < F.max("component")) & F.bool_or(_may_link_from("size", similarity))
     main = F.when(is_contested, _most_central("component")["component"]).alias("main")
     contested = entries.groupBy("shingle").agg(main, F.min("size").alias("smallest")).where("main IS NOT NULL")
-    entries = materialize(entries.join(materialize(contested), "shingle").where(_may_link_from("smallest", similarity)))
+    entries = entries.join(store_aggregate(contested), "shingle")
+    entries = materialize(entries.where(_may_link_from("smallest", similarity)))
     apart = F.col("x.component") != F.col("y.component")
     pairs = _group_pairs(entries.where("component != main"), entries, apart, similarity)
     return _expanded(pairs, sets.select("group", "set_id"))
@@ -227,7 +228,7 @@ def _group_pairs(left: DataFrame, right: DataFrame, wanted: Column, similarity:
     """The distinct pairs of groups that pass the filter at some shingle. A frequent shingle is spread over tiles."""
     sides = left.selectExpr("shingle", "1 AS x", "0 AS y").union(right.selectExpr("shingle", "0", "1"))
     bands = [F.ceil(F.sum(side) / _TILE_GROUPS).alias(f"{side}_bands") for side in "xy"]
-    grid = materialize(sides.groupBy("shingle").agg(*bands).where("x_bands * y_bands > 1"))
+    grid = store_aggregate(sides.groupBy("shingle").agg(*bands).where("x_bands * y_bands > 1"))
 
     def tiled(entries: DataFrame, side: str, other: str) -> DataFrame:
         entries = entries.select("shingle", F.struct(*entries.drop("shingle").columns).alias(side))

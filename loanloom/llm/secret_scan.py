@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.corpus import id_bit, id_block, texts_of, whole_text
+from loanloom.llm.corpus import id_bit, id_block, store_aggregate, texts_of, whole_text
 from loanloom.llm.trigrams import ANY_TEXT, build_trigram_index, candidate_bitmaps, trigram_query
 from loanloom.operators.sizes import use_all_cores
-from loanloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ def _with_spans(texts: DataFrame, rules: Sequence[SecretRule], index: DataFrame
         if index is None:
             index = build_trigram_index(texts, set().union(*(query.trigrams() for query in queries.values())))
         # Stored first, so that Spark knows their size and moves no text if it can broadcast them.
-        candidates = materialize(candidate_bitmaps(index, list(queries.values())))
+        candidates = store_aggregate(candidate_bitmaps(index, list(queries.values())))
         texts = texts.join(candidates, id_block() == F.col("block"), "left")
         admitted |= {rule: F.col("candidates")[n].bitwiseAND(id_bit()) != 0 for n, rule in enumerate(queries)}
 

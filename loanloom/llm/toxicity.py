@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from loanloom.llm.arrays import Words, count_pairs, natural_words, owners_of, positions_in, to_lists
-from loanloom.llm.corpus import labelled_sample, map_texts, text_function, texts_of, whole_text
+from loanloom.llm.corpus import labelled_sample, map_texts, store_aggregate, text_function, texts_of, whole_text
 from loanloom.llm.identity_terms import IDENTITY_CLASSES
 from loanloom.operators.sizes import use_all_cores
 from loanloom.sources.scratch import materialize, temporary_tables
@@ -76,7 +76,8 @@ def train_toxicity_model(
     tells the labels apart, every text gets the smoothed share of toxic documents, which is 0.25 without labels.
     """
     with temporary_tables(docs.sparkSession):
-        sample = materialize(labelled_sample(docs, labels.select("doc_id", F.col("label").cast("int")), max_documents))
+        labels = labels.select("doc_id", F.col("label").cast("int"))
+        sample = store_aggregate(labelled_sample(docs, labels, max_documents))
         size, toxic, mass, toxic_mass = sample.agg(
             F.count("*"), *(F.zeroifnull(F.sum(F.expr(value))) for value in ("label", "weight", "label * weight"))
         ).first()
