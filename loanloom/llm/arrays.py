@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task works on this much text at a time, which bounds its working arrays whatever Spark's batch size is.
-_SLICE_BYTES = 3 * 2**20
+_SLICE_BYTES = 2 * 2**20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

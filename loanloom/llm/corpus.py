@@ -15,6 +15,8 @@ from loanloom.sources.scratch import materialize
 # A label column with more values than this is taken for a mistake; models grow with the number of labels.
 MAX_LABELS = 1000
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -67,6 +69,7 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """Make a column function of one that maps an array of non-null texts to as many values."""
+    _use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -81,6 +84,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
+    _use_small_batches(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -123,6 +127,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     return texts.groupBy("text").agg(F.max("label").alias("label")).withColumn("weight", _by_label(weights))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise. A batch on its way to Python is held several times, all outside the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _by_label(values: dict) -> Column:
     entries = [F.lit(part) for label, value in values.items() for part in (label, float(value))]
     return F.create_map(*entries)[F.col("label")] if values else F.lit(0.0)
