@@ -17,7 +17,7 @@ from loanloom.functions.derived import (
 )
 from loanloom.functions.measures import measures
 from loanloom.functions.sql import named
-from loanloom.operators.joins import keep_known, lookup
+from loanloom.operators.joins import keep_known, lookup_each
 from loanloom.schema.fields import (
     CREDIT_PROFILE_FIELDS,
     CUSTOMER_ATTRIBUTES,
@@ -199,11 +199,8 @@ def join_dimensions(
     fact: DataFrame, star: Tables, dimensions: Sequence[Dimension] = JOIN_ORDER, how: str = "inner"
 ) -> DataFrame:
     """Fact rows with the columns of the given dimensions. An inner join leaves out the orphans."""
-    rows = fact
-    for dimension in dimensions:
-        members = star[dimension.table]
-        rows = lookup(rows, members, [dimension.key], how, spread_by="application_key", source=fact)
-    return rows
+    tables = [(star[dimension.table], [dimension.key]) for dimension in dimensions]
+    return lookup_each(fact, tables, how, spread_by="application_key")
 
 
 def without_orphans(fact: DataFrame, star: Tables, dimensions: Sequence[Dimension]) -> DataFrame:

@@ -41,20 +41,35 @@ def lookup(
     among the rows of one key; the default also splits exact copies. ``source`` is the DataFrame that
     ``rows`` got their keys from, so that looking at the keys doesn't repeat earlier joins.
     """
+    return lookup_each(rows, [(table, on)], how, nulls_match=nulls_match, spread_by=spread_by, source=source)
+
+
+def lookup_each(
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    spread_by: str = "spark_partition_id()",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` in each table in turn, on the key that it comes with. One pass finds the hot keys of all."""
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     source = rows if source is None else source
     if is_small(source):
-        return _join(rows, narrowed(table, source, on), on, how, nulls_match)
-    hot = [] if will_be_broadcast(table) else _hot_key_hashes(source, on)
-    if not hot:
-        return _join(rows, table, on, how, nulls_match)
+        for table, on in tables:
+            rows = _join(rows, narrowed(table, source, on), on, how, nulls_match)
+        return rows
 
-    salts = max(shuffle_partitions(rows), _MIN_SALTS)
-    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)})"
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
-    return _join(salted, copied, [*on, "_salt"], how, nulls_match).drop("_salt")
+    shuffled = [on for table, on in tables if not will_be_broadcast(table)]
+    hot = _hot_key_hashes(source, shuffled) if shuffled else []
+    for table, on in tables:
+        if hot and on in shuffled:
+            rows = _join(*_salted(rows, table, on, hot, spread_by), [*on, "_salt"], how, nulls_match).drop("_salt")
+        else:
+            rows = _join(rows, table, on, how, nulls_match)
+    return rows
 
 
 def keep_known(rows: DataFrame, table: DataFrame, key: str, spread_by: str, source: DataFrame) -> DataFrame:
@@ -109,9 +124,20 @@ def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    share = min(max(1 / shuffle_partitions(rows), _LOWEST_HOT_SHARE), _HIGHEST_HOT_SHARE)
-    return sorted(key.value for key in frequent_values(rows, _key_hash(on), share, share / 2).collect())
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[int]:
+    """One list for all the keys. A value that is hot in one of them is salted in the others too, which is harmless."""
+    share = min(max(1 / shuffle_partitions(rows), _LOWEST_HOT_SHARE), _HIGHEST_HOT_SHARE) / len(keys)
+    hashes = f"explode(array({', '.join(map(_key_hash, keys))}))"
+    return sorted(key.value for key in frequent_values(rows, hashes, share, share / 2).collect())
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    salts = max(shuffle_partitions(rows), _MIN_SALTS)
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)})"
+    spread = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
+    return spread, table.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from loanloom.functions.dates import calendar_attributes, date_key
 from loanloom.functions.derived import CHANNEL_GROUP, COUNTRY, REGION
 from loanloom.functions.sql import named, quoted
 from loanloom.operators.counters import count_where, side_by_side
-from loanloom.operators.joins import lookup
+from loanloom.operators.joins import lookup_each
 from loanloom.operators.keys import number_rows
 from loanloom.operators.versions import latest_per_key
 from loanloom.quality.layer_checks import fact_shortfall, key_faults, require_no_faults
@@ -78,11 +78,13 @@ def resolve_keys(staged: DataFrame, star: Tables, dimensions: Sequence[Dimension
 
     Null matches null, and a member that is stored several times answers with its lowest key.
     """
-    rows = dated = staged.selectExpr("*", "application_date AS full_date")
-    for dimension in dimensions:
-        keys = star[dimension.table].groupBy(*dimension.identity).agg(*named({dimension.key: f"min({dimension.key})"}))
-        rows = lookup(rows, keys, dimension.identity, nulls_match=True, spread_by="application_id", source=dated)
-    return rows.drop("full_date")
+
+    def lowest_keys(dimension: Dimension) -> DataFrame:
+        return star[dimension.table].groupBy(*dimension.identity).agg(*named({dimension.key: f"min({dimension.key})"}))
+
+    dated = staged.selectExpr("*", "application_date AS full_date")
+    tables = [(lowest_keys(dimension), dimension.identity) for dimension in dimensions]
+    return lookup_each(dated, tables, nulls_match=True, spread_by="application_id").drop("full_date")
 
 
 def fact_rows(resolved: DataFrame, first_key: int = 1) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from loanloom.operators import joins
 from loanloom.operators.counters import grain, row_counts
 from loanloom.operators.frequent import frequent_values
-from loanloom.operators.joins import keep_known, lookup
+from loanloom.operators.joins import keep_known, lookup, lookup_each
 from loanloom.operators.keys import consecutive_runs, number_pinned, number_rows, pin_positions
 from loanloom.operators.totals import running_totals
 from loanloom.operators.versions import latest_per_key, previous_times
@@ -42,6 +43,19 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(as_if_large, skewed, la
     assert max(Counter(row.task for row in joined.collect()).values()) < 9000 / 4
 
 
+def test_one_sketch_finds_the_hot_keys_of_several_lookups(as_if_large, skewed, labels, monkeypatch):
+    sketched = []
+    monkeypatch.setattr(joins, "frequent_values", lambda *given: sketched.append(given) or frequent_values(*given))
+    rows, others = skewed.selectExpr("*", "IF(id % 3 = 2, 4, id) AS j"), labels.toDF("j", "other")
+    joined = lookup_each(rows, [(labels, ["k"]), (others, ["j"])], spread_by="id")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+
+    assert len(sketched) == 1
+    assert max(Counter(row.task for row in found).values()) < 9000 / 4
+    plain = rows.join(labels, "k", "left").join(others, "j", "left").select(joined.columns)
+    assert Counter(row[:-1] for row in found) == Counter(map(tuple, plain.collect()))
+
+
 def test_a_large_table_is_filtered_before_it_is_aggregated_for_a_few_rows(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", 1000)
     totals = spark.range(100_000).selectExpr("nullif(id div 2, 0) AS k").groupBy("k").count()
