@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import store_aggregate
+from loanloom.operators.joins import lookup_each
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,13 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every round each node takes its smallest neighbour as parent. The link to the parent moves up to the
     grandparent, and every other link to the parents of its two ends. That keeps the graph's components and never
     adds a link, and after a logarithmic number of rounds only stars are left. Each round is a stored table, so
-    lineage stays short and Spark can split the partition of a node with very many links.
+    lineage stays short. The links of a node that has very many are spread over all tasks.
     """
     edges = store_aggregate(_edges(links.select("a", "b", F.lit(True).alias("moved"))))
     while not edges.where("moved").isEmpty():
         parents = store_aggregate(edges.groupBy("high").agg(F.min("low")).toDF("node", "parent"))
-        ends = edges.join(parents.toDF("high", "above_high"), "high")
-        ends = ends.join(parents.toDF("low", "above_low"), "low", "left")
+        above = [(parents.toDF(end, f"above_{end}"), [end]) for end in ("high", "low")]
+        ends = lookup_each(edges, above, spread_by="high ^ low")
         a = F.when(F.col("low") == F.col("above_high"), F.col("high")).otherwise(F.col("above_high"))
         b = F.coalesce("above_low", "low")
         moved = (a != F.col("high")) | (b != F.col("low"))

@@ -11,6 +11,9 @@ Three things keep this affordable:
 - Components don't need every link. Sets are first tried against one central set per prefix shingle, and then only
   pairs that are still in different components are examined. A large family of near copies costs about its size.
 
+Any shingle, set, group or component may hold much of the corpus. Large groups are cut into parts, the most frequent
+shingles are counted without a shuffle join, and the joins on all other such keys are salted.
+
 Shingles are compared by 64-bit hashes. Two texts of ten thousand words have a false match about once in 10^11.
 """
 
@@ -30,12 +33,17 @@ from loanloom.llm.components import connected_components
 from loanloom.llm.corpus import map_texts, rows_with_ids, store_aggregate, texts_of, whole_text
 from loanloom.llm.shingles import shingle_sets
 from loanloom.operators.counters import duplicate_keys
+from loanloom.operators.joins import lookup, lookup_each
 from loanloom.sources.scratch import materialize, stored_result
 
 # The first pass looks at this many times the share of shingles that a prefix has.
 _PROBE_MARGIN = 1.5
 # The groups that share a prefix shingle are paired in tiles of about this many by this many.
 _TILE_GROUPS = 1024
+# A group with more members is cut into parts of about this many, which are then paired like groups.
+_GROUP_MEMBERS = 1024
+# A shingle is hot if it makes up more than one in this many of all shared ones, so fewer than this many can be.
+_HOT_SHINGLES = 2**16
 
 
 @dataclass(frozen=True)
@@ -64,12 +72,13 @@ def duplicate_components(docs: DataFrame, similarity: Similarity = Similarity())
 
     def compute() -> DataFrame:
         members, sets = _prepare(docs, similarity)
-        components = connected_components(_verified(_central_pairs(sets, similarity), sets, similarity))
-        placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        grouped = _in_small_groups(sets)
+        components = connected_components(_verified(_central_pairs(grouped, similarity), sets, similarity))
+        placed = grouped.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         bridges = _verified(_outside_pairs(placed, similarity), sets, similarity)
         if not bridges.isEmpty():
             components = connected_components(bridges.select("a", "b").union(components))
-        found = members.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        found = lookup(members, components.withColumnRenamed("node", "set_id"), ["set_id"], spread_by="doc_id")
         return found.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id"))
 
     return stored_result(docs.sparkSession, compute)
@@ -83,18 +92,19 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     copies has links in the square of its size; ``duplicate_components`` avoids listing them.
     """
     members, sets = _prepare(docs, similarity)
-    entries = _prefix_entries(sets.dropDuplicates(["group"]))
+    grouped = _in_small_groups(sets)
+    entries = _prefix_entries(store_aggregate(grouped.dropDuplicates(["group"])))
     pairs = _group_pairs(entries.where(_may_link_from("size", similarity)), entries, F.lit(True), similarity)
-    return _verified(_expanded(pairs, sets.select("group", "set_id")), sets, similarity), members
+    return _verified(_expanded(pairs, grouped.select("group", "set_id")), sets, similarity), members
 
 
 def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
     """From ``similar_pairs``: each ``doc_id`` and its ``n_links`` to other documents, its exact copies included."""
     copies = store_aggregate(members.groupBy("set_id").count())
     ends = links.selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
-    partners = ends.join(copies.toDF("partner", "count"), "partner").select("set_id", "count")
+    partners = lookup(ends, copies.toDF("partner", "count"), ["partner"], spread_by="set_id").select("set_id", "count")
     totals = partners.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
-    return members.join(store_aggregate(totals), "set_id").select("doc_id", "n_links")
+    return lookup(members, store_aggregate(totals), ["set_id"], spread_by="doc_id").select("doc_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -115,7 +125,8 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     shingled = store_aggregate(map_texts(texts, partial(_shingle, similarity.width), schema))
 
     firsts = store_aggregate(shingled.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id")))
-    members = shingled.join(firsts, "digest", "left").selectExpr("doc_id", "n_shingles", "nvl(set_id, doc_id) set_id")
+    members = lookup(shingled.drop("shingles"), firsts, ["digest"], spread_by="doc_id")
+    members = members.selectExpr("doc_id", "n_shingles", "nvl(set_id, doc_id) AS set_id")
     loners = census.where("n_shingles IS NOT NULL").selectExpr("doc_id", "n_shingles", "doc_id AS set_id")
     sets = shingled.selectExpr("doc_id AS set_id", "n_shingles AS size", "shingles").join(firsts, "set_id", "left_semi")
     return members.union(loners), store_aggregate(_ranked(sets, similarity))
@@ -158,15 +169,32 @@ def _ranked(sets: DataFrame, similarity: Similarity) -> DataFrame:
     differ in nothing else in their prefixes are one group.
     """
     held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = store_aggregate(held.groupBy("shingle").count().where("count > 1"))
     in_order = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ranked = held.join(frequencies, "shingle").groupBy("set_id", "size").agg(in_order.alias("shared"))
+    ranked = _shared_shingles(held).groupBy("set_id", "size").agg(in_order.alias("shared"))
     ranked = ranked.withColumn("n_shared", F.size("shared"))
     prefix = F.filter("shared", lambda _, place: similarity.reached(F.col("n_shared") - place, F.col("size")))
     grouped = ranked.where(similarity.reached(F.col("n_shared"), F.col("size"))).withColumn("prefix", prefix)
     return grouped.withColumn("group", _digest("size", "n_shared", "prefix"))
 
 
+def _shared_shingles(held: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` occurs more than once, with its ``count``. The few hot ones are joined in place."""
+    frequencies = store_aggregate(held.groupBy("shingle").count().where("count > 1"))
+    total = frequencies.agg(F.sum("count")).first()[0] or 0
+    is_hot = F.col("count") > total // _HOT_SHINGLES
+    hot = F.broadcast(frequencies.where(is_hot))
+    others = held.join(hot, "shingle", "left_anti").join(frequencies.where(~is_hot), "shingle")
+    return held.join(hot, "shingle").unionByName(others)
+
+
+def _in_small_groups(sets: DataFrame) -> DataFrame:
+    """The sets without their ``shared`` shingles, and with each part of a large group as a ``group`` of its own."""
+    large = sets.groupBy("group").agg(F.ceil(F.count("*") / _GROUP_MEMBERS).alias("parts")).where("parts > 1")
+    sets = lookup(sets.drop("shared"), store_aggregate(large), ["group"], spread_by="set_id")
+    sets = sets.withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
+    return sets.withColumn("group", _digest("group", "part")).drop("parts", "part")
+
+
 def _digest(*columns: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
@@ -201,7 +229,8 @@ def _central_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     entries = _prefix_entries(store_aggregate(groups), "leader")
     centres = store_aggregate(entries.groupBy("shingle").agg(_most_central("leader", "size", "rest").alias("x")))
-    paired = entries.select("shingle", F.struct("group", "size", "rest").alias("y")).join(centres, "shingle")
+    entries = entries.select("shingle", F.struct("group", "size", "rest").alias("y"))
+    paired = lookup(entries, centres, ["shingle"], "inner", spread_by="y")
     pairs = paired.where(_may_link(similarity)).select("x.leader", "y.group").distinct()
     return pairs.join(sets.select("group", "set_id"), "group").selectExpr("set_id AS a", "leader AS b").where("a != b")
 
@@ -217,7 +246,7 @@ def _outside_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
     is_contested = (F.min("component") < F.max("component")) & F.bool_or(_may_link_from("size", similarity))
     main = F.when(is_contested, _most_central("component")["component"]).alias("main")
     contested = entries.groupBy("shingle").agg(main, F.min("size").alias("smallest")).where("main IS NOT NULL")
-    entries = entries.join(store_aggregate(contested), "shingle")
+    entries = lookup(entries, store_aggregate(contested), ["shingle"], "inner", spread_by="`group`")
     entries = materialize(entries.where(_may_link_from("smallest", similarity)))
     apart = F.col("x.component") != F.col("y.component")
     pairs = _group_pairs(entries.where("component != main"), entries, apart, similarity)
@@ -232,7 +261,7 @@ def _group_pairs(left: DataFrame, right: DataFrame, wanted: Column, similarity:
 
     def tiled(entries: DataFrame, side: str, other: str) -> DataFrame:
         entries = entries.select("shingle", F.struct(*entries.drop("shingle").columns).alias(side))
-        entries = entries.join(grid, "shingle", "left").fillna(1, ["x_bands", "y_bands"])
+        entries = lookup(entries, grid, ["shingle"], spread_by=side).fillna(1, ["x_bands", "y_bands"])
         own = F.pmod(F.xxhash64(f"{side}.group"), F.col(f"{side}_bands")).alias(f"{side}_band")
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)).alias(f"{other}_band")
         return entries.select("shingle", side, own, every)
@@ -248,9 +277,10 @@ def _expanded(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link. ``b`` may be hot, so it is joined last, when Spark sees the bytes to split it by."""
-    for end in "ab":
-        pairs = pairs.join(sets.select("set_id", "size", "shared").toDF(end, f"{end}_size", f"{end}_shared"), end)
+    """The pairs that link. ``b`` is often a central set, and is joined last so that its copies aren't shuffled."""
+    sets = sets.select("set_id", "size", "shared")
+    ends = [(sets.toDF(end, f"{end}_size", f"{end}_shared"), [end]) for end in "ab"]
+    pairs = lookup_each(store_aggregate(pairs), ends, "inner", spread_by="a ^ b")
     overlap = F.size(F.array_intersect("a_shared", "b_shared")).alias("overlap")
     measured = materialize(pairs.select("a", "b", overlap, (F.col("a_size") + F.col("b_size")).alias("sizes")))
     union = F.col("sizes") - F.col("overlap")

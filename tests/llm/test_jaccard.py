@@ -47,6 +47,8 @@ def families(seed: int, vocabulary: int) -> list[str]:
 @pytest.mark.parametrize("percent, width, vocabulary", [(75, 5, 3000), (60, 1, 40)])
 def test_links_and_components_equal_brute_force(spark, monkeypatch, percent, width, vocabulary):
     monkeypatch.setattr(jaccard, "_TILE_GROUPS", 8)
+    monkeypatch.setattr(jaccard, "_GROUP_MEMBERS", 2)
+    monkeypatch.setattr(jaccard, "_HOT_SHINGLES", 500)
     texts = [*families(percent, vocabulary), *ODD_TEXTS, *ODD_TEXTS, "X", "É", "é", "1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8"]
     docs, similarity = frame(spark, texts), Similarity(percent / 100, width)
     sets = [shingles(text, width) for text in texts]
@@ -98,7 +100,19 @@ def test_job_equals_its_sql(spark, corpus_dir):
     assert list(map(tuple, by_id(jobs.near_duplicate_groups(spark, corpus_dir)))) == expected
 
 
-def test_the_plans_for_large_tables_give_the_same_components(spark, as_if_large):
+def test_a_large_group_is_cut_into_parts_and_a_small_one_is_not(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_GROUP_MEMBERS", 100)
+    sets = spark.range(1100).selectExpr("id AS set_id", "binary(string(id < 100)) AS `group`")
+    rows = jaccard._in_small_groups(sets).collect()
+    small, large = (Counter(row.group for row in rows if (row.set_id < 100) == wanted) for wanted in (True, False))
+    assert list(small.values()) == [100] and not small.keys() & large.keys()
+    assert len(large) == 10 and large.total() == 1000 and max(large.values()) < 150
+
+
+def test_the_plans_for_large_tables_salt_hot_keys_and_give_the_same_components(spark, as_if_large, written_plans):
     texts = families(1, 3000)
+    texts += [max(texts, key=len)] * 200
     expected = smallest_reachable(len(texts), all_links([shingles(text, 5) for text in texts], 75))
     assert [row.component_id for row in by_id(duplicate_components(frame(spark, texts)))] == expected
+    salted_keys = set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", "".join(written_plans)))
+    assert salted_keys >= {"digest", "set_id", "b", "low"}
