@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import Lists, count_pairs, natural_words, offsets_of, owners_of, positions_in, ranges
 from loanloom.llm.corpus import map_batches, map_texts, text_slices, texts_of
+from loanloom.operators.joins import lookup
 from loanloom.sources.scratch import materialize
 
 # The postings of a shard lie term after term in two packed arrays: the document's number, and the term's count in it.
@@ -153,7 +154,8 @@ def _weighted_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
         return [batch["doc_id"].take(owners), words.vocabulary.take(codes)]
 
     texts = texts_of(queries.select(F.col("query_id").alias("doc_id"), "text").where("doc_id IS NOT NULL"))
-    terms = map_texts(texts, distinct_terms, "query_id long, term string").join(index.frequencies, "term")
+    terms = map_texts(texts, distinct_terms, "query_id long, term string")
+    terms = lookup(terms, index.frequencies, ["term"], "inner", spread_by="query_id")
     weight = F.log1p((index.n_documents - F.col("frequency") + 0.5) / (F.col("frequency") + 0.5))
     gathered = terms.groupBy("query_id").agg(F.collect_set(F.struct("term", weight.alias("weight"))).alias("known"))
     return gathered.select("query_id", F.col("known.term").alias("terms"), F.col("known.weight").alias("weights"))
