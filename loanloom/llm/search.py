@@ -5,7 +5,8 @@ counts. Document frequencies and the mean length come from the whole corpus, so
 comparable and the best ``k`` of their best ``k`` are the exact answer.
 
 Queries may be as many and as long as documents, so they are never broadcast. They are cut into blocks, the shards
-into lanes, and one task runs one block against the shards of one lane.
+into lanes, and one task runs one block against the shards of one lane. The blocks take turns, so a shuffle holds
+the index once however many queries there are.
 """
 
 from collections.abc import Iterator
@@ -16,17 +17,18 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import Lists, count_pairs, natural_words, offsets_of, owners_of, positions_in, ranges
 from loanloom.llm.corpus import map_batches, map_texts, text_slices, texts_of
+from loanloom.operators.counters import stacked
 from loanloom.operators.joins import lookup
+from loanloom.operators.keys import number_pinned, pin_positions
 from loanloom.sources.scratch import materialize
 
 # The postings of a shard lie term after term in two packed arrays: the document's number, and the term's count in it.
-_SHARD = """shard int, n_documents long, n_words long, doc_ids array<long>, lengths array<long>,
+_SHARD = """n_documents long, n_words long, doc_ids array<long>, lengths array<long>,
     terms array<string>, list_sizes array<int>, posted_documents binary, posted_counts binary"""
 
 # Term scores are whole multiples of this. Their sums are then exact in any order, so equal documents always tie.
@@ -40,7 +42,7 @@ _SHARDS_PER_LANE = 16
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The stored shards, and the statistics of the whole corpus. ``frequencies`` has ``term`` and ``frequency``."""
+    """The shards, numbered from 0, and the corpus statistics. ``frequencies`` has ``term`` and ``frequency``."""
 
     shards: DataFrame
     frequencies: DataFrame
@@ -56,11 +58,11 @@ def build_index(docs: DataFrame, shard_bytes: int = 16 * 2**20) -> SearchIndex:
     found. A repeated row is indexed, and found, as often as it is there.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    shards = materialize(map_batches(texts, partial(_build_shards, shard_bytes), _SHARD))
+    shards = pin_positions(map_batches(texts, partial(_build_shards, shard_bytes), _SHARD), large_rows=True)
     lists = shards.select(F.inline(F.arrays_zip("terms", "list_sizes")))
     frequencies = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("frequency"))
     totals = shards.agg(F.count("*"), F.sum("n_documents"), F.sum("n_words")).first()
-    return SearchIndex(shards, materialize(frequencies), *(total or 0 for total in totals))
+    return SearchIndex(number_pinned(shards, "shard", 0), materialize(frequencies), *(total or 0 for total in totals))
 
 
 def search(
@@ -77,14 +79,18 @@ def search(
         raise ValueError("k must be at least 1")
     weighted = materialize(_weighted_terms(index, queries))
     blocks = ceil((weighted.agg(F.sum(F.size("weights") + k)).first()[0] or 1) / block_terms)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    lanes = max(ceil(index.n_shards / _SHARDS_PER_LANE), min(ceil(cores / blocks), index.n_shards), 1)
-
-    block, lane = F.pmod(F.hash("query_id"), F.lit(blocks)), F.col("shard") % lanes
-    asked = weighted.withColumn("tile", F.explode(F.sequence(block * lanes, block * lanes + lanes - 1)))
-    held = index.shards.withColumn("tile", F.explode(F.sequence(lane, F.lit(blocks * lanes - 1), F.lit(lanes))))
-    tiles = asked.unionByName(held, allowMissingColumns=True).repartitionById(blocks * lanes, "tile")
     scoring = _Scoring(k1, b, mean_length=max(index.n_words, 1) / max(index.n_documents, 1))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
+    return stacked(materialize(_search_block(index, weighted.where(block == n), scoring, k)) for n in range(blocks))
+
+
+def _search_block(index: SearchIndex, queries: DataFrame, scoring: "_Scoring", k: int) -> DataFrame:
+    """Run one block of weighted queries against every lane. There are equally many lanes for each core."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    lanes = max(min(cores * ceil(index.n_shards / (cores * _SHARDS_PER_LANE)), index.n_shards), 1)
+    asked = queries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    held = index.shards.withColumn("lane", (F.col("shard") % lanes).cast("int"))
+    tiles = asked.unionByName(held, allowMissingColumns=True).repartitionById(lanes, "lane")
     found = map_batches(
         tiles.sortWithinPartitions(F.asc_nulls_first("shard")),
         partial(_search_tile, scoring, k),
@@ -95,17 +101,17 @@ def search(
 
 
 def _build_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    number, parts = TaskContext.get().partitionId(), []
+    parts = []
     for part in text_slices(batches):
         parts.append(part)
         if sum(held.nbytes for held in parts) >= shard_bytes:
-            yield _invert(number, parts)
-            number, parts = number + 1, []
+            yield _invert(parts)
+            parts = []
     if parts:
-        yield _invert(number, parts)
+        yield _invert(parts)
 
 
-def _invert(number: int, parts: list[pa.RecordBatch]) -> list:
+def _invert(parts: list[pa.RecordBatch]) -> list:
     """One shard as a row. Its documents are numbered by length, which keeps a block's scores close to its maximum."""
     vocabularies, lengths, terms, documents, counts = [], [], [], [], []
     for part in parts:
@@ -124,7 +130,6 @@ def _invert(number: int, parts: list[pa.RecordBatch]) -> list:
     documents = _narrow(np.argsort(by_length))[np.concatenate(documents)]
     order = np.argsort(terms.astype(np.int64) << 32 | documents)
     row = (
-        number,
         len(lengths),
         lengths.sum(),
         np.concatenate([part["doc_id"] for part in parts])[by_length],
@@ -276,5 +281,6 @@ def _search_tile(scoring: _Scoring, k: int, batches: Iterator[pa.RecordBatch]) -
                 shard = _OpenShard(row, queries, scoring)
                 for query in range(len(queries.ids)):
                     shard.run(query)
+                del shard
     if queries:
         yield queries.results()

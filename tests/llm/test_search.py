@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.llm import jobs
@@ -53,6 +54,19 @@ def test_results_equal_brute_force_however_shards_and_queries_are_cut(spark, con
     assert_exact(found, dict(enumerate(all_scores(texts, queries))), k)
 
 
+def test_shards_are_read_one_at_a_time_and_a_shuffle_holds_each_once(spark, configure, written_plans):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    texts = [f"w{n} w{n % 7} common" for n in range(60)]
+    index = build_index(frame(spark, texts), shard_bytes=1)
+    assert sum(pq.read_metadata(file).num_row_groups for file in index.shards.inputFiles()) == index.n_shards > 9
+    assert sorted(row.shard for row in index.shards.select("shard").collect()) == list(range(index.n_shards))
+
+    found = search(index, as_queries(spark, texts[:12]), k=2, block_terms=20).collect()
+    assert_exact(found, dict(enumerate(all_scores(texts, texts[:12]))), 2)
+    turns = [plan for plan in written_plans if "posted_counts" in plan and "query_id" in plan]
+    assert [plan.count("Generate explode") for plan in turns] == [1, 1, 1]
+
+
 def test_most_documents_are_never_scored_in_full(spark):
     rng = random.Random(0)
     texts = [" ".join(zipf_words(rng, rng.randint(20, 200))) for _ in range(3000)]
