@@ -113,7 +113,7 @@ def merge_star(transaction: Transaction, staged: DataFrame, customers: DataFrame
         merge_dimension(transaction, dimension, rows, free[dimension.key])
 
     concurrently(transaction.spark, merge, DIMENSIONS)
-    resolved = with_kept_findings(resolve_keys(staged, transaction), transaction)
+    resolved = with_kept_findings(resolve_keys(staged, transaction), transaction, source=staged)
     identities = [column for dimension in _COMPARED_BY_VALUE for column in dimension.identity]
     resolved = resolved.withColumn("full_date", F.col("application_date"))
     incoming = materialize(resolved.select("application_id", *_CONTENT, *identities))
