@@ -1,13 +1,13 @@
 """Merging staged applications into a stored star. Stored keys never change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import struct_of
 from loanloom.operators.counters import row_counts, side_by_side, stacked
-from loanloom.operators.joins import lookup, narrowed, pair_up
+from loanloom.operators.joins import lookup, lookup_each, measured, narrowed, pair_up
 from loanloom.operators.keys import number_pinned, number_rows, pin_positions
 from loanloom.plans.outcomes import with_kept_findings
 from loanloom.plans.star import calendar_days, fact_rows, resolve_keys, staged_members
@@ -34,8 +34,8 @@ from loanloom.sources.warehouse import Snapshot, Transaction
 # No date written as YYYYMMDD reaches this number.
 _BEYOND_DATE_KEYS = 100_000_000
 
-# A profile may be stored under several keys, and a day's key may have been an orphan until this merge.
-_COMPARED_BY_VALUE = (CALENDAR, CREDIT_PROFILE, DIGITAL_RISK)
+# A profile may be stored under several keys.
+_PROFILES = (CREDIT_PROFILE, DIGITAL_RISK)
 
 _CONTENT = (*DIMENSION_KEYS, *FACT_VALUES)
 
@@ -114,18 +114,16 @@ def merge_star(transaction: Transaction, staged: DataFrame, customers: DataFrame
 
     concurrently(transaction.spark, merge, DIMENSIONS)
     resolved = with_kept_findings(resolve_keys(staged, transaction), transaction, source=staged)
-    identities = [column for dimension in _COMPARED_BY_VALUE for column in dimension.identity]
-    resolved = resolved.withColumn("full_date", F.col("application_date"))
-    incoming = materialize(resolved.select("application_id", *_CONTENT, *identities))
+    incoming = materialize(resolved.select("application_id", *_CONTENT))
 
     stored = reopen(transaction, FACT, incoming.select("application_id"))
-    offers = incoming.select("application_id", F.struct(*_CONTENT, *identities).alias("offer"))
+    offers = incoming.select("application_id", F.struct(*_CONTENT).alias("offer"))
     paired = materialize(lookup(stored, offers, ["application_id"], spread_by="application_key"))
     resent = paired.where("offer IS NOT NULL")
-    unseen = pair_up(incoming, resent.select("application_id").distinct(), ["application_id"], "left_anti")
+    unseen = pair_up(incoming, measured(resent.select("application_id").distinct()), ["application_id"], "left_anti")
     parts = [
         paired.where("offer IS NULL").selectExpr(*stored.columns, "'unchanged' AS merge_action"),
-        _judge_resent(resent, before),
+        _judge_resent(resent, before[CALENDAR.table], transaction),
         fact_rows(unseen, free["application_key"]).selectExpr("*", "'insert' AS merge_action"),
     ]
     changes = transaction.append(FACT, stacked(parts), notes=["merge_action"]).where("merge_action != 'unchanged'")
@@ -138,21 +136,41 @@ def merge_star(transaction: Transaction, staged: DataFrame, customers: DataFrame
     return changes
 
 
-def _judge_resent(resent: DataFrame, star: Tables) -> DataFrame:
-    """Stored rows take the staged ``offer`` if they differ from it or have an orphan key, and otherwise stay."""
+def _judge_resent(resent: DataFrame, former_days: DataFrame, star: Tables) -> DataFrame:
+    """Stored rows take the staged ``offer`` if they differ from it or have an orphan key, and otherwise stay.
 
-    def offered(columns: Sequence[str]) -> str:
-        return struct_of(f"offer.{column}" for column in columns)
+    Equal keys mean equal members, so the profiles of the merged ``star`` are looked up only for the rows that differ
+    in nothing but their keys. A day's key may have been an orphan until this merge, so it is judged by ``former_days``.
+    """
 
-    plain = [column for column in _CONTENT if column not in {dimension.key for dimension in _COMPARED_BY_VALUE}]
-    rows = resent.selectExpr("*", f"{struct_of(plain)} = {offered(plain)} AS same")
-    for dimension in _COMPARED_BY_VALUE:
-        members = star[dimension.table].selectExpr(dimension.key, f"{struct_of(dimension.identity)} AS member")
-        rows = lookup(rows, members, [dimension.key], spread_by="application_key", source=resent)
-        rows = rows.selectExpr("* EXCEPT (member, same)", f"same AND member <=> {offered(dimension.identity)} AS same")
-    return rows.selectExpr(
+    def as_offered(columns: Iterable[str]) -> str:
+        return " AND ".join(f"{column} <=> offer.{column}" for column in columns)
+
+    keys = [dimension.key for dimension in _PROFILES]
+    alike = as_offered(column for column in _CONTENT if column not in (CALENDAR.key, *keys))
+    is_rekeyed = f"{alike} AND NOT ({as_offered(keys)})"
+    rekeyed = measured(resent.where(is_rekeyed))
+    rows = resent.where(f"NOT ({is_rekeyed})").selectExpr("*", f"{alike} AS same")
+    if not rekeyed.isEmpty():
+        rows = rows.unionByName(_compare_profiles(rekeyed, star))
+    days = former_days.selectExpr(CALENDAR.key, "array(full_date) AS day")
+    rows = lookup(rows, days, [CALENDAR.key], spread_by="application_key", source=resent)
+    return rows.withColumn("same", F.expr("same AND day <=> array(offer.application_date)")).selectExpr(
         "application_key",
         "application_id",
         *(f"IF(same, {column}, offer.{column}) AS {column}" for column in _CONTENT),
         "IF(same, 'unchanged', 'update') AS merge_action",
     )
+
+
+def _compare_profiles(rows: DataFrame, star: Tables) -> DataFrame:
+    """Add ``same``: whether a row's keys stand for the same profiles as those of its ``offer``."""
+    keys, tables = [], []
+    for each in _PROFILES:
+        members = star[each.table].selectExpr(each.key, struct_of(each.identity))
+        for side, key in (("stored", each.key), ("offered", f"offer.{each.key}")):
+            keys.append(f"{key} AS {side}_{each.key}")
+            tables.append((members.toDF(f"{side}_{each.key}", f"{side}_{each.table}"), [f"{side}_{each.key}"]))
+    same = " AND ".join(f"stored_{each.table} <=> offered_{each.table}" for each in _PROFILES)
+    compared = lookup_each(rows.selectExpr("*", *keys), tables, spread_by="application_key")
+    return compared.selectExpr(*rows.columns, f"{same} AS same")

@@ -6,8 +6,10 @@ import pytest
 
 from loanloom.marts import definitions, publishing
 from loanloom.operators.key_ranges import known_key_condition
+from loanloom.plans.merges import merge_star
 from loanloom.schema.star import CREDIT_PROFILE, CUSTOMER, DIGITAL_RISK, DIMENSIONS, FACT
-from tests.samples import frame, values
+from loanloom.schema.tables import STAGING
+from tests.samples import application, frame, values
 from tests.test_merges import store, stored
 
 sound = partial(stored, date_key=20241230)
@@ -52,3 +54,14 @@ def test_a_key_condition_is_exact_or_not_given(spark, as_if_large):
     assert values(table({None, *keys, *range(-99, 300)}).where(condition), "k") == keys
     assert known_key_condition(table([1, 1, 3]), "k") is None
     assert known_key_condition(table(range(0, 200, 2)), "k") is None
+
+
+def test_a_merge_carries_keys_instead_of_profiles_and_compares_by_value(spark, large_star, written_plans, configure):
+    configure("spark.sql.debug.maxToStringFields", 200)
+    store(large_star, {FACT: [sound(4, "A4")]})
+    staged = frame(spark, STAGING, [*map(application, ["A1", "A2", "A3"]), application("A4", previous_loans=9)])
+    with large_star.transaction() as transaction:
+        changes = merge_star(transaction, staged)
+    assert values(changes, "application_id", "merge_action") == [("A3", "update"), ("A4", "update")]
+    offers = [line for plan in written_plans for line in plan.splitlines() if " AS offer#" in line]
+    assert offers and not [line for line in offers if "previous_loans" in line]
