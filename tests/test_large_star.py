@@ -65,3 +65,13 @@ def test_a_merge_carries_keys_instead_of_profiles_and_compares_by_value(spark, l
     assert values(changes, "application_id", "merge_action") == [("A3", "update"), ("A4", "update")]
     offers = [line for plan in written_plans for line in plan.splitlines() if " AS offer#" in line]
     assert offers and not [line for line in offers if "previous_loans" in line]
+
+
+def test_the_columns_of_small_dimensions_go_through_no_shuffle(large_star):
+    fact = large_star[FACT].drop(CUSTOMER.key).crossJoin(large_star[CUSTOMER.table].select(CUSTOMER.key))
+    with large_star.transaction() as transaction:
+        transaction.replace(FACT, fact)
+    applications = definitions.application_view(large_star)
+    last_to_first = ["Broadcast" in line for line in physical_plan(applications) if "Join" in line]
+    assert last_to_first == [True] * 3 + [False] * 3
+    assert applications.count() == 40_000
