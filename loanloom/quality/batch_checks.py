@@ -8,12 +8,14 @@ from loanloom.functions.sql import any_of, named
 from loanloom.marts.definitions import join_dimensions
 from loanloom.operators.counters import duplicate_keys, stacked
 from loanloom.operators.joins import lookup, measured
+from loanloom.operators.key_ranges import known_key_condition
 from loanloom.operators.versions import latest_per_key
 from loanloom.plans.incremental import VERSION_ORDER, in_force
 from loanloom.plans.staging import LOADED_BATCHES, account_for_rows
 from loanloom.quality.layer_checks import FACT_RULES
-from loanloom.schema.star import DIMENSIONS, FACT
+from loanloom.schema.star import CUSTOMER, DIMENSIONS, FACT
 from loanloom.schema.tables import QUARANTINE, RAW
+from loanloom.session import concurrently
 from loanloom.sources.warehouse import Snapshot, Warehouse
 
 BATCH_CHECKS = "batch_checks"
@@ -28,12 +30,16 @@ def check_batches(state: Snapshot) -> DataFrame:
     versions, fact = state[LOADED_BATCHES.staging], state[FACT]
     current = in_force(versions, state).select("application_id", *VERSION_ORDER)
     current = measured(latest_per_key(current, ["application_id"], VERSION_ORDER).selectExpr("*", "true AS is_staged"))
-    members = {each.table: state[each.table].selectExpr("*", f"true AS in_{each.table}") for each in DIMENSIONS}
-    rows = join_dimensions(fact, members, how="left")
+    unread = [each for each in DIMENSIONS if each is not CUSTOMER]
+    conditions = concurrently(state.spark, lambda each: known_key_condition(state[each.table], each.key), unread)
+    flags = {f"in_{each.table}": condition for each, condition in zip(unread, conditions) if condition}
+    joined = [each for each in DIMENSIONS if f"in_{each.table}" not in flags]
+    members = {each.table: state[each.table].selectExpr("*", f"true AS in_{each.table}") for each in joined}
+    rows = join_dimensions(fact.select("*", *named(flags)), members, joined, how="left")
     for per_id in (current, measured(duplicate_keys(fact, ["application_id"]))):
         rows = lookup(rows, per_id, ["application_id"], spread_by="application_key", source=fact)
 
-    faults = ["occurrences > 1", "is_staged IS NULL", *(f"in_{each.table} IS NULL" for each in DIMENSIONS)]
+    faults = ["occurrences > 1", "is_staged IS NULL", *(f"in_{each.table} IS NOT TRUE" for each in DIMENSIONS)]
     of_fact = {
         "fact_rows": "count(*)",
         "requested_total": money_total("requested_amount"),

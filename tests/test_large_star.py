@@ -7,6 +7,8 @@ import pytest
 from loanloom.marts import definitions, publishing
 from loanloom.operators.key_ranges import known_key_condition
 from loanloom.plans.merges import merge_star
+from loanloom.plans.staging import LOADED_BATCHES
+from loanloom.quality.batch_checks import run_batch_gate
 from loanloom.schema.star import CREDIT_PROFILE, CUSTOMER, DIGITAL_RISK, DIMENSIONS, FACT
 from loanloom.schema.tables import STAGING
 from tests.samples import application, frame, values
@@ -56,6 +58,16 @@ def test_a_key_condition_is_exact_or_not_given(spark, as_if_large):
     assert known_key_condition(table(range(0, 200, 2)), "k") is None
 
 
+def test_the_batch_gate_finds_orphans_without_joining_the_profiles(spark, large_star, written_plans):
+    columns = {"application_id": "string", "raw_ingested_at": "timestamp_ntz", "batch_id": "string"}
+    with large_star.transaction() as transaction:
+        transaction.append(LOADED_BATCHES.staging, frame(spark, columns, map(application, ["A1", "A2", "A3", "A4"])))
+    store(large_star, {FACT: [sound(4, "A4", digital_risk_key=None)]})
+    assert values(run_batch_gate(large_star), "fact_rows", "faulty_rows") == [(4, 2)]
+    unread = [each for each in DIMENSIONS if f"/tables/{each.table}/" not in written_plans[-1]]
+    assert unread == [CREDIT_PROFILE, DIGITAL_RISK]
+
+
 def test_a_merge_carries_keys_instead_of_profiles_and_compares_by_value(spark, large_star, written_plans, configure):
     configure("spark.sql.debug.maxToStringFields", 200)
     store(large_star, {FACT: [sound(4, "A4")]})
