@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import struct_of
 from loanloom.operators.counters import row_counts, side_by_side, stacked
 from loanloom.operators.joins import lookup, lookup_each, measured, narrowed, pair_up
-from loanloom.operators.keys import number_pinned, number_rows, pin_positions
+from loanloom.operators.keys import number_pinned, number_rows, pin_positions, pin_sides
 from loanloom.plans.outcomes import with_kept_findings
-from loanloom.plans.star import calendar_days, fact_rows, resolve_keys, staged_members
+from loanloom.plans.star import calendar_days, resolve_keys, staged_members
 from loanloom.quality.layer_checks import key_faults, require_no_faults
 from loanloom.schema.star import (
     CALENDAR,
@@ -61,10 +61,9 @@ def merge_dimension(transaction: Transaction, dimension: Dimension, staged: Data
 
     Returns the written rows with their ``merge_action``.
     """
-    stored = transaction[dimension.table]
     if dimension is CUSTOMER:
-        changes = _customer_changes(stored, staged, first_key)
-        return upsert_rows(transaction, CUSTOMER.table, changes, [CUSTOMER.key], notes=["merge_action"])
+        return _merge_customers(transaction, staged_members(CUSTOMER, staged), first_key)
+    stored = transaction[dimension.table]
     if dimension is CALENDAR:
         members = _missing_days(stored, staged, first_key)
     else:
@@ -74,11 +73,16 @@ def merge_dimension(transaction: Transaction, dimension: Dimension, staged: Data
     return transaction.append(dimension.table, members).selectExpr("*", "'insert' AS merge_action")
 
 
-def _customer_changes(stored: DataFrame, staged: DataFrame, first_key: int) -> DataFrame:
+def _merge_customers(transaction: Transaction, customers: DataFrame, first_key: int) -> DataFrame:
+    changes = _customer_changes(transaction[CUSTOMER.table], customers, first_key)
+    return upsert_rows(transaction, CUSTOMER.table, changes, [CUSTOMER.key], notes=["merge_action"])
+
+
+def _customer_changes(stored: DataFrame, customers: DataFrame, first_key: int) -> DataFrame:
     attributes = struct_of(CUSTOMER.attributes)
     before = stored.selectExpr("customer_id", CUSTOMER.key, f"{attributes} AS stored_attributes")
     changed = (
-        pair_up(staged_members(CUSTOMER, staged), before, ["customer_id"])
+        pair_up(customers, before, ["customer_id"])
         .where(f"NOT ({attributes} <=> stored_attributes)")
         .selectExpr(*CUSTOMER.columns, f"IF({CUSTOMER.key} IS NULL, 'insert', 'update') AS merge_action")
     )
@@ -102,29 +106,29 @@ def _missing_days(stored: DataFrame, staged: DataFrame, first_key: int) -> DataF
 def merge_star(transaction: Transaction, staged: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Merge staging, with one row per application, into all seven tables, and return the fact's changes.
 
-    Customers take the attributes of their latest row in ``customers``, by default the staged rows. Only the fact's
+    ``customers`` has a row for each customer to merge, by default from their latest staged row. Only the fact's
     files that hold a staged id are read whole: they go through one join, and are written anew with the note
     ``merge_action``. Raises if a changed row has an orphan key, or if the fact didn't grow by exactly its inserts.
     """
     before, free = {table: transaction[table] for table in STAR_TABLES}, next_keys(transaction)
 
     def merge(dimension: Dimension) -> None:
-        rows = customers if dimension is CUSTOMER and customers is not None else staged
-        merge_dimension(transaction, dimension, rows, free[dimension.key])
+        if dimension is CUSTOMER and customers is not None:
+            _merge_customers(transaction, customers, free[CUSTOMER.key])
+        else:
+            merge_dimension(transaction, dimension, staged, free[dimension.key])
 
     concurrently(transaction.spark, merge, DIMENSIONS)
-    resolved = with_kept_findings(resolve_keys(staged, transaction), transaction, source=staged)
-    incoming = materialize(resolved.select("application_id", *_CONTENT))
+    stored = reopen(transaction, FACT, staged.select("application_id"))
+    incoming = _keyed_rows(transaction, staged, stored)
 
-    stored = reopen(transaction, FACT, incoming.select("application_id"))
-    offers = incoming.select("application_id", F.struct(*_CONTENT).alias("offer"))
+    offers = measured(incoming.where("NOT is_new").select("application_id", F.struct(*_CONTENT).alias("offer")))
     paired = materialize(lookup(stored, offers, ["application_id"], spread_by="application_key"))
-    resent = paired.where("offer IS NOT NULL")
-    unseen = pair_up(incoming, measured(resent.select("application_id").distinct()), ["application_id"], "left_anti")
+    unseen = number_pinned(incoming.where("is_new").drop("is_new"), "application_key", free["application_key"])
     parts = [
         paired.where("offer IS NULL").selectExpr(*stored.columns, "'unchanged' AS merge_action"),
-        _judge_resent(resent, before[CALENDAR.table], transaction),
-        fact_rows(unseen, free["application_key"]).selectExpr("*", "'insert' AS merge_action"),
+        _judge_resent(paired.where("offer IS NOT NULL"), before[CALENDAR.table], transaction),
+        unseen.selectExpr("*", "'insert' AS merge_action"),
     ]
     changes = transaction.append(FACT, stacked(parts), notes=["merge_action"]).where("merge_action != 'unchanged'")
 
@@ -136,6 +140,19 @@ def merge_star(transaction: Transaction, staged: DataFrame, customers: DataFrame
     return changes
 
 
+def _keyed_rows(transaction: Transaction, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged rows with their dimension keys, and ``is_new`` unless the ``stored`` fact rows have their id.
+
+    They are written once, in date order and pinned, so that the new ones can be numbered from the same files.
+    """
+    stored_ids = stored.selectExpr("application_id", "true AS is_stored").distinct()
+    resent = measured(pair_up(staged.select("application_id"), stored_ids, ["application_id"], "inner").distinct())
+    resolved = with_kept_findings(resolve_keys(staged, transaction), transaction, source=staged)
+    marked = resolved.join(resent, "application_id", "left")
+    rows = marked.selectExpr("application_id", *_CONTENT, "is_stored IS NULL AS is_new")
+    return pin_sides(rows.sortWithinPartitions(CALENDAR.key), "is_new")
+
+
 def _judge_resent(resent: DataFrame, former_days: DataFrame, star: Tables) -> DataFrame:
     """Stored rows take the staged ``offer`` if they differ from it or have an orphan key, and otherwise stay.
 

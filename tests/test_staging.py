@@ -9,7 +9,7 @@ from loanloom.errors import GateError
 from loanloom.plans import raw_log, staging
 from loanloom.quality.layer_checks import check_staging_refresh, require_conserved
 from loanloom.quality.rules import check_rows, quality_rules
-from loanloom.schema.fields import fields_between
+from loanloom.schema.fields import FIELD_NAMES, FIELDS, fields_between
 from loanloom.schema.tables import QUARANTINE, RAW, STAGING
 from tests.samples import application, frame, values
 
@@ -51,6 +51,17 @@ def test_every_rule_fires_where_it_should_and_in_order(spark):
     assert set(quality_rules()) <= {code for _, reason in REASONS for code in reason.split("; ")}
 
 
+def test_rows_for_storage_are_judged_alike_in_one_projection(spark, configure):
+    configure("spark.sql.debug.maxToStringFields", 200)
+    raw = frame(spark, RAW, [application(f"A{n}", batch_id=n) | changes for n, (changes, _) in enumerate(REASONS)])
+    rounded = [f"try_cast({field.name} AS {field.stored_type})" for field in FIELDS]
+    expected = values(check_rows(raw), "landed.batch_id", "rejection_reason", "rejection_reason = ''", *rounded)
+    stored = check_rows(raw, as_stored=True)
+    assert values(stored, "batch_id", "rejection_reason", "raw_record IS NULL", *FIELD_NAMES) == expected
+    steps = stored._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert ["invalid_age" in step for step in steps if "decimal(38,18)" in step] == [True]
+
+
 def test_refresh_rounds_after_validating_and_can_be_repeated(spark, warehouse):
     bad = application(" A3 ", age=None, ingested_at="2025-01-05 08:00:00.123456")
     good = [application("A1", monthly_income="0.004"), application("A2", monthly_income="1.005")]
